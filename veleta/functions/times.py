@@ -95,4 +95,4 @@ def hour_start(time: Column) -> Column:
 
 def weekday_name(time: Column, lang: str = "es") -> Column:
     """The name of a time's weekday, in Spanish (``es``) or English (``en``)."""
-    return F.lit(list(WEEKDAYS[lang]))[F.weekday(time.cast("date"))]
+    return F.get(F.lit(list(WEEKDAYS[lang])), F.weekday(time.cast("date")))

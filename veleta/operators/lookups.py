@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.times import local_time
-from veleta.operators.cleaning import drop_duplicate_rows
+from veleta.operators.cleaning import clean_observations, drop_duplicate_rows
 from veleta.operators.ordering import first_rows, number_rows
 from veleta.schemas import (
     ARRIVAL_ORDER,
@@ -22,10 +22,13 @@ from veleta.schemas import (
     WIND,
 )
 
+FEATURED_CITY = "Medellin"
 HUMID_ABOVE = 75.0
+# Raw rows tried first for each row of a preview of the cleaned table.
+_PREVIEW_MARGIN = 200
 
 
-def filter_city(df: DataFrame, city: str = "Medellin") -> DataFrame:
+def filter_city(df: DataFrame, city: str = FEATURED_CITY) -> DataFrame:
     """The rows of one city."""
     return df.filter(F.col(CITY) == city)
 
@@ -44,6 +47,17 @@ def preview(df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, n: int = 5)
     return first_rows(df, order_by, n)
 
 
+def preview_cleaned(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows that cleaning ``raw`` keeps.
+
+    Whether a row is kept depends only on earlier rows. So cleaning the earliest arrivals gives the
+    exact answer if it leaves enough of them; if not, the whole table is cleaned.
+    """
+    earliest = raw.select("obs_id").orderBy("obs_id").limit(n * _PREVIEW_MARGIN)
+    head = clean_observations(raw.filter(F.col("obs_id") <= earliest.agg(F.max("obs_id")).first()[0]))
+    return preview(head if head.count() >= n else clean_observations(raw), n=n)
+
+
 def find_first(df: DataFrame, where: Column, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The first row that matches, or no row."""
     return df.filter(where).orderBy(*order_by).limit(1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.times import seconds_between, utc_literal
-from veleta.schemas import CITY, EVENT_TIME, FETCHED_AT
+from veleta.schemas import CITY, EVENT_TIME, FETCHED_AT, TEMPERATURE
 
 DEFAULT_MINUTES = 30
 DEFAULT_INTERVAL_S = 120
@@ -118,6 +118,20 @@ def session_coverage(sessions: DataFrame, polls: DataFrame) -> DataFrame:
     return covered.select("session_id", "n_due", "n_answered", "n_failed", missed, "n_surplus")
 
 
+def logged_per_session(log: DataFrame) -> DataFrame:
+    """Per session in a monitor log: its readings, its ticks and its mean temperature.
+
+    ``n_readings`` exceeds ``n_ticks`` only if a poll was logged twice.
+    """
+    return log.groupBy("session_id").agg(
+        F.count("*").alias("n_readings"),
+        F.count_distinct("tick").alias("n_ticks"),
+        F.min("tick").alias("first_tick"),
+        F.max("tick").alias("last_tick"),
+        F.avg(TEMPERATURE).alias("temperatura_media"),
+    )
+
+
 def monitor_staleness(readings: DataFrame) -> DataFrame:
     """Per city: rows, distinct event times, their age when fetched, and the longest gap between two.
 

@@ -43,7 +43,7 @@ def write_report(store: Store, report: str, **tables: Callable[[], DataFrame]) -
     def write(name: str) -> None:
         store.replace(_table(report, name), tables[name]())
 
-    run_together(store.spark, {name: partial(write, name) for name in tables})
+    run_together(store.spark, *[partial(write, name) for name in tables])
 
 
 def write_counts(store: Store, report: str, **counts: int) -> None:

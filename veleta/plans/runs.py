@@ -67,8 +67,7 @@ def run_weather(
 
     def extend_history() -> None:
         storage.append_history(store, cleaned, now, run)
-        together = {"wind": partial(reports.wind_report, store, cleaned), "daytime": refine}
-        run_together(store.spark, together)
+        run_together(store.spark, partial(reports.wind_report, store, cleaned), refine)
 
     def refine() -> None:
         try:
@@ -81,16 +80,16 @@ def run_weather(
             monitor_stream(store, polls, sessions).awaitTermination()
         reports.hourly_report(store)
 
-    stages = {
-        "profile": partial(reports.profile_report, store, raw.drop("city_query")),
-        "cleaning": partial(reports.cleaning_report, store, raw, cleaned),
-        "climate": partial(reports.climate_report, store, cleaned),
-        "charts": partial(reports.chart_report, store, cleaned),
-        "snapshot": partial(refresh_snapshot, store, cleaned, run),
-        "history": extend_history,
-        "monitor": monitor,
-    }
-    run_together(store.spark, stages)
+    run_together(
+        store.spark,
+        partial(reports.profile_report, store, raw.drop("city_query")),
+        partial(reports.cleaning_report, store, raw, cleaned),
+        partial(reports.climate_report, store, cleaned),
+        partial(reports.chart_report, store, cleaned),
+        partial(refresh_snapshot, store, cleaned, run),
+        extend_history,
+        monitor,
+    )
 
 
 def replay_runs(store: Store, raw: DataFrame, run: str, now: datetime | None = None) -> DataFrame:

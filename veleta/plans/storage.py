@@ -91,6 +91,7 @@ def update_first(
     where: Column,
     values: Mapping[str, object],
     order_by: Sequence[str] = STORED_ORDER,
+    run: str | None = None,
 ) -> int:
     """Set ``values`` on the first matching row of a keyed table, adding fields that it lacks.
 
@@ -102,12 +103,15 @@ def update_first(
         F.col(name).eqNullSafe(value) if name in first.columns else F.lit(False)
         for name, value in new.items()
     ]
-    return store.upsert(table, first.filter(~reduce(operator.and_, unchanged)).withColumns(new))
+    changed = first.filter(~reduce(operator.and_, unchanged)).withColumns(new)
+    return store.upsert(table, changed, run)
 
 
-def annotate_city(store: Store, city: str = MONITORED_CITY, note: str = MONITORED_NOTE) -> int:
+def annotate_city(
+    store: Store, city: str = MONITORED_CITY, note: str = MONITORED_NOTE, run: str | None = None
+) -> int:
     """Put a note on a city's first snapshot row; return the number of rows modified."""
-    return update_first(store, SNAPSHOT, F.col(CITY) == city, {NOTE: note})
+    return update_first(store, SNAPSHOT, F.col(CITY) == city, {NOTE: note}, run=run)
 
 
 def latest_per_city(rows: DataFrame, order_by: Sequence[str] = (EVENT_TIME, "obs_id")) -> DataFrame:
@@ -167,9 +171,9 @@ def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str
 def merge_history(store: Store, cleaned: DataFrame, now: datetime | None = None) -> DataFrame:
     """Append the cleaned observations that the history does not hold yet.
 
-    Returns every cleaned row with ``stored_copies``, its matches before the merge, and
-    ``stored_obs_id``, the first of them. Both sides meet in one aggregation rather than a join, so
-    an observation stored millions of times collapses before the shuffle.
+    Returns every cleaned row with its ``outcome``, ``stored_copies``, its matches before the merge,
+    and ``stored_obs_id``, the first of them. Both sides meet in one aggregation rather than a join,
+    so an observation stored millions of times collapses before the shuffle.
     """
     held = stored_on_same_dates(store, HISTORY, cleaned)
     pooled = cleaned.select(*DATA_COLUMNS, *IDS).unionByName(
@@ -185,9 +189,9 @@ def merge_history(store: Store, cleaned: DataFrame, now: datetime | None = None)
         )
         .filter(F.isnotnull("obs_id"))
     )
-    new = matched.filter(F.col("stored_copies") == 0).select(*IDS, *DATA_COLUMNS)
-    append_history(store, enrich(new), now)
-    return matched
+    is_new = F.col("stored_copies") == 0
+    append_history(store, enrich(matched.filter(is_new).select(*IDS, *DATA_COLUMNS)), now)
+    return matched.withColumn("outcome", F.when(is_new, "inserted").otherwise("already_stored"))
 
 
 def compact_history(store: Store) -> int:

@@ -42,7 +42,7 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = _local_folder().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -73,11 +73,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that one's last stage does not idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        pending = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-        return {name: result.result() for name, result in pending.items()}
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in pending]

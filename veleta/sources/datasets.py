@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veleta import schemas
+from veleta.sources.folders import Folder
+from veleta.sources.service import RecordedService, with_city_query
 
 INPUT_SCHEMAS = {
     "cities": schemas.CITIES,
@@ -26,6 +28,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists."""
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would otherwise rank it above every number and let it spoil sums."""
     doubles = [name for name, kind in df.dtypes if kind == "double"]
@@ -44,3 +51,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # Written as a pattern, the path may name a single file as well as a folder.
     return nan_to_null(reader.parquet(table_path(data_dir, f"{{{name}}}")))
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch requests, each with the name of the city to ask for."""
+    requests = read_table(spark, data_dir, "fetch_requests")
+    return with_city_query(requests, read_table(spark, data_dir, "cities"))
+
+
+def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
+    """A service that answers the fetch requests from their logged replies."""
+    return RecordedService(read_table(spark, data_dir, "api_replies"))

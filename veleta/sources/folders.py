@@ -11,9 +11,13 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything lies at the folder's path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without the hidden ones."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))

@@ -104,14 +104,14 @@ class Store:
         """Add ``rows`` and return how many were added."""
         return self._add(table, rows, "append", run)
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
+    def upsert(self, table: Table, rows: DataFrame, run: str | None = None) -> int:
         """Insert or overwrite ``rows``, whose keys are unique and not null; return their number.
 
         Only these rows are written. Readers lay them over the older ones.
         """
         if not table.key:
             raise ValueError(f"Table {table.name} has no key to upsert on")
-        written = self._add(table, rows, "upsert", None)
+        written = self._add(table, rows, "upsert", run)
         if sum(w.kind == "upsert" for w in _current(self._writes(table))) > MAX_PENDING_UPSERTS:
             self.replace(table, self.read(table))
         return written

@@ -24,10 +24,11 @@ CLEANING_REJECTS = Table(
     "cleaning_rejects", schema_of(schemas.RAW_OBSERVATIONS, reason=TEXT, kept_obs_id=BIGINT)
 )
 
-# The latest run, all runs, and each city's latest observation.
+# The latest run, all runs, each city's latest observation, and its statistics per day.
 SNAPSHOT = Table("snapshot", schema_of(CLEANED.schema, schemas.SNAPSHOT), key=("obs_id",))
 HISTORY = Table("history", schema_of(CLEANED.schema, schemas.HISTORY), dated=True)
 CURRENT_CONDITIONS = Table("current_conditions", schemas.OBSERVATIONS, key=(CITY,))
+DAILY_SUMMARY = Table("daily_city_summary")
 
 # The monitor: its readings, the polls that gave none, and the sessions that could not run.
 MONITOR_LOG = Table(

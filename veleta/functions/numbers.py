@@ -2,19 +2,32 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain ASCII decimal. A bare cast would also take "12d", "0x1p3", "NaN" and "Infinity".
-_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# A cast also takes "12d", "0x1p3", "NaN" and tabs, all of which hold a character that matches this.
+_FOREIGN_CHARACTER = "[^0-9.eE+ -]"
 
 
 def to_number(text: Column) -> Column:
     """The finite decimal that ``text`` spells, or null. Outer spaces, sign and exponent pass."""
+    return _cast_if(~text.rlike(_FOREIGN_CHARACTER), text)
+
+
+def to_numbers(texts: Mapping[str, Column]) -> dict[str, Column]:
+    """:func:`to_number` for several texts of a row. One search clears them all, as a rule."""
+    all_plain = ~F.concat_ws("", *texts.values()).rlike(_FOREIGN_CHARACTER)
+    return {
+        name: _cast_if(all_plain | ~text.rlike(_FOREIGN_CHARACTER), text)
+        for name, text in texts.items()
+    }
+
+
+def _cast_if(plain: Column, text: Column) -> Column:
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    return F.when((F.abs(value) < math.inf) & plain, value)
 
 
 def finite_or_null(value: Column) -> Column:

@@ -8,7 +8,7 @@ from veleta.jobs.context import Run, open_store
 from veleta.operators import cleaning, lookups, profiling
 from veleta.operators.stacking import stack
 from veleta.plans.runs import store_cleaned
-from veleta.schemas import CITY, DATA_COLUMNS, TEMPERATURE
+from veleta.schemas import CITY, TEMPERATURE
 from veleta.sources.datasets import read_table
 from veleta.sources.tables import CLEANING_REJECTS
 
@@ -54,10 +54,4 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five observations as they arrived, and the first five that cleaning keeps."""
-    raw = read_table(spark, data_dir, "raw_observations")
-    stages = {
-        "raw": cleaning.with_numeric_measures(lookups.preview(raw)),
-        "cleaned": lookups.preview_cleaned(raw),
-    }
-    shown = ("pos", "obs_id", *DATA_COLUMNS)
-    return stack("stage", {name: rows.select(*shown) for name, rows in stages.items()})
+    return lookups.preview_stages(read_table(spark, data_dir, "raw_observations"))

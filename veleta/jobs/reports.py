@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veleta.jobs.context import Run, open_store
+from veleta.operators.cleaning import clean_observations
 from veleta.plans import reports, storage
 from veleta.plans.runs import store_cleaned
 from veleta.schemas import CITY
@@ -53,9 +54,9 @@ def wind_pressure_report(spark: SparkSession, data_dir: str, run: Run | None = N
     """
     run = run or Run()
     store = open_store(spark, data_dir, run, HISTORY)
-    cleaned = store_cleaned(store, read_table(spark, data_dir, "raw_observations"), run.label)
+    cleaned = clean_observations(read_table(spark, data_dir, "raw_observations"))
     storage.append_history(store, cleaned, run.now, run.label)
-    reports.wind_report(store, cleaned)
+    reports.wind_report(store, store.read(HISTORY, run.label))
     held = store.read(HISTORY).groupBy(CITY).agg(F.count("*").alias("history_rows"))
     return reports.read_report(store, "wind", "city_summary").join(held, CITY)
 

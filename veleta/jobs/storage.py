@@ -68,7 +68,7 @@ def merge_new_history(spark: SparkSession, data_dir: str, run: Run | None = None
     """Add to the history only the cleaned observations it lacks, and tell each one's fate."""
     run = run or Run()
     store = open_store(spark, data_dir, run, HISTORY)
-    merged = storage.merge_history(store, _cleaned(spark, data_dir), run.now)
+    merged = storage.merge_history(store, read_table(spark, data_dir, "raw_observations"), run.now)
     return merged.select("obs_id", CITY, EVENT_TIME, "outcome", "stored_copies", "stored_obs_id")
 
 

@@ -1,6 +1,6 @@
 """Percentile-bootstrap intervals for group means.
 
-An ordinary group is resampled the classic way inside one task. A group too large for that gets the
+An ordinary group is resampled with replacement inside one task. A group too large for that gets the
 Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012): each
 distinct value draws its own weight per resample, so the group can be spread over any number of
 tasks. Draws depend only on the seed and the values, never on row order.
@@ -9,7 +9,6 @@ tasks. Draws depend only on the seed and the values, never on row order.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,11 @@ from veleta.operators.quantiles import value_counts
 from veleta.operators.skew import MAX_GROUP_ROWS, by_group_size
 from veleta.schemas import CITY
 
+# Up to this size, a resample has exactly as many rows as its sample.
+_EXACT_SIZE = 64
 # The most resampling weights that a task holds at once.
 _MAX_WEIGHTS = 4_000_000
-# Decimals kept of a limit that was summed across tasks, which hides the order of the additions.
+# Decimals kept of a limit, which hides the order of the additions behind it.
 _LIMIT_DIGITS = 10
 
 
@@ -42,12 +43,12 @@ def mean_confidence(
     groups = by_group_size(
         values,
         by,
-        small=lambda rows: _classic_limits(rows, by, shares, n_boot, seed),
-        large=lambda rows: _poisson_limits(rows, by, shares, n_boot, seed),
+        small=lambda rows: _limits_in_one_task(rows, by, shares, n_boot, seed),
+        large=lambda rows: _limits_across_tasks(rows, by, shares, n_boot, seed),
         max_group_rows=max_group_rows,
     )
-    limits = F.when(F.col("n_rows") > 1, F.col("limits"))
-    return groups.select(*by, "n_rows", "mean", limits[0].alias("ci_low"), limits[1].alias("ci_high"))
+    low, high = (F.when(F.col("n_rows") > 1, F.col("limits")[side]) for side in (0, 1))
+    return groups.select(*by, "n_rows", "mean", low.alias("ci_low"), high.alias("ci_high"))
 
 
 def measure_confidence(df: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -56,36 +57,40 @@ def measure_confidence(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return mean_confidence(readings, "reading", by=(CITY, "measure"))
 
 
-def _resampled_means(samples: np.ndarray, n_boot: int, seed: int) -> np.ndarray:
-    """``n_boot`` resampled means for each row of ``samples``.
+def _resampled_means(samples: np.ndarray, sizes: np.ndarray, n_boot: int, seed: int) -> np.ndarray:
+    """``n_boot`` resampled means for each row of ``samples``, which is zero beyond its size.
 
-    Samples of one size share their draws, which turns the work into a matrix product.
+    The samples share their draws, which turns the work into a matrix product. A draw that falls
+    beyond a sample's end is left out of that sample's mean.
     """
-    size = samples.shape[1]
-    generator = np.random.default_rng([seed, size])
-    block = max(1, _MAX_WEIGHTS // size)
+    width = samples.shape[1]
+    generator = np.random.default_rng([seed, width])
+    block = max(1, _MAX_WEIGHTS // width)
     means = []
     for done in range(0, n_boot, block):
         resamples = min(block, n_boot - done)
-        picks = generator.integers(size, size=(resamples, size))
-        picks += np.arange(resamples)[:, None] * size
+        picks = generator.integers(width, size=(resamples, width))
+        picks += np.arange(resamples)[:, None] * width
         weights = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
-        means.append(samples @ weights.T.astype(float) / size)
+        means.append(samples @ weights.T.astype(float) / weights.cumsum(axis=1).T[sizes - 1])
     return np.hstack(means)
 
 
-def _classic_limits(
+def _limits_in_one_task(
     rows: DataFrame, by: Sequence[str], shares: list[float], n_boot: int, seed: int
 ) -> DataFrame:
     @F.arrow_udf("array<double>")
     def limits(lists: pa.Array) -> pa.Array:
         values = lists.flatten().to_numpy()
         sizes = lists.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
+        # Larger samples are padded to a power of two, so that few sets of draws serve them all.
+        widths = np.where(sizes > _EXACT_SIZE, 2 ** np.frexp(sizes - 1)[1], sizes)
         found = np.empty((len(sizes), len(shares)))
-        for size in np.unique(sizes):
-            alike = sizes == size
-            means = _resampled_means(values[starts[alike, None] + np.arange(size)], n_boot, seed)
+        for width in np.unique(widths):
+            alike = widths == width
+            samples = np.zeros((alike.sum(), width))
+            samples[np.arange(width) < sizes[alike, None]] = values[alike.repeat(sizes)]
+            means = _resampled_means(samples, sizes[alike], n_boot, seed)
             found[alike] = np.quantile(np.sort(means), shares, axis=1).T
         return pa.array(found.round(_LIMIT_DIGITS).tolist(), pa.list_(pa.float64()))
 
@@ -97,35 +102,38 @@ def _classic_limits(
     )
 
 
-def _poisson_limits(
+def _limits_across_tasks(
     rows: DataFrame, by: Sequence[str], shares: list[float], n_boot: int, seed: int
 ) -> DataFrame:
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each group's size and total per resample; resample 0 is the sample itself."""
         for batch in batches:
-            for group, part in batch.groupby("group", sort=False):
-                sizes, totals = np.zeros(n_boot, np.int64), np.zeros(n_boot)
+            for group, part in batch.to_pandas().groupby("group", sort=False):
+                sizes, totals = np.zeros(n_boot + 1, np.int64), np.zeros(n_boot + 1)
                 for value, n, salt in zip(part["value"], part["n"], part["salt"]):
-                    weights = np.random.default_rng([seed, salt]).poisson(n, n_boot)
+                    weights = np.append(n, np.random.default_rng([seed, salt]).poisson(n, n_boot))
                     sizes += weights
                     totals += weights * value
-                yield pd.DataFrame(
-                    {"group": group, "resample": range(n_boot), "size": sizes, "total": totals}
-                )
-
-    counts = value_counts(rows, "value", by).withColumn("group", F.to_json(F.struct(*by)))
-    salt = F.shiftrightunsigned(F.xxhash64("group", "value"), 1).alias("salt")
-    limits = F.percentile(F.round("mean", _LIMIT_DIGITS), F.lit(shares))
-    per_group = (
-        counts.select("group", "value", "n", salt)
+                sums = {"resample": np.arange(n_boot + 1), "size": sizes, "total": totals}
+                yield pa.record_batch({"group": [group] * (n_boot + 1), **sums})
+
+    group = F.to_json(F.struct(*by)).alias("group")
+    salt = F.shiftrightunsigned(F.xxhash64(*by, "value"), 1).alias("salt")
+    resampled = F.when(F.col("resample") > 0, F.round("mean", _LIMIT_DIGITS))
+    return (
+        value_counts(rows, "value", by)
+        .select(group, "value", "n", salt)
         .repartitionByRange("group", "value")
         .sortWithinPartitions("group")
-        .mapInPandas(partial_sums, "group string, resample long, size long, total double")
+        .mapInArrow(partial_sums, "group string, resample long, size long, total double")
         .groupBy("group", "resample")
-        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
+        .agg(F.sum("size").alias("size"), F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
         .groupBy("group")
-        .agg(limits.alias("limits"))
+        .agg(
+            F.min_by("size", "resample").alias("n_rows"),
+            F.min_by("mean", "resample").alias("mean"),
+            F.percentile(resampled, F.lit(shares)).alias("limits"),
+        )
+        .withColumn("group", F.from_json("group", rows.select(*by).schema))
+        .select("group.*", "n_rows", "mean", "limits")
     )
-    exact = counts.groupBy("group", *by).agg(
-        F.sum("n").alias("n_rows"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")
-    )
-    return exact.join(per_group, "group").drop("group")

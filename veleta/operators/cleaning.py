@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from veleta.functions.aggregates import first_row
 from veleta.functions.bands import temperature_category
-from veleta.functions.numbers import finite_or_null, to_number
+from veleta.functions.numbers import finite_or_null, to_number, to_numbers
 from veleta.functions.times import weekday_name
+from veleta.operators.skew import lookup_join
 from veleta.schemas import (
     ARRIVAL_ORDER,
     CATEGORY,
@@ -20,9 +21,11 @@ from veleta.schemas import (
     EVENT_TIME,
     IDS,
     MEASURES,
+    OBSERVATION_KEY,
     TEMPERATURE,
     WEEKDAY,
 )
+from veleta.session import materialize
 
 REQUIRED = (TEMPERATURE, CITY, DESCRIPTION)
 
@@ -46,16 +49,22 @@ def as_number(df: DataFrame, column: str) -> Column:
 
 def with_numeric_measures(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Turn the measures into numbers, and whatever is no number into null."""
-    return df.withColumns({name: as_number(df, name) for name in columns})
+    return df.withColumns(_as_numbers(df, columns))
+
+
+def _as_numbers(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    if all(kind == "string" for name, kind in df.dtypes if name in columns):
+        return to_numbers({name: F.col(name) for name in columns})
+    return {name: as_number(df, name) for name in columns}
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Turn the measures into numbers and drop the rows left without a temperature."""
-    return with_numeric_measures(df, columns).filter(F.isnotnull(TEMPERATURE))
+    return with_numeric_measures(df.filter(as_number(df, TEMPERATURE).isNotNull()), columns)
 
 
 def first_copies(
-    df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, on: Sequence[str] = DATA_COLUMNS
+    df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, on: Sequence[str] = OBSERVATION_KEY
 ) -> DataFrame:
     """The first of the rows equal in ``on``, nulls included, with ``n_copies``, their number.
 
@@ -73,13 +82,13 @@ def first_copies(
 
 
 def drop_duplicate_rows(
-    df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, on: Sequence[str] = DATA_COLUMNS
+    df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, on: Sequence[str] = OBSERVATION_KEY
 ) -> DataFrame:
     """Keep only the first of the rows that are equal in ``on``."""
     return first_copies(df, order_by, on).drop("n_copies")
 
 
-def count_duplicates(df: DataFrame, on: Sequence[str] = DATA_COLUMNS) -> DataFrame:
+def count_duplicates(df: DataFrame, on: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
     """One row: ``n_duplicates``, the number of rows that repeat an earlier one."""
     groups = df.groupBy(*on).count()
     return groups.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("n_duplicates"))
@@ -106,7 +115,7 @@ def clean_observations(raw: DataFrame, per_batch: bool = False) -> DataFrame:
     Repeats are found after conversion, so ``20.5`` equals ``20.50``. With ``per_batch`` each run
     is cleaned on its own and repeats across runs stay. Cleaning the result again changes nothing.
     """
-    on = ("batch_id", *DATA_COLUMNS) if per_batch else DATA_COLUMNS
+    on = (*OBSERVATION_KEY, "batch_id") if per_batch else OBSERVATION_KEY
     return enrich(drop_duplicate_rows(usable_observations(raw), on=on))
 
 
@@ -138,22 +147,25 @@ def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFram
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, with a ``reason`` and, for repeats, ``kept_obs_id``.
 
-    Rows are joined to their first copy, not ranked in a window, so adaptive execution can split a
-    huge group of copies over many tasks.
+    Rows look up their first copy rather than being ranked in a window, so a huge group of copies
+    is spread over many tasks.
     """
-    repeated = (
-        usable_observations(raw)
-        .groupBy(*[F.col(name).alias(f"_{name}") for name in DATA_COLUMNS])
-        .agg(F.min("obs_id").alias("kept_obs_id"), F.count("*").alias("_copies"))
-        .filter(F.col("_copies") > 1)
-    )
-    typed = raw.withColumns(
-        {f"_own_{c}": as_number(raw, c) if c in MEASURES else F.col(c) for c in DATA_COLUMNS}
+    repeated = materialize(
+        first_copies(usable_observations(raw).drop("batch_id"))
+        .filter(F.col("n_copies") > 1)
+        .select(
+            F.struct(*DATA_COLUMNS).alias("_observation"),
+            F.col("obs_id").alias("kept_obs_id"),
+            F.col("n_copies").alias("count"),
+        )
     )
-    same = [F.col(f"_own_{name}").eqNullSafe(F.col(f"_{name}")) for name in DATA_COLUMNS]
-    reason = _defect(raw).when(F.col("obs_id") > F.col("kept_obs_id"), "duplicate")
+    numbers = _as_numbers(raw, MEASURES)
+    observation = F.struct(*[numbers.get(name, F.col(name)).alias(name) for name in DATA_COLUMNS])
+    typed = raw.withColumns({"_observation": observation, "reason": _defect(raw)})
+    is_repeat = F.col("obs_id") > F.col("kept_obs_id")
     return (
-        typed.join(repeated, same, "left")
-        .select(*raw.columns, reason.alias("reason"), "kept_obs_id")
+        lookup_join(typed, repeated.drop("count"), ["_observation"], sizes=repeated)
+        .withColumn("reason", F.coalesce("reason", F.when(is_repeat, "duplicate")))
         .filter(F.isnotnull("reason"))
+        .select(*raw.columns, "reason", "kept_obs_id")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.numbers import round_measure
@@ -18,32 +18,26 @@ def correlation_matrix(
     ``correlation`` is null, on the diagonal too, if either measure is constant in those rows. It is
     rounded to ``digits`` places unless that is ``None``.
     """
-    n = F.col("n")
-    pair = Window.partitionBy("pair")
+    n = F.sum("n")
 
-    def offset(side: str) -> Column:
-        mean = F.col(f"{side}.mean")
-        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+    def comovement(products: str, one: str, other: str) -> Column:
+        return F.sum(products) - F.sum(f"{one}.total") * F.sum(f"{other}.total") / n
 
     def spread(side: str) -> Column:
-        squares = F.sum(n * (F.col(f"{side}.variance") + F.col(f"offset_{side}") ** 2))
-        return F.when(F.min(f"{side}.least") < F.max(f"{side}.greatest"), F.sqrt(squares))
+        varies = F.min(f"{side}.least") < F.max(f"{side}.greatest")
+        return F.when(varies, comovement(f"{side}.squares", side, side))
 
-    comovement = F.sum(n * (F.col("covariance") + F.col("offset_a") * F.col("offset_b")))
-    merged = (
-        _pair_moments(df, columns)
-        .withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
-        .groupBy("pair")
-        .agg(F.sum(n).alias("n"), F.try_divide(comovement, spread("a") * spread("b")).alias("r"))
-    )
-    r = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
-    a, b = _sides(F.lit(list(columns)), len(columns))
+    r = F.try_divide(comovement("products", "a", "b"), F.sqrt(spread("a") * spread("b")))
+    r = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    name_a, name_b = _sides(F.lit(list(columns)), len(columns))
     every_pair = df.sparkSession.range(0, len(columns) ** 2, numPartitions=1).toDF("pair")
-    return every_pair.join(merged, "pair", "left").select(
-        a.alias("measure_a"),
-        b.alias("measure_b"),
-        F.zeroifnull(n).alias("n_pairs"),
-        (r if digits is None else round_measure(r, digits)).alias("correlation"),
+    return (
+        every_pair.unionByName(_pair_sums(df, columns), allowMissingColumns=True)
+        .groupBy(name_a.alias("measure_a"), name_b.alias("measure_b"))
+        .agg(
+            F.zeroifnull(n).alias("n_pairs"),
+            (r if digits is None else round_measure(r, digits)).alias("correlation"),
+        )
     )
 
 
@@ -53,33 +47,28 @@ def _sides(per_column: Column, width: int) -> tuple[Column, Column]:
     return per_column[(pair / width).cast("int")], per_column[pair % width]
 
 
-def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Moments of each pair within each pattern of missing values.
+def _pair_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums, squares and products of each pair within each pattern of missing values.
 
-    Rows that lack the same measures serve the same pairs, so one scan can share each measure's
-    mean, variance and range among all its pairs.
+    Rows that lack the same measures serve the same pairs, so one scan shares each measure's sums
+    among all its pairs. Values are taken from their column's mean, which keeps the sums precise.
     """
-    moments = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            F.min(name).alias("least"),
-            F.max(name).alias("greatest"),
-        )
-        for name in columns
-    ]
-    covariances = [
-        F.var_pop(a) if a == b else F.covar_pop(*sorted((a, b)))
-        for a, b in product(columns, repeat=2)
+    means = df.agg(*map(F.avg, columns)).first()
+    names = [f"x{index}" for index in range(len(columns))]
+    centred = df.select(*[F.col(c) - (mean or 0.0) for c, mean in zip(columns, means)]).toDF(*names)
+    sides = [
+        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS least, max({x}) AS greatest)"
+        for x in names
     ]
-    patterns = df.groupBy(*map(F.isnull, columns)).agg(
+    products = [f"sum({min(pair)} * {max(pair)})" for pair in product(names, repeat=2)]
+    patterns = centred.groupBy(*map(F.isnull, names)).agg(
         F.count("*").alias("n"),
-        F.array(*moments).alias("moments"),
-        F.array(*covariances).alias("covariances"),
+        F.expr(f"array({', '.join(sides)}) AS sides"),
+        F.expr(f"array({', '.join(products)}) AS products"),
     )
-    a, b = _sides(F.col("moments"), len(columns))
+    a, b = _sides(F.col("sides"), len(columns))
     return (
-        patterns.select("n", "moments", F.posexplode("covariances").alias("pair", "covariance"))
-        .filter(F.isnotnull("covariance"))
-        .select("pair", "n", "covariance", a.alias("a"), b.alias("b"))
+        patterns.select("n", "sides", F.posexplode("products").alias("pair", "products"))
+        .filter(F.isnotnull("products"))
+        .select("pair", "n", "products", a.alias("a"), b.alias("b"))
     )

@@ -26,13 +26,19 @@ def with_local_time(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> Da
 
 def with_hours_of_day(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Add the local time and the hour, 0 to 23, on both clocks."""
-    hours = {UTC_HOUR: F.hour(EVENT_TIME), LOCAL_HOUR: F.hour(LOCAL_TIME)}
+    hour = F.hour(EVENT_TIME)
+    hours = {UTC_HOUR: hour, LOCAL_HOUR: F.pmod(hour + offset_hours, 24)}
     return with_local_time(df, offset_hours).withColumns(hours)
 
 
+def is_daytime(start: int = FIRST_HOUR, end: int = LAST_HOUR) -> Column:
+    """Whether the local hour is from ``start`` to ``end`` inclusive; false without an event time."""
+    return F.coalesce(F.col(LOCAL_HOUR).isin(*range(start, end + 1)), F.lit(False))
+
+
 def filter_daytime(df: DataFrame, start: int = FIRST_HOUR, end: int = LAST_HOUR) -> DataFrame:
     """The rows whose local hour is from ``start`` to ``end`` inclusive."""
-    return df.filter(F.col(LOCAL_HOUR).between(start, end))
+    return df.filter(is_daytime(start, end))
 
 
 def with_daytime_flags(df: DataFrame, start: int = FIRST_HOUR, end: int = LAST_HOUR) -> DataFrame:
@@ -41,8 +47,8 @@ def with_daytime_flags(df: DataFrame, start: int = FIRST_HOUR, end: int = LAST_H
     A table without a single daytime row falls back to counting all its rows as daytime. That is
     decided once for the table, by a scan that stops at the first daytime row.
     """
-    fallback = F.lit(filter_daytime(df, start, end).isEmpty())
-    by_hour = F.isnotnull(LOCAL_HOUR) & F.col(LOCAL_HOUR).between(start, end)
+    by_hour = is_daytime(start, end)
+    fallback = F.lit(df.filter(by_hour).isEmpty())
     return df.withColumns({"in_daytime": fallback | by_hour, "used_fallback": fallback})
 
 
@@ -103,7 +109,7 @@ def daytime_city_means(daytime: DataFrame) -> DataFrame:
 def day_night_contrast(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Each city's rows, mean temperature and mean humidity by day and by night."""
     timed = with_hours_of_day(df.filter(F.isnotnull(EVENT_TIME)), offset_hours)
-    day = F.col(LOCAL_HOUR).between(FIRST_HOUR, LAST_HOUR)
+    day = is_daytime()
     periods = {"day": day, "night": ~day}
     return timed.groupBy(CITY).agg(
         *[F.count_if(during).alias(f"n_{period}") for period, during in periods.items()],

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from veleta.functions.bands import band_order, temperature_category
 from veleta.functions.numbers import number_array
-from veleta.operators.quantiles import QUARTILES, describe_ranked, rank_values, value_counts
-from veleta.schemas import CATEGORY, TEMPERATURE
+from veleta.operators.quantiles import QUARTILES, rank_values, ranked_quartiles, value_counts
+from veleta.schemas import BIGINT, CATEGORY, DOUBLE, INT, TEMPERATURE, schema_of
+from veleta.session import empty_table
 
 # Fences lie this many interquartile ranges outside the box.
 WHISKER_REACH = 1.5
@@ -35,8 +36,8 @@ def histogram(df: DataFrame, column: str = TEMPERATURE, bins: int = 5) -> DataFr
     spark = df.sparkSession
     least, greatest = df.agg(F.min(column), F.max(column)).first()
     if least is None:
-        schema = "bin int, lower_edge double, upper_edge double, n_rows bigint"
-        return spark.createDataFrame([], schema)
+        edges = {"lower_edge": DOUBLE, "upper_edge": DOUBLE}
+        return empty_table(spark, schema_of(bin=INT, **edges, n_rows=BIGINT))
     margin = Fraction(1, 2) if least == greatest else 0
     low, high = Fraction(repr(least)) - margin, Fraction(repr(greatest)) + margin
     edges = [low + (high - low) * i / bins for i in range(bins + 1)]
@@ -70,8 +71,8 @@ def density_curve(
         F.count(column), F.min(column), F.max(column), F.stddev_samp(column)
     ).first()
     if least == greatest or not deviation:
-        schema = f"point int, {column} double, bandwidth double, density double, scaled_count double"
-        return spark.createDataFrame([], schema)
+        numbers = dict.fromkeys((column, "bandwidth", "density", "scaled_count"), DOUBLE)
+        return empty_table(spark, schema_of(point=INT, **numbers))
     span, bandwidth = greatest - least, deviation * n ** (-1 / 5)
     grid_value = least + F.col("point") * span / (points - 1)
 
@@ -119,7 +120,7 @@ def _with_band(df: DataFrame, column: str) -> DataFrame:
 def _boxes(ranked: DataFrame, reach: float) -> DataFrame:
     """Quartiles and fences per band, marked for broadcast since there are only five bands."""
     low, high = fences(F.col("q25"), F.col("q75"), reach)
-    boxes = describe_ranked(ranked, [CATEGORY])
+    boxes = ranked.groupBy(CATEGORY).agg(*ranked_quartiles())
     return F.broadcast(
         boxes.select(CATEGORY, *QUARTILES, low.alias("fence_low"), high.alias("fence_high"))
     )

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.times import local_time
-from veleta.operators.cleaning import clean_observations, drop_duplicate_rows
+from veleta.operators.cleaning import clean_observations, drop_duplicate_rows, with_numeric_measures
 from veleta.operators.ordering import first_rows, number_rows
+from veleta.operators.stacking import stack
 from veleta.schemas import (
     ARRIVAL_ORDER,
     CITY,
+    DATA_COLUMNS,
     EVENT_ORDER,
     EVENT_TIME,
     HUMIDITY,
@@ -42,25 +44,42 @@ def filter_humid(df: DataFrame, above: float = HUMID_ABOVE) -> DataFrame:
     return df.filter((F.col(HUMIDITY) > above) & ~F.isnan(HUMIDITY))
 
 
+def _around_first(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
+    """A stretch of ids that holds the first ``n`` rows.
+
+    Finding it reads only the order columns. The other columns are then read from the few row groups
+    that the stretch touches.
+    """
+    ids = df.orderBy(*order_by).limit(n).agg(F.min("obs_id"), F.max("obs_id")).first()
+    return df.filter(F.col("obs_id").between(*ids))
+
+
 def preview(df: DataFrame, order_by: Sequence[str] = ARRIVAL_ORDER, n: int = 5) -> DataFrame:
     """The first ``n`` rows, with ``pos`` from 1."""
-    return first_rows(df, order_by, n)
+    return first_rows(_around_first(df, order_by, n), order_by, n)
 
 
-def preview_cleaned(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows that cleaning ``raw`` keeps.
+def preview_stages(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each ``stage``, ``raw`` and ``cleaned``, with measures as numbers.
 
     Whether a row is kept depends only on earlier rows. So cleaning the earliest arrivals gives the
     exact answer if it leaves enough of them; if not, the whole table is cleaned.
     """
-    earliest = raw.select("obs_id").orderBy("obs_id").limit(n * _PREVIEW_MARGIN)
-    head = clean_observations(raw.filter(F.col("obs_id") <= earliest.agg(F.max("obs_id")).first()[0]))
-    return preview(head if head.count() >= n else clean_observations(raw), n=n)
+    earliest = _around_first(raw, ARRIVAL_ORDER, n * _PREVIEW_MARGIN)
+    cleaned = clean_observations(earliest)
+    if cleaned.count() < n:
+        cleaned = clean_observations(raw)
+    stages = {"raw": with_numeric_measures(earliest), "cleaned": cleaned}
+    heads = {
+        stage: first_rows(rows.select("obs_id", *DATA_COLUMNS), ARRIVAL_ORDER, n)
+        for stage, rows in stages.items()
+    }
+    return stack("stage", heads)
 
 
 def find_first(df: DataFrame, where: Column, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The first row that matches, or no row."""
-    return df.filter(where).orderBy(*order_by).limit(1)
+    return _around_first(df.filter(where), order_by, 1).orderBy(*order_by).limit(1)
 
 
 def top_temperatures(df: DataFrame, k: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.functions.times import seconds_between, utc_literal
+from veleta.operators.skew import lookup_join
 from veleta.schemas import CITY, EVENT_TIME, FETCHED_AT, TEMPERATURE
 
 DEFAULT_MINUTES = 30
@@ -74,11 +75,11 @@ def poll_schedule(
         .withColumn("first", _ticks_due_by(after) if after else F.lit(0).cast("long"))
         .withColumn("last", (_ticks_due_by(until) if until else F.col("n_due")) - 1)
         .filter(first <= last)
-        .join(cities, "city_id", "left")
     )
     block = F.col("block")
     return (
-        spans.withColumn("block", F.explode(F.sequence(first, last, F.lit(_TICKS_PER_BLOCK))))
+        lookup_join(spans, cities, ["city_id"])
+        .withColumn("block", F.explode(F.sequence(first, last, F.lit(_TICKS_PER_BLOCK))))
         .repartition(sessions.sparkSession.sparkContext.defaultParallelism, "session_id", "block")
         .withColumn("tick", F.explode(F.sequence(block, F.least(last, block + _TICKS_PER_BLOCK - 1))))
         .select(
@@ -102,10 +103,11 @@ def is_answered() -> Column:
 
 def session_coverage(sessions: DataFrame, polls: DataFrame) -> DataFrame:
     """Per session: its due polls as answered, failed or missed, and the polls that were not due."""
+    plan = with_poll_plan(sessions).select("session_id", "n_due")
     made = polls.select("session_id", "tick", "http_status").distinct()
-    due = F.coalesce(is_due(), F.lit(False))
+    due = is_due()
     counts = (
-        made.join(with_poll_plan(sessions), "session_id")
+        lookup_join(made, plan, ["session_id"], sizes=polls.groupBy("session_id").count())
         .groupBy("session_id")
         .agg(
             F.count_if(due & is_answered()).alias("n_answered"),
@@ -113,7 +115,7 @@ def session_coverage(sessions: DataFrame, polls: DataFrame) -> DataFrame:
             F.count_if(~due).alias("n_surplus"),
         )
     )
-    covered = with_poll_plan(sessions).join(counts, "session_id", "left").fillna(0, counts.columns)
+    covered = plan.join(counts, "session_id", "left").fillna(0, counts.columns)
     missed = (F.col("n_due") - F.col("n_answered") - F.col("n_failed")).alias("n_missed")
     return covered.select("session_id", "n_due", "n_answered", "n_failed", missed, "n_surplus")
 

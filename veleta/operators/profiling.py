@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veleta.functions.numbers import to_number
 from veleta.functions.times import epoch_seconds
-from veleta.operators.cleaning import as_number, is_incomplete
-from veleta.operators.quantiles import QUARTILES, describe_column
+from veleta.operators.cleaning import is_incomplete
+from veleta.operators.quantiles import QUARTILES, rank_values, ranked_statistics
+from veleta.operators.stacking import with_placeholders
 from veleta.schemas import CITY, DATA_COLUMNS, DESCRIPTION, EVENT_TIME, IDS, MEASURES
 
 TEXT_COLUMNS = (CITY, DESCRIPTION)
@@ -66,19 +68,30 @@ def describe_all(df: DataFrame) -> DataFrame:
     value seen first. Measures, as far as they are numbers, and the event time, as Unix seconds, get
     count, mean, range and exact quartiles; measures also get their deviation.
     """
-    name = F.col("column_name")
+    name, occurrences = F.col("column_name"), F.col("occurrences")
     is_text = name.isin(*TEXT_COLUMNS)
+    value = F.when(~is_text, F.coalesce(epoch_seconds(F.col("time")), to_number(F.col("text"))))
+    counts = (
+        with_placeholders(_cell_counts(df), "column_name", DATA_COLUMNS)
+        .withColumn("value", value)
+        .withColumn("n", F.when(F.isnull("value"), 0).otherwise(occurrences))
+        .drop("time")
+    )
     return (
-        schema_profile(df.select(*DATA_COLUMNS))
-        .join(_describe_texts(df), "column_name", "left")
-        .join(_describe_numbers(df), "column_name", "left")
+        rank_values(counts, ["column_name"], ties=["first_seen"])
+        .groupBy(name)
+        .agg(
+            F.zeroifnull(F.sum(occurrences)).alias("non_null"),
+            F.count("text").alias("n_distinct"),
+            F.max_by("text", F.struct(occurrences, -F.col("first_seen"))).alias("top"),
+            F.max(occurrences).alias("freq"),
+            *ranked_statistics(),
+        )
         .select(
             name,
             "non_null",
-            F.when(is_text, F.zeroifnull("n_distinct")).alias("n_distinct"),
-            "top",
-            "freq",
-            F.when(~is_text, F.zeroifnull("n_values")).alias("n_numeric"),
+            *[F.when(is_text, F.col(field)).alias(field) for field in ("n_distinct", "top", "freq")],
+            F.when(~is_text, F.col("n_values")).alias("n_numeric"),
             "mean",
             F.when(name != EVENT_TIME, F.col("std")).alias("std"),
             "minimum",
@@ -88,24 +101,17 @@ def describe_all(df: DataFrame) -> DataFrame:
     )
 
 
-def _describe_texts(df: DataFrame) -> DataFrame:
-    counts = (
-        df.unpivot("obs_id", list(TEXT_COLUMNS), "column_name", "text")
-        .filter(F.isnotnull("text"))
-        .groupBy("column_name", "text")
-        .agg(F.count("*").alias("n"), F.min("obs_id").alias("first_seen"))
-    )
-    return counts.groupBy("column_name").agg(
-        F.count("*").alias("n_distinct"),
-        F.min_by("text", F.struct(-F.col("n"), "first_seen")).alias("top"),
-        F.max("n").alias("freq"),
-    )
-
-
-def _describe_numbers(df: DataFrame) -> DataFrame:
-    numbers = df.select(
-        *[as_number(df, name).alias(name) for name in MEASURES],
-        epoch_seconds(F.col(EVENT_TIME)).alias(EVENT_TIME),
+def _cell_counts(df: DataFrame) -> DataFrame:
+    """Each column's distinct non-null values, counted in one scan before any text is parsed."""
+    cells = [
+        f"{index}, NULL, {name}" if name == EVENT_TIME else f"{index}, string({name}), NULL"
+        for index, name in enumerate(DATA_COLUMNS)
+    ]
+    return (
+        df.selectExpr("obs_id", f"stack({len(cells)}, {', '.join(cells)}) AS (index, text, time)")
+        .filter(F.isnotnull("text") | F.isnotnull("time"))
+        .groupBy("index", "text", "time")
+        .agg(F.count("*").alias("occurrences"), F.min("obs_id").alias("first_seen"))
+        .withColumn("column_name", F.get(F.lit(list(DATA_COLUMNS)), "index"))
+        .drop("index")
     )
-    listed = numbers.unpivot([], numbers.columns, "column_name", "number")
-    return describe_column(listed, "number", ["column_name"])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.aggregates import sample_stddev, varies
+from veleta.functions.aggregates import varies
 from veleta.operators.ordering import running_totals
 from veleta.operators.skew import MAX_GROUP_ROWS, by_group_size
 from veleta.schemas import CITY, MEASURES
@@ -25,10 +25,13 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFram
     return df.groupBy(*by, F.col(column).alias("value")).agg(F.count(column).alias("n"))
 
 
-def rank_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Value counts with ``n_before``, the number of smaller values, and the group's totals."""
+def rank_values(counts: DataFrame, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+    """Value counts with ``n_before``, the number of values sorted earlier, and the group's totals.
+
+    If a value can have several rows, ``ties`` names the columns that tell them apart.
+    """
     weighted = counts.withColumn("mass", F.zeroifnull(F.col("value") * F.col("n")))
-    return running_totals(weighted, by, ["value"], ["n", "mass"])
+    return running_totals(weighted, by, ["value", *ties], ["n", "mass"])
 
 
 def value_at(position: Column) -> Column:
@@ -38,20 +41,25 @@ def value_at(position: Column) -> Column:
     return lower + F.max(position % 1) * (upper - lower)
 
 
-def describe_ranked(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, range and quartiles from the output of :func:`rank_values`."""
+def ranked_statistics() -> list[Column]:
+    """Aggregates over ranked values: count, mean, sample deviation, range and quartiles."""
     n = F.zeroifnull(F.sum("n"))
     mean = F.try_divide("mass_total", "n_total")
     deviation = F.col("value") - mean
     variance = F.try_divide(F.sum(F.col("n") * deviation * deviation), n - 1)
-    return ranked.groupBy(*by).agg(
+    return [
         n.alias("n_values"),
         F.max(mean).alias("mean"),
         F.when(varies("value"), F.sqrt(variance)).when(n > 1, 0.0).alias("std"),
         F.min("value").alias("minimum"),
-        *[value_at((F.col("n_total") - 1) * p).alias(name) for name, p in QUARTILES.items()],
+        *ranked_quartiles(),
         F.max("value").alias("maximum"),
-    )
+    ]
+
+
+def ranked_quartiles() -> list[Column]:
+    """Aggregates over ranked values: the three quartiles."""
+    return [value_at((F.col("n_total") - 1) * p).alias(name) for name, p in QUARTILES.items()]
 
 
 def describe_column(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +68,7 @@ def describe_column(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataF
     There is one row per ``by`` group, or exactly one without ``by``. A group without values keeps
     its row, with a count of 0.
     """
-    return describe_ranked(rank_values(value_counts(df, column, by), by), by)
+    return rank_values(value_counts(df, column, by), by).groupBy(*by).agg(*ranked_statistics())
 
 
 def describe_measures(
@@ -73,19 +81,9 @@ def describe_measures(
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         # Lists do not shrink before a shuffle, so the rows travel as they are.
-        wide = rows.repartition(*by).groupBy(*by).agg(*map(_sorted_measure, measures))
-        listed = wide.unpivot(list(by), list(measures), "measure", "stats")
-        values = F.col("stats.values")
-        return listed.select(
-            *by,
-            "measure",
-            F.size(values).cast("long").alias("n_values"),
-            "stats.mean",
-            "stats.std",
-            F.array_min(values).alias("minimum"),
-            *[_sorted_quantile(values, p).alias(name) for name, p in QUARTILES.items()],
-            F.array_max(values).alias("maximum"),
-        )
+        lists = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
+        wide = rows.repartition(*by).groupBy(*by).agg(*lists)
+        return _describe_sorted_lists(wide.unpivot(list(by), list(measures), "measure", "values"))
 
     def spread_out(rows: DataFrame) -> DataFrame:
         values = rows.unpivot(list(by), list(measures), "measure", "reading")
@@ -94,16 +92,25 @@ def describe_measures(
     return by_group_size(df.select(*by, *measures), by, in_one_task, spread_out, max_group_rows)
 
 
-def _sorted_measure(measure: str) -> Column:
-    return F.struct(
-        F.avg(measure).alias("mean"),
-        sample_stddev(measure).alias("std"),
-        F.sort_array(F.collect_list(measure)).alias("values"),
-    ).alias(measure)
-
-
-def _sorted_quantile(values: Column, p: float) -> Column:
-    position = (F.size(values) - 1) * p
-    lower = F.get(values, F.floor(position).cast("int"))
-    upper = F.get(values, F.ceil(position).cast("int"))
-    return lower + (position % 1) * (upper - lower)
+def _describe_sorted_lists(df: DataFrame) -> DataFrame:
+    """Replace the sorted list in ``values`` with its statistics."""
+    values, n = F.col("values"), F.size("values")
+    least, greatest = F.get(values, 0), F.get(values, n - 1)
+
+    def quantile(p: float) -> Column:
+        position = (n - 1) * p
+        lower = F.get(values, F.floor(position).cast("int"))
+        upper = F.get(values, F.ceil(position).cast("int"))
+        return lower + (position % 1) * (upper - lower)
+
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - F.col("mean")) ** 2)
+    counted = df.withColumns({"n_values": n.cast("long"), "mean": F.try_divide(total, n)})
+    return counted.withColumns(
+        {
+            "std": F.when(least < greatest, F.sqrt(squares / (n - 1))).when(n > 1, 0.0),
+            "minimum": least,
+            **{name: quantile(p) for name, p in QUARTILES.items()},
+            "maximum": greatest,
+        }
+    ).drop("values")

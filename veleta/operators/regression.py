@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.aggregates import varies
+from veleta.operators.skew import lookup_join
 from veleta.schemas import CITY, CLOUDS, FEELS_LIKE, HUMIDITY, PRESSURE, TEMPERATURE, WIND
 from veleta.session import materialize
 
@@ -116,7 +117,7 @@ def estimate_humidity(observations: DataFrame, history: DataFrame) -> DataFrame:
     ]
     unbounded = sum(corrections, F.coalesce(usual[-1], F.lit(_MIDDLE_HUMIDITY)))
     estimate = F.greatest(F.lit(0.0), F.least(F.lit(100.0), unbounded))
-    return observations.join(cities, CITY, "left").select(
+    return lookup_join(observations, cities.select(CITY, "usual"), [CITY]).select(
         *observations.columns,
         estimate.alias("humedad_estimada"),
         F.coalesce(HUMIDITY, estimate).alias("humedad_completa"),

@@ -1,45 +1,63 @@
 """One-scan approximate profiles, for tables on which the exact ones cost more than they are worth.
 
 Each task sends on a sketch of fixed size, so the shuffle does not grow with the number of rows.
+Sketches are merged in two steps, since a million of them would be too many for one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.times import epoch_seconds
 from veleta.operators.profiling import TEXT_COLUMNS
 from veleta.operators.quantiles import QUARTILES
+from veleta.operators.stacking import with_placeholders
 from veleta.schemas import CITY, DATA_COLUMNS, EVENT_TIME, MEASURES
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the values, 99 times in 100.
+_KLL_SIZE = 8192
+# The number of tasks whose sketches are merged in the first step.
+_TASKS_PER_MERGE = 1024
 
 
-def approx_quartiles(df: DataFrame, accuracy: int = 4000) -> DataFrame:
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("_merge_group")
+
+
+def approx_quartiles(df: DataFrame) -> DataFrame:
     """Exact count and range, and approximate quartiles, of each measure and of the event time.
 
-    A quartile's rank is off by at most ``1 / accuracy`` of the values. Times are Unix seconds.
+    A quartile's rank is off by well under 0.1% of the values. Times are Unix seconds.
     """
-    numbers = df.select(*MEASURES, epoch_seconds(F.col(EVENT_TIME)).alias(EVENT_TIME))
-    shares = F.lit(list(QUARTILES.values()))
-    sketches = [
+    columns = [*MEASURES, EVENT_TIME]
+    numbers = df.withColumn(EVENT_TIME, epoch_seconds(F.col(EVENT_TIME)))
+    partials = [
         F.struct(
-            F.count(name).alias("n_values"),
-            F.min(name).alias("minimum"),
-            F.percentile_approx(name, shares, accuracy).alias("quartiles"),
-            F.max(name).alias("maximum"),
+            F.count(name).alias("n"),
+            F.min(name).alias("least"),
+            F.max(name).alias("greatest"),
+            F.kll_sketch_agg_double(name, _KLL_SIZE).alias("sketch"),
         ).alias(name)
-        for name in numbers.columns
+        for name in columns
     ]
-    listed = numbers.agg(*sketches).unpivot([], numbers.columns, "column_name", "stats")
-    return listed.select(
-        "column_name",
-        "stats.n_values",
-        "stats.minimum",
-        *[F.col("stats.quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)],
-        "stats.maximum",
+    parts = numbers.select(*columns, _merge_group()).groupBy("_merge_group").agg(*partials)
+    n, sketch = F.zeroifnull(F.sum("part.n")), F.kll_merge_agg_double("part.sketch", _KLL_SIZE)
+    quartiles = [
+        F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(p))).alias(name)
+        for name, p in QUARTILES.items()
+    ]
+    return (
+        with_placeholders(parts.unpivot([], columns, "column_name", "part"), "column_name", columns)
+        .groupBy("column_name")
+        .agg(
+            n.alias("n_values"),
+            F.min("part.least").alias("minimum"),
+            *quartiles,
+            F.max("part.greatest").alias("maximum"),
+        )
     )
 
 
@@ -51,15 +69,20 @@ def approx_coverage(df: DataFrame) -> DataFrame:
     """
     # Hashing skips nulls, so the null flags keep (null, 5) apart from (5, null).
     observation = F.xxhash64(*DATA_COLUMNS, *map(F.isnull, DATA_COLUMNS))
-    runs = df.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"),
-        F.hll_sketch_agg(F.xxhash64(CITY), _HLL_LOG_REGISTERS).alias("cities"),
-        F.hll_sketch_agg(observation, _HLL_LOG_REGISTERS).alias("observations"),
-    )
-    return runs.rollup("batch_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("n_cities"),
-        F.hll_sketch_estimate(F.hll_union_agg("observations")).alias("n_observations"),
+    return (
+        df.select("*", _merge_group())
+        .groupBy("batch_id", "_merge_group")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg(F.xxhash64(CITY), _HLL_LOG_REGISTERS).alias("cities"),
+            F.hll_sketch_agg(observation, _HLL_LOG_REGISTERS).alias("observations"),
+        )
+        .rollup("batch_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("n_cities"),
+            F.hll_sketch_estimate(F.hll_union_agg("observations")).alias("n_observations"),
+        )
     )
 
 
@@ -72,15 +95,16 @@ def approx_frequent_values(
     makes up less than half of that.
     """
     # The sketch errs by under 3.5 / tracked of the rows, far less than the margin around the bar.
-    tracked, bar = round(50 / share), 0.75 * share
-    candidates = F.call_function(
-        "approx_top_k", F.col("text"), F.lit(round(2 / share)), F.lit(tracked)
-    )
+    tracked, listed, bar = round(50 / share), round(2 / share), 0.75 * share
+    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        df.unpivot([], list(columns), "column_name", "text")
+        df.select(*columns, _merge_group())
+        .unpivot("_merge_group", list(columns), "column_name", "text")
         .filter(F.isnotnull("text"))
+        .groupBy("column_name", "_merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(text, {tracked}) AS sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n"), candidates.alias("candidates"))
+        .agg(F.sum("n").alias("n"), candidates.alias("candidates"))
         .select("column_name", "n", F.inline("candidates").alias("text_value", "freq"))
         .filter(F.col("freq") >= F.col("n") * bar)
         .drop("n")

@@ -1,24 +1,55 @@
-"""Size checks that choose between a one-task and a distributed way of doing the same work."""
+"""Joins and per-group work that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veleta.session import materialize
+from veleta.session import fits_broadcast, materialize
 
-# The most rows of one group that a single task is asked to hold.
-MAX_GROUP_ROWS = 100_000
-# The most rows of a narrow table that are sent to every executor.
-MAX_BROADCAST_ROWS = 200_000
+# The most rows of one key that a single task is asked to take.
+MAX_GROUP_ROWS = 50_000
+# A key is cut into at most this many parts, and only this many of the largest keys are cut. Past
+# either limit, what stays in one piece is at most a ten-thousandth of all rows.
+_MAX_PARTS = 10_000
 
 Operator = Callable[[DataFrame], DataFrame]
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Write ``df`` out and mark it for broadcast if its row count allows; else joins shuffle."""
-    written = materialize(df)
-    return F.broadcast(written) if written.count() <= MAX_BROADCAST_ROWS else written
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    sizes: DataFrame | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Left join ``rows`` to a ``table`` that has at most one row per key.
+
+    A table that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over
+    several salts, and the key's table row is repeated for each. ``sizes`` gives the ``count`` of
+    rows per key where that is cheaper to get than from ``rows``; it affects only the balance.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+
+    key = F.xxhash64(*on).alias("_key")
+    sizes = rows.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
+    hot_keys = F.broadcast(
+        sizes.groupBy(key)
+        .agg(F.least(F.ceil(F.sum("count") / max_group_rows), F.lit(_MAX_PARTS)).alias("_parts"))
+        .filter(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"), "_key")
+        .limit(_MAX_PARTS)
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    # The partition id tells exact copies apart and, unlike a random salt, is the same on a retry.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt, repeated = (
+        side.select("*", key).join(hot_keys, "_key", "left").withColumn("_salt", salt).drop("_parts")
+        for side, salt in ((rows, one_salt), (table, every_salt))
+    )
+    return dealt.join(repeated, ["_key", "_salt", *on], "left").drop("_key", "_salt")
 
 
 def by_group_size(
@@ -33,12 +64,12 @@ def by_group_size(
     ``small`` may gather each group in one task, which is the cheapest way to handle a long tail of
     cities. ``large`` must spread its groups out. Both return the same columns.
     """
-    group = F.xxhash64(*by)
-    sizes = df.groupBy(group.alias("_large_group")).count()
-    oversized = broadcast_if_small(sizes.filter(F.col("count") > max_group_rows).drop("count"))
+    keyed = df.withColumn("_group", F.xxhash64(*by))
+    oversized = materialize(keyed.groupBy("_group").count().filter(F.col("count") > max_group_rows))
     if oversized.isEmpty():
         return small(df)
-    listed = group == F.col("_large_group")
-    return small(df.join(oversized, listed, "left_anti")).unionByName(
-        large(df.join(oversized, listed, "left_semi"))
+    listed = oversized.select("_group", F.lit(True).alias("_large"))
+    marked = lookup_join(keyed, listed, ["_group"], oversized, max_group_rows)
+    return small(marked.filter(F.isnull("_large")).select(df.columns)).unionByName(
+        large(marked.filter(F.isnotnull("_large")).select(df.columns))
     )

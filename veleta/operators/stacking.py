@@ -1,6 +1,6 @@
 """Putting results of one shape under each other."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,3 +11,10 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all ``parts``, led by a ``label`` column with the name of their part."""
     named = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
     return reduce(DataFrame.unionByName, named)
+
+
+def with_placeholders(df: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """Add a row of nulls per name, so that grouping by ``label`` lists even a name without rows."""
+    one_row = df.sparkSession.range(0, 1, numPartitions=1)
+    placeholders = one_row.select(F.explode(F.lit(list(names))).alias(label))
+    return df.unionByName(placeholders, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from veleta.functions.times import local_time
 from veleta.operators.cleaning import enrich
 from veleta.operators.ordering import first_rows, number_rows
 from veleta.operators.quantiles import rank_values
+from veleta.operators.skew import lookup_join
 from veleta.schemas import (
     CATEGORY,
     CITY,
@@ -134,7 +135,8 @@ def snapshot_against_history(snapshot: DataFrame, history: DataFrame) -> DataFra
         .when(colder + equal == 0, "new_low")
         .otherwise("within")
     )
-    return snapshot.join(places, [CITY, TEMPERATURE], "left").select(
+    current = snapshot.select("obs_id", CITY, TEMPERATURE)
+    return lookup_join(current, places, [CITY, TEMPERATURE]).select(
         "obs_id",
         CITY,
         TEMPERATURE,

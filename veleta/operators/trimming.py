@@ -6,14 +6,14 @@ sorted once, and each pass only moves the two ends of that stretch.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.operators.distributions import FENCE_TOLERANCE, fences
 from veleta.operators.quantiles import rank_values, value_at, value_counts
-from veleta.operators.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, by_group_size
+from veleta.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup_join
 from veleta.schemas import CITY, TEMPERATURE
-from veleta.session import materialize
+from veleta.session import fits_broadcast, materialize
 
 _SUMMARY = {
     "n_rows": "bigint",
@@ -72,10 +72,12 @@ def _trim_across_tasks(rows: DataFrame) -> DataFrame:
     """One pass is two aggregations over the ranked distinct values, for all cities at once."""
     ranked = materialize(rank_values(value_counts(rows, TEMPERATURE, [CITY]), [CITY]))
     stretches = materialize(_stretches(ranked, F.lit(0)))
-    cities, kept = stretches.agg(F.count("*"), F.sum("n_kept")).first()
+    kept, few_cities = stretches.agg(F.sum("n_kept")).first()[0], fits_broadcast(stretches)
 
     def attach(per_city: DataFrame) -> DataFrame:
-        return ranked.join(F.broadcast(per_city) if cities <= MAX_BROADCAST_ROWS else per_city, CITY)
+        if few_cities:
+            return ranked.join(F.broadcast(per_city), CITY)
+        return lookup_join(ranked, per_city, [CITY])
 
     q25, q75 = (value_at(F.col("start") + (F.col("n_kept") - 1) * p) for p in (0.25, 0.75))
     low, high = fences(q25, q75)
@@ -92,7 +94,8 @@ def _trim_across_tasks(rows: DataFrame) -> DataFrame:
             return stretches.select(CITY, *_SUMMARY)
 
 
-def _stretches(ranked: DataFrame, passes) -> DataFrame:
+def _stretches(ranked: DataFrame, passes: Column) -> DataFrame:
+    """Per city, where its remaining values ``start`` among all its values, and their summary."""
     return ranked.groupBy(CITY).agg(
         F.min("n_before").alias("start"),
         F.max("n_total").alias("n_rows"),

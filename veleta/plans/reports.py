@@ -46,11 +46,6 @@ def write_report(store: Store, report: str, **tables: Callable[[], DataFrame]) -
     run_together(store.spark, *[partial(write, name) for name in tables])
 
 
-def write_counts(store: Store, report: str, **counts: int) -> None:
-    """Write a job's row counts as the one-row table ``counts`` of a report."""
-    store.replace(_table(report, "counts"), _one_row(store.spark, counts))
-
-
 def _one_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     columns = [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
     return spark.range(0, 1, numPartitions=1).select(*columns)
@@ -125,8 +120,8 @@ def wind_report(store: Store, cleaned: DataFrame) -> None:
     )
 
 
-def snapshot_report(store: Store) -> None:
-    """``snapshot``: the standing queries on the stored snapshot, and its annotated row."""
+def snapshot_report(store: Store, **counts: int) -> None:
+    """``snapshot``: the standing queries on it, its annotated row, and the refresh's ``counts``."""
     snapshot = store.read(SNAPSHOT)
     write_report(
         store,
@@ -135,6 +130,7 @@ def snapshot_report(store: Store) -> None:
         city=lambda: lookups.filter_city(snapshot),
         humid=lambda: lookups.filter_humid(snapshot).select("obs_id", CITY, HUMIDITY),
         annotated=lambda: lookups.find_first(snapshot, F.col(CITY) == MONITORED_CITY),
+        counts=lambda: _one_row(store.spark, counts),
     )
 
 

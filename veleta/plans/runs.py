@@ -19,7 +19,7 @@ from veleta.plans.ingestion import ingest
 from veleta.session import materialize, run_together
 from veleta.sources.service import Service
 from veleta.sources.store import Store
-from veleta.sources.tables import CLEANED, HISTORY, SNAPSHOT
+from veleta.sources.tables import CLEANED, HISTORY, RUN_LEDGER, SNAPSHOT
 from veleta.streaming.monitor import monitor_stream
 
 logger = logging.getLogger(__name__)
@@ -31,19 +31,20 @@ def store_cleaned(store: Store, raw: DataFrame, run: str) -> DataFrame:
     return store.read(CLEANED, run)
 
 
-def refresh_snapshot(store: Store, cleaned: DataFrame, run: str | None = None) -> None:
+def refresh_snapshot(store: Store, cleaned: DataFrame, run: str) -> None:
     """Replace and annotate the snapshot, and write the ``snapshot`` report with the row counts."""
     deleted, inserted = storage.replace_snapshot(store, cleaned, run)
-    modified = 0 if cleaned.isEmpty() else storage.annotate_city(store)
-    reports.snapshot_report(store)
-    reports.write_counts(store, "snapshot", deleted=deleted, inserted=inserted, modified=modified)
+    modified = storage.annotate_city(store) if run in store.runs(SNAPSHOT) else 0
+    reports.snapshot_report(store, deleted=deleted, inserted=inserted, modified=modified)
 
 
 def store_run(store: Store, raw: DataFrame, run: str, now: datetime | None = None) -> None:
-    """Clean raw observations, replace the snapshot with them and append them to the history."""
-    cleaned = store_cleaned(store, raw, run)
-    storage.replace_snapshot(store, cleaned, run)
-    storage.append_history(store, cleaned, now, run)
+    """Clean raw observations, replace the snapshot with them and append them to the history.
+
+    The history gets the rows that the run wrote to the snapshot, so a restart need not clean again.
+    """
+    storage.replace_snapshot(store, clean_observations(raw), run)
+    storage.append_history(store, store.read(SNAPSHOT, run), now, run)
 
 
 def run_weather(
@@ -99,12 +100,14 @@ def replay_runs(store: Store, raw: DataFrame, run: str, now: datetime | None = N
     one pass and appended in one write, and only the last snapshot, which would outlive the others,
     is stored.
     """
-    snapshot_rows, history_rows = store.read(SNAPSHOT).count(), store.read(HISTORY).count()
-    cleaned = materialize(clean_observations(raw, per_batch=True))
-    last_batch = cleaned.agg(F.max("batch_id")).first()[0]
+    storage.append_history(store, clean_observations(raw, per_batch=True), now, run)
+    cleaned = store.read(HISTORY, run).select(CLEANED.schema.names)
+    appended, last_batch = cleaned.agg(F.count("*"), F.max("batch_id")).first()
+    sizes_before = store.read(SNAPSHOT).count(), store.read(HISTORY).count() - appended
+    # Written before the snapshot changes, so that a restart reports the same numbers.
+    store.append(RUN_LEDGER, _ledger(raw, cleaned, *sizes_before), run)
     storage.replace_snapshot(store, cleaned.filter(F.col("batch_id") == last_batch), run)
-    storage.append_history(store, cleaned, now, run)
-    return _ledger(raw, cleaned, snapshot_rows, history_rows)
+    return store.read(RUN_LEDGER, run)
 
 
 def _ledger(raw: DataFrame, cleaned: DataFrame, snapshot_rows: int, history_rows: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from veleta.functions.aggregates import last_row
 from veleta.functions.times import utc_literal
-from veleta.operators.cleaning import enrich, first_copies
+from veleta.operators.cleaning import enrich, first_copies, usable_observations
 from veleta.operators.lookups import find_first
 from veleta.schemas import (
     CITY,
@@ -21,9 +21,10 @@ from veleta.schemas import (
     IDS,
     INSERTED_AT,
     NOTE,
+    OBSERVATION_KEY,
     STORED_ORDER,
 )
-from veleta.session import materialize
+from veleta.session import fits_broadcast, materialize
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import CURRENT_CONDITIONS, HISTORY, SNAPSHOT
 
@@ -59,19 +60,15 @@ def scan_table(
 
 def replace_snapshot(store: Store, cleaned: DataFrame, run: str | None = None) -> Replacement:
     """Replace every snapshot row. Empty input, or a repeated ``run``, leaves the snapshot as it is."""
-    if run in store.runs(SNAPSHOT) or cleaned.isEmpty():
-        return Replacement(0, 0)
-    deleted = store.read(SNAPSHOT).count()
-    store.replace(SNAPSHOT, cleaned, run)
-    return Replacement(deleted, store.read(SNAPSHOT).count())
+    before = store.read(SNAPSHOT)
+    inserted = store.replace_unless_empty(SNAPSHOT, cleaned, run)
+    return Replacement(before.count() if inserted else 0, inserted)
 
 
 def append_history(
     store: Store, cleaned: DataFrame, now: datetime | None = None, run: str | None = None
 ) -> int:
     """Append all rows, repeats included, under one insertion time; return how many."""
-    if cleaned.isEmpty():
-        return 0
     return store.append(HISTORY, cleaned.withColumn(INSERTED_AT, utc_literal(now)), run)
 
 
@@ -158,30 +155,34 @@ def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str
     """Append one row for each value of ``on`` that the table lacks; return how many.
 
     Nulls compare equal. Repeating the call adds nothing, so the table itself remembers what a
-    stream has delivered, however long ago.
+    stream has delivered, however long ago. A small batch first narrows the stored rows to its own
+    keys where they lie, so that the table is not shuffled for it.
     """
     new = rows.dropDuplicates(list(on))
     if store.is_written(table):
-        held = stored_on_same_dates(store, table, rows)
-        held = held.select(*[F.col(name).alias(f"_{name}") for name in on])
-        new = new.join(held, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in on], "left_anti")
+        key = F.struct(*on)
+        held = stored_on_same_dates(store, table, rows).select(key.alias("_held"))
+        offered = rows.select(*on)
+        if fits_broadcast(offered):
+            held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")
+        new = new.join(held, key == F.col("_held"), "left_anti")
     return store.append(table, new)
 
 
-def merge_history(store: Store, cleaned: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Append the cleaned observations that the history does not hold yet.
+def merge_history(store: Store, raw: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Clean observations and append those that the history does not hold yet.
 
     Returns every cleaned row with its ``outcome``, ``stored_copies``, its matches before the merge,
-    and ``stored_obs_id``, the first of them. Both sides meet in one aggregation rather than a join,
-    so an observation stored millions of times collapses before the shuffle.
+    and ``stored_obs_id``, the first of them. One aggregation both drops the new rows' repeats and
+    finds their stored copies, so an observation seen millions of times collapses before the shuffle.
     """
-    held = stored_on_same_dates(store, HISTORY, cleaned)
-    pooled = cleaned.select(*DATA_COLUMNS, *IDS).unionByName(
+    held = stored_on_same_dates(store, HISTORY, raw)
+    pooled = usable_observations(raw).unionByName(
         held.select(*DATA_COLUMNS, F.struct(*STORED_ORDER).alias("stored")),
         allowMissingColumns=True,
     )
     matched = materialize(
-        pooled.groupBy(*DATA_COLUMNS)
+        pooled.groupBy(*OBSERVATION_KEY)
         .agg(
             *[F.min_by(name, "obs_id").alias(name) for name in IDS],
             F.count("stored").alias("stored_copies"),

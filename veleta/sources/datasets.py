@@ -35,8 +35,9 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would otherwise rank it above every number and let it spoil sums."""
-    doubles = [name for name, kind in df.dtypes if kind == "double"]
-    return df.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
+    return df.selectExpr(
+        *[f"nanvl(`{c}`, NULL) AS `{c}`" if kind == "double" else f"`{c}`" for c, kind in df.dtypes]
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:

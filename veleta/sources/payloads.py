@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.numbers import to_number
+from veleta.functions.numbers import to_numbers
 from veleta.functions.strict_json import has_path, is_json, parse_json_text, text_at, whole_at
 from veleta.functions.times import epoch_to_utc
 from veleta.schemas import CITY, DATA_COLUMNS, EVENT_TIME, FETCHED_AT, MEASURES, READING_COLUMNS
@@ -33,16 +33,18 @@ def _flatten(rows: DataFrame, columns: Sequence[str], failure: Column) -> DataFr
 
     ``failure`` is a reason that is known without the body; such a body is not parsed.
     """
-    payload = F.col("_payload")
-    required = [has_path(payload, PAYLOAD_PATHS[name]) for name in columns if name != CITY]
-    defect = F.when(~is_json(payload, F.col("body")), "invalid_json").when(
-        ~reduce(operator.and_, required), "missing_key"
-    )
+    payload, body = F.col("_payload"), F.col("body")
     values = {name: text_at(payload, PAYLOAD_PATHS[name]) for name in columns}
     values[EVENT_TIME] = epoch_to_utc(whole_at(payload, PAYLOAD_PATHS[EVENT_TIME]))
+    # Only a null needs a second look, to tell whether its key is there.
+    present = [F.isnotnull(c) | has_path(payload, PAYLOAD_PATHS[c]) for c in columns if c != CITY]
+    defect = F.when(~is_json(payload, body), "invalid_json").when(
+        ~reduce(operator.and_, present), "missing_key"
+    )
     return (
-        rows.withColumn("_payload", parse_json_text(F.when(failure.isNull(), F.col("body"))))
-        .withColumns({"reason": F.coalesce(failure, defect), **values})
+        rows.withColumn("_payload", parse_json_text(F.when(failure.isNull(), body)))
+        .withColumns(values)
+        .withColumn("reason", F.coalesce(failure, defect))
         .drop("_payload")
     )
 
@@ -83,7 +85,7 @@ def flatten_polls(polls: DataFrame) -> DataFrame:
     """
     status = F.col("http_status")
     failure = F.when(status.isNull(), "no_answer").when(~status.between(200, 299), "http_error")
-    numbers = {name: to_number(F.col(name)) for name in READING_COLUMNS if name in MEASURES}
+    numbers = to_numbers({name: F.col(name) for name in READING_COLUMNS if name in MEASURES})
     flattened = _flatten(polls, READING_COLUMNS, failure)
     return flattened.withColumns({**numbers, FETCHED_AT: F.col("polled_at")})
 

@@ -12,10 +12,10 @@ and a reason. Every line gets one ``status``:
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.functions.numbers import to_number
+from veleta.functions.numbers import to_numbers
 from veleta.functions.strict_json import is_json, parse_json_text, text_at, whole_at
 from veleta.functions.times import format_timestamp, try_parse_timestamp
-from veleta.schemas import EVENT_TIME, MEASURES, RECORDS
+from veleta.schemas import DATA_COLUMNS, EVENT_TIME, MEASURES, RECORDS
 
 FORMATS = ("json", "csv")
 STATUSES = ("skipped", "malformed", "bad_time", "loaded")
@@ -50,17 +50,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def text(name: str) -> Column:
         return F.when(is_csv, as_csv[name]).otherwise(text_at(as_json, name))
 
-    values = {name: to_number(text(name)) if name in MEASURES else text(name) for name in RECORDS.names}
+    texts = {name: text(name) for name in DATA_COLUMNS}
+    values = to_numbers({name: F.col(name) for name in MEASURES})
     values["obs_id"] = F.coalesce(as_csv["obs_id"].try_cast("long"), whole_at(as_json, "obs_id"))
-    values[EVENT_TIME] = try_parse_timestamp(text(EVENT_TIME))
+    values[EVENT_TIME] = try_parse_timestamp(F.col(EVENT_TIME))
     is_object = is_json(as_json, line) & line.rlike(r"\A\s*\{")
     status = (
         F.when((F.trim(line) == "") | (is_csv & line.rlike(_CSV_HEADER)), "skipped")
         .when(as_csv.isNull() & ~is_object, "malformed")
-        .when(text(EVENT_TIME).isNotNull() & F.isnull(EVENT_TIME), "bad_time")
+        .when(F.isnull(EVENT_TIME) & text(EVENT_TIME).isNotNull(), "bad_time")
         .otherwise("loaded")
     )
-    return parsed.withColumns(values).withColumn("status", status).drop("_json", "_csv")
+    typed = parsed.withColumns(texts).withColumns(values)
+    return typed.withColumn("status", status).drop("_json", "_csv")
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.aggregates import first_row
+from veleta.operators.skew import lookup_join
 
 # Failures that may pass: these transport errors, "too many requests" and any server error.
 PASSING_ERRORS = ("connection", "timeout")
@@ -130,5 +131,5 @@ def requests_for(cities: DataFrame, batch_id: int) -> DataFrame:
 
 def with_city_query(requests: DataFrame, cities: DataFrame) -> DataFrame:
     """Requests with the name to ask for, which is null for a city that is not listed."""
-    named = requests.join(cities, "city_id", "left")
+    named = lookup_join(requests.select("request_id", "batch_id", "city_id"), cities, ["city_id"])
     return named.select("request_id", "batch_id", "city_id", "city_query")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from veleta.functions.aggregates import last_row
 from veleta.schemas import EVENT_DATE, EVENT_TIME, schema_of
-from veleta.session import new_shared_folder
+from veleta.session import empty_table, new_shared_folder
 from veleta.sources.datasets import nan_to_null
 from veleta.sources.folders import Folder
 
@@ -74,10 +74,7 @@ class Store:
             adopted = self.spark.read.schema(schema).parquet(self._note(table, writes[0])["path"])
             rows = rows.unionByName(_with_date(table, nan_to_null(adopted)))
         if upserts := [w for w in writes if w.kind == "upsert"]:
-            versions = self._scan(table, schema, upserts)
-            latest = versions.groupBy(*table.key).agg(last_row(["write"], rows.columns).alias("row"))
-            untouched = rows.join(versions, list(table.key), "left_anti").select(rows.columns)
-            rows = untouched.unionByName(latest.select("row.*").drop("write"))
+            rows = _overlay(rows, self._scan(table, schema, upserts), table.key, len(upserts))
         return rows
 
     def runs(self, table: Table) -> set[str]:
@@ -93,16 +90,20 @@ class Store:
 
         The files are read where they are and never changed, so they must stay there.
         """
-        self._publish(table, self._next_write(table, "adopt", None), table.schema, path=path)
+        self._publish(table, _next_write(self._writes(table), "adopt"), table.schema, path=path)
 
     def replace(self, table: Table, rows: DataFrame, run: str | None = None) -> None:
         """Make ``rows``, even if there are none, the whole content of the table."""
-        if run not in self.runs(table):
-            self._publish(table, self._write(table, rows, "replace", run), rows.schema)
+        if write := self._write(table, rows, "replace", run):
+            self._publish(table, write, rows.schema)
+
+    def replace_unless_empty(self, table: Table, rows: DataFrame, run: str | None = None) -> int:
+        """Make ``rows``, if there are any, the whole content of the table; return their number."""
+        return self._write_unless_empty(table, rows, "replace", run)
 
     def append(self, table: Table, rows: DataFrame, run: str | None = None) -> int:
         """Add ``rows`` and return how many were added."""
-        return self._add(table, rows, "append", run)
+        return self._write_unless_empty(table, rows, "append", run)
 
     def upsert(self, table: Table, rows: DataFrame, run: str | None = None) -> int:
         """Insert or overwrite ``rows``, whose keys are unique and not null; return their number.
@@ -111,11 +112,15 @@ class Store:
         """
         if not table.key:
             raise ValueError(f"Table {table.name} has no key to upsert on")
-        written = self._add(table, rows, "upsert", run)
+        written = self._write_unless_empty(table, rows, "upsert", run)
         if sum(w.kind == "upsert" for w in _current(self._writes(table))) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table))
+            self.consolidate(table)
         return written
 
+    def consolidate(self, table: Table) -> None:
+        """Rewrite the table as it reads now, so that many small writes become one."""
+        self.replace(table, self.read(table))
+
     def obsolete_folders(self, table: Table) -> list[str]:
         """Folders of superseded, failed or empty writes, for a retention job to expire."""
         writes = self._writes(table)
@@ -125,17 +130,23 @@ class Store:
         unused = [n for n in names if "write=" < n < in_progress and n not in needed]
         return [f"{self.root}/{table.name}/{name}" for name in unused]
 
-    def _add(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> int:
-        if run in self.runs(table):
-            return 0
+    def _write_unless_empty(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> int:
+        """Count the rows in the written files, so that they are computed only once."""
         write = self._write(table, rows, kind, run)
+        if not write:
+            return 0
         written = self.spark.read.schema(rows.schema).parquet(self._folder(table, write)).count()
         if written:
-            self._publish(table, write, schema_of(self._schema(table, self._writes(table)), rows.schema))
+            kept = [] if kind == "replace" else self._writes(table)
+            self._publish(table, write, schema_of(self._schema(table, kept), rows.schema))
         return written
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> _Write:
-        write = self._next_write(table, kind, run)
+    def _write(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> _Write | None:
+        """Write the files of a new, unpublished write, unless ``run`` has made one already."""
+        writes = self._writes(table)
+        if run and any(write.run == run for write in writes):
+            return None
+        write = _next_write(writes, kind, run)
         if table.dated:
             # Rebalancing gathers small dates into few files and splits a huge one over many tasks.
             writer = _with_date(table, rows).hint("rebalance", EVENT_DATE).write
@@ -144,10 +155,14 @@ class Store:
             rows.write.parquet(self._folder(table, write))
         return write
 
+    def _publish(self, table: Table, write: _Write, schema: StructType, **details: str) -> None:
+        stored = StructType([c for c in schema if not (table.dated and c.name == EVENT_DATE)])
+        note = json.dumps({"schema": stored.jsonValue(), **details})
+        self._notes(table).create_text(write.name, note)
+
     def _scan(self, table: Table, schema: StructType, writes: list[_Write]) -> DataFrame:
         if not writes:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return _with_date(table, self.spark.range(0).select(*nulls).limit(0))
+            return _with_date(table, empty_table(self.spark, schema))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*[self._folder(table, write) for write in writes])
         if table.dated and EVENT_DATE in rows.columns:
@@ -159,11 +174,6 @@ class Store:
             return table.schema
         return schema_of(table.schema, StructType.fromJson(self._note(table, writes[-1])["schema"]))
 
-    def _next_write(self, table: Table, kind: str, run: str | None) -> _Write:
-        if run is not None and not re.fullmatch(r"[\w.-]+", run, re.ASCII):
-            raise ValueError(f"A run label takes letters, digits, '_', '.' and '-', got {run!r}")
-        return _Write(f"{len(self._writes(table)):010d}", kind, uuid.uuid4().hex[:12], run or "")
-
     def _folder(self, table: Table, write: _Write) -> str:
         return f"{self.root}/{table.name}/write={write.name}"
 
@@ -176,10 +186,11 @@ class Store:
     def _note(self, table: Table, write: _Write) -> dict:
         return json.loads(self._notes(table).read_text(write.name))
 
-    def _publish(self, table: Table, write: _Write, schema: StructType, **details: str) -> None:
-        stored = StructType([c for c in schema if not (table.dated and c.name == EVENT_DATE)])
-        note = json.dumps({"schema": stored.jsonValue(), **details})
-        self._notes(table).create_text(write.name, note)
+
+def _next_write(writes: list[_Write], kind: str, run: str | None = None) -> _Write:
+    if run is not None and not re.fullmatch(r"[\w.-]+", run, re.ASCII):
+        raise ValueError(f"A run label takes letters, digits, '_', '.' and '-', got {run!r}")
+    return _Write(f"{len(writes):010d}", kind, uuid.uuid4().hex[:12], run or "")
 
 
 def _current(writes: list[_Write]) -> list[_Write]:
@@ -188,5 +199,14 @@ def _current(writes: list[_Write]) -> list[_Write]:
     return writes[max(starts, default=0) :]
 
 
+def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...], n_writes: int) -> DataFrame:
+    """``rows`` with the latest of ``changes`` in place of, or beside, the row of the same key."""
+    untouched = rows.join(changes, list(key), "left_anti")
+    if n_writes > 1:
+        latest = last_row(["write"], rows.columns).alias("row")
+        changes = changes.groupBy(*key).agg(latest).select("row.*")
+    return untouched.select(rows.columns).union(changes.select(rows.columns))
+
+
 def _with_date(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(EVENT_DATE, F.col(EVENT_TIME).cast("date")) if table.dated else rows

@@ -30,6 +30,10 @@ HISTORY = Table("history", schema_of(CLEANED.schema, schemas.HISTORY), dated=Tru
 CURRENT_CONDITIONS = Table("current_conditions", schemas.OBSERVATIONS, key=(CITY,))
 DAILY_SUMMARY = Table("daily_city_summary")
 
+# What each replayed run did to the snapshot and the history.
+_LEDGER_COUNTS = ("rows_in", "rows_clean", "snapshot_deleted", "snapshot_rows", "history_rows")
+RUN_LEDGER = Table("run_ledger", schema_of(batch_id=BIGINT, **dict.fromkeys(_LEDGER_COUNTS, BIGINT)))
+
 # The monitor: its readings, the polls that gave none, and the sessions that could not run.
 MONITOR_LOG = Table(
     "monitor_log", schema_of(schemas.MONITOR_LOG, session_id=BIGINT, tick=INT), dated=True

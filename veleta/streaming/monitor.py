@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta import schemas
 from veleta.functions.times import utc_literal, utc_now
 from veleta.operators import polling
+from veleta.operators.skew import lookup_join
 from veleta.plans.storage import insert_missing
 from veleta.session import cached, materialize
 from veleta.sources.payloads import flatten_polls
@@ -38,10 +39,9 @@ def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> i
     """
     plan = polling.with_poll_plan(sessions).select("session_id", "n_due")
     reason = F.col("reason")
+    parsed = flatten_polls(polls).withColumn("body", F.when(reason.isNotNull(), F.col("body")))
     judged = (
-        flatten_polls(polls)
-        .withColumn("body", F.when(reason.isNotNull(), F.col("body")))
-        .join(plan, "session_id", "left")
+        lookup_join(parsed, plan, ["session_id"], sizes=polls.groupBy("session_id").count())
         .withColumn("reason", F.when(polling.is_due(), reason).otherwise("not_due"))
         .withColumns({"batch_id": F.col("session_id"), "obs_id": F.col("tick").cast("long")})
     )

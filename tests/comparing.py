@@ -1,9 +1,10 @@
-"""Comparing a DataFrame with what DuckDB computes from the same files."""
+"""Comparing a DataFrame with what DuckDB or pandas computes from the same files."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,11 @@ from veleta.sources.datasets import INPUT_SCHEMAS, table_path
 TOLERANCE = 1e-9
 
 
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table, read without Spark."""
+    return pd.read_parquet(table_path(data_dir, name))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:

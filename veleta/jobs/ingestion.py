@@ -37,12 +37,10 @@ def fetch_live_weather(
 ) -> DataFrame:
     """Ask the real service for the current weather of every listed city, and store the outcome.
 
-    ``live`` is by default the endpoint that the session names. The batch is numbered by the run's
-    clock, so later runs sort after earlier ones.
+    ``live`` is by default the endpoint that the session names.
     """
     run, live = run or Run(), live or HttpService.from_settings(spark)
-    batch_id = int(run.now.strftime("%Y%m%d%H%M%S"))
-    requests = service.requests_for(read_table(spark, data_dir, "cities"), batch_id)
+    requests = service.requests_for(read_table(spark, data_dir, "cities"), run.now)
     return _typed(ingestion.ingest(open_store(spark, data_dir, run), requests, live, run.label))
 
 

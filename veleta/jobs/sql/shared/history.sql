@@ -1,10 +1,10 @@
 -- The history with NaN read as null.
 SELECT * REPLACE (
-    if(isnan(sensacion_termica), NULL, sensacion_termica) AS sensacion_termica,
-    if(isnan(temp_min), NULL, temp_min) AS temp_min,
-    if(isnan(temp_max), NULL, temp_max) AS temp_max,
-    if(isnan(humedad), NULL, humedad) AS humedad,
-    if(isnan(presion), NULL, presion) AS presion,
-    if(isnan(viento_velocidad), NULL, viento_velocidad) AS viento_velocidad,
-    if(isnan(nubes_porcentaje), NULL, nubes_porcentaje) AS nubes_porcentaje)
+    CASE WHEN isfinite(sensacion_termica) THEN sensacion_termica END AS sensacion_termica,
+    CASE WHEN isfinite(temp_min) THEN temp_min END AS temp_min,
+    CASE WHEN isfinite(temp_max) THEN temp_max END AS temp_max,
+    CASE WHEN isfinite(humedad) THEN humedad END AS humedad,
+    CASE WHEN isfinite(presion) THEN presion END AS presion,
+    CASE WHEN isfinite(viento_velocidad) THEN viento_velocidad END AS viento_velocidad,
+    CASE WHEN isfinite(nubes_porcentaje) THEN nubes_porcentaje END AS nubes_porcentaje)
 FROM weather_history

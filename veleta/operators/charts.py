@@ -72,12 +72,13 @@ def scatter_grid(df: DataFrame, degrees: int = 1, humidity_points: int = 5) -> D
 def scatter_sample(df: DataFrame, per_city: int = 20, seed: int = 0) -> DataFrame:
     """Up to ``per_city`` points of each city, drawn evenly, and ``city_points``, its total.
 
-    The draw takes the lowest hashes of ``obs_id``, so it repeats whatever the row order. Spark
-    applies such a rank limit inside each task, so a dominant city is cut down before the shuffle.
+    The draw takes the lowest hashes of the ids, so it repeats whatever the row order. Spark applies
+    such a rank limit inside each task, so a dominant city is cut down before the shuffle.
     """
-    points = scatter_points(df).select("obs_id", CITY, TEMPERATURE, HUMIDITY)
-    shuffled = Window.partitionBy(CITY).orderBy(F.xxhash64(F.lit(seed), "obs_id"), "obs_id")
+    points = scatter_points(df).select(*STORED_ORDER, CITY, TEMPERATURE, HUMIDITY)
+    by_chance = F.xxhash64(F.lit(seed), *STORED_ORDER)
+    shuffled = Window.partitionBy(CITY).orderBy(by_chance, *STORED_ORDER)
     drawn = points.withColumn("_draw", F.row_number().over(shuffled))
     totals = points.groupBy(CITY).agg(F.count("*").alias("city_points"))
     sample = drawn.filter(F.col("_draw") <= per_city).join(totals, CITY)
-    return sample.select(*points.columns, "city_points")
+    return sample.select("obs_id", CITY, TEMPERATURE, HUMIDITY, "city_points")

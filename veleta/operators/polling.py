@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.times import seconds_between, utc_literal
+from veleta.functions.times import epoch_seconds, seconds_between, utc_literal
 from veleta.operators.skew import lookup_join
 from veleta.schemas import CITY, EVENT_TIME, FETCHED_AT, TEMPERATURE
 
@@ -25,13 +25,18 @@ def sessions_for(
     interval_s: int = DEFAULT_INTERVAL_S,
     start: datetime | None = None,
 ) -> DataFrame:
-    """One session per listed city, all beginning at ``start``, by default now."""
+    """One session per listed city, all beginning at ``start``, by default now.
+
+    A session's id is the start, in Unix seconds, followed by nine digits for the city. So later
+    sessions of the same city get new ids, which sort after the earlier ones.
+    """
     if interval_s <= 0:
         raise ValueError(f"The interval between polls must be positive, got {interval_s}")
+    started = utc_literal(start)
     return cities.select(
-        F.col("city_id").alias("session_id"),
+        (F.floor(epoch_seconds(started)) * 10**9 + F.col("city_id")).alias("session_id"),
         "city_id",
-        utc_literal(start).alias("started_at"),
+        started.alias("started_at"),
         F.lit(minutes).alias("duracion_minutos"),
         F.lit(interval_s).alias("intervalo_segundos"),
     )

@@ -151,12 +151,11 @@ def stored_on_same_dates(store: Store, table: Table, rows: DataFrame) -> DataFra
     return stored.filter(listed | F.isnull(EVENT_DATE) if None in dates else listed)
 
 
-def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str]) -> int:
-    """Append one row for each value of ``on`` that the table lacks; return how many.
+def missing_rows(store: Store, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One of ``rows`` for each value of ``on`` that the table lacks; nulls compare equal.
 
-    Nulls compare equal. Repeating the call adds nothing, so the table itself remembers what a
-    stream has delivered, however long ago. A small batch first narrows the stored rows to its own
-    keys where they lie, so that the table is not shuffled for it.
+    A small batch first narrows the stored rows to its own keys where they lie, so that the table
+    is not shuffled for it.
     """
     new = rows.dropDuplicates(list(on))
     if store.is_written(table):
@@ -166,7 +165,16 @@ def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str
         if fits_broadcast(offered):
             held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")
         new = new.join(held, key == F.col("_held"), "left_anti")
-    return store.append(table, new)
+    return new
+
+
+def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str]) -> int:
+    """Append the :func:`missing_rows` and return how many.
+
+    Repeating the call adds nothing, so the table itself remembers what a stream has delivered,
+    however long ago.
+    """
+    return store.append(table, missing_rows(store, table, rows, on))
 
 
 def merge_history(store: Store, raw: DataFrame, now: datetime | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ request's outcome in the same way for both.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import accumulate
 from typing import Protocol
 
@@ -123,10 +124,10 @@ def fetch_weather(requests: DataFrame, service: Service) -> DataFrame:
     return fetch_with_retry(requests, service, SINGLE_ATTEMPT)
 
 
-def requests_for(cities: DataFrame, batch_id: int) -> DataFrame:
-    """One request per listed city."""
-    run = F.lit(batch_id).cast("long").alias("batch_id")
-    return cities.select(F.col("city_id").alias("request_id"), run, "city_id", "city_query")
+def requests_for(cities: DataFrame, now: datetime) -> DataFrame:
+    """One request per listed city. The batch is numbered by ``now``, so later runs sort later."""
+    batch_id = F.lit(int(now.strftime("%Y%m%d%H%M%S"))).alias("batch_id")
+    return cities.select(F.col("city_id").alias("request_id"), batch_id, "city_id", "city_query")
 
 
 def with_city_query(requests: DataFrame, cities: DataFrame) -> DataFrame:

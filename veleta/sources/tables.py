@@ -11,7 +11,7 @@ _RESPONSE = schema_of(
 
 # Ingestion: each request's final response, and what became of it.
 RESPONSES = Table("responses", schema_of(_RESPONSE, city_id=BIGINT, backoff_s=INT, outcome=TEXT))
-RAW = Table("raw_observations", schemas.RAW_OBSERVATIONS)
+RAW = Table("raw_observations", schema_of(schemas.RAW_OBSERVATIONS, city_query=TEXT))
 INGEST_REJECTS = Table("ingest_rejects", schema_of(_RESPONSE, reason=TEXT))
 
 # Record files: the rows loaded and the lines refused.

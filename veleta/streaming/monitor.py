@@ -1,7 +1,5 @@
 """The city monitor: polls come in, and each due, successful one becomes one row of the log."""
 
-import threading
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +10,7 @@ from veleta import schemas
 from veleta.functions.times import utc_literal, utc_now
 from veleta.operators import polling
 from veleta.operators.skew import lookup_join
-from veleta.plans.storage import insert_missing
+from veleta.plans.storage import insert_missing, missing_rows
 from veleta.session import cached, materialize
 from veleta.sources.payloads import flatten_polls
 from veleta.sources.service import Service, fetch_weather
@@ -27,8 +25,8 @@ _BEAT_LABEL = "%Y%m%dT%H%M%S.%f"
 
 def report_rejected_sessions(store: Store, sessions: DataFrame) -> int:
     """Record the sessions that cannot run; return how many were not on record yet."""
-    rejected = polling.rejected_sessions(sessions)
-    return insert_missing(store, REJECTED_SESSIONS, rejected, ["session_id"])
+    new = missing_rows(store, REJECTED_SESSIONS, polling.rejected_sessions(sessions), ["session_id"])
+    return 0 if new.isEmpty() else store.append(REJECTED_SESSIONS, new)
 
 
 def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> int:
@@ -82,9 +80,8 @@ class LiveMonitor:
         sessions: DataFrame,
         cities: DataFrame,
         name: str = "live",
-        clock: Callable[[], datetime] = utc_now,
     ):
-        self._store, self._service, self._clock = store, service, clock
+        self._store, self._service = store, service
         self._sessions, self._cities = sessions, cities
         self._polls = Table(f"polls_{name}", schemas.POLLS)
         planned = polling.with_poll_plan(sessions).filter(F.col("n_due") > 0)
@@ -101,9 +98,8 @@ class LiveMonitor:
             return True
         return self._polled_until is not None and self._polled_until >= self._last_due
 
-    def poll_due(self) -> None:
-        """One beat: make, store and log the polls that have come due."""
-        now = self._clock()
+    def poll_due(self, now: datetime) -> None:
+        """One beat: make, store and log the polls that have come due by ``now``."""
         due = polling.poll_schedule(self._sessions, self._cities, self._polled_until, now)
         if due.isEmpty():
             return
@@ -114,20 +110,22 @@ class LiveMonitor:
         self._store.append(self._polls, replies.select(schemas.POLLS.names), beat)
         self._log(beat)
 
-    def run(self, every_s: float = 5) -> None:
-        """Beat every ``every_s`` seconds until every session has ended."""
-        done = threading.Event()
-
-        def beat(_: DataFrame) -> None:
-            if self.finished:
-                done.set()
-            else:
-                self.poll_due()
-
+    def start(self, every_s: float = 5) -> StreamingQuery:
+        """Start a stream that beats at once and then every ``every_s`` seconds."""
         timer = self._store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-        query = start_stream(self._store, self._polls.name, timer.load(), beat, every_s=every_s)
+        return start_stream(
+            self._store,
+            self._polls.name,
+            timer.load(),
+            lambda _: self.finished or self.poll_due(utc_now()),
+            every_s=every_s,
+        )
+
+    def run(self, every_s: float = 5) -> None:
+        """Beat until every session has ended."""
+        query = self.start(every_s)
         try:
-            while not (done.wait(every_s) or query.awaitTermination(0.001)):
+            while not (self.finished or query.awaitTermination(0.1)):
                 pass
         finally:
             query.stop()

@@ -15,7 +15,7 @@ _PAYLOAD = json.loads(payload())
 
 
 class ScriptedTransport:
-    """Answers a city named ``429 timeout 200`` with those in turn, and any other with its weather."""
+    """Answers a city named ``429 timeout 200`` with those in turn, any other with weather."""
 
     def __init__(self):
         self.scripts = {}

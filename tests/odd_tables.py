@@ -16,6 +16,7 @@ from veleta.schemas import EVENT_TIME, MEASURES, RECORDS
 from veleta.sources.datasets import INPUT_SCHEMAS, table_path
 
 START = datetime(2024, 3, 10, 1, 58)
+UNLISTED = 99
 CITIES = [
     *["Bogota"] * 6,
     "bogota",
@@ -183,9 +184,10 @@ def _fetch_tables(draw: random.Random) -> dict[str, list]:
         for attempt in (1, 2, 3, 4)
         if draw.random() < 0.6
     ]
+    asked = [0, 0, 1, 7, 12, UNLISTED]
     return {
         "cities": list(enumerate(CITIES)),
-        "fetch_requests": [(i, 40 + i % 3, draw.choice([0, 0, 1, 7, 12, 99]), START) for i in range(200)],
+        "fetch_requests": [(i, 40 + i % 3, draw.choice(asked), START) for i in range(200)],
         "api_replies": replies + draw.choices(replies, k=40),
     }
 
@@ -193,33 +195,35 @@ def _fetch_tables(draw: random.Random) -> dict[str, list]:
 def _monitor_tables(draw: random.Random) -> dict[str, list]:
     settings = [(40, 60), (None, None), (1, 20), (1, 25), (1, 120), (5, None), (None, 600)]
     settings += [(0, 60), (10, 0), (-5, -60), (2**31 - 1, 2**31 - 1), (2, 60)]
+    ticks = {tick: START + timedelta(minutes=tick) for tick in range(-1, 17)}
     polls = [(0, tick, START, 200, body) for tick, body in enumerate(BODIES)]
     polls += [
-        (session, tick, START + timedelta(minutes=tick), draw.choice(STATUSES), draw.choice(BODIES[:14]))
-        for session in (*range(1, len(settings) - 1), 99)
-        for tick in range(-1, 17)
+        (session, tick, time, draw.choice(STATUSES), draw.choice(BODIES[:14]))
+        for session in (*range(1, len(settings) - 1), UNLISTED)
+        for tick, time in ticks.items()
         if draw.random() < 0.8
     ]
-    return {
-        "monitor_sessions": [(i, draw.choice([0, 8, 99]), START, *s) for i, s in enumerate(settings)],
-        "monitor_polls": polls + draw.choices(polls, k=40),
-    }
+    sessions = [(i, draw.choice([0, 8, UNLISTED]), START, *s) for i, s in enumerate(settings)]
+    return {"monitor_sessions": sessions, "monitor_polls": polls + draw.choices(polls, k=40)}
 
 
 def _record_lines() -> list[tuple[str, str, str]]:
     good = "1,Cali,20.5,20,19,22,70,1011,nubes,2.5,40,2024-01-01 13:00:00"
     csv = [f"{i}, Cali ,20.5, 2e1 ,12d,,NaN,1e999,#,+2.5,.5,{t}" for i, t in enumerate(TIME_TEXTS)]
-    csv += [good, good, good + ",extra", good.replace("Cali,", ""), good[:20], "," * 11, "", "  ", "\t"]
-    cities = ['"San ""José"", Sur"', '""', '""""', '"a\\"', "a\\", "null", '"open', 'mid"dle', '"a"b']
+    csv += [good, good, good + ",extra", good.replace("Cali,", ""), good[:20]]
+    csv += ["," * 11, "", "  ", "\t"]
+    cities = ['"San ""José"", Sur"', '""', '""""', '"a\\"', "a\\", "null"]
+    cities += ['"open', 'mid"dle', '"a"b']
     csv += [good.replace("Cali", city) for city in cities]
     csv += [",".join(RECORDS.names), '"obs_id",x', "obs_id", good.replace("20.5", '"21,5"')]
 
-    record = {"obs_id": 1, "ciudad": "Cali", "temperatura": 20.5, "humedad": " 7e1 ", "presion": "x"}
+    record = {"obs_id": 1, "ciudad": "Cali", "temperatura": 2.5, "humedad": " 7e1 ", "presion": "x"}
     objects = [{**record, EVENT_TIME: time} for time in (*TIME_TEXTS, None, 1_704_114_000, False)]
     objects += [{}, {"Ciudad": "Cali", "other": [1]}, {"ciudad": "", "temperatura": [1]}, [record]]
     objects += [record, record, {"temperatura": math.nan}, {"temperatura": True}, None, 7, "text"]
     lines = [json.dumps(item) for item in objects]
-    lines += [f"  {lines[0]} ", lines[0][:-1], lines[0] * 2, "{'obs_id': 1}", "", "   ", "\t", "obs_id"]
+    lines += [f"  {lines[0]} ", lines[0][:-1], lines[0] * 2, "{'obs_id': 1}"]
+    lines += ["", "   ", "\t", "obs_id"]
     return [(f"{i % 2}.csv", "csv", line) for i, line in enumerate(csv)] + [
         (f"dump {i % 2}/ñ", "json", line) for i, line in enumerate(lines)
     ]

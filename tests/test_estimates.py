@@ -27,7 +27,8 @@ def test_approximate_quartiles_are_close_in_rank(spark, data_dir):
     assert len(found) == 9
     for name, n, least, *quartiles, greatest in found:
         values = history[name].dropna()
-        assert (n, least, greatest) == (len(values), min(values, default=None), max(values, default=None))
+        assert n == len(values)
+        assert (least, greatest) == (min(values, default=None), max(values, default=None))
         for p, quartile in zip((0.25, 0.5, 0.75), quartiles):
             assert (values < quartile).sum() <= (p + 0.001) * n + 1
             assert (values <= quartile).sum() >= (p - 0.001) * n - 1
@@ -59,10 +60,11 @@ def test_frequent_values_include_all_dominant_and_no_rare_ones(spark, data_dir):
 def test_sketches_stay_accurate_when_full_and_merged_in_steps(spark, week, monkeypatch):
     monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 3)
     n, row = 600_000, F.col("id")
+    repeated = F.when(row % 100 == 0, "common").when(row % 250 == 1, "rare")
     columns = {name: F.lit(None).cast(kind) for name, kind in week.dtypes} | {
         "batch_id": F.lit(1),
         "temperatura": (row * 7919 % n).cast("double"),
-        "ciudad": F.when(row % 100 == 0, "common").when(row % 250 == 1, "rare").otherwise(F.hex(row)),
+        "ciudad": repeated.otherwise(F.hex(row)),
     }
     df = spark.range(n, numPartitions=8).withColumns(columns)
 

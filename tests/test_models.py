@@ -19,7 +19,7 @@ def trim_by_hand(values):
         q25, q75 = np.quantile(kept, [0.25, 0.75])
         inside = np.maximum(q25 - kept, kept - q75) <= 1.5 * (q75 - q25) + 1e-9
         if inside.all():
-            return len(values), len(kept), passes, *map(float, (kept.mean(), kept.min(), kept.max()))
+            return len(values), len(kept), passes, kept.mean(), kept.min(), kept.max()
         kept, passes = kept[inside], passes + 1
 
 
@@ -54,7 +54,7 @@ def test_clusters_are_settled_and_beat_a_split_by_temperature(spark, request, ta
     own = distances[np.arange(len(points)), found.cluster_id]
     np.testing.assert_allclose(found.distance, own, atol=1e-9)
     assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.99
-    by_temperature = sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 5))
+    by_temperature = sum(part.var(axis=0).sum() * len(part) for part in np.array_split(points, 5))
     assert (own**2).sum() <= by_temperature + 1e-9
 
 
@@ -100,9 +100,10 @@ def test_a_fit_that_is_not_unique_predicts_nothing(spark, week, inputs):
 def test_humidity_estimates_beat_city_means_on_unseen_rows(spark, larger_dir):
     history = read_pandas(larger_dir, "weather_history")
     found = models.estimate_missing_humidity(spark, larger_dir).toPandas().dropna(subset="humedad")
-    usual = found.ciudad.map(history.groupby("ciudad").humedad.mean()).fillna(history.humedad.mean())
-    model_error, usual_error = (np.linalg.norm(found.humedad - e) for e in (found.humedad_estimada, usual))
-    assert model_error <= 0.75 * usual_error
+    city_means = history.groupby("ciudad").humedad.mean()
+    usual = found.ciudad.map(city_means).fillna(history.humedad.mean())
+    model_error = np.linalg.norm(found.humedad - found.humedad_estimada)
+    assert model_error <= 0.75 * np.linalg.norm(found.humedad - usual)
 
 
 @pytest.mark.parametrize("history_from", ["odd_dir", "empty_dir"])

@@ -16,6 +16,7 @@ from veleta.functions.labels import value_label
 from veleta.functions.numbers import round_measure, to_number, to_numbers
 
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+SMALL_GROUPS = st.lists(st.integers(-5000, 5000), min_size=2, max_size=8)
 THOUSANDTHS = [n / 1000 for n in range(-2000, 20_000)]
 
 
@@ -61,8 +62,8 @@ def test_labels_have_one_decimal_and_no_separators(spark):
 
 
 def test_labels_follow_the_units(spark):
-    imperial = evaluate(spark, lambda x: value_label(x, 0, units="imperial"), "double", [70.5, None])
-    assert imperial == ["70°F", None]
+    found = evaluate(spark, lambda x: value_label(x, 0, units="imperial"), "double", [70.5, None])
+    assert found == ["70°F", None]
 
 
 def test_a_cut_belongs_to_the_warmer_band(spark):
@@ -79,7 +80,7 @@ def test_bands_take_other_cuts(spark):
 
 
 @pytest.mark.parametrize("scale", [100, 100_000])
-@given(st.lists(st.lists(st.integers(-5000, 5000), min_size=2, max_size=8), min_size=60, max_size=60))
+@given(st.lists(SMALL_GROUPS, min_size=60, max_size=60))
 def test_exact_statistics_equal_those_of_fractions(spark, scale, groups):
     rows = [(key, n / scale) for key, group in enumerate(groups) for n in group]
     df = table(spark, "key int, x double", rows).repartition(5)

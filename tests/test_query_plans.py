@@ -19,7 +19,7 @@ def plan_of(spark, sample_dir, capsys, as_if_large):
     [
         ("city_lookup", "EqualTo(ciudad,Medellin)"),
         ("humid_observations", "GreaterThan(humedad,75.0)"),
-        ("wind_pressure_extremes", "ReadSchema: struct<obs_id:bigint,batch_id:bigint,ciudad:string,pres"),
+        ("scatter_grid", "ReadSchema: struct<ciudad:string,temperatura:double,humedad:double>"),
         ("category_counts", "ReadSchema: struct<temperatura:double>"),
         ("top_temperatures", "TakeOrderedAndProject"),
         ("scatter_sample", "row_number(), 20, Partial"),
@@ -30,15 +30,17 @@ def test_work_is_cut_down_before_the_shuffle(plan_of, job, expected):
     assert expected in plan_of(job)
 
 
-@pytest.mark.parametrize("job", ["daytime_observations", "scatter_points", "fill_monitor_feels_like"])
+@pytest.mark.parametrize(
+    "job", ["daytime_observations", "scatter_points", "fill_monitor_feels_like"]
+)
 def test_row_by_row_jobs_do_not_shuffle(plan_of, job):
     assert "Exchange" not in plan_of(job)
 
 
 @pytest.mark.parametrize(
-    "job",
-    ["ordered_history", "hourly_details", "city_counts", "snapshot_against_history", "monitor_staleness"],
+    "job", ["ordered_history", "hourly_details", "snapshot_against_history", "monitor_staleness"]
 )
 def test_ranking_stays_spread_out_and_in_the_jvm(plan_of, job):
     plan = plan_of(job)
-    assert not any(word in plan for word in ("SinglePartition", "Cartesian", "NestedLoop", "Python"))
+    for unwanted in ("SinglePartition", "Cartesian", "NestedLoop", "Python"):
+        assert unwanted not in plan

@@ -17,14 +17,14 @@ from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 
 # The rows in each report table after one run that fetched the same weather for two cities.
 REPORT_SIZES = {
-    "profile": {"statistics": 11, "preview": 2, "columns": 11},
-    "cleaning": {"null_counts": 11, "audit": 1},
-    "climate": {"humidity": 1, "city_counts": 2, "category_counts": 1, "extremes": 3, "preview": 2},
-    "charts": {"bars": 2, "box_stats": 1, "box_outliers": 0, "histogram": 5, "density": 0, "scatter": 2},
-    "snapshot": {"hottest": 2, "city": 1, "humid": 2, "annotated": 1, "counts": 1},
-    "wind": {"bars": 4, "city_summary": 2, "extremes": 2, "history_sample": 2},
-    "daytime": {"bars": 4, "city_stats": 2, "correlation": 4, "extremes": 4, "hours": 2, "preview": 2},
-    "hourly": {"readings": 0, "profile": 0, "series": 0, "time_range": 1},
+    "profile": dict(statistics=11, preview=2, columns=11),
+    "cleaning": dict(null_counts=11, audit=1),
+    "climate": dict(humidity=1, city_counts=2, category_counts=1, extremes=3, preview=2),
+    "charts": dict(bars=2, box_stats=1, box_outliers=0, histogram=5, density=0, scatter=2),
+    "snapshot": dict(hottest=2, city=1, humid=2, annotated=1, counts=1),
+    "wind": dict(bars=4, city_summary=2, extremes=2, history_sample=2),
+    "daytime": dict(bars=4, city_stats=2, correlation=4, extremes=4, hours=2, preview=2, scatter=2),
+    "hourly": dict(readings=0, profile=0, series=0, time_range=1),
 }
 
 
@@ -98,5 +98,6 @@ def test_a_replay_ends_on_the_last_run_with_rows_and_can_be_repeated(spark, stor
 
 @pytest.mark.parametrize("job", ["full_weather_run", "refresh_snapshot", "daytime_history_report"])
 def test_the_old_snapshot_stands_in_when_there_is_nothing_else(spark, tmp_path, job):
-    data_dir = odd_tables.write_tables(tmp_path, weather_snapshot=odd_tables.build()["weather_snapshot"])
+    snapshot = odd_tables.build()["weather_snapshot"]
+    data_dir = odd_tables.write_tables(tmp_path, weather_snapshot=snapshot)
     assert_same_table(all_jobs()[job](spark, data_dir), run_sql(sql.definitions()[job], data_dir))

@@ -71,7 +71,8 @@ def test_a_run_fetches_each_request_once_even_if_it_is_started_again(spark, stor
         raw = ingest(store, requests_for(spark, ["Cali", "404", "Lima"]), live, "monday")
     assert calls.value == 3
     assert rows_of(raw, "ciudad", "temperatura") == [("Cali", "14.5"), ("Lima", "14.5")]
-    assert rows_of(store.read(tables.INGEST_REJECTS), "http_status", "reason") == [(404, "not_found")]
+    rejects = store.read(tables.INGEST_REJECTS)
+    assert rows_of(rejects, "http_status", "reason") == [(404, "not_found")]
 
 
 def test_the_live_job_asks_for_every_listed_city(spark, sample_dir):

@@ -24,9 +24,9 @@ def lopsided(spark):
 
 
 def test_a_salted_lookup_equals_a_plain_left_join(spark, lopsided):
-    names = table(spark, "key string, name string", [("hot", "a"), ("7", "b"), ("x", "c"), (None, "d")])
+    names = table(spark, "key string, name string", zip(["hot", "7", "x", None], "abcd"))
     salted = lookup_join(lopsided, names, ["key"], max_group_rows=20)
-    plain = lopsided.join(names, "key", "left")
+    plain = lopsided.join(names, "key", "left").select(*lopsided.columns, "name")
     assert salted.columns == plain.columns
     assert rows_of(salted) == rows_of(plain)
 

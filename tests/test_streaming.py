@@ -47,7 +47,9 @@ def few_partitions(with_settings):
 
 
 @pytest.mark.parametrize("name, source", SOURCES.items())
-def test_a_stream_survives_dying_right_after_a_write(spark, odd_dir, tmp_path, monkeypatch, name, source):
+def test_a_stream_survives_dying_right_after_a_write(
+    spark, odd_dir, tmp_path, monkeypatch, name, source
+):
     def catch_up():
         return all_jobs()[name](spark, str(tmp_path), Run(str(tmp_path / "store")))
 
@@ -75,7 +77,8 @@ def test_a_stream_survives_dying_right_after_a_write(spark, odd_dir, tmp_path, m
 def test_a_running_stream_publishes_as_files_arrive(spark, store, tmp_path):
     reading = {"obs_id": 1, "batch_id": 1, schemas.EVENT_TIME: MONDAY_1PM}
     deliver(tmp_path, "monitor_log", [])
-    query = live_tables.hourly_profile_stream(store, stream_table(spark, tmp_path, "monitor_log"), 0.1)
+    readings = stream_table(spark, tmp_path, "monitor_log")
+    query = live_tables.hourly_profile_stream(store, readings, every_s=0.1)
     try:
         for temperature, expected in ((10.0, (10.0, 1)), (20.0, (15.0, 2))):
             deliver(tmp_path, "monitor_log", [{**reading, "temperatura": temperature}])
@@ -102,7 +105,8 @@ def test_a_failed_poll_is_recorded_and_stops_nothing(spark, store, as_if_large):
 
 def test_sessions_have_as_many_polls_as_fit(spark):
     settings = [(30, 120), (1, 20), (1, 25), (1, 120), (None, None), (-1, -1), (400, 1)]
-    sessions = table(spark, schemas.SESSIONS, [(i, 1, MONDAY_1PM, *s) for i, s in enumerate(settings)])
+    rows = [(i, 1, MONDAY_1PM, *setting) for i, setting in enumerate(settings)]
+    sessions = table(spark, schemas.SESSIONS, rows)
     schedule = polling.poll_schedule(sessions, table(spark, schemas.CITIES, []))
     expected = [(i, t) for i, n in enumerate([15, 3, 2, 0, 15, 0, 24_000]) for t in range(n)]
     assert rows_of(schedule, "session_id", "tick") == expected
@@ -118,5 +122,6 @@ def test_the_live_monitor_polls_each_tick_once_across_restarts(spark, store):
         live = monitor.LiveMonitor(store, service, sessions, cities)
         live.poll_due(MONDAY_1PM + timedelta(seconds=elapsed_s))
         assert (calls.value, live.finished) == (made, finished)
-    assert rows_of(store.read(tables.MONITOR_LOG), "ciudad", "tick") == [("Bogota", t) for t in range(3)]
+    logged = rows_of(store.read(tables.MONITOR_LOG), "ciudad", "tick")
+    assert logged == [("Bogota", tick) for tick in range(3)]
     assert rows_of(store.read(tables.FAILED_POLLS), "http_status") == [(500,)] * 3

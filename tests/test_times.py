@@ -28,7 +28,8 @@ def test_offsets_are_applied(spark):
 
 
 def test_text_that_names_no_time_is_null_or_an_error(spark):
-    texts = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 13:00:00\n", ""]
+    impossible = ["2023-02-29 00:00:00", "2024-01-01 24:00:00"]
+    texts = [*impossible, "2024-01-01", "2024-01-01 13:00:00\n", ""]
     assert evaluate(spark, times.try_parse_timestamp, "string", texts) == [None] * len(texts)
     assert evaluate(spark, times.parse_timestamp, "string", [None]) == [None]
     with pytest.raises(PySparkException, match="Not a valid time: ayer"):

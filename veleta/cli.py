@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,10 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job")
 
-    def command(name: str, action, purpose: str, needs_store: bool = True) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[..., DataFrame], purpose: str, needs_store: bool = True
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(action=action)
-        options.add_argument("--store", required=needs_store, help="root folder of the stored tables")
+        options.add_argument("--store", required=needs_store, help="folder of the stored tables")
         options.add_argument("--output", help="new folder to write the result to, as Parquet")
         options.add_argument("--rows", type=int, default=25, help="rows to show without --output")
         options.add_argument(
@@ -118,13 +120,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for options in (run, collect, load):
         options.add_argument("--label", help="label of a stopped run to resume")
-        options.add_argument("--now", type=datetime.fromisoformat, help="UTC time to stamp rows with")
+        options.add_argument("--now", type=datetime.fromisoformat, help="UTC time of the run")
 
     monitor = command("monitor", _monitor, "poll cities on a timer, then report by hour of day")
     monitor.add_argument("cities", nargs="+", metavar="CITY")
     monitor.add_argument("--minutes", type=int, default=polling.DEFAULT_MINUTES)
     monitor.add_argument("--interval", type=int, default=polling.DEFAULT_INTERVAL_S, help="seconds")
-    monitor.add_argument("--start", type=datetime.fromisoformat, help="UTC start of a stopped monitor")
+    monitor.add_argument("--start", type=datetime.fromisoformat, help="start of a stopped monitor")
 
     report = command("report", _report, "read one table of a written report")
     report.add_argument("report", help="such as climate, daytime or hourly")

@@ -17,7 +17,10 @@ def to_number(text: Column) -> Column:
 
 
 def to_numbers(texts: Mapping[str, Column]) -> dict[str, Column]:
-    """:func:`to_number` for several texts of a row. One search clears them all, as a rule."""
+    """:func:`to_number` for several texts of a row, most rows needing one search for all of them.
+
+    Add the results as columns in one step; only there does Spark make the shared search once.
+    """
     all_plain = ~F.concat_ws("", *texts.values()).rlike(_FOREIGN_CHARACTER)
     return {
         name: _cast_if(all_plain | ~text.rlike(_FOREIGN_CHARACTER), text)

@@ -33,7 +33,8 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature and humidity point with its labels, flagged if the daytime chart has it."""
     history = read_table(spark, data_dir, "weather_history")
     flagged = daytime.with_daytime_flags(daytime.with_hours_of_day(history))
-    return charts.scatter_points(flagged.select("obs_id", CITY, TEMPERATURE, HUMIDITY, "in_daytime"))
+    points = flagged.select("obs_id", CITY, TEMPERATURE, HUMIDITY, "in_daytime")
+    return charts.scatter_points(points)
 
 
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,11 @@ from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 DEFAULT_CLOCK = datetime(2024, 4, 1)
 
 # The input table that holds the earlier content of each stored table.
-STARTING_ROWS = {SNAPSHOT: "weather_snapshot", HISTORY: "weather_history", MONITOR_LOG: "monitor_log"}
+STARTING_ROWS = {
+    SNAPSHOT: "weather_snapshot",
+    HISTORY: "weather_history",
+    MONITOR_LOG: "monitor_log",
+}
 
 
 @dataclass(frozen=True)

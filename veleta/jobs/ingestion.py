@@ -51,8 +51,8 @@ def _typed(raw: DataFrame) -> DataFrame:
 def fetch_with_retry(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Store and return how each request ended under the retry policy, and what the wait cost."""
     run = run or Run()
-    store, requests = open_store(spark, data_dir, run), read_table(spark, data_dir, "fetch_requests")
-    logged = recorded_service(spark, data_dir)
+    store, logged = open_store(spark, data_dir, run), recorded_service(spark, data_dir)
+    requests = read_table(spark, data_dir, "fetch_requests")
     return ingestion.land_responses(store, requests, logged, run.label).select(*_RESPONSE_COLUMNS)
 
 

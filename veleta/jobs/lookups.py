@@ -58,5 +58,5 @@ def wind_pressure_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's all-time extremes of temperature, humidity, wind and pressure, with their time."""
+    """Each city's records for temperature, humidity, wind and pressure, with their time."""
     return extremes.city_records(read_table(spark, data_dir, "weather_history"))

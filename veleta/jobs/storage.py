@@ -60,7 +60,8 @@ def backfill_history(
     run = run or Run()
     store = open_store(spark, data_dir, run, SNAPSHOT)
     for now in (run.now + timedelta(days=day) for day in range(days)):
-        logger.info("Copied %d rows to the history at %s", storage.backfill_history(store, now), now)
+        copied = storage.backfill_history(store, now)
+        logger.info("Copied %d rows to the history at %s", copied, now)
     return store.read(HISTORY).select(schemas.HISTORY.names)
 
 

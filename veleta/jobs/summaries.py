@@ -35,7 +35,8 @@ def weekday_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_city_summary(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Write one row per city and local date from the distinct readings of history and monitor."""
-    history, log = (read_table(spark, data_dir, name) for name in ("weather_history", "monitor_log"))
+    history = read_table(spark, data_dir, "weather_history")
+    log = read_table(spark, data_dir, "monitor_log")
     store = open_store(spark, data_dir, run)
     store.replace(DAILY_SUMMARY, summaries.daily_city_summary(history, log))
     return store.read(DAILY_SUMMARY)

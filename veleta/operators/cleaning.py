@@ -154,18 +154,20 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
         first_copies(usable_observations(raw).drop("batch_id"))
         .filter(F.col("n_copies") > 1)
         .select(
-            F.struct(*DATA_COLUMNS).alias("_observation"),
+            F.xxhash64(*DATA_COLUMNS).alias("_hash"),
+            F.struct(*DATA_COLUMNS).alias("_kept"),
             F.col("obs_id").alias("kept_obs_id"),
             F.col("n_copies").alias("count"),
         )
     )
-    numbers = _as_numbers(raw, MEASURES)
-    observation = F.struct(*[numbers.get(name, F.col(name)).alias(name) for name in DATA_COLUMNS])
-    typed = raw.withColumns({"_observation": observation, "reason": _defect(raw)})
-    is_repeat = F.col("obs_id") > F.col("kept_obs_id")
+    numbers = {f"_{name}": number for name, number in _as_numbers(raw, MEASURES).items()}
+    typed = [f"_{name}" if name in MEASURES else name for name in DATA_COLUMNS]
+    judged = raw.withColumns({**numbers, "reason": _defect(raw)})
+    hashed = judged.withColumn("_hash", F.xxhash64(*typed))
+    repeats_it = (F.col("obs_id") > F.col("kept_obs_id")) & (F.struct(*typed) == F.col("_kept"))
     return (
-        lookup_join(typed, repeated.drop("count"), ["_observation"], sizes=repeated)
-        .withColumn("reason", F.coalesce("reason", F.when(is_repeat, "duplicate")))
+        lookup_join(hashed, repeated, ["_hash"], where=repeats_it, sizes=repeated)
+        .withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("kept_obs_id"), "duplicate")))
         .filter(F.isnotnull("reason"))
         .select(*raw.columns, "reason", "kept_obs_id")
     )

@@ -31,7 +31,8 @@ def climate_clusters(df: DataFrame, k: int = 5, unsettled_share: float = 0.008)
     means = df.groupBy(CITY).agg(*[exact_mean(m).alias(name) for name, m in FEATURES.items()])
     points, n = _standardise(number_rows(means.dropna(), [*FEATURES, CITY]))
     if not n:
-        return points.select(CITY, *FEATURES, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+        placeholders = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return points.select(CITY, *FEATURES).withColumns(placeholders)
 
     cluster = F.floor((F.col("pos") - 1) * k / n).cast("int")
     centres, _ = _regroup(points, cluster, cluster)

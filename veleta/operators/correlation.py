@@ -24,7 +24,7 @@ def correlation_matrix(
         return F.sum(products) - F.sum(f"{one}.total") * F.sum(f"{other}.total") / n
 
     def spread(side: str) -> Column:
-        varies = F.min(f"{side}.least") < F.max(f"{side}.greatest")
+        varies = F.min(f"{side}.low") < F.max(f"{side}.high")
         return F.when(varies, comovement(f"{side}.squares", side, side))
 
     r = F.try_divide(comovement("products", "a", "b"), F.sqrt(spread("a") * spread("b")))
@@ -57,7 +57,7 @@ def _pair_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [f"x{index}" for index in range(len(columns))]
     centred = df.select(*[F.col(c) - (mean or 0.0) for c, mean in zip(columns, means)]).toDF(*names)
     sides = [
-        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS least, max({x}) AS greatest)"
+        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)"
         for x in names
     ]
     products = [f"sum({min(pair)} * {max(pair)})" for pair in product(names, repeat=2)]

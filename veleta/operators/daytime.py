@@ -32,7 +32,7 @@ def with_hours_of_day(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) ->
 
 
 def is_daytime(start: int = FIRST_HOUR, end: int = LAST_HOUR) -> Column:
-    """Whether the local hour is from ``start`` to ``end`` inclusive; false without an event time."""
+    """Whether the local hour is from ``start`` to ``end`` inclusive; false if there is none."""
     return F.coalesce(F.col(LOCAL_HOUR).isin(*range(start, end + 1)), F.lit(False))
 
 

@@ -43,7 +43,7 @@ def sessions_for(
 
 
 def with_poll_plan(sessions: DataFrame) -> DataFrame:
-    """Add ``interval_s`` and ``n_due``. Null settings take the defaults; 0 or less leaves no poll."""
+    """Add ``interval_s`` and ``n_due``. Null settings take the defaults; 0 or less means none."""
     minutes = F.coalesce("duracion_minutos", F.lit(DEFAULT_MINUTES)).cast("long")
     interval = F.coalesce("intervalo_segundos", F.lit(DEFAULT_INTERVAL_S)).cast("long")
     n_due = F.when((minutes > 0) & (interval > 0), F.floor(minutes * 60 / interval)).otherwise(0)
@@ -82,11 +82,12 @@ def poll_schedule(
         .filter(first <= last)
     )
     block = F.col("block")
+    block_end = F.least(last, block + _TICKS_PER_BLOCK - 1)
     return (
         lookup_join(spans, cities, ["city_id"])
         .withColumn("block", F.explode(F.sequence(first, last, F.lit(_TICKS_PER_BLOCK))))
         .repartition(sessions.sparkSession.sparkContext.defaultParallelism, "session_id", "block")
-        .withColumn("tick", F.explode(F.sequence(block, F.least(last, block + _TICKS_PER_BLOCK - 1))))
+        .withColumn("tick", F.explode(F.sequence(block, block_end)))
         .select(
             "session_id",
             F.col("tick").cast("int"),
@@ -140,9 +141,10 @@ def logged_per_session(log: DataFrame) -> DataFrame:
 
 
 def monitor_staleness(readings: DataFrame) -> DataFrame:
-    """Per city: rows, distinct event times, their age when fetched, and the longest gap between two.
+    """Per city: rows, distinct event times, their age when fetched, and the longest gap.
 
-    Gaps are found within each day and then between the days, so no task sorts a city's whole log.
+    Gaps are found within each day and then between the days, so no task sorts a city's whole log:
+    stations report whole seconds, of which a day has 86,400.
     """
     lag = seconds_between(F.col(EVENT_TIME), F.col(FETCHED_AT))
     instants = (

@@ -10,7 +10,7 @@ from veleta.functions.times import epoch_seconds
 from veleta.operators.cleaning import is_incomplete
 from veleta.operators.quantiles import QUARTILES, rank_values, ranked_statistics
 from veleta.operators.stacking import with_placeholders
-from veleta.schemas import CITY, DATA_COLUMNS, DESCRIPTION, EVENT_TIME, IDS, MEASURES
+from veleta.schemas import CITY, DATA_COLUMNS, DESCRIPTION, EVENT_TIME, IDS
 
 TEXT_COLUMNS = (CITY, DESCRIPTION)
 
@@ -90,7 +90,7 @@ def describe_all(df: DataFrame) -> DataFrame:
         .select(
             name,
             "non_null",
-            *[F.when(is_text, F.col(field)).alias(field) for field in ("n_distinct", "top", "freq")],
+            *[F.when(is_text, F.col(stat)).alias(stat) for stat in ("n_distinct", "top", "freq")],
             F.when(~is_text, F.col("n_values")).alias("n_numeric"),
             "mean",
             F.when(name != EVENT_TIME, F.col("std")).alias("std"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.functions.aggregates import varies
+from veleta.functions.numbers import round_measure
 from veleta.operators.skew import lookup_join
 from veleta.schemas import CITY, CLOUDS, FEELS_LIKE, HUMIDITY, PRESSURE, TEMPERATURE, WIND
 from veleta.session import materialize
@@ -30,7 +31,7 @@ _MIDDLE_HUMIDITY = 50.0
 def city_line_fits(df: DataFrame, x: str = TEMPERATURE, y: str = HUMIDITY) -> DataFrame:
     """Per city, the line ``y = intercept + slope * x`` through its points, and its ``r_squared``.
 
-    All three are null if ``x`` is constant. A constant ``y`` gives slope 0 and a null ``r_squared``.
+    All three are null if ``x`` is constant. A constant ``y`` gives slope 0 and no ``r_squared``.
     """
     covariance = F.covar_pop(x, y)
     both_vary = varies(x) & varies(y)
@@ -93,7 +94,7 @@ def estimate_humidity(observations: DataFrame, history: DataFrame) -> DataFrame:
 
     The estimate is the city's usual humidity, corrected by how far temperature, pressure, wind and
     cloud are from the city's usual values, with slopes that all cities share. A missing input
-    counts as usual, and an unseen city takes the means of all cities.
+    counts as usual, and an unseen city takes the means of all cities. It has two decimals.
     """
     columns = [*HUMIDITY_INPUTS, HUMIDITY]
     cities = materialize(
@@ -116,7 +117,7 @@ def estimate_humidity(observations: DataFrame, history: DataFrame) -> DataFrame:
         for name, mean, slope in zip(HUMIDITY_INPUTS, usual, slopes)
     ]
     unbounded = sum(corrections, F.coalesce(usual[-1], F.lit(_MIDDLE_HUMIDITY)))
-    estimate = F.greatest(F.lit(0.0), F.least(F.lit(100.0), unbounded))
+    estimate = F.greatest(F.lit(0.0), F.least(F.lit(100.0), round_measure(unbounded)))
     return lookup_join(observations, cities.select(CITY, "usual"), [CITY]).select(
         *observations.columns,
         estimate.alias("humedad_estimada"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.session import fits_broadcast, materialize
@@ -20,17 +20,18 @@ def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
+    where: Column | None = None,
     sizes: DataFrame | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Left join ``rows`` to a ``table`` that has at most one row per key.
+    """Left join ``rows`` to the one row of ``table`` that has their key and satisfies ``where``.
 
     A table that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over
     several salts, and the key's table row is repeated for each. ``sizes`` gives the ``count`` of
     rows per key where that is cheaper to get than from ``rows``; it affects only the balance.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), "left")
+        return _left_join(rows, F.broadcast(table), on, where)
 
     key = F.xxhash64(*on).alias("_key")
     sizes = rows.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
@@ -41,15 +42,26 @@ def lookup_join(
         .orderBy(F.desc("_parts"), "_key")
         .limit(_MAX_PARTS)
     )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        keyed = side.select("*", key).join(hot_keys, "_key", "left")
+        return keyed.select(*side.columns, salt.alias("_salt"))
+
     parts = F.coalesce("_parts", F.lit(1))
     # The partition id tells exact copies apart and, unlike a random salt, is the same on a retry.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts)
-    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    dealt, repeated = (
-        side.select("*", key).join(hot_keys, "_key", "left").withColumn("_salt", salt).drop("_parts")
-        for side, salt in ((rows, one_salt), (table, every_salt))
-    )
-    return dealt.join(repeated, ["_key", "_salt", *on], "left").drop("_key", "_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), parts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _left_join(dealt, repeated, [*on, "_salt"], where).drop("_salt")
+
+
+def _left_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], where: Column | None
+) -> DataFrame:
+    theirs = {name: f"_their_{name}" for name in on}
+    conditions = [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(theirs), conditions, "left").drop(*theirs.values())
 
 
 def by_group_size(
@@ -69,7 +81,7 @@ def by_group_size(
     if oversized.isEmpty():
         return small(df)
     listed = oversized.select("_group", F.lit(True).alias("_large"))
-    marked = lookup_join(keyed, listed, ["_group"], oversized, max_group_rows)
+    marked = lookup_join(keyed, listed, ["_group"], sizes=oversized, max_group_rows=max_group_rows)
     return small(marked.filter(F.isnull("_large")).select(df.columns)).unionByName(
         large(marked.filter(F.isnotnull("_large")).select(df.columns))
     )

@@ -1,4 +1,4 @@
-"""Getting observations into a store, from the service or from files, and accounting for the rest."""
+"""Storing observations from the service or from files, and accounting for what gave none."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veleta.operators.stacking import stack
-from veleta.schemas import CITY, EVENT_DATE, EVENT_TIME, HUMIDITY, IDS, INSERTED_AT, NOTE, TEMPERATURE
+from veleta.schemas import (
+    CITY,
+    EVENT_DATE,
+    EVENT_TIME,
+    HUMIDITY,
+    IDS,
+    INSERTED_AT,
+    NOTE,
+    TEMPERATURE,
+)
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 

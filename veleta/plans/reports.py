@@ -24,8 +24,8 @@ from veleta.operators import (
 )
 from veleta.operators.correlation import correlation_matrix
 from veleta.operators.quantiles import describe_column
-from veleta.plans.storage import MONITORED_CITY, backfill_history
-from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, PRESSURE, TEMPERATURE, WIND
+from veleta.plans.storage import MONITORED_CITY, MONITORED_NOTE, backfill_history
+from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, NOTE, PRESSURE, TEMPERATURE, WIND
 from veleta.session import run_together
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
@@ -109,7 +109,7 @@ def chart_report(store: Store, cleaned: DataFrame) -> None:
 
 
 def wind_report(store: Store, cleaned: DataFrame) -> None:
-    """``wind``: wind and pressure per city, their extremes and bars, and the history's first rows."""
+    """``wind``: wind and pressure per city, extremes, bars, and the history's first rows."""
     write_report(
         store,
         "wind",
@@ -123,13 +123,14 @@ def wind_report(store: Store, cleaned: DataFrame) -> None:
 def snapshot_report(store: Store, **counts: int) -> None:
     """``snapshot``: the standing queries on it, its annotated row, and the refresh's ``counts``."""
     snapshot = store.read(SNAPSHOT)
+    is_annotated = (F.col(CITY) == MONITORED_CITY) & (F.col(NOTE) == MONITORED_NOTE)
     write_report(
         store,
         "snapshot",
         hottest=lambda: lookups.top_temperatures(snapshot),
         city=lambda: lookups.filter_city(snapshot),
         humid=lambda: lookups.filter_humid(snapshot).select("obs_id", CITY, HUMIDITY),
-        annotated=lambda: lookups.find_first(snapshot, F.col(CITY) == MONITORED_CITY),
+        annotated=lambda: snapshot.filter(is_annotated),
         counts=lambda: _one_row(store.spark, counts),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veleta.operators.cleaning import clean_observations
 from veleta.operators.moments import MOMENTS, city_moments, merge_moments, summarise_moments
+from veleta.operators.skew import lookup_join
 from veleta.schemas import BIGINT, TEXT, schema_of
 from veleta.sources.store import Store, Table
 
@@ -28,7 +29,7 @@ def add_batches(store: Store, raw: DataFrame) -> int:
     Returns the number of batches added.
     """
     counted = store.read(COUNTED_BATCHES).filter(F.col("update").isin(sorted(store.runs(TOTALS))))
-    new = raw.join(counted, "batch_id", "left_anti")
+    new = lookup_join(raw, counted, ["batch_id"]).filter(F.isnull("update"))
     update = uuid.uuid4().hex
     batches = new.select("batch_id", F.lit(update).alias("update")).distinct()
     added = store.append(COUNTED_BATCHES, batches)

@@ -5,6 +5,7 @@ missing and repeats nothing.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -16,7 +17,8 @@ from veleta.operators.cleaning import clean_observations
 from veleta.operators.ordering import running_totals
 from veleta.plans import reports, storage
 from veleta.plans.ingestion import ingest
-from veleta.session import materialize, run_together
+from veleta.schemas import ARRIVAL_ORDER, STORED_ORDER
+from veleta.session import run_together
 from veleta.sources.service import Service
 from veleta.sources.store import Store
 from veleta.sources.tables import CLEANED, HISTORY, RUN_LEDGER, SNAPSHOT
@@ -31,10 +33,12 @@ def store_cleaned(store: Store, raw: DataFrame, run: str) -> DataFrame:
     return store.read(CLEANED, run)
 
 
-def refresh_snapshot(store: Store, cleaned: DataFrame, run: str) -> None:
+def refresh_snapshot(
+    store: Store, cleaned: DataFrame, run: str, order_by: Sequence[str] = STORED_ORDER
+) -> None:
     """Replace and annotate the snapshot, and write the ``snapshot`` report with the row counts."""
     deleted, inserted = storage.replace_snapshot(store, cleaned, run)
-    modified = storage.annotate_city(store) if run in store.runs(SNAPSHOT) else 0
+    modified = storage.annotate_city(store, order_by=order_by) if run in store.runs(SNAPSHOT) else 0
     reports.snapshot_report(store, deleted=deleted, inserted=inserted, modified=modified)
 
 
@@ -87,7 +91,7 @@ def run_weather(
         partial(reports.cleaning_report, store, raw, cleaned),
         partial(reports.climate_report, store, cleaned),
         partial(reports.chart_report, store, cleaned),
-        partial(refresh_snapshot, store, cleaned, run),
+        partial(refresh_snapshot, store, cleaned, run, ARRIVAL_ORDER),
         extend_history,
         monitor,
     )
@@ -111,7 +115,7 @@ def replay_runs(store: Store, raw: DataFrame, run: str, now: datetime | None = N
 
 
 def _ledger(raw: DataFrame, cleaned: DataFrame, snapshot_rows: int, history_rows: int) -> DataFrame:
-    """Per run: rows in and kept, the snapshot rows it displaced, and both tables' sizes after it."""
+    """Per run: rows in and kept, the snapshot rows it displaced, and the table sizes after it."""
     rows = raw.select("batch_id", F.lit(False).alias("kept"))
     rows = rows.union(cleaned.select("batch_id", F.lit(True)))
     sizes = rows.groupBy("batch_id").agg(

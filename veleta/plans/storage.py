@@ -59,7 +59,7 @@ def scan_table(
 
 
 def replace_snapshot(store: Store, cleaned: DataFrame, run: str | None = None) -> Replacement:
-    """Replace every snapshot row. Empty input, or a repeated ``run``, leaves the snapshot as it is."""
+    """Replace every snapshot row. Empty input, or a repeated ``run``, changes nothing."""
     before = store.read(SNAPSHOT)
     inserted = store.replace_unless_empty(SNAPSHOT, cleaned, run)
     return Replacement(before.count() if inserted else 0, inserted)
@@ -105,10 +105,14 @@ def update_first(
 
 
 def annotate_city(
-    store: Store, city: str = MONITORED_CITY, note: str = MONITORED_NOTE, run: str | None = None
+    store: Store,
+    city: str = MONITORED_CITY,
+    note: str = MONITORED_NOTE,
+    order_by: Sequence[str] = STORED_ORDER,
+    run: str | None = None,
 ) -> int:
     """Put a note on a city's first snapshot row; return the number of rows modified."""
-    return update_first(store, SNAPSHOT, F.col(CITY) == city, {NOTE: note}, run=run)
+    return update_first(store, SNAPSHOT, F.col(CITY) == city, {NOTE: note}, order_by, run)
 
 
 def latest_per_city(rows: DataFrame, order_by: Sequence[str] = (EVENT_TIME, "obs_id")) -> DataFrame:
@@ -161,7 +165,7 @@ def missing_rows(store: Store, table: Table, rows: DataFrame, on: Sequence[str])
     if store.is_written(table):
         key = F.struct(*on)
         held = stored_on_same_dates(store, table, rows).select(key.alias("_held"))
-        offered = rows.select(*on)
+        offered = rows.select(*on).distinct()
         if fits_broadcast(offered):
             held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")
         new = new.join(held, key == F.col("_held"), "left_anti")
@@ -182,7 +186,7 @@ def merge_history(store: Store, raw: DataFrame, now: datetime | None = None) ->
 
     Returns every cleaned row with its ``outcome``, ``stored_copies``, its matches before the merge,
     and ``stored_obs_id``, the first of them. One aggregation both drops the new rows' repeats and
-    finds their stored copies, so an observation seen millions of times collapses before the shuffle.
+    finds their stored copies, so a flood of copies collapses before the shuffle.
     """
     held = stored_on_same_dates(store, HISTORY, raw)
     pooled = usable_observations(raw).unionByName(

@@ -51,7 +51,7 @@ DATA_COLUMNS = (
     CLOUDS,
     EVENT_TIME,
 )
-# The same columns as a grouping key. The time nearly tells rows apart, so sorts are quick with it first.
+# The same columns as a grouping key, led by the one that decides most comparisons in a sort.
 OBSERVATION_KEY = (EVENT_TIME, *DATA_COLUMNS[:-1])
 # The monitor keeps a narrower observation, called a reading.
 READING_COLUMNS = (CITY, TEMPERATURE, HUMIDITY, PRESSURE, WIND, DESCRIPTION, EVENT_TIME)

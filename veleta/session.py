@@ -70,7 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner's estimate of ``df`` is within the session's broadcast threshold."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max(limit, 0)
 
 
 @contextmanager

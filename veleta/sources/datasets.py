@@ -1,7 +1,6 @@
 """Reading the input tables, which lie in one folder as ``<name>.parquet`` files or folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veleta import schemas
 from veleta.sources.folders import Folder
@@ -34,7 +33,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null. Spark would otherwise rank it above every number and let it spoil sums."""
+    """Turn NaN into null. Spark would rank it above every number and let it spoil sums."""
     return df.selectExpr(
         *[f"nanvl(`{c}`, NULL) AS `{c}`" if kind == "double" else f"`{c}`" for c, kind in df.dtypes]
     )

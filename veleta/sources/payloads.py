@@ -57,8 +57,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 def accepted_observations(flattened: DataFrame) -> DataFrame:
     """The raw observations among flattened responses; a request's id becomes the ``obs_id``."""
-    accepted = flattened.filter(F.isnull("reason"))
-    return accepted.select(F.col("request_id").alias("obs_id"), "batch_id", "city_query", *DATA_COLUMNS)
+    accepted = flattened.filter(F.isnull("reason")).withColumnRenamed("request_id", "obs_id")
+    return accepted.select("obs_id", "batch_id", "city_query", *DATA_COLUMNS)
 
 
 def rejected_responses(flattened: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables that the jobs keep in a store. Report tables are named in :mod:`veleta.plans.reports`."""
+"""The tables that the jobs keep in a store. For reports, see :mod:`veleta.plans.reports`."""
 
 from veleta import schemas
 from veleta.schemas import BIGINT, CITY, INT, TEXT, schema_of
@@ -31,8 +31,8 @@ CURRENT_CONDITIONS = Table("current_conditions", schemas.OBSERVATIONS, key=(CITY
 DAILY_SUMMARY = Table("daily_city_summary")
 
 # What each replayed run did to the snapshot and the history.
-_LEDGER_COUNTS = ("rows_in", "rows_clean", "snapshot_deleted", "snapshot_rows", "history_rows")
-RUN_LEDGER = Table("run_ledger", schema_of(batch_id=BIGINT, **dict.fromkeys(_LEDGER_COUNTS, BIGINT)))
+_SIZES = ("rows_in", "rows_clean", "snapshot_deleted", "snapshot_rows", "history_rows")
+RUN_LEDGER = Table("run_ledger", schema_of(batch_id=BIGINT, **dict.fromkeys(_SIZES, BIGINT)))
 
 # The monitor: its readings, the polls that gave none, and the sessions that could not run.
 MONITOR_LOG = Table(

@@ -22,7 +22,7 @@ from veleta.operators.extremes import record_holders
 from veleta.operators.hourly import city_hour_series, hourly_profile
 from veleta.operators.lookups import HUMID_ABOVE, filter_humid
 from veleta.operators.summaries import reading_summary
-from veleta.plans.storage import insert_missing, latest_per_city, stored_on_same_dates
+from veleta.plans.storage import insert_missing, latest_per_city, missing_rows, stored_on_same_dates
 from veleta.schemas import (
     BIGINT,
     CITY,
@@ -32,6 +32,7 @@ from veleta.schemas import (
     IDS,
     INT,
     MONITOR_LOG,
+    OBSERVATION_KEY,
     TEXT,
     TIME,
     schema_of,
@@ -142,8 +143,13 @@ def clean_observations_stream(
     store: Store, raw: DataFrame, every_s: float | None = None
 ) -> StreamingQuery:
     """Clean raw observations and append each distinct one to ``DISTINCT_OBSERVATIONS`` once."""
-    observations = enrich(usable_observations(raw)).drop(*IDS)
-    return _append_distinct(store, DISTINCT_OBSERVATIONS, observations, every_s)
+    table = DISTINCT_OBSERVATIONS
+
+    def append(batch: DataFrame) -> None:
+        store.append(table, enrich(missing_rows(store, table, batch, OBSERVATION_KEY)))
+
+    usable = usable_observations(raw).drop(*IDS)
+    return start_stream(store, table.name, usable, append, every_s=every_s)
 
 
 def humidity_alerts_stream(
@@ -151,14 +157,8 @@ def humidity_alerts_stream(
 ) -> StreamingQuery:
     """Append one alert per humid reading to ``HUMIDITY_ALERTS``, however often it is polled."""
     alerts = filter_humid(readings, above).select(HUMIDITY_ALERTS.schema.names).dropna()
-    return _append_distinct(store, HUMIDITY_ALERTS, alerts, every_s)
-
-
-def _append_distinct(
-    store: Store, table: Table, rows: DataFrame, every_s: float | None
-) -> StreamingQuery:
-    append = partial(insert_missing, store, table, on=rows.columns)
-    return start_stream(store, table.name, rows, append, every_s=every_s)
+    append = partial(insert_missing, store, HUMIDITY_ALERTS, on=alerts.columns)
+    return start_stream(store, HUMIDITY_ALERTS.name, alerts, append, every_s=every_s)
 
 
 def city_hour_series_stream(

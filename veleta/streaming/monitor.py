@@ -25,7 +25,8 @@ _BEAT_LABEL = "%Y%m%dT%H%M%S.%f"
 
 def report_rejected_sessions(store: Store, sessions: DataFrame) -> int:
     """Record the sessions that cannot run; return how many were not on record yet."""
-    new = missing_rows(store, REJECTED_SESSIONS, polling.rejected_sessions(sessions), ["session_id"])
+    rejected = polling.rejected_sessions(sessions)
+    new = missing_rows(store, REJECTED_SESSIONS, rejected, ["session_id"])
     return 0 if new.isEmpty() else store.append(REJECTED_SESSIONS, new)
 
 

@@ -45,7 +45,7 @@ def start_stream(
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
 
-    That suits state that grows with the number of cities, which the default store holds on the heap.
+    That suits state that grows with the number of cities; the default store holds it on the heap.
     """
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:

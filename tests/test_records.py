@@ -29,6 +29,12 @@ def test_csv_files_load_and_bad_lines_are_quarantined(store, tmp_path):
     ]
 
 
+def test_dictionaries_load_like_json_lines(spark):
+    record = {"obs_id": 7, "temperatura": 20.5, "humedad": math.nan, schemas.EVENT_TIME: MONDAY_1PM}
+    loaded = records.load_observations(spark, [{**record, "ciudad": None}])
+    assert rows_of(loaded, *record, "ciudad") == [(7, 20.5, None, MONDAY_1PM, None)]
+
+
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="xml"):
         records.load_observations(spark, str(tmp_path), "xml")

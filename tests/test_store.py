@@ -11,7 +11,7 @@ from veleta.sources import store as store_module
 from veleta.sources.store import Table
 
 PLAIN = Table("plain", schemas.OBSERVATIONS, key=("obs_id",))
-DATED = Table("dated", schemas.OBSERVATIONS, dated=True)
+DATED = Table("dated", schemas.OBSERVATIONS, dated_by=schemas.EVENT_TIME)
 
 
 def test_an_unwritten_table_is_empty_and_typed(store):

@@ -13,6 +13,7 @@ from tests.comparing import assert_same_table, run_sql
 from tests.fake_service import counting_service
 from tests.samples import MONDAY_1PM, arrow_table, payload, rows_of, table
 from veleta import schemas
+from veleta.functions.times import utc_now
 from veleta.jobs import all_jobs, sql
 from veleta.jobs.context import Run
 from veleta.operators import polling
@@ -125,3 +126,14 @@ def test_the_live_monitor_polls_each_tick_once_across_restarts(spark, store):
     logged = rows_of(store.read(tables.MONITOR_LOG), "ciudad", "tick")
     assert logged == [("Bogota", tick) for tick in range(3)]
     assert rows_of(store.read(tables.FAILED_POLLS), "http_status") == [(500,)] * 3
+
+
+def test_the_live_monitor_waits_for_each_tick_and_stops_on_time(spark, store):
+    service, calls = counting_service(spark)
+    cities = table(spark, schemas.CITIES, [(1, "Bogota")])
+    start = utc_now() + timedelta(seconds=3)
+    sessions = polling.sessions_for(cities, minutes=600, interval_s=3600, start=start)
+    live = monitor.LiveMonitor(store, service, sessions, cities)
+    live.run(every_s=0.5, stop_at=start)
+    assert (calls.value, live.finished) == (1, False)
+    assert store.read(tables.MONITOR_LOG).first()[schemas.FETCHED_AT] >= start

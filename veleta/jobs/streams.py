@@ -5,6 +5,7 @@ its stream from :mod:`veleta.streaming` with ``every_s``.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,15 +31,21 @@ def monitor_cities_stream(spark: SparkSession, data_dir: str, run: Run | None =
 
 
 def poll_live_weather_stream(
-    spark: SparkSession, data_dir: str, run: Run | None = None, live: HttpService | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    live: HttpService | None = None,
+    stop_at: datetime | None = None,
 ) -> DataFrame:
     """Poll the real service on the sessions' schedules until all have ended; return the log.
 
-    ``live`` is by default the endpoint that the session names.
+    ``live`` is by default the endpoint that the session names. With ``stop_at``, polling pauses at
+    that UTC time, and running the job again on the same store continues it.
     """
     store, live = open_store(spark, data_dir, run), live or HttpService.from_settings(spark)
     sessions = read_table(spark, data_dir, "monitor_sessions")
-    monitor.LiveMonitor(store, live, sessions, read_table(spark, data_dir, "cities")).run()
+    cities = read_table(spark, data_dir, "cities")
+    monitor.LiveMonitor(store, live, sessions, cities).run(stop_at=stop_at)
     return store.read(MONITOR_LOG).select(*_LOGGED_COLUMNS)
 
 

@@ -53,11 +53,11 @@ def running_totals(
     They sum ``w`` over the earlier rows and over all rows of the row's ``by`` group. ``order_by``
     must leave no ties inside a group.
     """
-    ranged = materialize(
-        df.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id())
-    )
-    # The leading constant keeps the struct valid when there are no grouping columns.
-    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *by))
+    ranged = df.repartitionByRange(*by, *order_by).withColumn(_RANGE, F.spark_partition_id())
+    if not by:
+        ranged, by = ranged.withColumn("_all", F.lit(True)), ["_all"]
+    # As a struct, a group with a null in its key can be joined on too.
+    ranged = materialize(ranged).withColumn("_group", F.struct(*by))
     piece = Window.partitionBy(*by, _RANGE).orderBy(*order_by)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

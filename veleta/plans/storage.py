@@ -145,9 +145,9 @@ def upsert_current_conditions(store: Store, cleaned: DataFrame) -> DataFrame:
 def stored_on_same_dates(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """The part of a table that can hold copies of ``rows``: only their event dates are read."""
     stored = store.read(table)
-    if not (table.dated and store.is_written(table)):
+    if not (table.dated_by and store.is_written(table)):
         return stored
-    seen = rows.select(F.col(EVENT_TIME).cast("date").cast("string")).distinct()
+    seen = rows.select(F.col(table.dated_by).cast("date").cast("string")).distinct()
     dates = [day for (day,) in seen.take(_MAX_LISTED_DATES + 1)]
     if len(dates) > _MAX_LISTED_DATES:
         return stored

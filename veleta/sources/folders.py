@@ -1,5 +1,7 @@
 """Small text files in a folder, on whatever file system the session is set up for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -19,7 +22,11 @@ class Folder:
         """The sorted names of the folder's entries, without the hidden ones."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Printed as "{path,path}", thousands of entries cross into Python in one call.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = re.findall(rf"/{re.escape(self._path.getName())}/([^/,]+)[,}}]", listing)
         return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, name: str) -> str:

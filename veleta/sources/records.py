@@ -9,6 +9,9 @@ and a reason. Every line gets one ``status``:
 * ``loaded``: all others.
 """
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +79,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_text", F.col("status").alias("reason"))
 
 
-def load_observations(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """The typed records of the JSON-lines or CSV files at ``path``."""
-    return loaded_records(parse_lines(read_lines(spark, path, file_format)))
+def load_observations(
+    spark: SparkSession, source: str | Iterable[Mapping], file_format: str = "json"
+) -> DataFrame:
+    """The typed records of the JSON-lines or CSV files at a path, or of a list of dictionaries."""
+    if isinstance(source, str):
+        return loaded_records(parse_lines(read_lines(spark, source, file_format)))
+    as_text = ({k: str(v) for k, v in record.items() if v is not None} for record in source)
+    lines = [("json", json.dumps(record)) for record in as_text]
+    listed = spark.createDataFrame(lines, "file_format string, line_text string")
+    return loaded_records(parse_lines(listed))
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:

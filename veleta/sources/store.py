@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veleta.functions.aggregates import last_row
-from veleta.schemas import EVENT_DATE, EVENT_TIME, schema_of
+from veleta.schemas import EVENT_DATE, schema_of
 from veleta.session import empty_table, new_shared_folder
 from veleta.sources.datasets import nan_to_null
 from veleta.sources.folders import Folder
@@ -31,14 +31,14 @@ class Table:
     """A stored table.
 
     ``schema`` lists the columns it has before any write; writes may add more. ``key`` identifies a
-    row for upserts. A ``dated`` table is divided by the UTC date of its event times and reads with
-    the extra column ``event_date``.
+    row for upserts. With ``dated_by``, the table is divided by the UTC date of that time column and
+    reads with the extra column ``event_date``.
     """
 
     name: str
     schema: StructType = field(default_factory=StructType, compare=False)
     key: tuple[str, ...] = ()
-    dated: bool = False
+    dated_by: str | None = None
 
 
 class _Write(NamedTuple):
@@ -147,7 +147,7 @@ class Store:
         if run and any(write.run == run for write in writes):
             return None
         write = _next_write(writes, kind, run)
-        if table.dated:
+        if table.dated_by:
             # Rebalancing gathers small dates into few files and splits a huge one over many tasks.
             writer = _with_date(table, rows).hint("rebalance", EVENT_DATE).write
             writer.partitionBy(EVENT_DATE).parquet(self._folder(table, write))
@@ -156,7 +156,7 @@ class Store:
         return write
 
     def _publish(self, table: Table, write: _Write, schema: StructType, **details: str) -> None:
-        stored = StructType([c for c in schema if not (table.dated and c.name == EVENT_DATE)])
+        stored = StructType([c for c in schema if not (table.dated_by and c.name == EVENT_DATE)])
         note = json.dumps({"schema": stored.jsonValue(), **details})
         self._notes(table).create_text(write.name, note)
 
@@ -165,7 +165,7 @@ class Store:
             return _with_date(table, empty_table(self.spark, schema))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*[self._folder(table, write) for write in writes])
-        if table.dated and EVENT_DATE in rows.columns:
+        if table.dated_by and EVENT_DATE in rows.columns:
             return rows.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
         return _with_date(table, rows)
 
@@ -209,4 +209,6 @@ def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...], n_writes
 
 
 def _with_date(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(EVENT_DATE, F.col(EVENT_TIME).cast("date")) if table.dated else rows
+    if not table.dated_by:
+        return rows
+    return rows.withColumn(EVENT_DATE, F.col(table.dated_by).cast("date"))

@@ -1,7 +1,7 @@
 """The tables that the jobs keep in a store. For reports, see :mod:`veleta.plans.reports`."""
 
 from veleta import schemas
-from veleta.schemas import BIGINT, CITY, INT, TEXT, schema_of
+from veleta.schemas import BIGINT, CITY, EVENT_TIME, INT, TEXT, schema_of
 from veleta.sources.store import Table
 
 _ENRICHMENT = schema_of(dia_semana=TEXT, categoria_temperatura=TEXT)
@@ -26,7 +26,7 @@ CLEANING_REJECTS = Table(
 
 # The latest run, all runs, each city's latest observation, and its statistics per day.
 SNAPSHOT = Table("snapshot", schema_of(CLEANED.schema, schemas.SNAPSHOT), key=("obs_id",))
-HISTORY = Table("history", schema_of(CLEANED.schema, schemas.HISTORY), dated=True)
+HISTORY = Table("history", schema_of(CLEANED.schema, schemas.HISTORY), dated_by=EVENT_TIME)
 CURRENT_CONDITIONS = Table("current_conditions", schemas.OBSERVATIONS, key=(CITY,))
 DAILY_SUMMARY = Table("daily_city_summary")
 
@@ -36,7 +36,7 @@ RUN_LEDGER = Table("run_ledger", schema_of(batch_id=BIGINT, **dict.fromkeys(_SIZ
 
 # The monitor: its readings, the polls that gave none, and the sessions that could not run.
 MONITOR_LOG = Table(
-    "monitor_log", schema_of(schemas.MONITOR_LOG, session_id=BIGINT, tick=INT), dated=True
+    "monitor_log", schema_of(schemas.MONITOR_LOG, session_id=BIGINT, tick=INT), dated_by=EVENT_TIME
 )
-FAILED_POLLS = Table("failed_polls", schema_of(schemas.POLLS, reason=TEXT))
+FAILED_POLLS = Table("failed_polls", schema_of(schemas.POLLS, reason=TEXT), dated_by="polled_at")
 REJECTED_SESSIONS = Table("rejected_sessions", schema_of(schemas.SESSIONS, reason=TEXT))

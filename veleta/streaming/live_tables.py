@@ -40,7 +40,7 @@ from veleta.schemas import (
 from veleta.session import cached
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import CLEANED
-from veleta.streaming.runner import start_stream, state_on_disk
+from veleta.streaming.runner import SMALL_STATE, STATE_ON_DISK, start_stream
 
 _PLACE_AND_TIME = schema_of(ciudad=TEXT, fecha_hora_consulta_utc=TIME)
 _TEMPERATURE_RANGE = {"temperatura_minima": DOUBLE, "temperatura_maxima": DOUBLE}
@@ -79,11 +79,13 @@ LATEST_READINGS = Table("latest_readings", MONITOR_LOG, key=(CITY,))
 DISTINCT_OBSERVATIONS = Table(
     "distinct_observations",
     StructType([column for column in CLEANED.schema if column.name not in IDS]),
-    dated=True,
+    dated_by=EVENT_TIME,
+)
+HUMIDITY_ALERTS = Table(
+    "humidity_alerts", schema_of(_PLACE_AND_TIME, humedad=DOUBLE), dated_by=EVENT_TIME
 )
-HUMIDITY_ALERTS = Table("humidity_alerts", schema_of(_PLACE_AND_TIME, humedad=DOUBLE), dated=True)
 DISTINCT_TEMPERATURES = Table(
-    "distinct_temperatures", schema_of(_PLACE_AND_TIME, temperatura=DOUBLE), dated=True
+    "distinct_temperatures", schema_of(_PLACE_AND_TIME, temperatura=DOUBLE), dated_by=EVENT_TIME
 )
 CITY_HOUR_SERIES = Table(
     "city_hour_series",
@@ -103,8 +105,8 @@ def hourly_profile_stream(
 ) -> StreamingQuery:
     """Keep ``HOURLY_PROFILE`` equal to the batch profile of all readings so far."""
     publish = partial(store.replace, HOURLY_PROFILE)
-    profile = hourly_profile(readings)
-    return start_stream(store, HOURLY_PROFILE.name, profile, publish, "complete", every_s)
+    name, profile = HOURLY_PROFILE.name, hourly_profile(readings)
+    return start_stream(store, name, profile, publish, "complete", every_s, SMALL_STATE)
 
 
 def running_extremes_stream(
@@ -135,8 +137,7 @@ def _upsert_cities(
     store: Store, table: Table, per_city: DataFrame, every_s: float | None
 ) -> StreamingQuery:
     upsert = partial(store.upsert, table)
-    with state_on_disk(per_city.sparkSession):
-        return start_stream(store, table.name, per_city, upsert, "update", every_s)
+    return start_stream(store, table.name, per_city, upsert, "update", every_s, STATE_ON_DISK)
 
 
 def clean_observations_stream(

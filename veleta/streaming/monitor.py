@@ -86,51 +86,45 @@ class LiveMonitor:
         self._sessions, self._cities = sessions, cities
         self._polls = Table(f"polls_{name}", schemas.POLLS)
         planned = polling.with_poll_plan(sessions).filter(F.col("n_due") > 0)
-        self._last_due = planned.agg(F.max(polling.due_time(F.col("n_due") - 1))).first()[0]
-        self._polled_until = None
+        last_due = planned.agg(F.max(polling.due_time(F.col("n_due") - 1))).first()[0]
+        self._last_due, self._polled_until = last_due or datetime.min, datetime.min
         report_rejected_sessions(store, sessions)
         if beats := store.runs(self._polls):
             self._log(max(beats))
+            self._polled_until = datetime.strptime(max(beats), _BEAT_LABEL)
 
     @property
     def finished(self) -> bool:
-        """Whether every due tick has been polled."""
-        if self._last_due is None:
-            return True
-        return self._polled_until is not None and self._polled_until >= self._last_due
+        """Whether every session has made its last poll."""
+        return self._polled_until >= self._last_due
 
     def poll_due(self, now: datetime) -> None:
         """One beat: make, store and log the polls that have come due by ``now``."""
         due = polling.poll_schedule(self._sessions, self._cities, self._polled_until, now)
-        if due.isEmpty():
-            return
-        # Written out, the generated ids stay the same when a task runs again.
-        requests = materialize(due.withColumn("request_id", F.monotonically_increasing_id()))
-        replies = fetch_weather(requests, self._service).withColumn("polled_at", utc_literal(now))
-        beat = now.strftime(_BEAT_LABEL)
-        self._store.append(self._polls, replies.select(schemas.POLLS.names), beat)
-        self._log(beat)
-
-    def start(self, every_s: float = 5) -> StreamingQuery:
-        """Start a stream that beats at once and then every ``every_s`` seconds."""
+        if not due.isEmpty():
+            # Written out, the generated ids stay the same when a task runs again.
+            requests = materialize(due.withColumn("request_id", F.monotonically_increasing_id()))
+            polls = fetch_weather(requests, self._service).withColumn("polled_at", utc_literal(now))
+            beat = now.strftime(_BEAT_LABEL)
+            self._store.append(self._polls, polls.select(schemas.POLLS.names), beat)
+            self._log(beat)
+        self._polled_until = max(self._polled_until, now)
+
+    def run(self, every_s: float = 5, stop_at: datetime | None = None) -> None:
+        """Beat on a timer until every session has ended, or until the UTC time ``stop_at``."""
+        end = min(self._last_due, stop_at or datetime.max)
+
+        def beat(_: DataFrame) -> None:
+            if self._polled_until < end:
+                self.poll_due(utc_now())
+
         timer = self._store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-        return start_stream(
-            self._store,
-            self._polls.name,
-            timer.load(),
-            lambda _: self.finished or self.poll_due(utc_now()),
-            every_s=every_s,
-        )
-
-    def run(self, every_s: float = 5) -> None:
-        """Beat until every session has ended."""
-        query = self.start(every_s)
+        query = start_stream(self._store, self._polls.name, timer.load(), beat, every_s=every_s)
         try:
-            while not (self.finished or query.awaitTermination(0.1)):
-                pass
+            while self._polled_until < end and not query.awaitTermination(0.1):
+                continue
         finally:
             query.stop()
 
     def _log(self, beat: str) -> None:
         append_monitor_log(self._store, self._store.read(self._polls, beat), self._sessions)
-        self._polled_until = datetime.strptime(beat, _BEAT_LABEL)

@@ -1,6 +1,7 @@
 """Starting a stream that writes to a store."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veleta.sources.store import Store
 
-_STATE_ON_DISK = {
+# For state that grows with the number of cities, which the default store would hold on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For a few dozen rows of state, which would else cost a file per shuffle partition in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -23,8 +29,9 @@ def start_stream(
     write_batch: Callable[[DataFrame], object],
     output_mode: str = "append",
     every_s: float | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``stream`` to ``write_batch``.
+    """Hand each micro-batch of ``stream`` to ``write_batch``, under the stream's own ``settings``.
 
     The stream looks for input every ``every_s`` seconds; without that, it works off what has
     arrived and ends. Its progress is kept in the store under ``name``, and starting it again
@@ -32,26 +39,27 @@ def start_stream(
     must leave the same table as writing it once.
     """
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: write_batch(batch))
-        .start()
     )
+    # A stream copies the session's settings as it starts, so streams start one at a time.
+    with _STARTING, _briefly(stream.sparkSession, settings or {}):
+        return writer.start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session says otherwise.
-
-    That suits state that grows with the number of cities; the default store holds it on the heap.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -8,6 +8,9 @@ from tests import odd_tables, samples
 from veleta.session import build_session
 from veleta.sources.store import Store
 
+# On such small tables, the JVM's optimising compiler costs more than it gains.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile(
     "spark",
     max_examples=5,
@@ -26,6 +29,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

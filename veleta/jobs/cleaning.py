@@ -1,28 +1,26 @@
 """Jobs that clean the raw observations and account for what is dropped."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from veleta.jobs.context import Run, open_store
 from veleta.operators import cleaning, lookups, profiling
 from veleta.operators.stacking import stack
+from veleta.plans.reports import write_report
 from veleta.plans.runs import store_cleaned
 from veleta.schemas import CITY, TEMPERATURE
 from veleta.sources.datasets import read_table
 from veleta.sources.tables import CLEANING_REJECTS
 
-logger = logging.getLogger(__name__)
-
 
 def clean_observations(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Write and return the typed, enriched observations without unusable rows and repeats.
 
-    The numbers of incomplete, non-numeric and duplicate rows are logged.
+    The numbers of incomplete, non-numeric and duplicate rows go to the ``cleaning`` report.
     """
-    run, raw = run or Run(), read_table(spark, data_dir, "raw_observations")
-    cleaned = store_cleaned(open_store(spark, data_dir, run), raw, run.label)
-    logger.info("Cleaned observations: %s", cleaning.cleaning_audit(raw, cleaned).first().asDict())
+    run = run or Run()
+    store, raw = open_store(spark, data_dir, run), read_table(spark, data_dir, "raw_observations")
+    cleaned = store_cleaned(store, raw, run.label)
+    write_report(store, "cleaning", audit=lambda: cleaning.cleaning_audit(raw, cleaned))
     return cleaned
 
 

@@ -1,5 +1,6 @@
 """Where a job writes, and what its store holds to begin with."""
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,6 +11,8 @@ from veleta.sources.datasets import has_table, read_table, table_path
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 
+logger = logging.getLogger(__name__)
+
 # The clock of a run that is given none, so that the same input always gives the same output.
 DEFAULT_CLOCK = datetime(2024, 4, 1)
 
@@ -37,6 +40,7 @@ class Run:
 def open_store(spark: SparkSession, data_dir: str, run: Run | None, *tables: Table) -> Store:
     """The run's store, in which unwritten ``tables`` start as their input table, read in place."""
     store = Store(spark, run and run.store_dir)
+    logger.info("Using the store at %s", store.root)
     for table in tables:
         if not store.is_written(table) and has_table(spark, data_dir, STARTING_ROWS[table]):
             store.adopt(table, table_path(data_dir, STARTING_ROWS[table]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from veleta import schemas
 from veleta.jobs.context import STARTING_ROWS, Run, open_dated_history, open_store
 from veleta.operators import profiling
-from veleta.operators.cleaning import clean_observations
+from veleta.operators.cleaning import clean_newest, clean_observations
 from veleta.operators.stacking import stack
 from veleta.plans import inventory, running_summary, runs, storage
 from veleta.schemas import CITY, EVENT_TIME, INSERTED_AT, NOTE, PRESSURE, WIND
@@ -86,7 +86,8 @@ def upsert_latest_snapshot(spark: SparkSession, data_dir: str, run: Run | None =
     if not store.is_written(CURRENT_CONDITIONS):
         snapshot = read_table(spark, data_dir, "weather_snapshot").drop(NOTE)
         store.replace(CURRENT_CONDITIONS, storage.latest_per_city(snapshot))
-    changes = storage.upsert_current_conditions(store, _cleaned(spark, data_dir))
+    newest = clean_newest(read_table(spark, data_dir, "raw_observations"))
+    changes = storage.upsert_current_conditions(store, newest)
     current = store.read(CURRENT_CONDITIONS)
     marked = current.join(changes.select(CITY, "outcome"), CITY, "left").fillna("kept", "outcome")
     return marked.select(*current.columns, "outcome")

@@ -119,6 +119,18 @@ def clean_observations(raw: DataFrame, per_batch: bool = False) -> DataFrame:
     return enrich(drop_duplicate_rows(usable_observations(raw), on=on))
 
 
+def clean_newest(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_observations` that have their city's latest event time.
+
+    Copies share city and time, so older rows can go before they are parsed and compared. A null
+    time is the oldest.
+    """
+    usable = raw.filter(_defect(raw).isNull())
+    newest = materialize(usable.groupBy(CITY).agg(F.max(EVENT_TIME).alias("_newest")))
+    timed = lookup_join(raw, newest, [CITY])
+    return clean_observations(timed.filter(F.col(EVENT_TIME).eqNullSafe(F.col("_newest"))))
+
+
 def _defect(raw: DataFrame) -> Column:
     """Why a raw row is unusable, or null."""
     unreadable = as_number(raw, TEMPERATURE).isNull()

@@ -101,3 +101,10 @@ def test_the_old_snapshot_stands_in_when_there_is_nothing_else(spark, tmp_path,
     snapshot = odd_tables.build()["weather_snapshot"]
     data_dir = odd_tables.write_tables(tmp_path, weather_snapshot=snapshot)
     assert_same_table(all_jobs()[job](spark, data_dir), run_sql(sql.definitions()[job], data_dir))
+
+
+def test_a_missing_table_counts_as_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
+    inventory_of = all_jobs()["store_inventory"]
+    assert rows_of(inventory_of(spark, str(tmp_path)), "n_rows") == [(0,)] * 3
+    with pytest.raises(FileNotFoundError):
+        inventory_of(spark, str(tmp_path / "misspelt"))

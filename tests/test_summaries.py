@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import ids_of, observations, rows_of, temperatures
 from veleta.operators import daytime, extremes, hourly, lookups, profiling, summaries
 from veleta.operators.correlation import correlation_matrix
+from veleta.operators.standings import snapshot_against_history
 from veleta.schemas import EVENT_TIME
 
 
@@ -131,10 +132,11 @@ def test_hours_pool_dates_and_cities(week):
     assert rows_of(details, "pos", "obs_id") == [(1, 4), (2, 9)]
 
 
-def test_a_new_high_or_low_must_beat_every_past_value(spark, as_if_large):
+@pytest.mark.parametrize("max_group_rows", [1, 5, 1000])
+def test_a_new_high_or_low_must_beat_every_past_value(spark, as_if_large, max_group_rows):
     history = temperatures(spark, Bogota=[10, 12, 12, 14])
-    snapshot = temperatures(spark, Bogota=[9, 10, 13, 14, 15], Cali=[25])
-    found = summaries.snapshot_against_history(snapshot, history)
+    snapshot = temperatures(spark, Bogota=[9, 10, 13, 14, 15], Cali=[25, 26])
+    found = snapshot_against_history(snapshot, history, max_group_rows)
     assert rows_of(found, "temperatura", "history_rows", "n_colder", "standing") == [
         (9, 4, 0, "new_low"),
         (10, 4, 0, "within"),
@@ -142,4 +144,6 @@ def test_a_new_high_or_low_must_beat_every_past_value(spark, as_if_large):
         (14, 4, 3, "within"),
         (15, 4, 4, "new_high"),
         (25, 0, 0, "no_history"),
+        (26, 0, 0, "no_history"),
     ]
+    assert set(rows_of(found, "ciudad", "history_mean")) == {("Bogota", 12), ("Cali", None)}

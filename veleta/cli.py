@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -14,8 +15,9 @@ from veleta.jobs.context import Run
 from veleta.operators import polling
 from veleta.plans import ingestion, reports, runs
 from veleta.schemas import CITIES
-from veleta.session import build_session
+from veleta.session import build_session, size_shuffles
 from veleta.sources import records
+from veleta.sources.datasets import largest_table_bytes
 from veleta.sources.http_service import HttpService
 from veleta.sources.service import requests_for
 from veleta.sources.store import Store
@@ -26,8 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command, and write its result to ``--output`` or show its first rows."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        sys.stdout.write("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -52,6 +54,7 @@ def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
+    size_shuffles(spark, largest_table_bytes(spark, args.data))
     if "run" in inspect.signature(job).parameters:
         return job(spark, args.data, _run_of(args))
     return job(spark, args.data)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veleta.jobs.context import Run, open_store
-from veleta.operators import summaries
+from veleta.operators import standings, summaries
 from veleta.sources.datasets import read_table
 from veleta.sources.tables import DAILY_SUMMARY
 
@@ -46,4 +46,4 @@ def snapshot_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each current temperature stands in its city's past, with new highs and lows flagged."""
     snapshot = read_table(spark, data_dir, "weather_snapshot")
     history = read_table(spark, data_dir, "weather_history")
-    return summaries.snapshot_against_history(snapshot, history)
+    return standings.snapshot_against_history(snapshot, history)

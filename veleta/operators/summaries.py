@@ -9,8 +9,6 @@ from veleta.functions.numbers import round_measure
 from veleta.functions.times import local_time
 from veleta.operators.cleaning import enrich
 from veleta.operators.ordering import first_rows, number_rows
-from veleta.operators.quantiles import rank_values
-from veleta.operators.skew import lookup_join
 from veleta.schemas import (
     CATEGORY,
     CITY,
@@ -112,36 +110,3 @@ def weekday_category_counts(df: DataFrame) -> DataFrame:
     counts = timed.groupBy(WEEKDAY, CATEGORY).agg(F.count("*").alias("n_rows"))
     weekday_rows = F.sum("n_rows").over(Window.partitionBy(WEEKDAY))
     return counts.withColumn("share", F.col("n_rows") / weekday_rows)
-
-
-def snapshot_against_history(snapshot: DataFrame, history: DataFrame) -> DataFrame:
-    """Place each current temperature among its city's past ones and flag new highs and lows.
-
-    Current temperatures are sorted in among the counted past ones with a weight of zero, and a
-    running total counts the colder rows. No row is ever paired with its city's history.
-    """
-    value = F.col(TEMPERATURE).alias("value")
-    pooled = history.select(CITY, value, F.lit(True).alias("past")).union(
-        snapshot.select(CITY, value, F.lit(False))
-    )
-    counts = pooled.groupBy(CITY, "value").agg(
-        F.count_if("past").alias("n"), F.bool_or(~F.col("past")).alias("current")
-    )
-    places = rank_values(counts, [CITY]).filter("current").withColumnRenamed("value", TEMPERATURE)
-    colder, equal, total = F.col("n_before"), F.col("n"), F.col("n_total")
-    standing = (
-        F.when(total == 0, "no_history")
-        .when(colder == total, "new_high")
-        .when(colder + equal == 0, "new_low")
-        .otherwise("within")
-    )
-    current = snapshot.select("obs_id", CITY, TEMPERATURE)
-    return lookup_join(current, places, [CITY, TEMPERATURE]).select(
-        "obs_id",
-        CITY,
-        TEMPERATURE,
-        total.alias("history_rows"),
-        F.try_divide("mass_total", total).alias("history_mean"),
-        colder.alias("n_colder"),
-        standing.alias("standing"),
-    )

@@ -15,11 +15,15 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_JOBS = 8
+# In memory, observations take about eight times their Parquet size: 256 MB per task.
+PARQUET_BYTES_PER_PARTITION = 32 * 2**20
+MAX_PARTITIONS = 200_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the library's jobs. Master and sizing are left to ``spark-submit``."""
+    """A session for the library's jobs. Master and resources are left to ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
@@ -32,6 +36,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has set it already."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="veleta-", ignore_cleanup_errors=True)

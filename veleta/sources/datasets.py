@@ -28,10 +28,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether an input table exists."""
+    """Whether an input table exists. A missing folder is an error, as it is likely a typo."""
+    if not Folder(spark, str(data_dir)).exists():
+        raise FileNotFoundError(f"There is no folder of input tables at {data_dir}")
     return Folder(spark, table_path(data_dir, name)).exists()
 
 
+def largest_table_bytes(spark: SparkSession, data_dir: str) -> int:
+    """The size on disk of the largest input table."""
+    return max(Folder(spark, table_path(data_dir, name)).size() for name in INPUT_SCHEMAS)
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would rank it above every number and let it spoil sums."""
     return df.selectExpr(

@@ -18,6 +18,10 @@ class Folder:
         """Whether anything lies at the folder's path."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries, without the hidden ones."""
         if not self.exists():

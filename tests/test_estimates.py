@@ -100,6 +100,15 @@ def test_bootstrap_limits_lie_within_the_values(spark, data_dir):
             assert values.min() - 1e-9 <= low <= high <= values.max() + 1e-9
 
 
+def test_every_bar_with_values_gets_an_interval_around_its_mean(spark, data_dir):
+    key = ("period", "measure", "ciudad")
+    bars = charts.city_bar_means(spark, data_dir).filter("n_values > 0")
+    columns = (*key, "n_rows", "mean", "ci_low", "ci_high")
+    found = rows_of(charts.city_bar_intervals(spark, data_dir), *columns)
+    assert_same_rows([row[:-2] for row in found], rows_of(bars, *key, "n_values", "mean"))
+    assert all(low - 1e-9 <= mean <= high + 1e-9 for *_, n, mean, low, high in found if n > 1)
+
+
 def test_draws_depend_on_the_seed_but_not_on_row_order(spark, sample_dir, as_if_large):
     def limits(df, seed):
         return rows_of(mean_confidence(df, "temperatura", seed=seed, max_group_rows=100))

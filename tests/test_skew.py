@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.samples import rows_of, table
+from veleta.operators import skew
 from veleta.operators.ordering import number_rows, running_totals
 from veleta.operators.skew import by_group_size, lookup_join
 from veleta.session import fits_broadcast
@@ -25,7 +26,7 @@ def lopsided(spark):
 
 def test_a_salted_lookup_equals_a_plain_left_join(spark, lopsided):
     names = table(spark, "key string, name string", zip(["hot", "7", "x", None], "abcd"))
-    salted = lookup_join(lopsided, names, ["key"], max_group_rows=20)
+    salted = lookup_join(lopsided, names, ["key"], rows_per_part=20)
     plain = lopsided.join(names, "key", "left").select(*lopsided.columns, "name")
     assert salted.columns == plain.columns
     assert rows_of(salted) == rows_of(plain)
@@ -33,7 +34,7 @@ def test_a_salted_lookup_equals_a_plain_left_join(spark, lopsided):
 
 def test_a_salted_lookup_spreads_the_hot_key(spark, lopsided):
     names = table(spark, "key string, name string", [("hot", "a")])
-    joined = lookup_join(lopsided, names, ["key"], max_group_rows=20)
+    joined = lookup_join(lopsided, names, ["key"], rows_per_part=20)
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
     assert max(rows for _, rows in rows_of(tasks.agg(F.count("name")))) < 350
 
@@ -44,10 +45,12 @@ def test_broadcasting_follows_the_sessions_threshold(spark, with_settings):
     assert not fits_broadcast(spark.range(10**9))
 
 
-def test_groups_are_routed_by_their_size(lopsided):
+@pytest.mark.parametrize("max_broadcast", [1, 2])
+def test_groups_are_routed_by_their_size(lopsided, monkeypatch, max_broadcast):
     def tagged(route):
         return lambda rows: rows.groupBy("key").agg(F.lit(route).alias("route"), F.count("*"))
 
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", max_broadcast)
     routed = rows_of(by_group_size(lopsided, ["key"], tagged("small"), tagged("large"), 60))
     assert [key for key, route, _ in routed if route == "large"] == [None, "hot"]
     assert sum(rows for *_, rows in routed) == 2000

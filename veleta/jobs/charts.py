@@ -10,6 +10,9 @@ from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, PRESSURE, TEMPERATURE, W
 from veleta.session import run_together
 from veleta.sources.datasets import read_table
 
+_OVERALL_BARS = (TEMPERATURE, WIND, PRESSURE)
+_DAYTIME_BARS = (TEMPERATURE, HUMIDITY)
+
 
 def city_bar_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars per city: temperature, wind and pressure overall, temperature and humidity by day."""
@@ -17,8 +20,8 @@ def city_bar_means(spark: SparkSession, data_dir: str) -> DataFrame:
     refined = daytime.refine_history(history)
     overall, by_day = run_together(
         spark,
-        partial(charts.bar_means, history, [TEMPERATURE, WIND, PRESSURE]),
-        partial(charts.bar_means, refined, [TEMPERATURE, HUMIDITY], order_by=EVENT_ORDER),
+        partial(charts.bar_means, history, _OVERALL_BARS),
+        partial(charts.bar_means, refined, _DAYTIME_BARS, order_by=EVENT_ORDER),
     )
     return stack("period", {"all": overall, "daytime": by_day})
 
@@ -29,6 +32,17 @@ def city_mean_confidence(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     return bootstrap.mean_confidence(history, TEMPERATURE, seed=seed)
 
 
+def city_bar_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 95% bootstrap interval of every bar in the five city charts that has values."""
+    history = read_table(spark, data_dir, "weather_history")
+    overall, by_day = run_together(
+        spark,
+        partial(bootstrap.measure_confidence, history, _OVERALL_BARS),
+        partial(bootstrap.measure_confidence, daytime.refine_history(history), _DAYTIME_BARS),
+    )
+    return stack("period", {"all": overall, "daytime": by_day})
+
+
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature and humidity point with its labels, flagged if the daytime chart has it."""
     history = read_table(spark, data_dir, "weather_history")

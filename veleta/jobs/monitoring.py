@@ -1,12 +1,13 @@
 """Batch jobs on the monitor's sessions, polls and logged readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veleta.jobs.context import Run, open_store
 from veleta.operators import hourly, polling
 from veleta.sources import payloads
 from veleta.sources.datasets import read_table
-from veleta.streaming.monitor import POLL_KEY, report_rejected_sessions
+from veleta.streaming.monitor import POLL_KEY, judge_polls, report_rejected_sessions
 
 
 def monitor_poll_schedule(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -28,6 +29,14 @@ def parse_monitor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.dropDuplicates(list(POLL_KEY))
 
 
+def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each poll that the monitor does not log brought no reading."""
+    polls = read_table(spark, data_dir, "monitor_polls")
+    judged = judge_polls(polls, read_table(spark, data_dir, "monitor_sessions"))
+    failed = judged.filter(F.isnotnull("reason"))
+    return failed.select(*POLL_KEY, "polled_at", "http_status", "reason").distinct()
+
+
 def monitor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how often polling brings news and how old it is, to help choose an interval."""
     return polling.monitor_staleness(read_table(spark, data_dir, "monitor_log"))

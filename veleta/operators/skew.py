@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from veleta.session import fits_broadcast, materialize
 
-# The most rows of one key that a single task is asked to take.
+# The most rows of one group that a single task is asked to hold.
 MAX_GROUP_ROWS = 50_000
+# The most 8-byte group hashes that are sent to every executor.
+MAX_BROADCAST_GROUPS = 4_000_000
+# A joined key is cut into parts of about this many rows; each part costs one repeated table row.
+ROWS_PER_PART = 1_000
 # A key is cut into at most this many parts, and only this many of the largest keys are cut. Past
 # either limit, what stays in one piece is at most a ten-thousandth of all rows.
 _MAX_PARTS = 10_000
@@ -22,7 +26,7 @@ def lookup_join(
     on: Sequence[str],
     where: Column | None = None,
     sizes: DataFrame | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Left join ``rows`` to the one row of ``table`` that has their key and satisfies ``where``.
 
@@ -37,7 +41,7 @@ def lookup_join(
     sizes = rows.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
     hot_keys = F.broadcast(
         sizes.groupBy(key)
-        .agg(F.least(F.ceil(F.sum("count") / max_group_rows), F.lit(_MAX_PARTS)).alias("_parts"))
+        .agg(F.least(F.ceil(F.sum("count") / rows_per_part), F.lit(_MAX_PARTS)).alias("_parts"))
         .filter(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key")
         .limit(_MAX_PARTS)
@@ -78,10 +82,14 @@ def by_group_size(
     """
     keyed = df.withColumn("_group", F.xxhash64(*by))
     oversized = materialize(keyed.groupBy("_group").count().filter(F.col("count") > max_group_rows))
-    if oversized.isEmpty():
+    n_oversized = oversized.count()
+    if not n_oversized:
         return small(df)
     listed = oversized.select("_group", F.lit(True).alias("_large"))
-    marked = lookup_join(keyed, listed, ["_group"], sizes=oversized, max_group_rows=max_group_rows)
+    if n_oversized <= MAX_BROADCAST_GROUPS:
+        marked = keyed.join(F.broadcast(listed), "_group", "left")
+    else:
+        marked = lookup_join(keyed, listed, ["_group"], sizes=oversized)
     return small(marked.filter(F.isnull("_large")).select(df.columns)).unionByName(
         large(marked.filter(F.isnotnull("_large")).select(df.columns))
     )

@@ -164,7 +164,9 @@ def missing_rows(store: Store, table: Table, rows: DataFrame, on: Sequence[str])
     new = rows.dropDuplicates(list(on))
     if store.is_written(table):
         key = F.struct(*on)
-        held = stored_on_same_dates(store, table, rows).select(key.alias("_held"))
+        # Rows from before the table had these columns would all meet in one task.
+        keyed = stored_on_same_dates(store, table, rows).dropna("all", subset=list(on))
+        held = keyed.select(key.alias("_held"))
         offered = rows.select(*on).distinct()
         if fits_broadcast(offered):
             held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")

@@ -30,24 +30,26 @@ def report_rejected_sessions(store: Store, sessions: DataFrame) -> int:
     return 0 if new.isEmpty() else store.append(REJECTED_SESSIONS, new)
 
 
+def judge_polls(polls: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each poll with its reading or the ``reason`` it gives none. Only unusable bodies are kept."""
+    plan = polling.with_poll_plan(sessions).select("session_id", "n_due")
+    reason = F.col("reason")
+    parsed = flatten_polls(polls).withColumn("body", F.when(reason.isNotNull(), F.col("body")))
+    planned = lookup_join(parsed, plan, ["session_id"], sizes=polls.groupBy("session_id").count())
+    return planned.withColumn("reason", F.when(polling.is_due(), reason).otherwise("not_due"))
+
+
 def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> int:
     """Log the due, successful polls that the log lacks; return how many.
 
     Every other poll is recorded as failed, with its reason. Equal readings from different ticks
     all stay. A session is one batch of the log, and the tick orders its readings.
     """
-    plan = polling.with_poll_plan(sessions).select("session_id", "n_due")
-    reason = F.col("reason")
-    parsed = flatten_polls(polls).withColumn("body", F.when(reason.isNotNull(), F.col("body")))
-    judged = (
-        lookup_join(parsed, plan, ["session_id"], sizes=polls.groupBy("session_id").count())
-        .withColumn("reason", F.when(polling.is_due(), reason).otherwise("not_due"))
-        .withColumns({"batch_id": F.col("session_id"), "obs_id": F.col("tick").cast("long")})
-    )
-    with cached(judged):
-        readings = judged.filter(reason.isNull()).select(MONITOR_LOG.schema.names)
+    ids = {"batch_id": F.col("session_id"), "obs_id": F.col("tick").cast("long")}
+    with cached(judge_polls(polls, sessions).withColumns(ids)) as judged:
+        readings = judged.filter(F.isnull("reason")).select(MONITOR_LOG.schema.names)
         logged = insert_missing(store, MONITOR_LOG, readings, POLL_KEY)
-        failures = judged.filter(reason.isNotNull()).select(FAILED_POLLS.schema.names)
+        failures = judged.filter(F.isnotnull("reason")).select(FAILED_POLLS.schema.names)
         insert_missing(store, FAILED_POLLS, failures, POLL_KEY)
     return logged
 
@@ -55,7 +57,10 @@ def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> i
 def monitor_stream(
     store: Store, polls: DataFrame, sessions: DataFrame, every_s: float | None = None
 ) -> StreamingQuery:
-    """Append a stream of polls to the monitor log, each exactly once however often it arrives."""
+    """Append a stream of polls to the monitor log, each exactly once however often it arrives.
+
+    ``sessions`` is read as it is now; restart the stream to take up new ones.
+    """
     report_rejected_sessions(store, sessions)
     return start_stream(
         store,

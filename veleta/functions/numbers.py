@@ -13,24 +13,22 @@ _FOREIGN_CHARACTER = "[^0-9.eE+ -]"
 
 def to_number(text: Column) -> Column:
     """The finite decimal that ``text`` spells, or null. Outer spaces, sign and exponent pass."""
-    return _cast_if(~text.rlike(_FOREIGN_CHARACTER), text)
+    return F.when(~text.rlike(_FOREIGN_CHARACTER), finite_or_null(text.try_cast("double")))
 
 
 def to_numbers(texts: Mapping[str, Column]) -> dict[str, Column]:
     """:func:`to_number` for several texts of a row, most rows needing one search for all of them.
 
-    Add the results as columns in one step; only there does Spark make the shared search once.
+    Add the results as columns in one step; only there does Spark evaluate each shared part once.
     """
     all_plain = ~F.concat_ws("", *texts.values()).rlike(_FOREIGN_CHARACTER)
-    return {
-        name: _cast_if(all_plain | ~text.rlike(_FOREIGN_CHARACTER), text)
-        for name, text in texts.items()
-    }
+    too_high, too_low = F.lit(math.inf), F.lit(-math.inf)
 
+    def number(text: Column) -> Column:
+        value = F.when(all_plain | ~text.rlike(_FOREIGN_CHARACTER), text).try_cast("double")
+        return F.nullif(F.nullif(value, too_high), too_low)
 
-def _cast_if(plain: Column, text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when((F.abs(value) < math.inf) & plain, value)
+    return {name: number(text) for name, text in texts.items()}
 
 
 def finite_or_null(value: Column) -> Column:

@@ -7,7 +7,7 @@ from veleta.jobs.context import Run, open_store
 from veleta.operators import hourly, polling
 from veleta.sources import payloads
 from veleta.sources.datasets import read_table
-from veleta.streaming.monitor import POLL_KEY, judge_polls, report_rejected_sessions
+from veleta.streaming.monitor import POLL_KEY, check_polls, report_rejected_sessions
 
 
 def monitor_poll_schedule(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -32,8 +32,8 @@ def parse_monitor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each poll that the monitor does not log brought no reading."""
     polls = read_table(spark, data_dir, "monitor_polls")
-    judged = judge_polls(polls, read_table(spark, data_dir, "monitor_sessions"))
-    failed = judged.filter(F.isnotnull("reason"))
+    checked = check_polls(polls, read_table(spark, data_dir, "monitor_sessions"))
+    failed = checked.filter(F.isnotnull("reason"))
     return failed.select(*POLL_KEY, "polled_at", "http_status", "reason").distinct()
 
 

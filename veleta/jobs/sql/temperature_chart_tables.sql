@@ -1,5 +1,5 @@
 -- uses: cleaned
-WITH judged AS (
+WITH checked AS (
     SELECT categoria_temperatura, temperatura,
            quantile_cont(temperatura, 0.25) OVER band AS q25,
            quantile_cont(temperatura, 0.5) OVER band AS q50,
@@ -10,5 +10,5 @@ SELECT categoria_temperatura, band_order, count(*) AS n_rows, q25, q50, q75,
        least(q25, min(temperatura) FILTER (NOT outlier)) AS whisker_low,
        greatest(q75, max(temperatura) FILTER (NOT outlier)) AS whisker_high,
        count(*) FILTER (outlier) AS n_outliers
-FROM judged JOIN bands USING (categoria_temperatura)
+FROM checked JOIN bands USING (categoria_temperatura)
 GROUP BY categoria_temperatura, band_order, q25, q50, q75

@@ -70,7 +70,7 @@ def city_summary_stream(spark: SparkSession, data_dir: str, run: Run | None = No
 
 
 def latest_reading_stream(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """Keep each monitored city's newest reading, judged by event time rather than arrival."""
+    """Keep each monitored city's newest reading, going by event time rather than arrival."""
     start, table = live_tables.latest_reading_stream, live_tables.LATEST_READINGS
     return _catch_up(spark, data_dir, run, start, table).drop("batch_id")
 

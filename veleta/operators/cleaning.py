@@ -174,8 +174,8 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     )
     numbers = {f"_{name}": number for name, number in _as_numbers(raw, MEASURES).items()}
     typed = [f"_{name}" if name in MEASURES else name for name in DATA_COLUMNS]
-    judged = raw.withColumns({**numbers, "reason": _defect(raw)})
-    hashed = judged.withColumn("_hash", F.xxhash64(*typed))
+    checked = raw.withColumns({**numbers, "reason": _defect(raw)})
+    hashed = checked.withColumn("_hash", F.xxhash64(*typed))
     repeats_it = (F.col("obs_id") > F.col("kept_obs_id")) & (F.struct(*typed) == F.col("_kept"))
     return (
         lookup_join(hashed, repeated, ["_hash"], where=repeats_it, sizes=repeated)

@@ -63,14 +63,14 @@ def fetch_health(
 ) -> DataFrame:
     """Per listed city, how its logged requests fared; all counts are 0 if it had none.
 
-    Payloads are judged where they are read, so that no body is shuffled.
+    Payloads are checked where they are read, so that no body is shuffled.
     """
-    judged = payloads.flatten_responses(deciding_replies(replies, policy)).select(
+    checked = payloads.flatten_responses(deciding_replies(replies, policy)).select(
         "request_id", "attempt", "outcome", F.isnull("reason").alias("observed")
     )
     outcome = F.col("outcome")
     counts = (
-        settle_requests(requests, judged, policy)
+        settle_requests(requests, checked, policy)
         .groupBy("city_id")
         .agg(
             F.count("*").alias("n_requests"),

@@ -1,6 +1,6 @@
 """Flat record files: one observation per line, as JSON or CSV.
 
-Files are read as lines and judged line by line, so that a bad line can be quarantined with its text
+Files are read and checked line by line, so that a bad line can be quarantined with its text
 and a reason. Every line gets one ``status``:
 
 * ``skipped``: blank, or a CSV header;

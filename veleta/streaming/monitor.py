@@ -30,7 +30,7 @@ def report_rejected_sessions(store: Store, sessions: DataFrame) -> int:
     return 0 if new.isEmpty() else store.append(REJECTED_SESSIONS, new)
 
 
-def judge_polls(polls: DataFrame, sessions: DataFrame) -> DataFrame:
+def check_polls(polls: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each poll with its reading or the ``reason`` it gives none. Only unusable bodies are kept."""
     plan = polling.with_poll_plan(sessions).select("session_id", "n_due")
     reason = F.col("reason")
@@ -46,10 +46,10 @@ def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> i
     all stay. A session is one batch of the log, and the tick orders its readings.
     """
     ids = {"batch_id": F.col("session_id"), "obs_id": F.col("tick").cast("long")}
-    with cached(judge_polls(polls, sessions).withColumns(ids)) as judged:
-        readings = judged.filter(F.isnull("reason")).select(MONITOR_LOG.schema.names)
+    with cached(check_polls(polls, sessions).withColumns(ids)) as checked:
+        readings = checked.filter(F.isnull("reason")).select(MONITOR_LOG.schema.names)
         logged = insert_missing(store, MONITOR_LOG, readings, POLL_KEY)
-        failures = judged.filter(F.isnotnull("reason")).select(FAILED_POLLS.schema.names)
+        failures = checked.filter(F.isnotnull("reason")).select(FAILED_POLLS.schema.names)
         insert_missing(store, FAILED_POLLS, failures, POLL_KEY)
     return logged
 

@@ -87,6 +87,28 @@ def slices(
             yield batch.slice(start, size)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``key``, in batches that never split a group."""
+    open_group = []
+    for batch in filter(len, batches):
+        last_start = runs(batch[key].to_numpy())[0][-1]
+        if last_start or (open_group and open_group[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*open_group, batch.slice(0, last_start)])
+            open_group = []
+        open_group.append(batch.slice(last_start))
+    if open_group:
+        yield pa.concat_batches(open_group)
+
+
+def struct_rows(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """Each list of numeric structs as one array per field. A null list is empty."""
+    items = column.flatten()
+    fields = {field.name: items.field(field.name).to_numpy() for field in items.type}
+    bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy()).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        yield {name: values[start:end] for name, values in fields.items()}
+
+
 class Ragged(NamedTuple):
     """One array per row, stored end to end: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 

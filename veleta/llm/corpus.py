@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veleta.operators.skew import MAX_BROADCAST_GROUPS
+from veleta.session import PARTITIONS_SETTING
 from veleta.sources.datasets import table_path
 
 # What identifies a text: its id and, where an id has several texts, which of them it is.
@@ -22,6 +23,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def utf8_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the bytes ``utf8`` of every row's text."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, whole_text().cast("binary").alias("utf8"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and the UTF-8 bytes ``utf8`` of every row.
 
@@ -30,12 +37,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     costs nothing to shuffle.
     """
     ids_repeat = not docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty()
-    variant = F.xxhash64(whole_text()) if ids_repeat else F.lit(0).cast("long")
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        variant.alias("variant"),
-        whole_text().cast("binary").alias("utf8"),
-    )
+    variant = F.xxhash64("utf8") if ids_repeat else F.lit(0).cast("long")
+    return utf8_texts(docs).withColumn("variant", variant)
+
+
+def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left join ``keyed_texts`` to one row of findings each. Null ids go past the shuffle."""
+    joined = texts.filter(F.isnotnull("doc_id")).join(findings, TEXT_KEY, "left")
+    return joined.unionByName(texts.filter(F.isnull("doc_id")), allowMissingColumns=True)
+
+
+def n_parts(spark: SparkSession, amount: int, per_part: int) -> int:
+    """Into how many parts to cut work so that each is bounded and every shuffle task gets some."""
+    return max(-(-amount // per_part), 2 * int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def total_bytes(texts: DataFrame) -> int:

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.llm.corpus import read_corpus_table
+from veleta.llm.corpus import covered_length, read_corpus_table
 from veleta.llm.decontamination import find_contamination
 from veleta.llm.language import identify_language, learn_profiles
+from veleta.llm.near_dedup import near_duplicate_groups
+from veleta.llm.passage_dedup import remove_repeated_passages
 from veleta.llm.quality import assess_quality
+from veleta.llm.suffix_dedup import remove_repeated_strings
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its group of near duplicates, and mark the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document loses to passages which an earlier one nearly repeats."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        covered_length(F.col("passages")).alias("n_removed"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        F.array_min("passages.similarity").alias("min_similarity"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes that each document loses to 50-byte strings of earlier documents."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

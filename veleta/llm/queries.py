@@ -1,15 +1,20 @@
 """Ready-made reports: each applies one operator, with its defaults, to a folder's whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.llm.corpus import covered_length, read_corpus_table
+from veleta.llm.corpus import covered_length, read_corpus_table, whole_text
 from veleta.llm.decontamination import find_contamination
 from veleta.llm.language import identify_language, learn_profiles
 from veleta.llm.near_dedup import near_duplicate_groups
+from veleta.llm.packing import cut_pieces, pack_pieces
 from veleta.llm.passage_dedup import remove_repeated_passages
+from veleta.llm.pii.detector import find_pii, train_detector
+from veleta.llm.pii.patterns import BASE_KINDS
 from veleta.llm.quality import assess_quality
+from veleta.llm.sharding import assign_shards, group_links, text_size
 from veleta.llm.suffix_dedup import remove_repeated_strings
+from veleta.session import materialize
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +76,54 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into 16 shards of nearly equal bytes, with equal texts together.
+
+    ``law`` names what is balanced. Adding a shard deals anew, so ``grown_shard`` is null.
+    """
+    docs = materialize(
+        read_corpus_table(spark, data_dir).select(
+            "doc_id",
+            text_size().alias("size"),
+            F.crc32(whole_text()).alias("text_crc32"),
+            F.xxhash64(whole_text()).alias("text_hash"),
+        )
+    )
+    links = group_links(docs, F.struct("text_hash", "text_crc32", "size"))
+    return assign_shards(docs.drop("text_hash"), links).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and count what the strict patterns found."""
+    docs = read_corpus_table(spark, data_dir)
+    base = F.filter("findings", lambda finding: finding["base"])
+
+    def n_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda finding: finding["kind"] == kind)).cast("long")
+
+    def listed(findings: Column) -> Column:
+        named = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(named, ",")
+
+    return find_pii(docs, train_detector(docs)).select(
+        "doc_id",
+        *[n_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -54,8 +54,9 @@ def shared_occurrences(
     """Every occurrence of a key that ``find`` reports under more than one ``doc_id``.
 
     ``texts`` are ``keyed_texts`` without null ids. Each result has ``doc_id``, ``variant``,
-    ``start`` and ``size``, the same four of the key's earliest occurrence as ``first_*``, and the
-    key's ``n_occurrences``. Keys are compared on 48 bits, so callers verify what they are given.
+    ``start`` and ``size``, the same four of the key's earliest occurrence as ``first_*``, the
+    key's ``n_occurrences``, and one byte of it as ``tag``, which tells keys at one place apart.
+    Keys are compared on 48 bits, so callers verify what they are given.
     """
     n_buckets = n_parts(texts.sparkSession, expected_keys, KEYS_PER_BUCKET)
 
@@ -69,14 +70,14 @@ def shared_occurrences(
         if sum(map(len, held)):
             yield _blocks(np.concatenate(held), n_buckets)
 
-    columns = ["key", *_PLACE, *_FIRST, "n_occurrences"]
+    columns = ["key", *_PLACE, *_FIRST, "tag", "n_occurrences"]
     found = materialize(
         texts.mapInArrow(deal, "bucket long, block binary")
         .groupBy("bucket")
         .applyInArrow(_match, ", ".join(f"{name} long" for name in columns))
     )
     resolved = found.filter(F.col("n_occurrences") > 0)
-    folded = found.filter(F.col("n_occurrences") == 0).select("key", *_PLACE)
+    folded = found.filter(F.col("n_occurrences") == 0).select("key", *_PLACE, "tag")
     earliest = resolved.filter(F.isnotnull("key")).select("key", *_FIRST, "n_occurrences")
     unfolded = lookup_join(folded, earliest, ["key"]).filter(F.isnotnull("n_occurrences"))
     return resolved.unionByName(unfolded).drop("key")
@@ -161,6 +162,7 @@ def _match(bucket: pa.Table) -> pa.Table:
             "key": pa.array(own["key"], mask=np.pad(~awaited, (0, len(folded)))),
             **{name: own[name].astype(np.int64) for name in _PLACE},
             **{f"first_{name}": first[name].astype(np.int64) for name in _PLACE},
+            "tag": own["key"] >> 40,
             "n_occurrences": np.pad(np.repeat(totals, sizes), (0, len(folded))),
         }
     )

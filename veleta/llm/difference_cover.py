@@ -4,7 +4,7 @@ import numpy as np
 
 
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The start of every suffix of positive ``symbols``, in the order of its first ``depth`` ones.
+    """The start of every suffix, in the order of its first ``depth`` symbols, each from 1 to 2**31.
 
     The suffixes at positions 1 and 2 modulo 3 are the sample. Their leading triples are sorted and
     named, and the text of names is sorted in turn, to a third of the depth. Any other suffix is one

@@ -136,14 +136,15 @@ def compact_windows(hashes: Ragged, span: int) -> tuple[np.ndarray, np.ndarray,
     """
     ranked = np.zeros(len(hashes.values) + 1, "<u8")
     halves = ranked.view("<u4").reshape(-1, 2)
-    halves[:, 0] = np.arange(len(ranked), dtype=np.uint32) * np.uint32(_SCRAMBLE)
+    halves[:-1, 0] = ranges(0, hashes.sizes).astype(np.uint32) * np.uint32(_SCRAMBLE)
     halves[:-1, 1] = hashes.values
     level = np.column_stack([hashes.bounds[:-1], hashes.bounds[1:]])
     nodes = [np.empty((0, 3), np.int64)]
     while len(level := level[level[:, 1] - level[:, 0] >= span]):
         least = np.minimum.reduceat(ranked[: level[-1, 1] + 1], level.ravel())[::2]
-        centre = (least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)).astype(np.int64)
         left, right = level.T
+        in_row = least.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
+        centre = hashes.bounds[hashes.rows_of(left)] + in_row
         nodes.append(np.column_stack([left, centre, right]))
         level = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
     return tuple(np.concatenate(nodes).T)

@@ -20,6 +20,7 @@ MAX_PARALLEL_JOBS = 8
 # In memory, observations take about eight times their Parquet size: 256 MB per task.
 PARQUET_BYTES_PER_PARTITION = 32 * 2**20
 MAX_PARTITIONS = 200_000
+LEAST_BYTES_PER_TASK = 4 * 2**20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,14 +73,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The rows are computed once and outlive any executor. Later steps read only the columns they
-    need, and the planner knows the table's real size.
+    need, and the planner knows the table's real size. A small table is not written as one tiny file
+    per shuffle partition.
     """
     spark = df.sparkSession
     path = new_shared_folder(spark, "stage")
-    df.write.parquet(path)
+    df.coalesce(_useful_tasks(df)).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _useful_tasks(df: DataFrame) -> int:
+    """One task per core, or more if the tables that ``df`` reads are large enough to fill them."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(tables.apply(i).computeStats().sizeInBytes()) for i in range(tables.size()))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(min(size // LEAST_BYTES_PER_TASK, 2**31 - 1), cores)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner's estimate of ``df`` is within the session's broadcast threshold."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

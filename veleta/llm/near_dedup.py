@@ -142,7 +142,7 @@ def _components(docs: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame
             F.first("brief").alias("brief"),
         )
     )
-    copied = sets.filter(F.col("count") > 1)
+    copied = materialize(sets.filter(F.col("count") > 1).select("digest", "doc_id", "count"))
     originals = copied.select("digest", F.col("doc_id").alias("component_id"))
     copies = lookup_join(linkable.select("doc_id", "digest"), originals, ["digest"], sizes=copied)
 

@@ -12,7 +12,8 @@ form one compact window, and there are about two windows per passage length and
 Matching with the earliest holder keeps the work linear however often a passage is copied. Nothing
 is removed unverified. A passage is missed if too few of its min-hashes agree with its source's,
 which by default happens to 0.4% of those at the threshold and to no exact copy, or if every one of
-the agreeing shingles occurred still earlier in unrelated text.
+the agreeing shingles occurred still earlier in another context. The latter mostly spares a few
+words of texts that repeat themselves.
 """
 
 from collections.abc import Iterable, Iterator

@@ -93,7 +93,7 @@ def _edge(source: Column, target: Column) -> Column:
 
 
 def _loads(placed: DataFrame, n_shards: int, shard: Column | str = "shard") -> list[int]:
-    totals = dict(placed.groupBy(shard).agg(F.sum("size")).collect())
+    totals = dict(placed.groupBy(shard).agg(F.sum("size")).coalesce(1).collect())
     return [totals.get(index, 0) for index in range(n_shards)]
 
 

@@ -17,7 +17,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_KNOWN_BYTES = 2**27
 
 _DICT_ENTRY_BYTES = 110
-_ASCII_LETTER = bytes(bytes([b]).isalpha() for b in range(256))
+_LETTER = bytes(bytes([b]).isalpha() for b in range(256))
 # The first bytes of characters that cannot be white space.
 _SOLID = bytes(b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256))
 
@@ -65,9 +65,10 @@ class Encoder:
         data = texts.values
         cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            letter, solid = (
-                np.frombuffer(data.tobytes().translate(kind), bool) for kind in (_ASCII_LETTER, _SOLID)
-            )
+            raw = bytearray(data)
+            letter, solid = (np.frombuffer(raw.translate(kind), bool) for kind in (_LETTER, _SOLID))
+            # White space at the end of a text is followed by nothing, not by the next text.
+            solid[texts.bounds[texts.bounds < len(data)]] = False
             last_break = (data[:-1] == ord("\n")) & solid[1:]
             cut[1:-1] = last_break | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
             cut[:-2] |= last_break | ((data[:-1] == ord(" ")) & solid[1:])

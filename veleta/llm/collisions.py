@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from veleta.llm.arrays import Ragged, binary_array, mix, ranges, runs, slices, text_bytes
 from veleta.llm.corpus import TEXT_KEY, n_parts
-from veleta.operators.skew import lookup_join
+from veleta.operators.skew import ROWS_PER_PART, lookup_join
 from veleta.session import materialize
 
 # Keys that a task holds at once, both before and after the shuffle.
@@ -36,6 +36,10 @@ _ENTRY = np.dtype(
         ("mixed", "?"),
     ]
 )
+_MATCHES = (
+    "key long, doc_id long, variant long, start int, size int, first_doc_id long, "
+    "first_variant long, first_start int, first_size int, tag byte, n_occurrences long"
+)
 _UNUSED_KEY_BITS = np.uint64(16)
 
 
@@ -47,10 +51,26 @@ class Occurrences(NamedTuple):
     starts: np.ndarray
     sizes: np.ndarray
 
+    def joined(self) -> "Occurrences":
+        """Successive occurrences of one key whose ranges touch, as in a repeated word, made one."""
+        rows, keys, starts, sizes = self
+        opens = np.ones(len(keys), bool)
+        opens[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+        opens[1:] |= starts[1:] != (starts + sizes)[:-1]
+        firsts = np.flatnonzero(opens)
+        return Occurrences(rows[firsts], keys[firsts], starts[firsts], np.add.reduceat(sizes, firsts))
+
+
+class Shared(NamedTuple):
+    """The occurrences of shared keys, and an upper bound on the positions that they stand for."""
+
+    occurrences: DataFrame
+    n_positions: int
+
 
 def shared_occurrences(
     texts: DataFrame, find: Callable[[Ragged], Occurrences], expected_keys: int
-) -> DataFrame:
+) -> Shared:
     """Every occurrence of a key that ``find`` reports under more than one ``doc_id``.
 
     ``texts`` are ``keyed_texts`` without null ids. Each result has ``doc_id``, ``variant``,
@@ -70,17 +90,19 @@ def shared_occurrences(
         if sum(map(len, held)):
             yield _blocks(np.concatenate(held), n_buckets)
 
-    columns = ["key", *_PLACE, *_FIRST, "tag", "n_occurrences"]
     found = materialize(
         texts.mapInArrow(deal, "bucket long, block binary")
         .groupBy("bucket")
-        .applyInArrow(_match, ", ".join(f"{name} long" for name in columns))
+        .applyInArrow(_match, _MATCHES)
     )
     resolved = found.filter(F.col("n_occurrences") > 0)
     folded = found.filter(F.col("n_occurrences") == 0).select("key", *_PLACE, "tag")
     earliest = resolved.filter(F.isnotnull("key")).select("key", *_FIRST, "n_occurrences")
-    unfolded = lookup_join(folded, earliest, ["key"]).filter(F.isnotnull("n_occurrences"))
-    return resolved.unionByName(unfolded).drop("key")
+    frequent = earliest.filter(F.col("n_occurrences") > ROWS_PER_PART)
+    sizes = frequent.withColumnRenamed("n_occurrences", "count")
+    unfolded = lookup_join(folded, earliest, ["key"], sizes=sizes).dropna(subset="n_occurrences")
+    n_positions = found.agg(F.sum("size")).first()[0] or 0
+    return Shared(resolved.unionByName(unfolded).drop("key"), n_positions)
 
 
 def _entries(batch: pa.RecordBatch, found: Occurrences) -> np.ndarray:
@@ -160,9 +182,9 @@ def _match(bucket: pa.Table) -> pa.Table:
     return pa.table(
         {
             "key": pa.array(own["key"], mask=np.pad(~awaited, (0, len(folded)))),
-            **{name: own[name].astype(np.int64) for name in _PLACE},
-            **{f"first_{name}": first[name].astype(np.int64) for name in _PLACE},
-            "tag": own["key"] >> 40,
+            **{name: own[name] for name in _PLACE},
+            **{f"first_{name}": first[name] for name in _PLACE},
+            "tag": (own["key"] >> 40).astype(np.int8),
             "n_occurrences": np.pad(np.repeat(totals, sizes), (0, len(folded))),
         }
     )

@@ -25,8 +25,10 @@ def whole_text() -> Column:
 
 def utf8_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the bytes ``utf8`` of every row's text."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(doc_id, whole_text().cast("binary").alias("utf8"))
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("utf8"))
+    # Even an idle cast leaves an alias that keeps Spark from reusing one shuffle of the texts.
+    is_long = dict(texts.dtypes)["doc_id"] == "bigint"
+    return texts if is_long else texts.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     costs nothing to shuffle.
     """
     ids_repeat = not docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty()
-    variant = F.xxhash64("utf8") if ids_repeat else F.lit(0).cast("long")
+    # A literal 0 would drop out of the joins' keys, and their sides would be shuffled again.
+    zero = F.least(F.octet_length("utf8"), F.lit(0)).cast("long")
+    variant = F.xxhash64("utf8") if ids_repeat else zero
     return utf8_texts(docs).withColumn("variant", variant)
 
 

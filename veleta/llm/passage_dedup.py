@@ -94,7 +94,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     texts = keyed_texts(docs)
     named = texts.filter(F.isnotnull("doc_id"))
     expected = 2 * search.n_hashes * total_bytes(texts) // (_BYTES_PER_WORD * (search.span + 1))
-    windows = shared_occurrences(named, partial(_window_keys, search=search), expected)
+    windows, _ = shared_occurrences(named, partial(_window_keys, search=search), expected)
     match = F.struct(*[name for name in windows.columns if name not in TEXT_KEY])
     candidates = (
         windows.filter(F.col("doc_id") > F.col("first_doc_id"))
@@ -158,13 +158,14 @@ def _window_keys(texts: Ragged, search: PassageSearch) -> Occurrences:
     found = []
     for multiplier in odd_multipliers(search.n_hashes, search.seed):
         left, centre, right = compact_windows(Ragged(short * multiplier, tokens.bounds), search.span)
-        first = np.maximum(left, centre - search.span + 1)
-        last = np.minimum(centre, right - search.span)
-        found.append((mix(tokens.values[centre] + multiplier), first, last - first + 1))
-    keys, starts, sizes = map(np.concatenate, zip(*found))
-    order = np.argsort(starts)
-    rows = tokens.rows_of(starts[order])
-    return Occurrences(rows, keys[order], starts[order] - tokens.bounds[rows], sizes[order])
+        order = np.argsort(centre)
+        first = np.maximum(left, centre - search.span + 1)[order]
+        sizes = np.minimum(centre, right - search.span)[order] - first + 1
+        rows, keys = tokens.rows_of(first), mix(tokens.values[centre[order]] + multiplier)
+        found.append(Occurrences(rows, keys, first - tokens.bounds[rows], sizes).joined())
+    windows = Occurrences(*map(np.concatenate, zip(*found)))
+    by_row = np.argsort(windows.rows, kind="stable")
+    return Occurrences(*(column[by_row] for column in windows))
 
 
 def _coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

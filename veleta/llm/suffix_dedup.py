@@ -46,9 +46,9 @@ SHARD_BYTES = 2**19
 _MAX_REGION_BITS = 12
 _REMEMBERED_BYTES = 2**26
 _DICT_ENTRY_BYTES = 100
-_SEGMENTS = pa.schema(
-    {name: pa.int64() for name in [*TEXT_KEY, "start", "end", "route"]} | {"segment": pa.binary()}
-)
+# Stands in for the shard of a segment that is dealt out by its own bytes.
+_BY_CONTENT = -1
+_SEGMENTS = dict.fromkeys([*TEXT_KEY, "start", "end", "shard"], pa.int64()) | {"segment": pa.binary()}
 
 
 def remove_repeated_strings(
@@ -65,27 +65,28 @@ def remove_repeated_strings(
     texts = keyed_texts(docs)
     named = texts.filter(F.isnotnull("doc_id"))
     expected = total_bytes(texts) * 3 // (2 * _anchor_choices(length))
-    anchored = shared_occurrences(named, partial(_anchors, length=length), expected)
-    n_suffixes = anchored.agg(F.sum("size")).first()[0] or 0
+    anchored, n_suffixes = shared_occurrences(named, partial(_anchors, length=length), expected)
     n_shards = n_parts(docs.sparkSession, n_suffixes, SHARD_BYTES)
 
-    run = F.struct("start", "size", _route(hot_anchor).alias("route"))
+    shard = F.when(F.col("n_occurrences") > hot_anchor, _BY_CONTENT).otherwise(
+        F.pmod(_region(), F.lit(n_shards))
+    )
+    run = F.struct("start", "size", shard.alias("shard"))
     wanted = anchored.groupBy(TEXT_KEY).agg(F.collect_set(run).alias("runs"))
     segments = named.join(wanted, TEXT_KEY).mapInArrow(
         partial(_cut_segments, length=length),
-        "doc_id long, variant long, start long, end long, route long, segment binary",
+        "doc_id long, variant long, start long, end long, shard long, segment binary",
     )
     place = (
         F.when(F.isnull("segment"), F.xxhash64("doc_id", "start"))
-        .when(F.col("route") == 0, F.xxhash64("segment"))
-        .otherwise(F.col("route"))
+        .when(F.col("shard") == _BY_CONTENT, F.xxhash64("segment"))
+        .otherwise(F.col("shard"))
     )
     spans = (
         segments.withColumn("shard", F.pmod(place, F.lit(n_shards)))
-        .drop("route")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _repeats_in_shard(shard, length),
+            lambda rows: _repeats_in_shard(rows, length),
             "doc_id long, variant long, start long, end long",
         )
         .groupBy(TEXT_KEY)
@@ -120,7 +121,7 @@ def _anchors(texts: Ragged, length: int) -> Occurrences:
     for offset in _octet_offsets(anchor_bytes):
         keys = mix(keys + octets[anchors + offset])
     rows = texts.rows_of(starts)
-    return Occurrences(rows, keys, starts - texts.bounds[rows], sizes)
+    return Occurrences(rows, keys, starts - texts.bounds[rows], sizes).joined()
 
 
 def _octet_offsets(length: int) -> list[int]:
@@ -128,23 +129,22 @@ def _octet_offsets(length: int) -> list[int]:
     return [*range(0, length - 8, 8), length - 8]
 
 
-def _route(hot_anchor: int) -> Column:
-    """A number that is the same for all occurrences of an anchor, or 0 for a hot one.
+def _region() -> Column:
+    """A hash that is the same for all occurrences of an anchor.
 
     Anchors that first occur close together share it, so a copied passage stays one segment. The
-    more frequent they are, the closer they must be, which bounds the bytes on one route.
+    more frequent they are, the closer they must be, which bounds the bytes of one region.
     """
-    n = F.col("n_occurrences")
-    bits = F.least(F.floor(F.log2(1 + SHARD_BYTES / n)), F.lit(_MAX_REGION_BITS))
-    region = F.floor(F.col("first_start") / F.pow(2, bits))
-    route = F.shiftrightunsigned(F.xxhash64("first_doc_id", "first_variant", bits, region), 2) + 1
-    return F.when(n > hot_anchor, 0).otherwise(route)
+    reach = F.floor(F.log2(1 + SHARD_BYTES / F.col("n_occurrences")))
+    bits = F.least(reach, F.lit(_MAX_REGION_BITS))
+    place = F.floor(F.col("first_start") / F.pow(2, bits))
+    return F.xxhash64("first_doc_id", "first_variant", bits, place)
 
 
 def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes under each run of suffixes with one route.
+    """The bytes under each run of suffixes that go to one shard.
 
-    Equal segments are combined before the shuffle: one that the task has already sent for a smaller
+    Equal segments are combined before the shuffle. One that the task has already sent for a smaller
     id repeats as a whole, and goes on without its bytes.
     """
     sent, held = {}, 0
@@ -152,7 +152,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
         keys = zip(*(batch[name].to_pylist() for name in [*TEXT_KEY, "utf8"]))
         rows = []
         for (doc_id, variant, text), own in zip(keys, struct_rows(batch["runs"])):
-            for start, stop, route in _joined_runs(own):
+            for start, stop, shard in _joined_runs(own):
                 end = stop + length - 1
                 segment = text[start:end]
                 if sent.get(segment, doc_id) < doc_id:
@@ -160,25 +160,25 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
                 else:
                     sent[segment] = doc_id
                     held += len(segment) + _DICT_ENTRY_BYTES
-                rows.append((doc_id, variant, start, end, route, segment))
+                rows.append(dict(zip(_SEGMENTS, (doc_id, variant, start, end, shard, segment))))
         if held > _REMEMBERED_BYTES:
             sent, held = {}, 0
-        yield pa.record_batch(list(zip(*rows)), schema=_SEGMENTS)
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(_SEGMENTS))
 
 
 def _joined_runs(own: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int]]:
-    """Join a text's touching runs of one route, and take those of hot anchors apart."""
+    """Join a text's touching runs for one shard, and take those of hot anchors apart."""
     order = np.argsort(own["start"])
-    starts, routes = own["start"][order], own["route"][order]
+    starts, shards = own["start"][order], own["shard"][order]
     stops = starts + own["size"][order]
     parted = np.ones(len(starts) + 1, bool)
-    parted[1:-1] = (starts[1:] != stops[:-1]) | (routes[1:] != routes[:-1])
-    joined = starts[parted[:-1]], stops[parted[1:]], routes[parted[:-1]]
-    for start, stop, route in zip(*(column.tolist() for column in joined)):
-        if route:
-            yield start, stop, route
+    parted[1:-1] = (starts[1:] != stops[:-1]) | (shards[1:] != shards[:-1])
+    joined = starts[parted[:-1]], stops[parted[1:]], shards[parted[:-1]]
+    for start, stop, shard in zip(*(column.tolist() for column in joined)):
+        if shard == _BY_CONTENT:
+            yield from ((suffix, suffix + 1, shard) for suffix in range(start, stop))
         else:
-            yield from ((suffix, suffix + 1, route) for suffix in range(start, stop))
+            yield start, stop, shard
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:

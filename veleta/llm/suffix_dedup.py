@@ -145,13 +145,15 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
     """The bytes under each run of suffixes that go to one shard.
 
     Equal segments are combined before the shuffle. One that the task has already sent for a smaller
-    id repeats as a whole, and goes on without its bytes.
+    id repeats as a whole, and goes on without its bytes. Overlapping copies of a single prefix in
+    one text share their fate, and go as one row that spans them all.
     """
     sent, held = {}, 0
     for batch in slices(batches):
         keys = zip(*(batch[name].to_pylist() for name in [*TEXT_KEY, "utf8"]))
         rows = []
         for (doc_id, variant, text), own in zip(keys, struct_rows(batch["runs"])):
+            latest = {}
             for start, stop, shard in _joined_runs(own):
                 end = stop + length - 1
                 segment = text[start:end]
@@ -160,7 +162,12 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
                 else:
                     sent[segment] = doc_id
                     held += len(segment) + _DICT_ENTRY_BYTES
+                if segment in latest and latest[segment]["end"] >= start:
+                    latest[segment]["end"] = end
+                    continue
                 rows.append(dict(zip(_SEGMENTS, (doc_id, variant, start, end, shard, segment))))
+                if segment is None or len(segment) == length:
+                    latest[segment] = rows[-1]
         if held > _REMEMBERED_BYTES:
             sent, held = {}, 0
         yield pa.RecordBatch.from_pylist(rows, pa.schema(_SEGMENTS))

@@ -34,10 +34,11 @@ def by_brute_force(text, profiles, size):
     own = profile_of([text or ""], size)
     if not own:
         return "und", 0.0
-    distance, lang = min(
-        (sum(abs(known.index(g) - rank) if g in known else size for rank, g in enumerate(own)), lang)
-        for lang, known in profiles.items()
-    )
+
+    def out_of_place(known):
+        return sum(abs(known.index(g) - rank) if g in known else size for rank, g in enumerate(own))
+
+    distance, lang = min((out_of_place(known), lang) for lang, known in profiles.items())
     return lang, 1 - distance / (size * len(own))
 
 
@@ -47,7 +48,8 @@ def test_profiles_and_distances_equal_plain_counting(spark):
         lang: profile_of([text for own, text in LABELLED if own == lang and text], 60)
         for lang in ("en", "es", "ru")
     }
-    texts = ["the other thing", "la niña cálida", "хорошая", "ไทย", "4 + 4", *dict(odd_rows()).values()]
+    texts = ["the other thing", "la niña cálida", "хорошая", "ไทย", "4 + 4"]
+    texts += [text for _, text in odd_rows()]
     found = identify_language(documents(spark, list(enumerate(texts))), profiles, size=60)
     for (_, lang, score), text in zip(sorted(found.collect()), texts, strict=True):
         assert (lang, pytest.approx(score)) == by_brute_force(text, profiles, 60)

@@ -92,8 +92,8 @@ def test_odd_rows(spark):
     rows = odd_rows()
     found = remove_repeated_passages(documents(spark, rows)).collect()
     assert sorted(row.doc_id for row in found if row.passages) == [1010, 1012, 1012, 1014]
-    untouched = [(i, text or "") for i, text in rows if i not in (1010, 1012, 1014)]
-    assert Counter((row.doc_id, row.text) for row in found if not row.passages) == Counter(untouched)
+    untouched = Counter((i, text or "") for i, text in rows if i not in (1010, 1012, 1014))
+    assert Counter((row.doc_id, row.text) for row in found if not row.passages) == untouched
     assert all(not row.text.strip() for row in found if row.passages)
 
 

@@ -71,7 +71,10 @@ def test_base_findings_are_those_of_the_plain_patterns(detector, text):
             "both 4111111111111111 5555555555554444 work",
             [("card", "4111111111111111"), ("card", "5555555555554444")],
         ),
-        ("at +1 (212) 555-0147 192.0.2.10 ok", [("phone", "+1 (212) 555-0147"), ("ip", "192.0.2.10")]),
+        (
+            "at +1 (212) 555-0147 192.0.2.10 ok",
+            [("phone", "+1 (212) 555-0147"), ("ip", "192.0.2.10")],
+        ),
     ],
 )
 def test_format_and_context_decide_what_is_added(detector, text, expected):

@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     folder = write_tables(spark, tmp_path, rows + odd_rows())
     docs = given = spark.read.parquet(f"{folder}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), expected in zip(filters, [{1, 3, 4, 5}, {1, 4, 5}, {1, 5}, {1, 5}], strict=True):
+    survivors = [{1, 3, 4, 5}, {1, 4, 5}, {1, 5}, {1, 5}]
+    for (_, stage), expected in zip(filters, survivors, strict=True):
         docs = materialize(stage(spark, docs, folder))
         kept = docs.collect()
         assert docs.dtypes == given.dtypes

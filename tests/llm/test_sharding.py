@@ -20,7 +20,8 @@ def loads_of(rows):
 
 
 def shard(spark, sizes, links, **options):
-    docs = spark.createDataFrame([(*row, "mine") for row in sizes], "doc_id long, size long, slot string")
+    rows = [(*row, "mine") for row in sizes]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, slot string")
     return assign_shards(docs, spark.createDataFrame(links, "a long, b long"), **options).collect()
 
 

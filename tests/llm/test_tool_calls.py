@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from veleta.llm.json_schema import violations
 from veleta.llm.tool_calls import link_tool_calls
 
-COLUMNS = "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"
+COLUMNS = (
+    "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"
+)
 TOOLS = {
     "ping": {"type": "object"},
     "forecast": {

@@ -23,8 +23,8 @@ KEYS_PER_BUCKET = 500_000
 
 _PLACE = [*TEXT_KEY, "start", "size"]
 _FIRST = [f"first_{name}" for name in _PLACE]
-# An entry stands for ``weight`` occurrences, which lie in several documents if ``mixed``. Those that
-# it stands for follow with weight 0.
+# An entry stands for ``weight`` occurrences, which lie in several documents if ``mixed``. The other
+# ones among them follow with weight 0.
 _ENTRY = np.dtype(
     [
         ("key", "<i8"),
@@ -58,7 +58,8 @@ class Occurrences(NamedTuple):
         opens[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
         opens[1:] |= starts[1:] != (starts + sizes)[:-1]
         firsts = np.flatnonzero(opens)
-        return Occurrences(rows[firsts], keys[firsts], starts[firsts], np.add.reduceat(sizes, firsts))
+        sizes = np.add.reduceat(sizes, firsts)
+        return Occurrences(rows[firsts], keys[firsts], starts[firsts], sizes)
 
 
 class Shared(NamedTuple):
@@ -77,6 +78,8 @@ def shared_occurrences(
     ``start`` and ``size``, the same four of the key's earliest occurrence as ``first_*``, the
     key's ``n_occurrences``, and one byte of it as ``tag``, which tells keys at one place apart.
     Keys are compared on 48 bits, so callers verify what they are given.
+
+    A task that runs again must meet its texts in the same order, as it does with a stored table.
     """
     n_buckets = n_parts(texts.sparkSession, expected_keys, KEYS_PER_BUCKET)
 

@@ -31,6 +31,11 @@ def utf8_texts(docs: DataFrame) -> DataFrame:
     return texts if is_long else texts.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether two rows share a ``doc_id``. Only that column is read."""
+    return not docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty()
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and the UTF-8 bytes ``utf8`` of every row.
 
@@ -38,10 +43,9 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     text never get each other's. ``variant`` is a hash of the text. If no id repeats it is 0, which
     costs nothing to shuffle.
     """
-    ids_repeat = not docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty()
     # A literal 0 would drop out of the joins' keys, and their sides would be shuffled again.
     zero = F.least(F.octet_length("utf8"), F.lit(0)).cast("long")
-    variant = F.xxhash64("utf8") if ids_repeat else zero
+    variant = F.xxhash64("utf8") if ids_repeat(docs) else zero
     return utf8_texts(docs).withColumn("variant", variant)
 
 
@@ -61,14 +65,14 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("utf8"))).first()[0] or 0
 
 
-def restrict_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``doc_id`` occurs in the stored table ``wanted``.
+def restrict_to(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in the stored table ``listed``; ``left_anti`` inverts.
 
     Up to ``MAX_BROADCAST_GROUPS`` ids are broadcast, which spares the other rows a shuffle.
     """
-    ids = wanted.select("doc_id")
+    ids = listed.select("doc_id")
     few = ids.count() <= MAX_BROADCAST_GROUPS
-    return rows.join(F.broadcast(ids) if few else ids.distinct(), "doc_id", "left_semi")
+    return rows.join(F.broadcast(ids) if few else ids.distinct(), "doc_id", how)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,4 +1,4 @@
-"""Benchmark decontamination by a prefix-filtered set join (Chaudhuri et al. 2006, Xiao et al. 2008).
+"""Benchmark decontamination by a prefix-filtered set join (Xiao, Wang, Lin and Yu, 2008).
 
 Every run of ``window`` words of a benchmark item is looked for in every document; an item with
 fewer words is one window of its own size. A window is a set of three-word shingles, and a document
@@ -68,7 +68,7 @@ def _text_key() -> Column:
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The word count of every row, and the ``spans`` and ``item_ids`` of the texts that have any."""
+    """The word count of every row, and the ``spans`` and ``item_ids`` of the texts with hits."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     utf8 = whole_text().cast("binary").alias("utf8")
@@ -82,11 +82,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     start, length = F.col("position") - F.col("offset"), F.size("words")
     around = F.slice("context", start - F.col("context_start") + 1, length)
     fits = (start >= 0) & (start + length <= F.col("n_words"))
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
     occurrences = (
         probed.join(prefixes, "shingle")
         .filter(F.when(fits, around == F.col("words")))
         .groupBy("text_key", "words")
-        .agg(F.collect_set(F.struct(start.alias("start"), (start + length).alias("end"))).alias("at"))
+        .agg(F.collect_set(span).alias("at"))
     )
     hits = (
         occurrences.join(windows.select("words", "item_id").distinct(), "words")
@@ -196,13 +197,14 @@ def _probe(
                 for place, row in zip(places, hashed.rows_of(places)):
                     position, base = place - hashed.bounds[row], words.hashes.bounds[row]
                     first = max(position + width - window, 0)
-                    context = _spell(words, base + first, base + min(position + window, n_words[row]))
+                    end = min(position + window, n_words[row])
+                    context = _spell(words, base + first, base + end)
                     values = hashes[place], position, first, context
                     rows.append(row)
                     found.append(dict(zip(found_schema.names, values)))
             own = batch.drop_columns("utf8").append_column("n_words", pa.array(n_words, pa.int32()))
-            columns = own.take(rows).columns + pa.RecordBatch.from_pylist(found, found_schema).columns
-            yield pa.record_batch(columns, names=own.schema.names + found_schema.names)
+            own, more = own.take(rows), pa.RecordBatch.from_pylist(found, found_schema)
+            yield pa.record_batch(own.columns + more.columns, own.schema.names + more.schema.names)
 
     return texts.mapInArrow(
         probe,

@@ -74,7 +74,7 @@ def _merge(text: np.ndarray, n: int, sample: np.ndarray) -> np.ndarray:
 
 
 def _interleave(base: np.ndarray, added: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """``base`` with each of ``added`` put after as many of its items as the ascending ``places``."""
+    """``base`` with each of ``added`` put in before its index in the ascending ``places``."""
     merged = np.full(len(base) + len(added), -1)
     merged[places + np.arange(len(added))] = added
     merged[merged < 0] = base

@@ -39,7 +39,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     def field(name: str) -> Column:
         return F.try_element_at(fields, F.lit(name))
 
-    own = [F.when(broken, f"{path}: {word}") for word, broken in _tests(value, fields, items, schema)]
+    tests = _tests(value, fields, items, schema)
+    own = [F.when(broken, f"{path}: {keyword}") for keyword, broken in tests]
     own += [
         F.when(~F.map_contains_key(fields, name), f"{path}.{name}: required")
         for name in schema.get("required", [])
@@ -60,14 +61,16 @@ def _tests(
     text = F.to_json(value)
 
     def as_type(json_type: str, sql_type: str) -> Column:
-        return F.when(text.rlike(_TYPE_PATTERNS[json_type]), F.try_variant_get(value, "$", sql_type))
+        has_type = text.rlike(_TYPE_PATTERNS[json_type])
+        return F.when(has_type, F.try_variant_get(value, "$", sql_type))
 
     number, string = as_type("number", "double"), as_type("string", "string")
     if "type" in schema:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~text.rlike("|".join(_TYPE_PATTERNS[name] for name in allowed))
     if "enum" in schema:
-        yield "enum", ~text.isin([F.to_json(F.parse_json(F.lit(json.dumps(v)))) for v in schema["enum"]])
+        members = [F.parse_json(F.lit(json.dumps(member))) for member in schema["enum"]]
+        yield "enum", ~text.isin([F.to_json(member) for member in members])
     if "pattern" in schema:
         yield "pattern", ~string.rlike(schema["pattern"])
     if schema.get("additionalProperties") is False:

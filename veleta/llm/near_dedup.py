@@ -36,7 +36,7 @@ from veleta.llm.arrays import (
     text_bytes,
 )
 from veleta.llm.components import connected_components
-from veleta.llm.corpus import restrict_to, utf8_texts
+from veleta.llm.corpus import ids_repeat, restrict_to, utf8_texts
 from veleta.operators.skew import lookup_join
 from veleta.session import materialize
 
@@ -116,10 +116,12 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
     Of rows with the same id and text, one stays.
     """
     _, components = _components(docs, join)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("variant"), F.struct("*").alias("row"))
-    kept = rows.filter(F.isnotnull("doc_id")).join(components, "doc_id", "left_anti")
-    unnamed = rows.filter(F.isnull("doc_id"))
-    return kept.dropDuplicates(["doc_id", "variant"]).unionByName(unnamed).select("row.*")
+    kept = restrict_to(docs, components, "left_anti").select(docs.columns)
+    if not ids_repeat(docs):
+        return kept
+    rows = kept.select("doc_id", F.xxhash64("text").alias("variant"), F.struct("*").alias("row"))
+    once = rows.filter(F.isnotnull("doc_id")).dropDuplicates(["doc_id", "variant"])
+    return once.unionByName(rows.filter(F.isnull("doc_id"))).select("row.*")
 
 
 def _components(docs: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
@@ -182,7 +184,8 @@ def _grow_trees(
             "node", F.explode(chunks).alias("chunk"), "doc_id"
         )
         nodes = unsettled.filter(~few_left).select("node", "doc_id", "load")
-        nodes = materialize(nodes.join(restrict_to(sets, nodes).select("doc_id", "tokens"), "doc_id"))
+        tokens = restrict_to(sets, nodes).select("doc_id", "tokens")
+        nodes = materialize(nodes.join(tokens, "doc_id"))
 
 
 def _branch(nodes: DataFrame, join: ChosenPath) -> DataFrame:
@@ -245,7 +248,8 @@ def _links(leaves: DataFrame, sets: DataFrame, texts: DataFrame, join: ChosenPat
     # The trees find much the same small cells; checked together, their texts travel only once.
     small = F.size("ids") <= join.leaf_size // 16
     cell = F.when(small, F.xxhash64(F.array_min("ids"), "chunk")).otherwise(F.xxhash64("ids"))
-    cells = materialize(screened.select(cell.alias("cell"), F.explode("ids").alias("doc_id")).distinct())
+    cells = screened.select(cell.alias("cell"), F.explode("ids").alias("doc_id"))
+    cells = materialize(cells.distinct())
     return (
         cells.join(restrict_to(texts, cells).distinct(), "doc_id")
         .repartition("cell")

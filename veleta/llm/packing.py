@@ -75,7 +75,7 @@ def pack_pieces(
     partition_size: int = PIECES_PER_PARTITION,
     rounds: int = EXCHANGE_ROUNDS,
 ) -> DataFrame:
-    """``pieces`` with ``sequence_id``, ``offset``, and the ``part`` and ``bound`` of their partition.
+    """``pieces`` with ``sequence_id``, ``offset``, and their partition's ``part`` and ``bound``.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns are
     carried along. Exchanges end when fewer than two partitions have a gap, when a round saves no
@@ -110,7 +110,7 @@ def pack_pieces(
 
 
 def certificates(placed: DataFrame) -> DataFrame:
-    """Per ``part``: its ``n_sequences``, the ``bound`` that no packing of it can beat, the ``gap``."""
+    """Per ``part``: its ``n_sequences``, the ``bound`` that no packing beats, and the ``gap``."""
     return (
         placed.groupBy("part")
         .agg(F.count_if(F.col("offset") == 0).alias("n_sequences"), F.max("bound").alias("bound"))
@@ -134,7 +134,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each length into the fullest bin that takes it; give its bin's first item and its offset."""
+    """Put each length into the fullest bin that takes it; give that bin and the offset there."""
     rooms, bins_with_room = [], defaultdict(list)
     bins, offsets = [], []
     for item, length in enumerate(lengths):

@@ -52,7 +52,7 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _CANDIDATE = [*TEXT_KEY, "start", "end", "source_id", "source_variant", "lo", "hi", "n_occurrences"]
 _PASSAGES = pa.list_(
     pa.struct(
-        {"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()}
+        dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"similarity": pa.float64()}
     )
 )
 
@@ -88,8 +88,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     ``similarity`` within it. Entries with different sources may overlap. Words are runs of anything
     but ASCII white space, with A to Z lower-cased.
 
-    A null text is empty. Rows that share an id do not count against each other, and rows with a null
-    id take no part.
+    A null text is empty. Rows that share an id do not count against each other, and rows with a
+    null id take no part.
     """
     texts = keyed_texts(docs)
     named = texts.filter(F.isnotnull("doc_id"))
@@ -157,7 +157,8 @@ def _window_keys(texts: Ragged, search: PassageSearch) -> Occurrences:
     short = tokens.values.astype(np.uint32)
     found = []
     for multiplier in odd_multipliers(search.n_hashes, search.seed):
-        left, centre, right = compact_windows(Ragged(short * multiplier, tokens.bounds), search.span)
+        hashes = Ragged(short * multiplier, tokens.bounds)
+        left, centre, right = compact_windows(hashes, search.span)
         order = np.argsort(centre)
         first = np.maximum(left, centre - search.span + 1)[order]
         sizes = np.minimum(centre, right - search.span)[order] - first + 1
@@ -192,7 +193,7 @@ def _candidates(matches: dict[str, np.ndarray], search: PassageSearch) -> Iterat
     """Ranges of one text's shingles, each with the range of a source that it may repeat."""
     starts, ends = matches["start"], matches["start"] + matches["size"]
     agreed = bounds_of(_coverage(starts, ends, ends.max()) >= search.min_shared)
-    sources, variants, lo = matches["first_doc_id"], matches["first_variant"], matches["first_start"]
+    sources, variants, lo = (matches[f"first_{name}"] for name in [*TEXT_KEY, "start"])
     hi, shifts = lo + matches["first_size"], lo - starts
     order = np.lexsort([shifts, variants, sources])
     order = order[(agreed[ends] > agreed[starts])[order]]
@@ -243,7 +244,7 @@ def _verify_and_remove(
             if passages:
                 spans = np.array([passage[:2] for passage in passages]) + words.hashes.bounds[row]
                 first, end = merge_spans(*spans.T)
-                cuts, resumes = words.starts[first] - origins[row], words.ends[end - 1] - origins[row]
+                cuts, resumes = np.array([words.starts[first], words.ends[end - 1]]) - origins[row]
                 kept = zip([0, *resumes], [*cuts, None])
                 texts[row] = b"".join(texts[row][a:b] for a, b in kept)
         yield pa.record_batch(
@@ -257,7 +258,7 @@ def _verify_and_remove(
 
 
 def _verified(tokens: np.ndarray, excerpts: list[dict], search: PassageSearch) -> list[tuple]:
-    """The repeated passages of one text. Long candidates go first and make shorter ones needless."""
+    """The repeated passages of one text. Long candidates go first and spare shorter ones."""
     passages, done = [], np.zeros(len(tokens), bool)
     for candidate in sorted(excerpts, key=lambda c: (c["start"] - c["end"], *c.values())):
         base, end, source_id, excerpt = candidate.values()

@@ -34,7 +34,9 @@ class BoostedTrees:
         return self.leaves[trees, nodes - 2**self.depth].sum(axis=1)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5) -> BoostedTrees:
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5
+) -> BoostedTrees:
     """Grow each tree level by level on histograms of the logistic loss's first two derivatives."""
     edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
     bins = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)])

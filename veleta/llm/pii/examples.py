@@ -22,8 +22,21 @@ _SIGNS = {
 _CARDS = ["#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"]
 # Formats that give a value away wherever it stands.
 _TELLING = {
-    "email": ["~@~.com", "~.##@~#.~.org", "~é~@~.fr", "~ [at] ~ [dot] net", "~(at)~.de", "~ @ ~.es"],
-    "ip": ["1##.%#.#.1##", "%#.1##.20#.%#", "%#[.]1##[.]#[.]%#", "2&&&:&&&::&&&&", "2&&&" + ":&&&&" * 7],
+    "email": [
+        "~@~.com",
+        "~.##@~#.~.org",
+        "~é~@~.fr",
+        "~ [at] ~ [dot] net",
+        "~(at)~.de",
+        "~ @ ~.es",
+    ],
+    "ip": [
+        "1##.%#.#.1##",
+        "%#.1##.20#.%#",
+        "%#[.]1##[.]#[.]%#",
+        "2&&&:&&&::&&&&",
+        "2&&&" + ":&&&&" * 7,
+    ],
     "card": _CARDS,
     "phone": [
         "+1 (###) ###-####",
@@ -45,7 +58,14 @@ _AMBIGUOUS = {
     "card": _CARDS,
     "phone": ["%#########", "%## ### ###", "0##########"],
     "national_id": ["%########", "%## ## ####"],
-    "secret": ["&" * 32, "&" * 40, "&" * 64, "^" * 40, "*" * 24, "*" * 43 + "=", "*" * 12, "~####!"],
+    "secret": [
+        *("&" * length for length in (32, 40, 64)),
+        "^" * 40,
+        "*" * 24,
+        "*" * 43 + "=",
+        "*" * 12,
+        "~####!",
+    ],
 }
 _HARMLESS = [
     "20##-0%-1# 1#:3#:0#",

@@ -103,8 +103,10 @@ def base_spans(line: str) -> Iterator[Span]:
 
 def candidate_spans(line: str) -> list[Span]:
     """Everything that might be personal data. The spans overlap, and most are harmless."""
-    found = {Span(*m.span(1), kind) for kind, loose in _LOOSE_PATTERNS for m in loose.finditer(line)}
-    return sorted(found.union(_phone_candidates(line)))
+    found = set(_phone_candidates(line))
+    for kind, pattern in _LOOSE_PATTERNS:
+        found.update(Span(*match.span(1), kind) for match in pattern.finditer(line))
+    return sorted(found)
 
 
 def _phone_candidates(line: str) -> Iterator[Span]:
@@ -150,7 +152,8 @@ def _cue_distance(kind: str, before: str) -> int:
 def _edge_features(outward: str) -> list[float]:
     """How a span borders on the two characters beside it, the nearer one first."""
     near, far = outward.ljust(2)
-    return [near.isalnum(), near in "\"'", near in "+(", far.isdigit(), near != " " and far.isalnum()]
+    goes_on = near != " " and far.isalnum()
+    return [near.isalnum(), near in "\"'", near in "+(", far.isdigit(), goes_on]
 
 
 def features(line: str, span: Span) -> list[float]:

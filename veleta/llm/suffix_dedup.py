@@ -48,7 +48,8 @@ _REMEMBERED_BYTES = 2**26
 _DICT_ENTRY_BYTES = 100
 # Stands in for the shard of a segment that is dealt out by its own bytes.
 _BY_CONTENT = -1
-_SEGMENTS = dict.fromkeys([*TEXT_KEY, "start", "end", "shard"], pa.int64()) | {"segment": pa.binary()}
+_SPAN = [*TEXT_KEY, "start", "end"]
+_SEGMENTS = dict.fromkeys([*_SPAN, "shard"], pa.int64()) | {"segment": pa.binary()}
 
 
 def remove_repeated_strings(
@@ -73,7 +74,9 @@ def remove_repeated_strings(
     )
     run = F.struct("start", "size", shard.alias("shard"))
     wanted = anchored.groupBy(TEXT_KEY).agg(F.collect_set(run).alias("runs"))
-    segments = named.join(wanted, TEXT_KEY).mapInArrow(
+    # In the order of their ids, the texts give the same segments when a task runs again.
+    ascending = named.join(wanted, TEXT_KEY).sortWithinPartitions(TEXT_KEY)
+    segments = ascending.mapInArrow(
         partial(_cut_segments, length=length),
         "doc_id long, variant long, start long, end long, shard long, segment binary",
     )
@@ -93,7 +96,8 @@ def remove_repeated_strings(
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return with_findings(texts, spans).mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
+        _cut_out,
+        "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary",
     )
 
 
@@ -190,7 +194,6 @@ def _joined_runs(own: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int]]:
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     """The spans of a shard's segments that a smaller id has too. Equal segments are sorted once."""
-    span_columns = [*TEXT_KEY, "start", "end"]
     coded = shard["segment"].combine_chunks().fill_null(b"").dictionary_encode()
     codes, doc_ids = coded.indices.to_numpy(), shard["doc_id"].to_numpy()
     distinct = text_bytes(coded.dictionary)
@@ -204,15 +207,16 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     n_spans = np.where(whole, 0, np.diff(per_segment)[codes])
     rows, picked = np.repeat(np.arange(len(codes)), n_spans), ranges(per_segment[codes], n_spans)
     starts = (shard["start"].to_numpy() - distinct.bounds[codes])[rows] + repeated[firsts][picked]
-    parts = [*shard.select(TEXT_KEY).take(rows).columns, starts, starts + counts[picked] + length - 1]
+    ends = starts + counts[picked] + length - 1
+    parts = [*shard.select(TEXT_KEY).take(rows).columns, starts, ends]
     return pa.concat_tables(
-        [pa.table(parts, span_columns), shard.select(span_columns).filter(whole)],
+        [pa.table(parts, _SPAN), shard.select(_SPAN).filter(whole)],
         promote_options="default",
     )
 
 
 def _repeated_suffixes(segments: Ragged, owners: np.ndarray, length: int) -> np.ndarray:
-    """The ascending positions whose next ``length`` bytes a segment with a smaller owner has too."""
+    """The ascending positions whose next ``length`` bytes a smaller owner has too."""
     long_enough = np.zeros(len(segments.values), bool)
     long_enough[ranges(segments.bounds[:-1], np.maximum(segments.sizes - length + 1, 0))] = True
     suffixes = sort_suffixes(segments.values.astype(np.int64) + 1, length)

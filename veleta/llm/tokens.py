@@ -97,6 +97,7 @@ class Encoder:
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         spelt = [word.decode(errors="replace") for word in words]
-        found = [one.ids for one in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        found = [encoding.ids for encoding in encodings]
         flat = np.fromiter(chain.from_iterable(found), "<u4")
         return binary_array(flat, bounds_of(list(map(len, found)))).to_numpy(zero_copy_only=False)

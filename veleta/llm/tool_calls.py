@@ -25,13 +25,13 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """One row for each message, call and result, as canonical JSON with its place and its faults.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` and ``tool_call_id``.
-    ``tool_calls`` is a JSON array of ``{id, name, arguments, depends_on}``, with the arguments as an
-    object or as its text. A result has the role ``tool`` and names its call in ``tool_call_id``.
+    ``tool_calls`` is a JSON array of ``{id, name, arguments, depends_on}``, with the arguments as
+    an object or as its text. A result has the role ``tool`` and names its call in ``tool_call_id``.
     ``tools`` maps each tool's name to the JSON Schema of its arguments.
 
-    Returns ``conv_id``, ``turn``, ``step``, ``kind``, ``call_id``, ``problems`` and ``json``. Sorted
-    by the first three, a conversation is in order: a result takes the turn of its call. ``json`` has
-    sorted keys, no white space and no null members but those inside arguments.
+    Returns ``conv_id``, ``turn``, ``step``, ``kind``, ``call_id``, ``problems`` and ``json``.
+    Sorted by the first three, a conversation is in order: a result takes the turn of its call.
+    ``json`` has sorted keys, no white space and no null members but those inside arguments.
 
     No row is dropped, and a repeated row is formatted each time. ``problems`` is empty or names:
 
@@ -103,9 +103,10 @@ def _needs(call: Column) -> Column:
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per identifier of a call. Both sides are aggregated first, so repeats cannot multiply."""
+    """One row per call's identifier. Both sides are aggregated, so repeats cannot multiply."""
     first = F.min(F.struct("turn", "step", "name")).alias("call")
-    made = calls.dropna(subset=_CALL_KEY).groupBy(_CALL_KEY).agg(first, F.count("*").alias("n_calls"))
+    named = calls.dropna(subset=_CALL_KEY)
+    made = named.groupBy(_CALL_KEY).agg(first, F.count("*").alias("n_calls"))
     answered = results.groupBy(_CALL_KEY).agg(F.count("*").alias("n_results"))
     return made.join(answered.hint("shuffle_hash"), _CALL_KEY, "left")
 
@@ -145,8 +146,8 @@ def _message_rows(spoken: DataFrame) -> DataFrame:
 
 
 def _call_rows(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    needs = calls.select(
-        "conv_id", "turn", F.col("call_id").alias("caller"), F.explode("needs_earlier").alias("call_id")
+    needs = calls.selectExpr(
+        "conv_id", "turn", "call_id AS caller", "explode(needs_earlier) AS call_id"
     )
     unmet = (
         lookup_join(needs, links, _CALL_KEY)

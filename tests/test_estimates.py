@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, read_pandas
-from tests.samples import rows_of
+from tests.samples import rows_of, table
 from veleta.jobs import charts, profiling
 from veleta.operators import sketches
 from veleta.operators.bootstrap import mean_confidence
@@ -75,10 +75,9 @@ def test_sketches_stay_accurate_when_full_and_merged_in_steps(spark, week, monke
     assert frequent == [("ciudad", "common", pytest.approx(n / 100, abs=0.005 * n))]
 
 
-@pytest.mark.parametrize("max_group_rows", [100_000, 60])
-def test_bootstrap_intervals_agree_with_normal_theory(spark, larger_dir, max_group_rows):
+def test_bootstrap_intervals_agree_with_normal_theory(spark, larger_dir, as_if_large):
     history = read_table(spark, larger_dir, "weather_history")
-    found = mean_confidence(history, "temperatura", max_group_rows=max_group_rows).toPandas()
+    found = mean_confidence(history, "temperatura").toPandas()
     cities = read_pandas(larger_dir, "weather_history").groupby("ciudad").temperatura
     both = found.join(cities.agg(n="size", exact="mean", se="sem"), "ciudad", how="outer")
     assert (both.n_rows == both.n).all()
@@ -88,6 +87,26 @@ def test_bootstrap_intervals_agree_with_normal_theory(spark, larger_dir, max_gro
     assert ((abs(low + 1.96) < 0.5) & (abs(high - 1.96) < 0.5)).mean() > 0.95
 
 
+def test_bootstrap_limits_of_any_group_size_ignore_the_partitioning(spark, with_settings):
+    draw, sizes = np.random.default_rng(0), (2, 64, 65, 50_001, 3)
+    rows = [(f"city {i}", value) for i, n in enumerate(sizes) for value in draw.normal(15, 5, n)]
+    df = table(spark, "ciudad string, temperatura double", [(c, round(t, 2)) for c, t in rows])
+    results = []
+    for partitions in (1, 7):
+        with_settings(
+            {
+                "spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            }
+        )
+        results.append(rows_of(mean_confidence(df.repartition(partitions), "temperatura")))
+    assert_same_rows(*results)
+    alone = rows_of(mean_confidence(df.filter("ciudad = 'city 2'"), "temperatura"))
+    assert_same_rows(alone, results[0][2:3])
+    for _, n, _, low, high in results[0][1:4]:
+        assert high - low == pytest.approx(2 * 1.96 * 5 / n**0.5, rel=0.2)
+
+
 def test_bootstrap_limits_lie_within_the_values(spark, data_dir):
     cities = read_pandas(data_dir, "weather_history").groupby("ciudad").temperatura
     found = rows_of(charts.city_mean_confidence(spark, data_dir))
@@ -108,10 +127,16 @@ def test_every_bar_with_values_gets_an_interval_around_its_mean(spark, data_dir)
     assert_same_rows([row[:-2] for row in found], rows_of(bars, *key, "n_values", "mean"))
     assert all(low - 1e-9 <= mean <= high + 1e-9 for *_, n, mean, low, high in found if n > 1)
 
+    cities = read_pandas(data_dir, "weather_history").groupby("ciudad")
+    errors = cities[["temperatura", "viento_velocidad", "presion"]].sem()
+    for period, measure, city, n, _, low, high in found:
+        if period == "all" and n >= 10:
+            assert high - low == pytest.approx(3.92 * errors[measure][city], rel=0.35, abs=1e-9)
+
 
 def test_draws_depend_on_the_seed_but_not_on_row_order(spark, sample_dir, as_if_large):
     def limits(df, seed):
-        return rows_of(mean_confidence(df, "temperatura", seed=seed, max_group_rows=100))
+        return rows_of(mean_confidence(df, "temperatura", seed=seed))
 
     history = read_table(spark, sample_dir, "weather_history")
     shuffled = history.repartition(5, "humedad")

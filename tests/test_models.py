@@ -53,7 +53,7 @@ def test_clusters_are_settled_and_beat_a_split_by_temperature(spark, request, ta
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     own = distances[np.arange(len(points)), found.cluster_id]
     np.testing.assert_allclose(found.distance, own, atol=1e-9)
-    assert (own <= distances.min(axis=1) + 1e-9).mean() >= 0.99
+    assert (own <= distances.min(axis=1) + 1e-9).all()
     by_temperature = sum(part.var(axis=0).sum() * len(part) for part in np.array_split(points, 5))
     assert (own**2).sum() <= by_temperature + 1e-9
 

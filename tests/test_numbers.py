@@ -106,3 +106,10 @@ def test_deviation_is_null_for_one_value_and_zero_for_equal_ones(spark):
     df = table(spark, "key int, x double", [(1, 0.1), *[(2, 0.1)] * 7, (3, None)]).repartition(3)
     found = rows_of(df.groupBy("key").agg(sample_stddev("x"), exact_stddev("x")))
     assert found == [(1, None, None), (2, 0.0, 0.0), (3, None, None)]
+
+
+def test_the_deviation_of_long_decimals_is_exact_far_from_zero(spark):
+    values = [12_345_678.001, 12_345_678.026, 12_345_678.051]
+    rows = [(1, x) for x in values] + [(2, x) for x in (0.5, 0.525, 0.55)] + [(3, 1e30), (3, 3e30)]
+    found = rows_of(table(spark, "key int, x double", rows).groupBy("key").agg(exact_stddev("x")))
+    assert found == [(1, 0.025), (2, 0.025), (3, pytest.approx(2**0.5 * 1e30))]

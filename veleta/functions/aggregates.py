@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 _HUNDREDTHS_LIMIT = 1e4
 _WIDE_DECIMAL = "decimal(38,18)"
 _WIDE_DECIMAL_LIMIT = 1e20
+# Deviations count in whole units of a ten-billionth.
+_UNITS = 10**10
+_WHOLE = "decimal(38,0)"
 # Decimals kept of a square root, so that a deviation of exactly 0.025 is the double for 0.025.
 _ROOT_DIGITS = 12
 
@@ -42,18 +45,34 @@ def exact_mean(column: str) -> Column:
 
 
 def exact_stddev(column: str) -> Column:
-    """The sample deviation for a rounded report, taken from integer sums of hundredths.
+    """The sample deviation for a rounded report, from exact sums of values to ten decimals.
 
-    A group with longer values falls back to the floating-point deviation, kept to 12 decimals.
+    Only a group whose squares need more than 38 digits gets the floating-point deviation.
     """
-    hundredths = _hundredths(F.col(column))
-    n = F.count(column)
-    total = F.sum(hundredths).cast("decimal(19,0)")
-    squares = F.sum((hundredths * hundredths).cast("decimal(18,0)"))
-    spread = (F.try_multiply(squares, n) - total * total).cast("double")
-    from_sums = F.sqrt(F.try_divide(spread, n.cast("double") * (n - 1))) / 100
-    deviation = F.coalesce(F.when(F.count(hundredths) == n, from_sums), sample_stddev(column))
-    return F.round(deviation, _ROOT_DIGITS)
+    value, n = F.col(column), F.count(column)
+    hundredths = _hundredths(value)
+    longer = F.when(hundredths.isNull(), value)
+    units = (longer.try_cast("decimal(19,10)") * _UNITS).cast("decimal(19,0)")
+
+    def in_units(short: Column, scale: int, long: Column) -> Column:
+        scaled = F.try_multiply(F.zeroifnull(short).cast(_WHOLE), F.lit(scale))
+        return F.when(F.count(longer) == 0, scaled).otherwise(F.try_add(scaled, F.try_sum(long)))
+
+    total = in_units(F.sum(hundredths), _UNITS // 100, units)
+    short_squares = F.sum((hundredths * hundredths).cast("decimal(18,0)"))
+    squares = in_units(short_squares, (_UNITS // 100) ** 2, units * units)
+    # Taken about a whole number next to the mean, the squares lose nothing as a double.
+    rest = F.try_mod(total, n)
+    centre = F.try_divide(total - rest, n).cast(_WHOLE)
+    about_centre = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
+    spread = about_centre - F.try_divide(rest.cast("double") ** 2, n)
+    exact = F.when(F.count(units) == F.count(longer), F.sqrt(F.try_divide(spread, n - 1)) / _UNITS)
+    return F.round(F.coalesce(exact, sample_stddev(column)), _ROOT_DIGITS)
+
+
+def count_rows(where: Column, weight: str | None = None) -> Column:
+    """The rows for which ``where`` holds, each counting ``weight`` times if that names a column."""
+    return F.zeroifnull(F.sum(F.when(where, F.col(weight)))) if weight else F.count_if(where)
 
 
 def varies(column: str) -> Column:

@@ -1,12 +1,14 @@
-"""Percentile-bootstrap intervals for group means.
+"""Percentile intervals for group means, by the Poisson bootstrap.
 
-An ordinary group is resampled with replacement inside one task. A group too large for that gets the
-Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012): each
-distinct value draws its own weight per resample, so the group can be spread over any number of
-tasks. Draws depend only on the seed and the values, never on row order.
+Each row enters a resample a Poisson(1) number of times (Chamandy et al., "Estimating Uncertainty
+for Massive Data Streams", 2012). So ``n`` equal values draw one Poisson(n) weight together, and a
+group can be spread over any number of tasks. A weight depends only on the seed, the group, the
+value and the resample, never on row order, partitioning or the size of the group.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veleta.operators.quantiles import value_counts
-from veleta.operators.skew import MAX_GROUP_ROWS, by_group_size
 from veleta.schemas import CITY
 
-# Up to this size, a resample has exactly as many rows as its sample.
-_EXACT_SIZE = 64
-# The most resampling weights that a task holds at once.
-_MAX_WEIGHTS = 4_000_000
+# Weights drawn at once; a block of them fits a core's cache.
+_BLOCK_WEIGHTS = 2**16
+# Each weight is read off its distribution at one of this many equally likely points.
+_POINTS = 2**16
 # Decimals kept of a limit, which hides the order of the additions behind it.
 _LIMIT_DIGITS = 10
+# The increment, shifts and multipliers of the SplitMix64 generator.
+_INCREMENT = 0x9E3779B97F4A7C15
+_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
+_SUMS = pa.schema(
+    {
+        "group": pa.string(),
+        "resample": pa.int32(),
+        "size": pa.float64(),
+        "total": pa.float64(),
+        "low": pa.float64(),
+        "high": pa.float64(),
+    }
+)
 
 
 def mean_confidence(
@@ -32,108 +47,129 @@ def mean_confidence(
     level: float = 0.95,
     n_boot: int = 1000,
     seed: int = 0,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group with values: ``n_rows``, ``mean``, and the limits ``ci_low`` and ``ci_high``.
 
-    The limits are null for a group of one row.
+    The limits are null for a group of one row. Resamples that draw no row are left out. ``weight``
+    names a column that says for how many rows each one stands.
     """
     shares = [(1 - level) / 2, (1 + level) / 2]
-    values = df.filter(F.isnotnull(measure)).select(*by, F.col(measure).alias("value"))
-    groups = by_group_size(
-        values,
-        by,
-        small=lambda rows: _limits_in_one_task(rows, by, shares, n_boot, seed),
-        large=lambda rows: _limits_across_tasks(rows, by, shares, n_boot, seed),
-        max_group_rows=max_group_rows,
-    )
-    low, high = (F.when(F.col("n_rows") > 1, F.col("limits")[side]) for side in (0, 1))
-    return groups.select(*by, "n_rows", "mean", low.alias("ci_low"), high.alias("ci_high"))
-
-
-def measure_confidence(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """:func:`mean_confidence` for every city and ``measure``."""
-    readings = df.unpivot(CITY, list(measures), "measure", "reading")
-    return mean_confidence(readings, "reading", by=(CITY, "measure"))
-
-
-def _resampled_means(samples: np.ndarray, sizes: np.ndarray, n_boot: int, seed: int) -> np.ndarray:
-    """``n_boot`` resampled means for each row of ``samples``, which is zero beyond its size.
-
-    The samples share their draws, which turns the work into a matrix product. A draw that falls
-    beyond a sample's end is left out of that sample's mean.
-    """
-    width = samples.shape[1]
-    generator = np.random.default_rng([seed, width])
-    block = max(1, _MAX_WEIGHTS // width)
-    means = []
-    for done in range(0, n_boot, block):
-        resamples = min(block, n_boot - done)
-        picks = generator.integers(width, size=(resamples, width))
-        picks += np.arange(resamples)[:, None] * width
-        weights = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
-        means.append(samples @ weights.T.astype(float) / weights.cumsum(axis=1).T[sizes - 1])
-    return np.hstack(means)
-
-
-def _limits_in_one_task(
-    rows: DataFrame, by: Sequence[str], shares: list[float], n_boot: int, seed: int
-) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def limits(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy()
-        sizes = lists.value_lengths().to_numpy()
-        # Larger samples are padded to a power of two, so that few sets of draws serve them all.
-        widths = np.where(sizes > _EXACT_SIZE, 2 ** np.frexp(sizes - 1)[1], sizes)
-        found = np.empty((len(sizes), len(shares)))
-        for width in np.unique(widths):
-            alike = widths == width
-            samples = np.zeros((alike.sum(), width))
-            samples[np.arange(width) < sizes[alike, None]] = values[alike.repeat(sizes)]
-            means = _resampled_means(samples, sizes[alike], n_boot, seed)
-            found[alike] = np.quantile(np.sort(means), shares, axis=1).T
-        return pa.array(found.round(_LIMIT_DIGITS).tolist(), pa.list_(pa.float64()))
-
-    groups = rows.repartition(*by).groupBy(*by)
-    return groups.agg(
-        F.count("*").alias("n_rows"),
-        F.avg("value").alias("mean"),
-        limits(F.sort_array(F.collect_list("value"))).alias("limits"),
-    )
-
-
-def _limits_across_tasks(
-    rows: DataFrame, by: Sequence[str], shares: list[float], n_boot: int, seed: int
-) -> DataFrame:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each group's size and total per resample; resample 0 is the sample itself."""
-        for batch in batches:
-            for group, part in batch.to_pandas().groupby("group", sort=False):
-                sizes, totals = np.zeros(n_boot + 1, np.int64), np.zeros(n_boot + 1)
-                for value, n, salt in zip(part["value"], part["n"], part["salt"]):
-                    weights = np.append(n, np.random.default_rng([seed, salt]).poisson(n, n_boot))
-                    sizes += weights
-                    totals += weights * value
-                sums = {"resample": np.arange(n_boot + 1), "size": sizes, "total": totals}
-                yield pa.record_batch({"group": [group] * (n_boot + 1), **sums})
-
-    group = F.to_json(F.struct(*by)).alias("group")
-    salt = F.shiftrightunsigned(F.xxhash64(*by, "value"), 1).alias("salt")
-    resampled = F.when(F.col("resample") > 0, F.round("mean", _LIMIT_DIGITS))
+    salt = F.xxhash64(F.lit(seed), *by, "value").alias("salt")
+    resampled = F.percentile(F.when(F.col("resample") > 0, F.col("mean")), F.lit(shares))
+    limits = [
+        F.when(F.col("n_rows") > 1, F.round(F.coalesce(name, F.col("joined")[side]), _LIMIT_DIGITS))
+        for side, name in enumerate(["low", "high"])
+    ]
+    finished = [F.max(name).alias(name) for name in ("low", "high")]
     return (
-        value_counts(rows, "value", by)
-        .select(group, "value", "n", salt)
+        value_counts(df.filter(F.isnotnull(measure)), measure, by, weight)
+        .select(F.to_json(F.struct(*by)).alias("group"), "value", "n", salt)
         .repartitionByRange("group", "value")
-        .sortWithinPartitions("group")
-        .mapInArrow(partial_sums, "group string, resample long, size long, total double")
+        .sortWithinPartitions("group", "value")
+        .mapInArrow(
+            lambda batches: _summarise_range(_group_sums(batches, n_boot), shares),
+            "group string, resample int, size double, total double, low double, high double",
+        )
         .groupBy("group", "resample")
-        .agg(F.sum("size").alias("size"), F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
+        .agg(
+            F.sum("size").cast("long").alias("size"),
+            F.try_divide(F.sum("total"), F.sum("size")).alias("mean"),
+            *finished,
+        )
         .groupBy("group")
         .agg(
             F.min_by("size", "resample").alias("n_rows"),
             F.min_by("mean", "resample").alias("mean"),
-            F.percentile(resampled, F.lit(shares)).alias("limits"),
+            resampled.alias("joined"),
+            *finished,
         )
-        .withColumn("group", F.from_json("group", rows.select(*by).schema))
-        .select("group.*", "n_rows", "mean", "limits")
+        .withColumn("group", F.from_json("group", df.select(*by).schema))
+        .select("group.*", "n_rows", "mean", limits[0].alias("ci_low"), limits[1].alias("ci_high"))
     )
+
+
+def measure_confidence(
+    df: DataFrame, measures: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """:func:`mean_confidence` for every city and ``measure``."""
+    readings = df.unpivot([CITY, weight] if weight else CITY, list(measures), "measure", "reading")
+    return mean_confidence(readings, "reading", by=(CITY, "measure"), weight=weight)
+
+
+def _poisson_table(mean: int) -> np.ndarray:
+    """The Poisson distribution as ``_POINTS`` equally likely values."""
+    reach = 8 + int(8 * math.sqrt(mean))
+    values = np.arange(max(mean - reach, 0), mean + reach, dtype=float)
+    odds = np.exp(np.cumsum(np.log(mean / np.maximum(values, 1))))
+    ends = np.rint(np.cumsum(odds) * (_POINTS / odds.sum())).astype(np.int64)
+    return np.repeat(values, np.diff(ends, prepend=0))
+
+
+def _random_points(salts: np.ndarray, count: int) -> np.ndarray:
+    """``count`` 16-bit numbers for each salt."""
+    steps = np.arange(1, math.ceil(count / 4) + 1, dtype=np.uint64) * np.uint64(_INCREMENT)
+    state = salts.view(np.uint64)[:, None] + steps
+    for shift, multiplier in _ROUNDS:
+        state = (state ^ state >> np.uint64(shift)) * np.uint64(multiplier)
+    return state.view("<u2")[:, :count]
+
+
+def _group_sums(batches: Iterable[pa.RecordBatch], n_boot: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Each group of sorted value counts with its size and total per resample.
+
+    Resample 0 is the sample itself.
+    """
+    table_for = lru_cache(maxsize=128)(_poisson_table)
+    step = max(_BLOCK_WEIGHTS // n_boot, 1)
+    current, sums = None, None
+    for batch in batches:
+        groups = batch["group"].to_numpy(zero_copy_only=False)
+        values, counts, salts = (batch[name].to_numpy() for name in ("value", "n", "salt"))
+        factors = np.stack([np.ones(len(batch)), values])
+        for start in range(0, len(batch), step):
+            block = slice(start, start + step)
+            points, n = _random_points(salts[block], n_boot + 1), counts[block]
+            weights = table_for(1).take(points)
+            for row in np.flatnonzero(n != 1):
+                weights[row] = table_for(int(n[row])).take(points[row])
+            weights[:, 0] = n
+            names = groups[block]
+            edges = [0, *np.flatnonzero(names[1:] != names[:-1]) + 1, len(names)]
+            for first, end in zip(edges, edges[1:]):
+                if names[first] != current:
+                    if current is not None:
+                        yield current, sums
+                    current, sums = names[first], 0
+                sums = sums + factors[:, block][:, first:end] @ weights[first:end]
+    if current is not None:
+        yield current, sums
+
+
+def _summarise_range(
+    groups: Iterator[tuple[str, np.ndarray]], shares: list[float]
+) -> Iterator[pa.RecordBatch]:
+    """The limits of the groups inside a range, and the sums of the two that may reach beyond it."""
+
+    def unfinished(name: str, sums: np.ndarray) -> list[tuple]:
+        return [(name, index, *pair, None, None) for index, pair in enumerate(sums.T.tolist())]
+
+    def finished(name: str, sums: np.ndarray) -> tuple:
+        sizes, totals = sums[:, 1:]
+        means = np.sort(totals[sizes > 0] / sizes[sizes > 0])
+        if not len(means):
+            return name, 0, *sums[:, 0], None, None
+        limits = np.interp(np.multiply(shares, len(means) - 1), np.arange(len(means)), means)
+        return name, 0, *sums[:, 0], *limits
+
+    first, last = next(groups, None), None
+    rows = unfinished(*first) if first else []
+    for group in groups:
+        if len(rows) >= _BLOCK_WEIGHTS:
+            yield pa.record_batch(list(zip(*rows)), schema=_SUMS)
+            rows = []
+        if last:
+            rows.append(finished(*last))
+        last = group
+    if rows := rows + (unfinished(*last) if last else []):
+        yield pa.record_batch(list(zip(*rows)), schema=_SUMS)

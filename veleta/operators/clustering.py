@@ -20,13 +20,13 @@ _SAME_POINT = 1e-24
 Centres = dict[int, list[float]]
 
 
-def climate_clusters(df: DataFrame, k: int = 5, unsettled_share: float = 0.008) -> DataFrame:
+def climate_clusters(df: DataFrame, k: int = 5) -> DataFrame:
     """Each city's four mean measures, its ``cluster_id`` and its ``distance`` to that centre.
 
     The means are standardised across cities, and a city that lacks one is left out. Lloyd's
     algorithm starts from ``k`` equal groups cut by temperature, so it needs no random seed and can
-    only improve on that split. It stops once at most ``unsettled_share`` of the cities have a
-    nearer centre. There are ``k`` clusters unless there are fewer distinct points.
+    only improve on that split. It runs until no city has a nearer centre. There are ``k`` clusters
+    unless there are fewer distinct points.
     """
     means = df.groupBy(CITY).agg(*[exact_mean(m).alias(name) for name, m in FEATURES.items()])
     points, n = _standardise(number_rows(means.dropna(), [*FEATURES, CITY]))
@@ -40,7 +40,7 @@ def climate_clusters(df: DataFrame, k: int = 5, unsettled_share: float = 0.008)
         seeds = _refill(points, centres, k)
         nearest = _nearest(seeds)
         moved_centres, n_moved = _regroup(points, nearest, cluster)
-        if len(seeds) == len(centres) and n_moved <= unsettled_share * n:
+        if len(seeds) == len(centres) and not n_moved:
             break
         cluster, centres = nearest, moved_centres
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veleta.functions.numbers import round_measure
+from veleta.functions.numbers import finite_or_null, round_measure
 from veleta.schemas import HUMIDITY, TEMPERATURE
 
 
@@ -20,19 +20,19 @@ def correlation_matrix(
     """
     n = F.sum("n")
 
-    def comovement(products: str, one: str, other: str) -> Column:
-        return F.sum(products) - F.sum(f"{one}.total") * F.sum(f"{other}.total") / n
+    def comovement(within: str, one: str, other: str) -> Column:
+        return F.sum(F.col(within) + F.col("n") * F.col(f"{one}_shift") * F.col(f"{other}_shift"))
 
     def spread(side: str) -> Column:
         varies = F.min(f"{side}.low") < F.max(f"{side}.high")
-        return F.when(varies, comovement(f"{side}.squares", side, side))
+        return F.when(varies, F.sqrt(comovement(f"{side}.squares", side, side)))
 
-    r = F.try_divide(comovement("products", "a", "b"), F.sqrt(spread("a") * spread("b")))
+    r = finite_or_null(F.try_divide(comovement("products", "a", "b"), spread("a") * spread("b")))
     r = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
     name_a, name_b = _sides(F.lit(list(columns)), len(columns))
     every_pair = df.sparkSession.range(0, len(columns) ** 2, numPartitions=1).toDF("pair")
     return (
-        every_pair.unionByName(_pair_sums(df, columns), allowMissingColumns=True)
+        every_pair.unionByName(_pair_moments(df, columns), allowMissingColumns=True)
         .groupBy(name_a.alias("measure_a"), name_b.alias("measure_b"))
         .agg(
             F.zeroifnull(n).alias("n_pairs"),
@@ -47,28 +47,35 @@ def _sides(per_column: Column, width: int) -> tuple[Column, Column]:
     return per_column[(pair / width).cast("int")], per_column[pair % width]
 
 
-def _pair_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sums, squares and products of each pair within each pattern of missing values.
+def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The central moments of each pair within each pattern of missing values, from one scan.
 
-    Rows that lack the same measures serve the same pairs, so one scan shares each measure's sums
-    among all its pairs. Values are taken from their column's mean, which keeps the sums precise.
+    Rows that lack the same measures serve the same pairs, so each measure's moments are shared
+    among all its pairs. A ``shift`` is the distance of a pattern's mean from that of the pair's own
+    rows; no other row, however extreme, has a part in it.
     """
-    means = df.agg(*map(F.avg, columns)).first()
     names = [f"x{index}" for index in range(len(columns))]
-    centred = df.select(*[F.col(c) - (mean or 0.0) for c, mean in zip(columns, means)]).toDF(*names)
     sides = [
-        f"struct(sum({x}) AS total, sum({x} * {x}) AS squares, min({x}) AS low, max({x}) AS high)"
+        f"struct(avg({x}) AS mean, regr_sxy({x}, {x}) AS squares, "
+        f"min({x}) AS low, max({x}) AS high)"
         for x in names
     ]
-    products = [f"sum({min(pair)} * {max(pair)})" for pair in product(names, repeat=2)]
-    patterns = centred.groupBy(*map(F.isnull, names)).agg(
+    products = [f"regr_sxy({min(pair)}, {max(pair)})" for pair in product(names, repeat=2)]
+    values = df.select(*columns).toDF(*names)
+    patterns = values.groupBy(*map(F.isnull, names)).agg(
         F.count("*").alias("n"),
         F.expr(f"array({', '.join(sides)}) AS sides"),
         F.expr(f"array({', '.join(products)}) AS products"),
     )
     a, b = _sides(F.col("sides"), len(columns))
+    of_pair = Window.partitionBy("pair")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(mean * F.col("n")).over(of_pair) / F.sum("n").over(of_pair)
+
     return (
         patterns.select("n", "sides", F.posexplode("products").alias("pair", "products"))
         .filter(F.isnotnull("products"))
         .select("pair", "n", "products", a.alias("a"), b.alias("b"))
+        .withColumns({f"{side}_shift": shift(F.col(f"{side}.mean")) for side in "ab"})
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.aggregates import varies
+from veleta.functions.aggregates import count_rows, varies
 from veleta.operators.ordering import running_totals
 from veleta.operators.skew import MAX_GROUP_ROWS, by_group_size
 from veleta.schemas import CITY, MEASURES
@@ -16,13 +16,17 @@ from veleta.schemas import CITY, MEASURES
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct ``value`` with its count ``n``; a null value counts 0.
 
     Counting happens before the shuffle and the value is part of the key, so a dominant group
-    shrinks to its distinct values and is spread over all tasks.
+    shrinks to its distinct values and is spread over all tasks. ``weight`` names a column of
+    earlier counts.
     """
-    return df.groupBy(*by, F.col(column).alias("value")).agg(F.count(column).alias("n"))
+    n = count_rows(F.isnotnull(column), weight)
+    return df.groupBy(*by, F.col(column).alias("value")).agg(n.alias("n"))
 
 
 def rank_values(counts: DataFrame, by: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:

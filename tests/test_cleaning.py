@@ -99,3 +99,11 @@ def test_the_cleaned_preview_looks_past_a_long_run_of_repeats(spark):
     preview = lookups.preview_stages(raw)
     assert ids_of(preview.filter(F.col("stage") == "raw")) == [1, 2, 3, 4, 5]
     assert ids_of(preview.filter(F.col("stage") == "cleaned")) == [1, 1501, 1502, 1503, 1504]
+
+
+def test_a_flood_of_equal_junk_rows_stays_spread_over_tasks(spark, as_if_large):
+    rows = [{"temperatura": str(i % 700) if i % 3 else "n/a"} for i in range(3_000)]
+    rejects = cleaning.cleaning_rejects(raw_observations(spark, rows).repartition(6))
+    junk = F.count_if(F.col("reason") == "non_numeric")
+    per_task = [n for _, n in rows_of(rejects.groupBy(F.spark_partition_id()).agg(junk))]
+    assert sum(per_task) == 1_000 and max(per_task) < 300

@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veleta.conventions import Conventions
 from veleta.functions.aggregates import first_row
 from veleta.functions.labels import value_label
 from veleta.operators.bootstrap import measure_confidence
 from veleta.operators.ordering import number_rows
-from veleta.schemas import CITY, HUMIDITY, PRESSURE, STORED_ORDER, TEMPERATURE, WIND
-
-# The unit written after each charted measure.
-UNITS = {TEMPERATURE: "°C", HUMIDITY: "%", WIND: " m/s", PRESSURE: " hPa"}
+from veleta.schemas import CITY, HUMIDITY, STORED_ORDER, TEMPERATURE
 
 
 def with_value_labels(
-    df: DataFrame, column: str, digits: int = 1, suffix: str | None = None, units: str = "metric"
+    df: DataFrame, column: str, digits: int = 1, suffix: str | None = None, units: str | None = None
 ) -> DataFrame:
     """Add ``<column>_label``: the value with fixed decimals and its unit."""
+    units = units or Conventions.of(df.sparkSession).units
     return df.withColumn(f"{column}_label", value_label(F.col(column), digits, suffix, units))
 
 
@@ -37,11 +36,20 @@ def bar_means(
 
 
 def bar_chart(
-    df: DataFrame, measures: Sequence[str], order_by: Sequence[str] = STORED_ORDER
+    df: DataFrame,
+    measures: Sequence[str],
+    order_by: Sequence[str] = STORED_ORDER,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The city bars of :func:`bar_means` with their labels and 95% error bars."""
-    errors = measure_confidence(df, measures).select(CITY, "measure", "ci_low", "ci_high")
-    unit = F.coalesce(*[F.when(F.col("measure") == name, UNITS.get(name, "")) for name in measures])
+    """The city bars of :func:`bar_means` with their labels and 95% error bars.
+
+    Pass ``counts`` if the rows are already counted, as ``n``, by city and the ``measures``.
+    """
+    sample, weight = (df, None) if counts is None else (counts, "n")
+    intervals = measure_confidence(sample, measures, weight)
+    errors = intervals.select(CITY, "measure", "ci_low", "ci_high")
+    suffix = Conventions.of(df.sparkSession).suffix
+    unit = F.coalesce(*[F.when(F.col("measure") == name, suffix(name)) for name in measures])
     return (
         bar_means(df, measures, order_by=order_by)
         .join(errors, [CITY, "measure"], "left")
@@ -52,8 +60,9 @@ def bar_chart(
 def scatter_points(df: DataFrame, x: str = TEMPERATURE, y: str = HUMIDITY) -> DataFrame:
     """The rows that have both measures, with a label for each."""
     points = df.filter(F.isnotnull(x) & F.isnotnull(y))
+    conventions = Conventions.of(df.sparkSession)
     for measure in (x, y):
-        points = with_value_labels(points, measure, suffix=UNITS.get(measure, ""))
+        points = with_value_labels(points, measure, suffix=conventions.suffix(measure))
     return points
 
 

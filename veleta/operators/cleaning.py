@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veleta.conventions import Conventions
 from veleta.functions.aggregates import first_row
 from veleta.functions.bands import temperature_category
 from veleta.functions.numbers import finite_or_null, to_number, to_numbers
@@ -94,18 +95,26 @@ def count_duplicates(df: DataFrame, on: Sequence[str] = OBSERVATION_KEY) -> Data
     return groups.agg(F.zeroifnull(F.sum(F.col("count") - 1)).alias("n_duplicates"))
 
 
-def enrich(df: DataFrame, lang: str = "es") -> DataFrame:
-    """Add the UTC weekday and the temperature band."""
+def enrich(
+    df: DataFrame, lang: str | None = None, cuts: Sequence[float] | None = None
+) -> DataFrame:
+    """Add the UTC weekday and the temperature band, by default in the session's conventions."""
+    conventions = Conventions.of(df.sparkSession)
     return df.withColumns(
         {
-            WEEKDAY: weekday_name(F.col(EVENT_TIME), lang),
-            CATEGORY: temperature_category(F.col(TEMPERATURE)),
+            WEEKDAY: weekday_name(F.col(EVENT_TIME), lang or conventions.weekday_lang),
+            CATEGORY: temperature_category(F.col(TEMPERATURE), cuts or conventions.band_cuts),
         }
     )
 
 
 def usable_observations(raw: DataFrame) -> DataFrame:
-    """The complete rows with a numeric temperature, typed but not yet free of repeats."""
+    """The complete rows with a numeric temperature, typed but not yet free of repeats.
+
+    Rows without a ``batch_id`` column, such as those loaded from files, form batch 0.
+    """
+    if "batch_id" not in raw.columns:
+        raw = raw.withColumn("batch_id", F.lit(0).cast("long"))
     return raw.select(*IDS, *DATA_COLUMNS).transform(drop_incomplete).transform(coerce_numeric)
 
 
@@ -160,7 +169,7 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """The raw rows that cleaning drops, with a ``reason`` and, for repeats, ``kept_obs_id``.
 
     Rows look up their first copy rather than being ranked in a window, so a huge group of copies
-    is spread over many tasks.
+    is spread over many tasks. Defective rows need no lookup and are never shuffled.
     """
     repeated = materialize(
         first_copies(usable_observations(raw).drop("batch_id"))
@@ -174,12 +183,13 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     )
     numbers = {f"_{name}": number for name, number in _as_numbers(raw, MEASURES).items()}
     typed = [f"_{name}" if name in MEASURES else name for name in DATA_COLUMNS]
-    checked = raw.withColumns({**numbers, "reason": _defect(raw)})
-    hashed = checked.withColumn("_hash", F.xxhash64(*typed))
+    usable = raw.filter(_defect(raw).isNull()).withColumns(numbers)
+    hashed = usable.withColumn("_hash", F.xxhash64(*typed))
     repeats_it = (F.col("obs_id") > F.col("kept_obs_id")) & (F.struct(*typed) == F.col("_kept"))
-    return (
+    duplicates = (
         lookup_join(hashed, repeated, ["_hash"], where=repeats_it, sizes=repeated)
-        .withColumn("reason", F.coalesce("reason", F.when(F.isnotnull("kept_obs_id"), "duplicate")))
-        .filter(F.isnotnull("reason"))
-        .select(*raw.columns, "reason", "kept_obs_id")
+        .filter(F.isnotnull("kept_obs_id"))
+        .select(*raw.columns, F.lit("duplicate").alias("reason"), "kept_obs_id")
     )
+    defective = raw.withColumn("reason", _defect(raw)).filter(F.isnotnull("reason"))
+    return duplicates.unionByName(defective, allowMissingColumns=True)

@@ -57,20 +57,25 @@ def daytime_or_all(df: DataFrame, start: int = FIRST_HOUR, end: int = LAST_HOUR)
     return with_daytime_flags(df, start, end).filter("in_daytime").drop("in_daytime")
 
 
-def refine_history(
-    history: DataFrame,
-    offset_hours: int = LOCAL_OFFSET_HOURS,
-    start: int = FIRST_HOUR,
-    end: int = LAST_HOUR,
-) -> DataFrame:
-    """City, temperature, humidity and times of the rows that the daytime analysis uses.
+def timed_history(history: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """City, temperature, humidity and the times on both clocks, of every row.
 
     An event time stored as text is parsed, and fails the job if it is no time.
     """
     rows = history.select(*IDS, CITY, TEMPERATURE, HUMIDITY, EVENT_TIME)
     if dict(rows.dtypes)[EVENT_TIME] == "string":
         rows = rows.withColumn(EVENT_TIME, parse_timestamp(F.col(EVENT_TIME)))
-    return daytime_or_all(with_hours_of_day(rows, offset_hours), start, end)
+    return with_hours_of_day(rows, offset_hours)
+
+
+def refine_history(
+    history: DataFrame,
+    offset_hours: int = LOCAL_OFFSET_HOURS,
+    start: int = FIRST_HOUR,
+    end: int = LAST_HOUR,
+) -> DataFrame:
+    """The rows of :func:`timed_history` that the daytime analysis uses."""
+    return daytime_or_all(timed_history(history, offset_hours), start, end)
 
 
 def hour_distribution(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The numbers behind histograms, density curves and box plots."""
+"""The numbers behind histograms, density curves and box plots.
+
+``weight`` names a column that says for how many rows each one stands. With it, one table of counted
+values serves all three charts.
+"""
 
 import math
 from fractions import Fraction
@@ -6,6 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veleta.conventions import Conventions
+from veleta.functions.aggregates import count_rows
 from veleta.functions.bands import band_order, temperature_category
 from veleta.functions.numbers import number_array
 from veleta.operators.quantiles import QUARTILES, rank_values, ranked_quartiles, value_counts
@@ -26,7 +32,9 @@ def _least_double_from(edge: Fraction) -> float:
     return nearest if Fraction(repr(nearest)) >= edge else math.nextafter(nearest, math.inf)
 
 
-def histogram(df: DataFrame, column: str = TEMPERATURE, bins: int = 5) -> DataFrame:
+def histogram(
+    df: DataFrame, column: str = TEMPERATURE, bins: int = 5, weight: str | None = None
+) -> DataFrame:
     """Edges and counts of equal-width bins from the least to the greatest value.
 
     A bin includes its lower edge, and the last also its upper one. Edges are exact decimals, so a
@@ -42,7 +50,7 @@ def histogram(df: DataFrame, column: str = TEMPERATURE, bins: int = 5) -> DataFr
     low, high = Fraction(repr(least)) - margin, Fraction(repr(greatest)) + margin
     edges = [low + (high - low) * i / bins for i in range(bins + 1)]
 
-    reaching = [F.count_if(F.col(column) >= _least_double_from(edge)) for edge in edges[:-1]]
+    reaching = [count_rows(F.col(column) >= _least_double_from(e), weight) for e in edges[:-1]]
     counts = [own - later for own, later in zip(reaching, [*reaching[1:], 0])]
     index, edge = F.col("index"), number_array([float(edge) for edge in edges], "double")
     return (
@@ -58,7 +66,11 @@ def histogram(df: DataFrame, column: str = TEMPERATURE, bins: int = 5) -> DataFr
 
 
 def density_curve(
-    df: DataFrame, column: str = TEMPERATURE, points: int = 200, bins: int = 5
+    df: DataFrame,
+    column: str = TEMPERATURE,
+    points: int = 200,
+    bins: int = 5,
+    weight: str | None = None,
 ) -> DataFrame:
     """A Gaussian kernel density on an even grid over the column's range, by Scott's rule.
 
@@ -67,9 +79,7 @@ def density_curve(
     values give no rows.
     """
     spark = df.sparkSession
-    n, least, greatest, deviation = df.agg(
-        F.count(column), F.min(column), F.max(column), F.stddev_samp(column)
-    ).first()
+    n, least, greatest, deviation = _extent(df, column, weight)
     if least == greatest or not deviation:
         numbers = dict.fromkeys((column, "bandwidth", "density", "scaled_count"), DOUBLE)
         return empty_table(spark, schema_of(point=INT, **numbers))
@@ -83,7 +93,7 @@ def density_curve(
     reached = F.sequence(nearest_point(-_KERNEL_REACH), nearest_point(_KERNEL_REACH))
     distance = (grid_value - F.col("value")) / bandwidth
     kernels = (
-        value_counts(df.filter(F.isnotnull(column)), column)
+        value_counts(df.filter(F.isnotnull(column)), column, weight=weight)
         .withColumn("point", F.explode(reached))
         .select("point", (F.col("n") * F.exp(-distance * distance / 2)).alias("height"))
     )
@@ -99,6 +109,19 @@ def density_curve(
     )
 
 
+def _extent(df: DataFrame, column: str, weight: str | None) -> tuple:
+    """The number of values, the least, the greatest and their sample deviation."""
+    value = F.col(column)
+    extent = count_rows(value.isNotNull(), weight), F.min(value), F.max(value)
+    if not weight:
+        return df.agg(*extent, F.stddev_samp(value)).first()
+    n, least, greatest, total = df.agg(*extent, F.sum(value * F.col(weight))).first()
+    if least == greatest:
+        return n, least, greatest, None
+    squares = df.agg(F.sum((value - total / n) ** 2 * F.col(weight))).first()[0]
+    return n, least, greatest, math.sqrt(squares / (n - 1))
+
+
 def fences(q25, q75, reach: float = WHISKER_REACH):
     """The low and the high fence of a box, for quartiles given as columns, arrays or numbers."""
     margin = reach * (q75 - q25)
@@ -114,7 +137,13 @@ def _outlier_side(value: Column) -> Column:
 
 def _with_band(df: DataFrame, column: str) -> DataFrame:
     rows = df.filter(F.isnotnull(TEMPERATURE) & F.isnotnull(column))
-    return rows.withColumn(CATEGORY, temperature_category(F.col(TEMPERATURE)))
+    cuts = Conventions.of(df.sparkSession).band_cuts
+    return rows.withColumn(CATEGORY, temperature_category(F.col(TEMPERATURE), cuts))
+
+
+def rank_by_band(df: DataFrame, column: str = TEMPERATURE, weight: str | None = None) -> DataFrame:
+    """Each band's distinct values in order. Boxes and outliers can share them as ``ranked``."""
+    return rank_values(value_counts(_with_band(df, column), column, [CATEGORY], weight), [CATEGORY])
 
 
 def _boxes(ranked: DataFrame, reach: float) -> DataFrame:
@@ -126,12 +155,17 @@ def _boxes(ranked: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, column: str = TEMPERATURE, reach: float = WHISKER_REACH) -> DataFrame:
+def box_stats(
+    df: DataFrame,
+    column: str = TEMPERATURE,
+    reach: float = WHISKER_REACH,
+    ranked: DataFrame | None = None,
+) -> DataFrame:
     """Per non-empty temperature band: count, quartiles, whiskers and the number of outliers.
 
     A whisker ends at the furthest value inside the fence, but never inside the box.
     """
-    ranked = rank_values(value_counts(_with_band(df, column), column, [CATEGORY]), [CATEGORY])
+    ranked = rank_by_band(df, column) if ranked is None else ranked
     inside = _outlier_side(F.col("value")).isNull()
     inlier = F.when(inside, F.col("value"))
     return (
@@ -149,11 +183,14 @@ def box_stats(df: DataFrame, column: str = TEMPERATURE, reach: float = WHISKER_R
 
 
 def box_outliers(
-    df: DataFrame, column: str = TEMPERATURE, reach: float = WHISKER_REACH
+    df: DataFrame,
+    column: str = TEMPERATURE,
+    reach: float = WHISKER_REACH,
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """The rows beyond a fence of their temperature band, with the ``side`` and both fences."""
     rows = _with_band(df, column)
-    ranked = rank_values(value_counts(rows, column, [CATEGORY]), [CATEGORY])
+    ranked = rank_by_band(df, column) if ranked is None else ranked
     side = _outlier_side(F.col(column)).alias("side")
     return (
         rows.join(_boxes(ranked, reach), CATEGORY)

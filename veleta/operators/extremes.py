@@ -1,8 +1,6 @@
 """The single observations that hold a record: hottest, coldest, most humid and so on."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,37 +57,44 @@ def record_holders(
     )
 
 
-def _overall_extremes(
-    df: DataFrame, names: Sequence[str], columns: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Find the record values first, then break ties among only the rows that reach them.
-
-    The first scan reads plain numbers, and the second skips the row groups that hold no record.
-    """
-    wanted = [EXTREMES[name] for name in names]
-    records = df.agg(*[F.min(F.col(m) * factor) * factor for m, factor in wanted]).first()
-    matches = [F.col(measure) == record for (measure, _), record in zip(wanted, records)]
-    return record_holders(df.filter(reduce(operator.or_, matches)), names, columns, (), order_by)
-
-
 def snapshot_extremes(df: DataFrame, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The hottest, the coldest and the most humid observation."""
-    return _overall_extremes(df, ("hottest", "coldest", "most_humid"), ("obs_id", CITY), order_by)
+    names = ("hottest", "coldest", "most_humid")
+    return record_holders(df, names, ("obs_id", CITY), order_by=order_by)
 
 
 def wind_pressure_extremes(df: DataFrame, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The windiest observation and the one with the highest pressure."""
-    return _overall_extremes(df, ("windiest", "highest_pressure"), ("obs_id", CITY), order_by)
+    return record_holders(df, ("windiest", "highest_pressure"), ("obs_id", CITY), order_by=order_by)
 
 
 def daytime_extremes(daytime: DataFrame) -> DataFrame:
     """The hottest, coldest, most and least humid row of a refined history; the earliest wins."""
     names = ("hottest", "coldest", "most_humid", "least_humid")
     columns = ("obs_id", CITY, TEMPERATURE, HUMIDITY, EVENT_TIME)
-    return _overall_extremes(daytime, names, columns, EVENT_ORDER).drop("measure_value")
+    return record_holders(daytime, names, columns, order_by=EVENT_ORDER).drop("measure_value")
 
 
 def city_records(df: DataFrame) -> DataFrame:
     """Every city's own six extremes and when they occurred."""
     records = record_holders(df, columns=("obs_id", EVENT_TIME), by=[CITY])
     return records.select(CITY, "extreme", "obs_id", "measure_value", EVENT_TIME)
+
+
+def records_after(before: DataFrame, added: DataFrame) -> DataFrame:
+    """Every city's extremes over both tables, with the ``previous_value`` over ``before`` alone.
+
+    Between rows with equal ids, the one of ``before`` keeps a record.
+    """
+    columns = (CITY, *STORED_ORDER, EVENT_TIME, TEMPERATURE, HUMIDITY, WIND, PRESSURE)
+    rows = before.select(*columns, F.lit(False).alias("is_new"))
+    rows = rows.union(added.select(*columns, F.lit(True)))
+    holders = record_holders(rows, columns=(*STORED_ORDER, EVENT_TIME), by=[CITY, "is_new"])
+    value = F.col("measure_value")
+    lowest = [name for name, (_, factor) in EXTREMES.items() if factor == _LOWEST]
+    rank = F.when(F.col("extreme").isin(lowest), value).otherwise(-value)
+    best = F.min(F.struct(rank, *STORED_ORDER, "is_new", value, EVENT_TIME)).alias("best")
+    previous = F.max(F.when(~F.col("is_new"), value)).alias("previous_value")
+    shown = [f"best.{name}" for name in (*STORED_ORDER, "measure_value", EVENT_TIME)]
+    records = holders.groupBy(CITY, "extreme").agg(best, previous)
+    return records.select(CITY, "extreme", *shown, "previous_value")

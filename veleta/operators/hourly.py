@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veleta.conventions import Conventions
 from veleta.functions.aggregates import exact_mean
 from veleta.functions.labels import value_label
 from veleta.functions.numbers import round_measure
@@ -40,9 +41,10 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
     return hours.agg(*means, F.count("*").alias("conteo"))
 
 
-def hourly_temperature_series(profile: DataFrame, units: str = "metric") -> DataFrame:
+def hourly_temperature_series(profile: DataFrame, units: str | None = None) -> DataFrame:
     """The labelled points of the temperature-by-hour chart, from :func:`hourly_profile`."""
     mean = F.col(_MEANS[TEMPERATURE])
+    units = units or Conventions.of(profile.sparkSession).units
     label = value_label(mean, units=units).alias("label")
     return profile.filter(F.isnotnull("hora")).select("hora", mean, label)
 

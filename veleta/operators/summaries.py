@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veleta.conventions import Conventions
 from veleta.functions.aggregates import exact_mean, exact_stddev, first_row, sample_stddev
 from veleta.functions.bands import BANDS, band_order, temperature_category
 from veleta.functions.numbers import round_measure
@@ -99,7 +100,8 @@ def city_counts(df: DataFrame) -> DataFrame:
 
 def category_counts(df: DataFrame) -> DataFrame:
     """Rows per non-empty band, with ``pos`` from the most frequent; ties go to the colder band."""
-    band = temperature_category(F.col(TEMPERATURE)).alias(CATEGORY)
+    cuts = Conventions.of(df.sparkSession).band_cuts
+    band = temperature_category(F.col(TEMPERATURE), cuts).alias(CATEGORY)
     counts = df.filter(F.isnotnull(TEMPERATURE)).groupBy(band).agg(F.count("*").alias("n_rows"))
     return first_rows(counts, [-F.col("n_rows"), band_order(F.col(CATEGORY))], len(BANDS))
 

@@ -37,6 +37,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some other settings, which no user of the original sees."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
     """Fit the number of shuffle partitions to the input, unless the session has set it already."""
     if spark.conf.get(PARTITIONS_SETTING, None) is None:
@@ -102,6 +107,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
     The lineage stays, so whatever a lost executor held is computed again.
     """
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         yield df

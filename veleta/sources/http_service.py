@@ -3,11 +3,13 @@
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.conventions import Conventions
 from veleta.functions.times import utc_now
 from veleta.schemas import REPLIES
 from veleta.sources.service import PASSING_ERRORS, SERVER_ERRORS, TOO_MANY_REQUESTS, RetryPolicy
@@ -81,22 +83,24 @@ class HttpService:
     max_concurrency: int = 8
     open_transport: Callable[[], Transport] = HttpTransport
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], datetime] = utc_now
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "HttpService":
-        """The endpoint that the session's settings name."""
+        """The endpoint, units and language that the session's settings name."""
         url, api_key = (spark.conf.get(name, None) for name in (URL_SETTING, KEY_SETTING))
         if not (url and api_key):
             raise ValueError(f"Set {URL_SETTING} and {KEY_SETTING} to reach the weather service")
         lanes = spark.conf.get(CONCURRENCY_SETTING, str(cls.max_concurrency))
-        return cls(url, api_key, max_concurrency=int(lanes))
+        conventions = Conventions.of(spark)
+        return cls(url, api_key, conventions.units, conventions.lang, max_concurrency=int(lanes))
 
     def replies(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             transport = self.open_transport()
             for batch in batches:
                 rows = [
-                    (request_id, attempt, *reply, utc_now())
+                    (request_id, attempt, *reply, self.clock())
                     for request_id, city in zip(batch["request_id"], batch["city_query"])
                     for attempt, reply in enumerate(self._attempts(transport, city, policy), 1)
                 ]

@@ -1,7 +1,10 @@
 """Streams end with the batch answer whatever the arrival order, stops and repeats."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from operator import add
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,16 +14,19 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_tables
 from tests.comparing import assert_same_table, run_sql
 from tests.fake_service import counting_service
-from tests.samples import MONDAY_1PM, arrow_table, payload, rows_of, table
+from tests.samples import MONDAY_1PM, arrow_table, ids_of, payload, rows_of, table
 from veleta import schemas
 from veleta.functions.times import utc_now
 from veleta.jobs import all_jobs, sql
 from veleta.jobs.context import Run
 from veleta.operators import polling
+from veleta.operators.hourly import hourly_details
+from veleta.plans import storage
 from veleta.sources import tables
-from veleta.sources.datasets import INPUT_SCHEMAS, stream_table, table_path
+from veleta.sources.datasets import INPUT_SCHEMAS, read_table, stream_table, table_path
 from veleta.sources.store import Store
 from veleta.streaming import live_tables, monitor
+from veleta.streaming.runner import SMALL_STATE, start_stream
 
 SOURCES = {
     "monitor_cities_stream": "monitor_polls",
@@ -104,6 +110,58 @@ def test_a_failed_poll_is_recorded_and_stops_nothing(spark, store, as_if_large):
     ]
 
 
+def test_logged_readings_get_ids_beyond_those_of_the_older_log(spark, store, sample_dir):
+    store.adopt(tables.MONITOR_LOG, table_path(sample_dir, "monitor_log"))
+    polls, sessions = (read_table(spark, sample_dir, f"monitor_{n}") for n in ("polls", "sessions"))
+    monitor.append_monitor_log(store, polls.filter("tick < 3"), sessions)
+    before = rows_of(store.read(tables.MONITOR_LOG), "obs_id", *monitor.POLL_KEY)
+    assert monitor.append_monitor_log(Store(spark, store.root), polls, sessions)
+    after = rows_of(store.read(tables.MONITOR_LOG), "obs_id", *monitor.POLL_KEY)
+    assert set(before) < set(after) and len({row[0] for row in after}) == len(after)
+    assert ids_of(hourly_details(store.read(tables.MONITOR_LOG))) == [row[0] for row in after]
+
+
+def test_batches_neither_open_nor_rewrite_the_dates_they_do_not_touch(spark, store, tmp_path):
+    def arrives(temperature, day):
+        reading = {"ciudad": "Cali", "temperatura": temperature, schemas.EVENT_TIME: day}
+        deliver(tmp_path, "monitor_log", [reading])
+        query.processAllAvailable()
+
+    tuesday, n_batches = MONDAY_1PM + timedelta(days=1), storage.MAX_WRITES_PER_DATE + 2
+    deliver(tmp_path, "monitor_log", [])
+    readings = stream_table(spark, tmp_path, "monitor_log")
+    query = live_tables.city_hour_series_stream(store, readings, every_s=0.05)
+    try:
+        arrives(30.0, MONDAY_1PM)
+        # With Monday's folders out of reach, any look at them would fail the stream.
+        mondays = sorted(Path(store.root).rglob("event_date=2024-01-01"))
+        hidden = [folder.rename(folder.with_name("_hidden")) for folder in mondays]
+        for batch in range(n_batches):
+            arrives(float(batch), tuesday)
+    finally:
+        query.stop()
+    for folder, name in zip(hidden, mondays, strict=True):
+        folder.rename(name)
+    assert len(mondays) == 2 and sorted(Path(store.root).rglob("event_date=2024-01-01")) == mondays
+    series = rows_of(store.read(live_tables.CITY_HOUR_SERIES), "hour_start", "n_readings")
+    assert series == [(MONDAY_1PM, 1), (tuesday, n_batches)]
+    distinct = live_tables.DISTINCT_TEMPERATURES
+    assert store.writes_per_date(distinct) == {"2024-01-01": 1, "2024-01-02": 2}
+    assert len(store.obsolete_folders(distinct)) == storage.MAX_WRITES_PER_DATE
+
+
+def test_a_streams_settings_never_reach_the_shared_session(spark, store, tmp_path, monkeypatch):
+    def note_setting(batch):
+        seen.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    deliver(tmp_path, "monitor_log", [{"obs_id": 1}])
+    seen, readings = [], stream_table(spark, tmp_path, "monitor_log")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.conf), "set", pytest.fail)
+        start_stream(store, "own", readings, note_setting, settings=SMALL_STATE).awaitTermination()
+    assert seen == ["4"] and spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_sessions_have_as_many_polls_as_fit(spark):
     settings = [(30, 120), (1, 20), (1, 25), (1, 120), (None, None), (-1, -1), (400, 1)]
     rows = [(i, 1, MONDAY_1PM, *setting) for i, setting in enumerate(settings)]
@@ -120,14 +178,30 @@ def test_the_live_monitor_polls_each_tick_once_across_restarts(spark, store):
     cities = table(spark, schemas.CITIES, [(1, "Bogota"), (2, "500")])
     sessions = polling.sessions_for(cities, minutes=1, interval_s=20, start=MONDAY_1PM)
     for elapsed_s, made, finished in ((-1, 0, False), (0, 2, False), (19, 2, False), (45, 6, True)):
-        live = monitor.LiveMonitor(store, service, sessions, cities)
+        live = monitor.LiveMonitor(store, service, sessions, cities, catch_up=True)
         live.poll_due(MONDAY_1PM + timedelta(seconds=elapsed_s))
         assert (calls.value, live.finished) == (made, finished)
-    logged = rows_of(store.read(tables.MONITOR_LOG), "ciudad", "tick")
-    assert logged == [("Bogota", tick) for tick in range(3)]
+    logged = rows_of(store.read(tables.MONITOR_LOG), "ciudad", "tick", "obs_id")
+    assert logged == [("Bogota", tick, tick + 1) for tick in range(3)]
     assert rows_of(store.read(tables.FAILED_POLLS), "http_status") == [(500,)] * 3
 
 
+def test_a_resumed_monitor_keeps_its_interval_and_stamps_each_reply(spark, store):
+    def at(seconds):
+        return MONDAY_1PM + timedelta(seconds=seconds)
+
+    service, calls = counting_service(spark)
+    cities = table(spark, schemas.CITIES, [(1, "Bogota")])
+    sessions = polling.sessions_for(cities, minutes=1, interval_s=20, start=MONDAY_1PM)
+    for elapsed_s, made in ((0, 1), (500, 2), (519, 2), (520, 3), (900, 3)):
+        answering = replace(service, clock=partial(add, at(elapsed_s), timedelta(seconds=1)))
+        live = monitor.LiveMonitor(store, answering, sessions, cities)
+        live.poll_due(at(elapsed_s))
+        assert (calls.value, live.finished) == (made, made == 3)
+    logged = rows_of(store.read(tables.MONITOR_LOG), "tick", schemas.FETCHED_AT)
+    assert logged == [(0, at(1)), (1, at(501)), (2, at(521))]
+
+
 def test_the_live_monitor_waits_for_each_tick_and_stops_on_time(spark, store):
     service, calls = counting_service(spark)
     cities = table(spark, schemas.CITIES, [(1, "Bogota")])

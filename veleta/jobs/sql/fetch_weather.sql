@@ -1,2 +1,3 @@
 -- uses: responses
-SELECT request_id, http_status, body, outcome FROM responses WHERE attempts = 1
+SELECT request_id, http_status, body, replace(outcome, 'retries_exhausted', 'retryable') AS outcome
+FROM responses WHERE attempts = 1

@@ -67,26 +67,45 @@ def _ticks_due_by(moment: datetime) -> Column:
     return F.greatest(F.lit(0), F.least("n_due", begun))
 
 
-def poll_schedule(
-    sessions: DataFrame,
-    cities: DataFrame,
-    after: datetime | None = None,
-    until: datetime | None = None,
-) -> DataFrame:
-    """One row per due poll, optionally only those due later than ``after`` and by ``until``."""
-    first, last = F.col("first"), F.col("last")
-    spans = (
+def with_progress(sessions: DataFrame, progress: DataFrame) -> DataFrame:
+    """The planned sessions that have polls left, with ``next_tick`` and its time, ``next_due``.
+
+    ``progress`` has the ``next_tick`` and ``last_beat`` of each session that has begun. A session
+    that is behind its schedule still waits a whole interval between two polls.
+    """
+    tick = F.zeroifnull("next_tick").cast("long")
+    rested = F.timestamp_add("second", F.col("interval_s"), "last_beat")
+    return (
         with_poll_plan(sessions)
-        .withColumn("first", _ticks_due_by(after) if after else F.lit(0).cast("long"))
-        .withColumn("last", (_ticks_due_by(until) if until else F.col("n_due")) - 1)
-        .filter(first <= last)
+        .join(progress, "session_id", "left")
+        .filter(tick < F.col("n_due"))
+        .withColumns({"next_tick": tick, "next_due": F.greatest(due_time(tick), rested)})
     )
+
+
+def next_polls(pending: DataFrame, cities: DataFrame, now: datetime, catch_up: bool) -> DataFrame:
+    """The polls to make at ``now``: one per session of :func:`with_progress`, or all overdue."""
+    tick, is_time = F.col("next_tick"), F.col("next_due") <= utc_literal(now)
+    last = _ticks_due_by(now) - 1 if catch_up else F.when(is_time, tick)
+    return _expand(pending.withColumns({"first": tick, "last": last}), cities)
+
+
+def poll_schedule(sessions: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per poll that the sessions call for."""
+    ticks = {"first": F.lit(0).cast("long"), "last": F.col("n_due") - 1}
+    return _expand(with_poll_plan(sessions).withColumns(ticks), cities)
+
+
+def _expand(planned: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row for each tick of a session from ``first`` to ``last``."""
+    first, last = F.col("first"), F.col("last")
+    spans = planned.filter(first <= last)
     block = F.col("block")
     block_end = F.least(last, block + _TICKS_PER_BLOCK - 1)
     return (
         lookup_join(spans, cities, ["city_id"])
         .withColumn("block", F.explode(F.sequence(first, last, F.lit(_TICKS_PER_BLOCK))))
-        .repartition(sessions.sparkSession.sparkContext.defaultParallelism, "session_id", "block")
+        .repartition(planned.sparkSession.sparkContext.defaultParallelism, "session_id", "block")
         .withColumn("tick", F.explode(F.sequence(block, block_end)))
         .select(
             "session_id",

@@ -28,11 +28,12 @@ def add_batches(store: Store, raw: DataFrame) -> int:
     batches of finished updates count as added, so a stop in between loses and doubles nothing.
     Returns the number of batches added.
     """
-    counted = store.read(COUNTED_BATCHES).filter(F.col("update").isin(sorted(store.runs(TOTALS))))
+    unfinished = sorted(store.runs(COUNTED_BATCHES) - store.runs(TOTALS))
+    counted = store.read(COUNTED_BATCHES).filter(~F.col("update").isin(unfinished))
     new = lookup_join(raw, counted, ["batch_id"]).filter(F.isnull("update"))
     update = uuid.uuid4().hex
     batches = new.select("batch_id", F.lit(update).alias("update")).distinct()
-    added = store.append(COUNTED_BATCHES, batches)
+    added = store.append(COUNTED_BATCHES, batches, update)
     if added:
         moments = city_moments(clean_observations(new, per_batch=True))
         store.replace(TOTALS, merge_moments(store.read(TOTALS), moments), update)

@@ -1,7 +1,7 @@
 """Keeping the snapshot and the history: replace, append, update, merge, backfill and compact."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
@@ -24,16 +24,16 @@ from veleta.schemas import (
     OBSERVATION_KEY,
     STORED_ORDER,
 )
-from veleta.session import fits_broadcast, materialize
-from veleta.sources.store import Store, Table
+from veleta.session import cached, fits_broadcast, materialize
+from veleta.sources.store import Store, Table, date_name
 from veleta.sources.tables import CURRENT_CONDITIONS, HISTORY, SNAPSHOT
 
 # The city under watch, and the note that marks its first snapshot row.
 MONITORED_CITY = "Bogota"
 MONITORED_NOTE = "Condiciones monitoreadas"
 
-# Rows that span more dates than this are compared with the whole table.
-_MAX_LISTED_DATES = 1000
+# A date whose rows lie in this many writes is gathered into one by the next batch that touches it.
+MAX_WRITES_PER_DATE = 16
 
 
 class NoObservationsError(LookupError):
@@ -142,45 +142,49 @@ def upsert_current_conditions(store: Store, cleaned: DataFrame) -> DataFrame:
     return changes
 
 
-def stored_on_same_dates(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The part of a table that can hold copies of ``rows``: only their event dates are read."""
-    stored = store.read(table)
-    if not (table.dated_by and store.is_written(table)):
-        return stored
-    seen = rows.select(F.col(table.dated_by).cast("date").cast("string")).distinct()
-    dates = [day for (day,) in seen.take(_MAX_LISTED_DATES + 1)]
-    if len(dates) > _MAX_LISTED_DATES:
-        return stored
-    listed = F.col(EVENT_DATE).isin([F.lit(day).cast("date") for day in dates if day])
-    return stored.filter(listed | F.isnull(EVENT_DATE) if None in dates else listed)
+def dates_touched(table: Table, rows: DataFrame) -> list[str] | None:
+    """The dates of a table that can hold copies of ``rows``, or ``None`` if it is not dated."""
+    if not table.dated_by:
+        return None
+    return [day for (day,) in rows.select(date_name(F.col(table.dated_by))).distinct().collect()]
 
 
-def missing_rows(store: Store, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """One of ``rows`` for each value of ``on`` that the table lacks; nulls compare equal.
+def missing_rows(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """One of ``rows`` for each value of ``on`` that ``stored`` lacks; nulls compare equal.
 
     A small batch first narrows the stored rows to its own keys where they lie, so that the table
     is not shuffled for it.
     """
-    new = rows.dropDuplicates(list(on))
-    if store.is_written(table):
-        key = F.struct(*on)
-        # Rows from before the table had these columns would all meet in one task.
-        keyed = stored_on_same_dates(store, table, rows).dropna("all", subset=list(on))
-        held = keyed.select(key.alias("_held"))
-        offered = rows.select(*on).distinct()
-        if fits_broadcast(offered):
-            held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")
-        new = new.join(held, key == F.col("_held"), "left_anti")
-    return new
-
-
-def insert_missing(store: Store, table: Table, rows: DataFrame, on: Sequence[str]) -> int:
-    """Append the :func:`missing_rows` and return how many.
+    key = F.struct(*on)
+    # Rows from before the table had these columns would all meet in one task.
+    held = stored.filter(reduce(operator.or_, map(F.isnotnull, on))).select(key.alias("_held"))
+    offered = rows.select(*on).distinct()
+    if fits_broadcast(offered):
+        held = held.join(F.broadcast(offered), F.col("_held") == key, "left_semi")
+    return rows.dropDuplicates(list(on)).join(held, key == F.col("_held"), "left_anti")
+
+
+def insert_missing(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    on: Sequence[str],
+    complete: Callable[[DataFrame], DataFrame] = lambda new: new,
+) -> int:
+    """Append the :func:`missing_rows`, as ``complete`` makes them, and return how many.
 
     Repeating the call adds nothing, so the table itself remembers what a stream has delivered,
-    however long ago.
+    however long ago. ``rows`` are computed once, and only their dates are read or compacted.
     """
-    return store.append(table, missing_rows(store, table, rows, on))
+    if not store.is_written(table):
+        return store.append(table, complete(rows.dropDuplicates(list(on))))
+    with cached(rows):
+        dates = dates_touched(table, rows)
+        new = complete(missing_rows(store.read(table, dates=dates), rows, on))
+        n_writes = store.writes_per_date(table)
+        if scattered := [day for day in dates or () if n_writes.get(day, 0) >= MAX_WRITES_PER_DATE]:
+            return 0 if new.isEmpty() else store.append_compacting(table, new, scattered)
+        return store.append(table, new)
 
 
 def merge_history(store: Store, raw: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -190,7 +194,7 @@ def merge_history(store: Store, raw: DataFrame, now: datetime | None = None) ->
     and ``stored_obs_id``, the first of them. One aggregation both drops the new rows' repeats and
     finds their stored copies, so a flood of copies collapses before the shuffle.
     """
-    held = stored_on_same_dates(store, HISTORY, raw)
+    held = store.read(HISTORY, dates=dates_touched(HISTORY, raw))
     pooled = usable_observations(raw).unionByName(
         held.select(*DATA_COLUMNS, F.struct(*STORED_ORDER).alias("stored")),
         allowMissingColumns=True,

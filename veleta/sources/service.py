@@ -6,6 +6,7 @@ A service turns a table of requests into a table of replies, one per attempt.
 request's outcome in the same way for both.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import accumulate
@@ -80,12 +81,14 @@ def _outcome() -> Column:
     )
 
 
-def deciding_replies(replies: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+def deciding_replies(
+    replies: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, carried: Sequence[str] = ()
+) -> DataFrame:
     """The replies that would end their request if it got that far, each with its ``outcome``."""
     attempt = F.col("attempt")
     deciding = ~_retryable() | (attempt == policy.max_attempts)
     return replies.filter(attempt.between(1, policy.max_attempts) & deciding).select(
-        "request_id", "attempt", "http_status", "body", _outcome().alias("outcome")
+        "request_id", "attempt", "http_status", "body", *carried, _outcome().alias("outcome")
     )
 
 
@@ -120,13 +123,24 @@ def fetch_with_retry(
 
 
 def fetch_weather(requests: DataFrame, service: Service) -> DataFrame:
-    """Like :func:`fetch_with_retry`, with a single attempt per request."""
-    return fetch_with_retry(requests, service, SINGLE_ATTEMPT)
+    """Like :func:`fetch_with_retry`, with a single attempt per request and its ``received_at``.
+
+    A failure that another attempt might have mended has the outcome ``retryable``.
+    """
+    replies = service.replies(requests, SINGLE_ATTEMPT)
+    deciding = deciding_replies(replies, SINGLE_ATTEMPT, carried=["received_at"])
+    responses = settle_requests(requests, deciding, SINGLE_ATTEMPT)
+    return responses.replace("retries_exhausted", "retryable", "outcome")
+
+
+def batch_number(now: datetime) -> int:
+    """The ``batch_id`` of a run that starts at ``now``; later runs sort later."""
+    return int(now.strftime("%Y%m%d%H%M%S"))
 
 
 def requests_for(cities: DataFrame, now: datetime) -> DataFrame:
-    """One request per listed city. The batch is numbered by ``now``, so later runs sort later."""
-    batch_id = F.lit(int(now.strftime("%Y%m%d%H%M%S"))).alias("batch_id")
+    """One request per listed city, all in the batch of ``now``."""
+    batch_id = F.lit(batch_number(now)).alias("batch_id")
     return cities.select(F.col("city_id").alias("request_id"), batch_id, "city_id", "city_query")
 
 

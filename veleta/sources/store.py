@@ -4,15 +4,21 @@ Every write goes to a new folder, ``<table>/write=<name>``, and counts only once
 ``<table>/_published/<name>`` exists. So a failed write is never seen, a reader keeps the version it
 started with, and a table can be rewritten from itself. Nothing is ever overwritten or deleted.
 One job writes to a table at a time; any number may read.
+
+The note of a dated table also says which writes hold each date. So a few dates can be read or
+rewritten without listing the others.
 """
 
+import copy
 import json
 import re
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +30,8 @@ from veleta.sources.folders import Folder
 
 # After this many upserts the next one rewrites the table, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 16
+# Dates are named as in their folders: in ISO form, or like this for rows without one.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -62,20 +70,38 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_shared_folder(spark, "store")
+        self._remembered: dict[str, list[_Write]] | None = None
+
+    def for_sole_writer(self) -> "Store":
+        """A view for a stream, which lists a table's writes once and then remembers its own."""
+        view = copy.copy(self)
+        view._remembered = {}
+        return view
 
-    def read(self, table: Table, run: str | None = None) -> DataFrame:
-        """The table's rows, or only those written by ``run``. An unwritten table is empty."""
+    def read(
+        self, table: Table, run: str | None = None, dates: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table's rows: all, those written by ``run``, or those on ``dates``.
+
+        An unwritten table is empty.
+        """
         writes = self._writes(table)
-        schema = self._schema(table, writes)
-        writes = [w for w in writes if w.run == run] if run else _current(writes)
-        rows = self._scan(table, schema, [w for w in writes if w.kind in ("replace", "append")])
-        rows = rows.drop("write")
-        if writes and writes[0].kind == "adopt":
-            adopted = self.spark.read.schema(schema).parquet(self._note(table, writes[0])["path"])
-            rows = rows.unionByName(_with_date(table, nan_to_null(adopted)))
-        if upserts := [w for w in writes if w.kind == "upsert"]:
-            rows = _overlay(rows, self._scan(table, schema, upserts), table.key, len(upserts))
-        return rows
+        chosen = [w for w in writes if w.run == run] if run else _current(writes)
+        return self._rows(table, self._schema(table, writes), chosen, dates)
+
+    def read_before(self, table: Table, run: str) -> DataFrame:
+        """The table as it was before ``run`` wrote to it."""
+        writes = list(takewhile(lambda write: write.run != run, self._writes(table)))
+        return self._rows(table, self._schema(table, writes), _current(writes))
+
+    def read_latest(self, table: Table) -> DataFrame:
+        """The rows of the table's last write."""
+        writes = self._writes(table)
+        return self._rows(table, self._schema(table, writes), writes[-1:])
+
+    def writes_per_date(self, table: Table) -> dict[str, int]:
+        """Over how many writes the rows of each date are scattered."""
+        return {day: len(names) for day, names in self._holders(table, self._writes(table)).items()}
 
     def runs(self, table: Table) -> set[str]:
         """The labels of the table's finished writes."""
@@ -105,6 +131,20 @@ class Store:
         """Add ``rows`` and return how many were added."""
         return self._write_unless_empty(table, rows, "append", run)
 
+    def replace_dates(self, table: Table, rows: DataFrame) -> int:
+        """Put ``rows`` in place of all that was written for their dates; return their number."""
+        if not table.dated_by or table.key:
+            raise ValueError(f"Table {table.name} is not kept by date alone")
+        return self._write_unless_empty(table, rows, "dates", None)
+
+    def append_compacting(self, table: Table, rows: DataFrame, dates: Collection[str]) -> int:
+        """Add ``rows`` and, in the same write, gather what earlier writes hold on ``dates``."""
+        writes = self._writes(table)
+        appended = [write for write in _current(writes) if write.kind != "adopt"]
+        held = self._rows(table, self._schema(table, writes), appended, dates).drop(EVENT_DATE)
+        both = held.unionByName(rows, allowMissingColumns=True)
+        return self._write_unless_empty(table, both, "dates", None, dates) - held.count()
+
     def upsert(self, table: Table, rows: DataFrame, run: str | None = None) -> int:
         """Insert or overwrite ``rows``, whose keys are unique and not null; return their number.
 
@@ -124,13 +164,22 @@ class Store:
     def obsolete_folders(self, table: Table) -> list[str]:
         """Folders of superseded, failed or empty writes, for a retention job to expire."""
         writes = self._writes(table)
-        needed = {f"write={write.name}" for write in _current(writes)}
+        held = {name for names in self._holders(table, writes).values() for name in names}
+        live = [w for w in _current(writes) if w.name in held or not held or w.kind == "upsert"]
+        needed = {f"write={write.name}" for write in live}
         in_progress = f"write={len(writes):010d}"
         names = Folder(self.spark, f"{self.root}/{table.name}").names()
         unused = [n for n in names if "write=" < n < in_progress and n not in needed]
         return [f"{self.root}/{table.name}/{name}" for name in unused]
 
-    def _write_unless_empty(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> int:
+    def _write_unless_empty(
+        self,
+        table: Table,
+        rows: DataFrame,
+        kind: str,
+        run: str | None,
+        replaced: Collection[str] | None = None,
+    ) -> int:
         """Count the rows in the written files, so that they are computed only once."""
         write = self._write(table, rows, kind, run)
         if not write:
@@ -138,7 +187,7 @@ class Store:
         written = self.spark.read.schema(rows.schema).parquet(self._folder(table, write)).count()
         if written:
             kept = [] if kind == "replace" else self._writes(table)
-            self._publish(table, write, schema_of(self._schema(table, kept), rows.schema))
+            self._publish(table, write, schema_of(self._schema(table, kept), rows.schema), replaced)
         return written
 
     def _write(self, table: Table, rows: DataFrame, kind: str, run: str | None) -> _Write | None:
@@ -155,16 +204,75 @@ class Store:
             rows.write.parquet(self._folder(table, write))
         return write
 
-    def _publish(self, table: Table, write: _Write, schema: StructType, **details: str) -> None:
+    def _publish(
+        self,
+        table: Table,
+        write: _Write,
+        schema: StructType,
+        replaced: Collection[str] | None = None,
+        **details: object,
+    ) -> None:
+        """A write of dates takes over the ``replaced`` ones, by default those of its rows."""
+        writes = self._writes(table)
+        if table.dated_by:
+            own = self._dates_of(table, write)
+            holders = self._holders(table, _current([*writes, write])[:-1])
+            if write.kind == "dates":
+                holders |= dict.fromkeys(own if replaced is None else replaced, [])
+            details["dates"] = holders | {day: [*holders.get(day, []), write.name] for day in own}
         stored = StructType([c for c in schema if not (table.dated_by and c.name == EVENT_DATE)])
         note = json.dumps({"schema": stored.jsonValue(), **details})
         self._notes(table).create_text(write.name, note)
+        writes.append(write)
+
+    def _dates_of(self, table: Table, write: _Write) -> list[str]:
+        names = Folder(self.spark, self._folder(table, write)).names()
+        return [name.split("=")[1] for name in names if name.startswith(f"{EVENT_DATE}=")]
+
+    def _holders(self, table: Table, writes: list[_Write]) -> dict[str, list[str]]:
+        """For each date, the writes that hold its rows after the last of ``writes``."""
+        if not (table.dated_by and writes):
+            return {}
+        holders = self._note(table, writes[-1]).get("dates")
+        if holders is None:
+            # Notes of version 0.1 do not say.
+            holders = {}
+            for write in _current(writes):
+                for day in self._dates_of(table, write):
+                    holders.setdefault(day, []).append(write.name)
+        return holders
+
+    def _rows(
+        self,
+        table: Table,
+        schema: StructType,
+        writes: list[_Write],
+        dates: Collection[str] | None = None,
+    ) -> DataFrame:
+        plain = [write for write in writes if write.kind not in ("adopt", "upsert")]
+        stored = {write.name: self._folder(table, write) for write in plain}
+        folders = list(stored.values())
+        if dates is not None or any(write.kind == "dates" for write in writes[1:]):
+            holders = self._holders(table, writes)
+            folders = [
+                f"{stored[name]}/{EVENT_DATE}={day}"
+                for day in (holders if dates is None else dates)
+                for name in holders.get(day, [])
+                if name in stored
+            ]
+        rows = self._scan(table, schema, folders).drop("write")
+        if writes and writes[0].kind == "adopt":
+            adopted = self.spark.read.schema(schema).parquet(self._note(table, writes[0])["path"])
+            rows = rows.unionByName(_with_date(table, nan_to_null(adopted)))
+        if upserts := [self._folder(table, w) for w in writes if w.kind == "upsert"]:
+            rows = _overlay(rows, self._scan(table, schema, upserts), table.key, len(upserts))
+        return rows if dates is None else rows.filter(date_name(F.col(EVENT_DATE)).isin(*dates))
 
-    def _scan(self, table: Table, schema: StructType, writes: list[_Write]) -> DataFrame:
-        if not writes:
+    def _scan(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
             return _with_date(table, empty_table(self.spark, schema))
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        rows = reader.parquet(*[self._folder(table, write) for write in writes])
+        rows = reader.parquet(*folders)
         if table.dated_by and EVENT_DATE in rows.columns:
             return rows.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("date"))
         return _with_date(table, rows)
@@ -181,12 +289,20 @@ class Store:
         return Folder(self.spark, f"{self.root}/{table.name}/_published")
 
     def _writes(self, table: Table) -> list[_Write]:
-        return [_Write(*name.split("-", 3)) for name in self._notes(table).names()]
+        known = {} if self._remembered is None else self._remembered
+        if table.name not in known:
+            known[table.name] = [_Write(*name.split("-", 3)) for name in self._notes(table).names()]
+        return known[table.name]
 
     def _note(self, table: Table, write: _Write) -> dict:
         return json.loads(self._notes(table).read_text(write.name))
 
 
+def date_name(time: Column) -> Column:
+    """The name under which a store keeps the date of ``time``."""
+    return F.coalesce(time.cast("date").cast("string"), F.lit(NO_DATE))
+
+
 def _next_write(writes: list[_Write], kind: str, run: str | None = None) -> _Write:
     if run is not None and not re.fullmatch(r"[\w.-]+", run, re.ASCII):
         raise ValueError(f"A run label takes letters, digits, '_', '.' and '-', got {run!r}")

@@ -3,7 +3,7 @@
 Stations deliver days late and no row is ever too late, so there are no watermarks. Spark keeps
 state only where it is bounded by the hours of the day or by the number of cities. Where every
 distinct row must be remembered, the date-partitioned output table is that memory, and a micro-batch
-reads only the dates it touches.
+lists, reads and compacts only the dates it touches.
 
 Each function starts its stream and returns it; see :func:`veleta.streaming.runner.start_stream` for
 ``every_s`` and for resuming.
@@ -12,17 +12,15 @@ Each function starts its stream and returns it; see :func:`veleta.streaming.runn
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from veleta.functions.times import hour_start
 from veleta.operators.cleaning import enrich, usable_observations
 from veleta.operators.extremes import record_holders
 from veleta.operators.hourly import city_hour_series, hourly_profile
 from veleta.operators.lookups import HUMID_ABOVE, filter_humid
 from veleta.operators.summaries import reading_summary
-from veleta.plans.storage import insert_missing, latest_per_city, missing_rows, stored_on_same_dates
+from veleta.plans.storage import dates_touched, insert_missing, latest_per_city
 from veleta.schemas import (
     BIGINT,
     CITY,
@@ -96,7 +94,7 @@ CITY_HOUR_SERIES = Table(
         temperatura_promedio=DOUBLE,
         **_TEMPERATURE_RANGE,
     ),
-    key=(CITY, "hour_start"),
+    dated_by="hour_start",
 )
 
 
@@ -104,7 +102,7 @@ def hourly_profile_stream(
     store: Store, readings: DataFrame, every_s: float | None = None
 ) -> StreamingQuery:
     """Keep ``HOURLY_PROFILE`` equal to the batch profile of all readings so far."""
-    publish = partial(store.replace, HOURLY_PROFILE)
+    publish = partial(store.for_sole_writer().replace, HOURLY_PROFILE)
     name, profile = HOURLY_PROFILE.name, hourly_profile(readings)
     return start_stream(store, name, profile, publish, "complete", every_s, SMALL_STATE)
 
@@ -113,7 +111,7 @@ def running_extremes_stream(
     store: Store, readings: DataFrame, every_s: float | None = None
 ) -> StreamingQuery:
     """Keep the six record-holding readings in ``RUNNING_EXTREMES``."""
-    publish = partial(store.replace, RUNNING_EXTREMES)
+    publish = partial(store.for_sole_writer().replace, RUNNING_EXTREMES)
     records = record_holders(readings)
     return start_stream(store, RUNNING_EXTREMES.name, records, publish, "complete", every_s)
 
@@ -136,7 +134,7 @@ def latest_reading_stream(
 def _upsert_cities(
     store: Store, table: Table, per_city: DataFrame, every_s: float | None
 ) -> StreamingQuery:
-    upsert = partial(store.upsert, table)
+    upsert = partial(store.for_sole_writer().upsert, table)
     return start_stream(store, table.name, per_city, upsert, "update", every_s, STATE_ON_DISK)
 
 
@@ -144,11 +142,8 @@ def clean_observations_stream(
     store: Store, raw: DataFrame, every_s: float | None = None
 ) -> StreamingQuery:
     """Clean raw observations and append each distinct one to ``DISTINCT_OBSERVATIONS`` once."""
-    table = DISTINCT_OBSERVATIONS
-
-    def append(batch: DataFrame) -> None:
-        store.append(table, enrich(missing_rows(store, table, batch, OBSERVATION_KEY)))
-
+    store, table = store.for_sole_writer(), DISTINCT_OBSERVATIONS
+    append = partial(insert_missing, store, table, on=OBSERVATION_KEY, complete=enrich)
     usable = usable_observations(raw).drop(*IDS)
     return start_stream(store, table.name, usable, append, every_s=every_s)
 
@@ -158,7 +153,7 @@ def humidity_alerts_stream(
 ) -> StreamingQuery:
     """Append one alert per humid reading to ``HUMIDITY_ALERTS``, however often it is polled."""
     alerts = filter_humid(readings, above).select(HUMIDITY_ALERTS.schema.names).dropna()
-    append = partial(insert_missing, store, HUMIDITY_ALERTS, on=alerts.columns)
+    append = partial(insert_missing, store.for_sole_writer(), HUMIDITY_ALERTS, on=alerts.columns)
     return start_stream(store, HUMIDITY_ALERTS.name, alerts, append, every_s=every_s)
 
 
@@ -167,18 +162,17 @@ def city_hour_series_stream(
 ) -> StreamingQuery:
     """Keep ``CITY_HOUR_SERIES`` current, counting a reading once however often it is polled.
 
-    The hours that a micro-batch touches are computed afresh from their distinct readings, so a
-    late reading corrects its own hour.
+    The dates that a micro-batch touches are computed afresh from their distinct readings, so a
+    late reading corrects its own hour and no other date is rewritten.
     """
-    columns = DISTINCT_TEMPERATURES.schema.names
-    hour = hour_start(F.col(EVENT_TIME))
+    store, columns = store.for_sole_writer(), DISTINCT_TEMPERATURES.schema.names
 
     def update(batch: DataFrame) -> None:
         with cached(batch):
             insert_missing(store, DISTINCT_TEMPERATURES, batch, columns)
-            touched = batch.select(CITY, hour.alias("hour_start")).distinct()
-            hours = city_hour_series(stored_on_same_dates(store, DISTINCT_TEMPERATURES, batch))
-            store.upsert(CITY_HOUR_SERIES, hours.join(touched, touched.columns, "left_semi"))
+            dates = dates_touched(DISTINCT_TEMPERATURES, batch)
+        distinct = store.read(DISTINCT_TEMPERATURES, dates=dates)
+        store.replace_dates(CITY_HOUR_SERIES, city_hour_series(distinct))
 
     usable = readings.select(columns).dropna()
     return start_stream(store, CITY_HOUR_SERIES.name, usable, update, every_s=every_s)

@@ -1,6 +1,8 @@
 """The city monitor: polls come in, and each due, successful one becomes one row of the log."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from veleta import schemas
 from veleta.functions.times import utc_literal, utc_now
 from veleta.operators import polling
+from veleta.operators.ordering import number_rows
 from veleta.operators.skew import lookup_join
 from veleta.plans.storage import insert_missing, missing_rows
-from veleta.session import cached, materialize
+from veleta.session import cached, materialize, run_together
 from veleta.sources.payloads import flatten_polls
 from veleta.sources.service import Service, fetch_weather
 from veleta.sources.store import Store, Table
@@ -21,12 +24,15 @@ from veleta.streaming.runner import start_stream
 POLL_KEY = ("session_id", "tick")
 # A beat's replies are stored under its time, so the latest label tells how far polling got.
 _BEAT_LABEL = "%Y%m%dT%H%M%S.%f"
+_PROGRESS = schemas.schema_of(
+    session_id=schemas.BIGINT, next_tick=schemas.INT, last_beat=schemas.TIME
+)
 
 
 def report_rejected_sessions(store: Store, sessions: DataFrame) -> int:
     """Record the sessions that cannot run; return how many were not on record yet."""
     rejected = polling.rejected_sessions(sessions)
-    new = missing_rows(store, REJECTED_SESSIONS, rejected, ["session_id"])
+    new = missing_rows(store.read(REJECTED_SESSIONS), rejected, ["session_id"])
     return 0 if new.isEmpty() else store.append(REJECTED_SESSIONS, new)
 
 
@@ -43,14 +49,25 @@ def append_monitor_log(store: Store, polls: DataFrame, sessions: DataFrame) -> i
     """Log the due, successful polls that the log lacks; return how many.
 
     Every other poll is recorded as failed, with its reason. Equal readings from different ticks
-    all stay. A session is one batch of the log, and the tick orders its readings.
+    all stay. A session is one batch of the log. New readings get the next free ``obs_id``s, in the
+    order of session and tick; a poll that is offered again keeps the one it has.
     """
-    ids = {"batch_id": F.col("session_id"), "obs_id": F.col("tick").cast("long")}
-    with cached(check_polls(polls, sessions).withColumns(ids)) as checked:
-        readings = checked.filter(F.isnull("reason")).select(MONITOR_LOG.schema.names)
-        logged = insert_missing(store, MONITOR_LOG, readings, POLL_KEY)
+
+    def numbered(new: DataFrame) -> DataFrame:
+        # Every write adds readings, so the last one holds the highest id.
+        highest = store.read_latest(MONITOR_LOG).agg(F.max("obs_id")).first()[0] or 0
+        ids = {"obs_id": F.col("pos") + highest, "batch_id": F.col("session_id")}
+        return number_rows(new, POLL_KEY).withColumns(ids).select(MONITOR_LOG.schema.names)
+
+    with cached(check_polls(polls, sessions)) as checked:
+        columns = [name for name in MONITOR_LOG.schema.names if name not in schemas.IDS]
+        readings = checked.filter(F.isnull("reason")).select(columns)
         failures = checked.filter(F.isnotnull("reason")).select(FAILED_POLLS.schema.names)
-        insert_missing(store, FAILED_POLLS, failures, POLL_KEY)
+        logged, _ = run_together(
+            polls.sparkSession,
+            partial(insert_missing, store, MONITOR_LOG, readings, POLL_KEY, numbered),
+            partial(insert_missing, store, FAILED_POLLS, failures, POLL_KEY),
+        )
     return logged
 
 
@@ -62,6 +79,7 @@ def monitor_stream(
     ``sessions`` is read as it is now; restart the stream to take up new ones.
     """
     report_rejected_sessions(store, sessions)
+    store = store.for_sole_writer()
     return start_stream(
         store,
         MONITOR_LOG.name,
@@ -74,9 +92,10 @@ def monitor_stream(
 class LiveMonitor:
     """Polls a service on the sessions' schedules: one attempt per tick, made from the executors.
 
-    Each beat makes the polls that have come due since the last one, stores their replies, and only
-    then logs them. A monitor started again under the same ``name`` logs what was stored but not
-    logged, and catches up on the ticks that came due meanwhile.
+    Each beat makes the polls that are due, stores their replies, and only then logs them under the
+    time at which each came. A monitor started again under the same ``name`` logs what was stored
+    but not logged. It then makes every remaining poll, still one interval apart, unless
+    ``catch_up`` asks for all overdue ones at once.
     """
 
     def __init__(
@@ -86,50 +105,73 @@ class LiveMonitor:
         sessions: DataFrame,
         cities: DataFrame,
         name: str = "live",
+        catch_up: bool = False,
     ):
-        self._store, self._service = store, service
-        self._sessions, self._cities = sessions, cities
+        self._store, self._service = store.for_sole_writer(), service
+        self._sessions, self._cities, self._catch_up = sessions, cities, catch_up
         self._polls = Table(f"polls_{name}", schemas.POLLS)
-        planned = polling.with_poll_plan(sessions).filter(F.col("n_due") > 0)
-        last_due = planned.agg(F.max(polling.due_time(F.col("n_due") - 1))).first()[0]
-        self._last_due, self._polled_until = last_due or datetime.min, datetime.min
+        self._progress = Table(f"progress_{name}", _PROGRESS)
         report_rejected_sessions(store, sessions)
-        if beats := store.runs(self._polls):
-            self._log(max(beats))
-            self._polled_until = datetime.strptime(max(beats), _BEAT_LABEL)
+        for beat in sorted(store.runs(self._polls) - store.runs(self._progress)):
+            self._record(beat)
+        self._next_due = self._earliest_due()
 
     @property
     def finished(self) -> bool:
         """Whether every session has made its last poll."""
-        return self._polled_until >= self._last_due
+        return self._next_due is None
 
     def poll_due(self, now: datetime) -> None:
-        """One beat: make, store and log the polls that have come due by ``now``."""
-        due = polling.poll_schedule(self._sessions, self._cities, self._polled_until, now)
-        if not due.isEmpty():
-            # Written out, the generated ids stay the same when a task runs again.
-            requests = materialize(due.withColumn("request_id", F.monotonically_increasing_id()))
-            polls = fetch_weather(requests, self._service).withColumn("polled_at", utc_literal(now))
-            beat = now.strftime(_BEAT_LABEL)
-            self._store.append(self._polls, polls.select(schemas.POLLS.names), beat)
-            self._log(beat)
-        self._polled_until = max(self._polled_until, now)
-
-    def run(self, every_s: float = 5, stop_at: datetime | None = None) -> None:
-        """Beat on a timer until every session has ended, or until the UTC time ``stop_at``."""
-        end = min(self._last_due, stop_at or datetime.max)
+        """One beat: make, store and log the polls that are due at ``now``."""
+        if self.finished or now < self._next_due:
+            return
+        due = polling.next_polls(self._pending(), self._cities, now, self._catch_up)
+        # Written out, the generated ids stay the same when a task runs again.
+        requests = materialize(due.withColumn("request_id", F.monotonically_increasing_id()))
+        polled_at = F.coalesce("received_at", utc_literal(now))
+        polls = fetch_weather(requests, self._service).withColumn("polled_at", polled_at)
+        beat = now.strftime(_BEAT_LABEL)
+        self._store.append(self._polls, polls.select(schemas.POLLS.names), beat)
+        self._record(beat)
+        self._next_due = self._earliest_due()
+
+    def run(
+        self,
+        every_s: float = 5,
+        stop_at: datetime | None = None,
+        clock: Callable[[], datetime] = utc_now,
+    ) -> None:
+        """Beat on a timer until every session has ended, or none is due by the UTC ``stop_at``."""
+
+        def has_work() -> bool:
+            next_due = self._next_due
+            return next_due is not None and next_due <= (stop_at or datetime.max)
 
         def beat(_: DataFrame) -> None:
-            if self._polled_until < end:
-                self.poll_due(utc_now())
+            if has_work():
+                self.poll_due(clock())
 
         timer = self._store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
         query = start_stream(self._store, self._polls.name, timer.load(), beat, every_s=every_s)
         try:
-            while self._polled_until < end and not query.awaitTermination(0.1):
+            while has_work() and not query.awaitTermination(0.1):
                 continue
         finally:
             query.stop()
 
-    def _log(self, beat: str) -> None:
-        append_monitor_log(self._store, self._store.read(self._polls, beat), self._sessions)
+    def _pending(self) -> DataFrame:
+        return polling.with_progress(self._sessions, self._store.read(self._progress))
+
+    def _earliest_due(self) -> datetime | None:
+        due = polling.due_time(F.col("next_tick")) if self._catch_up else F.col("next_due")
+        return self._pending().agg(F.min(due)).first()[0]
+
+    def _record(self, beat: str) -> None:
+        """Log a beat's stored replies, and then note how far each of its sessions has come."""
+        polls = self._store.read(self._polls, beat)
+        append_monitor_log(self._store, polls, self._sessions)
+        beat_time = utc_literal(datetime.strptime(beat, _BEAT_LABEL))
+        reached = polls.select("session_id", F.col("tick") + 1, beat_time)
+        latest = [F.max(name).alias(name) for name in ("next_tick", "last_beat")]
+        progress = self._store.read(self._progress).union(reached)
+        self._store.replace(self._progress, progress.groupBy("session_id").agg(*latest), beat)

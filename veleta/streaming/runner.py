@@ -1,12 +1,11 @@
 """Starting a stream that writes to a store."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from veleta.session import session_with
 from veleta.sources.store import Store
 
 # For state that grows with the number of cities, which the default store would hold on the heap.
@@ -19,8 +18,6 @@ STATE_ON_DISK = {
 # For a few dozen rows of state, which would else cost a file per shuffle partition in every batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-_STARTING = threading.Lock()
-
 
 def start_stream(
     store: Store,
@@ -39,27 +36,19 @@ def start_stream(
     must leave the same table as writing it once.
     """
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
+    return (
+        (_in_own_session(stream, settings) if settings else stream)
+        .writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: write_batch(batch))
+        .start()
     )
-    # A stream copies the session's settings as it starts, so streams start one at a time.
-    with _STARTING, _briefly(stream.sparkSession, settings or {}):
-        return writer.start()
 
 
-@contextmanager
-def _briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan in a copy of its session, so that no other job sees the ``settings``."""
+    own = session_with(stream.sparkSession, settings)
+    datasets = getattr(own._jvm, "org.apache.spark.sql.classic.Dataset")
+    plan = stream._jdf.queryExecution().analyzed()
+    return DataFrame(datasets.ofRows(own._jsparkSession, plan), own)

@@ -62,3 +62,10 @@ def test_documents_are_strict_json_with_every_column(spark, request, tables_in):
         document = json.loads(fields.pop("document"), parse_constant=pytest.fail)
         assert document == {name: as_json(value) for name, value in row.items()}
         assert fields.items() <= document.items()
+
+
+def test_an_export_resumes_beside_an_unfinished_one_and_then_stays(spark, week, tmp_path):
+    (tmp_path / "export").mkdir()
+    path = str(tmp_path / "export")
+    folders = [records.export_json_documents(df, path) for df in (week, week.limit(1))]
+    assert folders == [f"{tmp_path}/export.1"] * 2 and spark.read.text(folders[0]).count() == 9

@@ -1,19 +1,27 @@
 """Whole runs, from the library and from the command line."""
 
+import json
 from datetime import datetime
 
 import pytest
 
 from tests import odd_tables
 from tests.comparing import assert_same_table, run_sql
-from tests.fake_service import counting_service
-from tests.samples import raw_observations, rows_of
-from veleta import cli
+from tests.fake_service import KEY, counting_service, fake_service
+from tests.samples import MONDAY_1PM, ids_of, raw_observations, rows_of, table
+from veleta import cli, schemas
+from veleta.conventions import Conventions
+from veleta.functions.times import utc_now
 from veleta.jobs import all_jobs, sql
+from veleta.operators.charts import bar_chart
+from veleta.operators.cleaning import clean_observations
 from veleta.plans import inventory, runs, storage
 from veleta.plans.reports import read_report
-from veleta.sources.http_service import HttpService
-from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
+from veleta.session import session_with
+from veleta.sources.http_service import KEY_SETTING, URL_SETTING, HttpService
+from veleta.sources.records import load_observations
+from veleta.sources.service import batch_number, requests_for
+from veleta.sources.tables import CLEANED, HISTORY, MONITOR_LOG, SNAPSHOT
 
 # The rows in each report table after one run that fetched the same weather for two cities.
 REPORT_SIZES = {
@@ -24,7 +32,7 @@ REPORT_SIZES = {
     "snapshot": dict(hottest=2, city=1, humid=2, annotated=1, counts=1),
     "wind": dict(bars=4, city_summary=2, extremes=2, history_sample=2),
     "daytime": dict(bars=4, city_stats=2, correlation=4, extremes=4, hours=2, preview=2, scatter=2),
-    "hourly": dict(readings=0, profile=0, series=0, time_range=1),
+    "hourly": dict(readings=1, profile=1, series=1, time_range=1),
 }
 
 
@@ -37,11 +45,13 @@ def calls(spark, monkeypatch):
 
 
 def test_collecting_writes_every_table_and_report(spark, store, calls, capsys):
-    cli.main(["collect", "Bogota", "Medellin", "404", "--store", store.root])
-    assert "Medellin" in capsys.readouterr().out and calls.value == 3
+    one_poll = ["--monitor", "Cali", "--minutes", "1", "--interval", "60"]
+    cli.main(["collect", "Bogota", "Medellin", "404", *one_poll, "--store", store.root])
+    assert "Medellin" in capsys.readouterr().out and calls.value == 4
     assert rows_of(inventory.rows_per_city(store), "table_name", "ciudad", "n_noted") == [
         ("history", "Bogota", 0),
         ("history", "Medellin", 0),
+        ("monitor_log", "Cali", 0),
         ("snapshot", "Bogota", 1),
         ("snapshot", "Medellin", 0),
     ]
@@ -54,10 +64,63 @@ def test_collecting_writes_every_table_and_report(spark, store, calls, capsys):
     with pytest.raises(LookupError, match="no table"):
         read_report(store, "wind", "rain")
 
+    cli.main(["run", "city_records", "--store", store.root, "--output", f"{store.root}-records"])
+    records = spark.read.parquet(f"{store.root}-records").filter("extreme = 'most_humid'")
+    assert rows_of(records, "ciudad", "measure_value") == [("Bogota", 77), ("Medellin", 77)]
+    with pytest.raises(SystemExit, match="either"):
+        cli.main(["run", "city_records", "--store", store.root, "--data", store.root])
+
+
+def test_a_failed_snapshot_write_leaves_history_and_log_untouched(spark, store, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(runs, "run_together", lambda *_: None)
+    monkeypatch.setattr(storage, "replace_snapshot", fail)
+    requests = requests_for(table(spark, schemas.CITIES, [(1, "Bogota")]), MONDAY_1PM)
+    with pytest.raises(OSError, match="made-up"):
+        runs.run_weather(store, fake_service(), requests, "monday", monitor=pytest.fail)
+    assert store.is_written(CLEANED) and not any(map(store.is_written, [HISTORY, MONITOR_LOG]))
+
+
+def test_a_repeated_refresh_reports_the_same_counts(store, week):
+    storage.replace_snapshot(store, week.filter("obs_id > 5"))
+    counts = [runs.store_snapshot(store, week, "monday") for _ in range(2)]
+    assert counts == [{"deleted": 4, "inserted": 9, "modified": 1}] * 2
+
+
+def test_a_live_fetch_takes_the_real_time(spark, tmp_path):
+    data_dir, started = odd_tables.write_tables(tmp_path, cities=[(1, "Cali")]), utc_now()
+    fetched = all_jobs()["fetch_live_weather"](spark, data_dir, live=fake_service())
+    assert batch_number(started) <= fetched.first().batch_id <= batch_number(utc_now())
+
+
+def test_loaded_records_are_cleaned_into_the_history(spark, store, tmp_path):
+    record = {"ciudad": "Cali", "temperatura": "26", "descripcion_clima": "sol"}
+    lines = [record | {"obs_id": 1}, record | {"obs_id": 2}, {"obs_id": 3, "ciudad": "Lima"}]
+    assert ids_of(clean_observations(load_observations(spark, lines))) == [1]
+    (tmp_path / "dump.json").write_text("\n".join(map(json.dumps, lines)))
+    options = ["--format", "json", "--to-history", "--label", "dump", "--store", store.root]
+    for _ in range(2):
+        cli.main(["load", str(tmp_path / "dump.json"), *options])
+    assert rows_of(store.read(HISTORY), "obs_id", schemas.CATEGORY) == [(1, "Cálido")]
+
+
+def test_imperial_units_reach_the_service_the_bands_and_the_labels(spark):
+    endpoint = session_with(spark, {URL_SETTING: "https://weather.invalid", KEY_SETTING: KEY})
+    own = Conventions("imperial", "en").session(endpoint)
+    assert Conventions.of(spark) == Conventions()
+    service = HttpService.from_settings(own)
+    assert (service.units, service.lang) == ("imperial", "en")
+    cleaned = clean_observations(raw_observations(own, [{"temperatura": "64.4"}]))
+    assert rows_of(cleaned, schemas.WEEKDAY, schemas.CATEGORY) == [("Monday", "Templado")]
+    bars = bar_chart(cleaned, [schemas.TEMPERATURE, schemas.WIND])
+    assert rows_of(bars, "label") == [("2.5 mph",), ("64.4°F",)]
+
 
 def test_monitors_add_up_and_a_finished_one_does_not_poll_again(store, calls):
     for start in ("2024-01-01T13:00:00", "2024-01-01T13:00:00", "2024-01-01T14:00:00"):
-        schedule = ["--minutes", "1", "--interval", "20", "--start", start]
+        schedule = ["--minutes", "1", "--interval", "20", "--start", start, "--catch-up"]
         cli.main(["monitor", "Bogota", *schedule, "--store", store.root])
     assert calls.value == store.read(MONITOR_LOG).count() == 6
     assert rows_of(read_report(store, "hourly", "series")) == [(13, 14.5, "14.5°C")]

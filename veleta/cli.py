@@ -6,18 +6,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.conventions import CUTS_SETTING, LANG_SETTING, SYMBOLS, UNITS_SETTING
 from veleta.functions.times import utc_now
 from veleta.jobs import all_jobs
 from veleta.jobs.context import Run
 from veleta.operators import polling
-from veleta.plans import ingestion, reports, runs
+from veleta.plans import imports, ingestion, reports, runs
 from veleta.schemas import CITIES
 from veleta.session import build_session, size_shuffles
 from veleta.sources import records
 from veleta.sources.datasets import largest_table_bytes
+from veleta.sources.folders import Folder
 from veleta.sources.http_service import HttpService
 from veleta.sources.service import requests_for
 from veleta.sources.store import Store
@@ -34,7 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("veleta").setLevel(logging.INFO)
-    result = args.action(build_session(dict(args.conf)), args)
+    chosen = {UNITS_SETTING: args.units, LANG_SETTING: args.lang, CUTS_SETTING: args.cuts}
+    settings = dict(args.conf) | {key: value for key, value in chosen.items() if value}
+    result = args.action(build_session(settings), args)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -43,44 +48,55 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_of(args: argparse.Namespace) -> Run:
     label = {"label": args.label} if args.label else {}
-    run = Run(args.store, args.now or utc_now(), **label)
-    logging.getLogger(__name__).info("To resume this run after a stop, add --label %s", run.label)
+    run = Run(args.store, args.now or utc_now().replace(microsecond=0), **label)
+    logging.getLogger(__name__).info(
+        "To resume this run after a stop, add --label %s --now %s", run.label, run.now.isoformat()
+    )
     return run
 
 
-def _cities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(args.cities, 1)), CITIES)
+def _cities(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(list(enumerate(names, 1)), CITIES)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = all_jobs()[args.job]
-    size_shuffles(spark, largest_table_bytes(spark, args.data))
-    if "run" in inspect.signature(job).parameters:
-        return job(spark, args.data, _run_of(args))
-    return job(spark, args.data)
+    job, source = all_jobs()[args.job], args.data or args.store
+    writes = "run" in inspect.signature(job).parameters
+    if not source or (args.data and args.store and not writes):
+        raise SystemExit(f"{args.job} reads from either --data or --store")
+    size = largest_table_bytes(spark, source) if args.data else Folder(spark, source).size()
+    size_shuffles(spark, size)
+    return job(spark, source, _run_of(args)) if writes else job(spark, source)
+
+
+def _poll(store: Store, names: Sequence[str], start: datetime, args: argparse.Namespace) -> None:
+    cities, service = _cities(store.spark, names), HttpService.from_settings(store.spark)
+    sessions = polling.sessions_for(cities, args.minutes, args.interval, start)
+    name = start.strftime("%Y%m%dT%H%M%S")
+    LiveMonitor(store, service, sessions, cities, name, args.catch_up).run()
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store, run = Store(spark, args.store), _run_of(args)
-    requests = requests_for(_cities(spark, args), run.now)
-    runs.run_weather(store, HttpService.from_settings(spark), requests, run.label, run.now)
+    requests = requests_for(_cities(spark, args.cities), run.now)
+    monitor = partial(_poll, store, args.monitor, run.now, args) if args.monitor else None
+    runs.run_weather(store, HttpService.from_settings(spark), requests, run.label, run.now, monitor)
     return reports.read_report(store, "climate", "city_summary")
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store, cities = Store(spark, args.store), _cities(spark, args)
-    start = args.start or utc_now().replace(microsecond=0)
+    store, start = Store(spark, args.store), args.start or utc_now().replace(microsecond=0)
     logging.getLogger(__name__).info("To resume after a stop, add --start %s", start.isoformat())
-    sessions = polling.sessions_for(cities, args.minutes, args.interval, start)
-    name = start.strftime("%Y%m%dT%H%M%S")
-    LiveMonitor(store, HttpService.from_settings(spark), sessions, cities, name).run()
+    _poll(store, args.cities, start, args)
     reports.hourly_report(store)
     return reports.read_report(store, "hourly", "profile")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = Store(spark, args.store)
-    return ingestion.load_records(store, args.path, args.format, _run_of(args).label)
+    store, run = Store(spark, args.store), _run_of(args)
+    if args.to_history:
+        return imports.import_records(store, {args.format: args.path}, run.label, run.now)
+    return ingestion.load_records(store, args.path, args.format, run.label)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,21 +121,26 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--store", required=needs_store, help="folder of the stored tables")
         options.add_argument("--output", help="new folder to write the result to, as Parquet")
         options.add_argument("--rows", type=int, default=25, help="rows to show without --output")
+        options.add_argument("--units", choices=SYMBOLS, help="metric by default")
+        options.add_argument("--lang", help="language of descriptions and weekdays; es by default")
+        options.add_argument("--cuts", help="temperatures between the bands, such as 10,18,25,30")
         options.add_argument(
             "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
         )
         return options
 
-    run = command("run", _run_job, "run one job over a folder of input tables", needs_store=False)
+    run = command("run", _run_job, "run one job over input tables or a store", needs_store=False)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
-    run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument("--data", help="folder of input tables; without it, the store is read")
 
     collect = command("collect", _collect, "fetch cities now, store them and write every report")
     collect.add_argument("cities", nargs="+", metavar="CITY")
+    collect.add_argument("--monitor", nargs="+", metavar="CITY", help="cities to poll afterwards")
 
     load = command("load", _load, "load record files, quarantining bad lines")
     load.add_argument("path", help="a file or a folder of files")
     load.add_argument("--format", choices=records.FORMATS, required=True)
+    load.add_argument("--to-history", action="store_true", help="clean them into the history too")
 
     for options in (run, collect, load):
         options.add_argument("--label", help="label of a stopped run to resume")
@@ -127,10 +148,15 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = command("monitor", _monitor, "poll cities on a timer, then report by hour of day")
     monitor.add_argument("cities", nargs="+", metavar="CITY")
-    monitor.add_argument("--minutes", type=int, default=polling.DEFAULT_MINUTES)
-    monitor.add_argument("--interval", type=int, default=polling.DEFAULT_INTERVAL_S, help="seconds")
     monitor.add_argument("--start", type=datetime.fromisoformat, help="start of a stopped monitor")
 
+    for options in (collect, monitor):
+        options.add_argument("--minutes", type=int, default=polling.DEFAULT_MINUTES)
+        options.add_argument(
+            "--interval", type=int, default=polling.DEFAULT_INTERVAL_S, help="seconds between polls"
+        )
+        options.add_argument("--catch-up", action="store_true", help="make overdue polls at once")
+
     report = command("report", _report, "read one table of a written report")
     report.add_argument("report", help="such as climate, daytime or hourly")
     report.add_argument("table", help="such as city_summary, extremes or profile")

@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.jobs.context import read_input
 from veleta.operators import bootstrap, charts, daytime, distributions
 from veleta.operators.stacking import stack
 from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, PRESSURE, TEMPERATURE, WIND
 from veleta.session import run_together
-from veleta.sources.datasets import read_table
 
 _OVERALL_BARS = (TEMPERATURE, WIND, PRESSURE)
 _DAYTIME_BARS = (TEMPERATURE, HUMIDITY)
@@ -16,7 +16,7 @@ _DAYTIME_BARS = (TEMPERATURE, HUMIDITY)
 
 def city_bar_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars per city: temperature, wind and pressure overall, temperature and humidity by day."""
-    history = read_table(spark, data_dir, "weather_history")
+    history = read_input(spark, data_dir, "weather_history")
     refined = daytime.refine_history(history)
     overall, by_day = run_together(
         spark,
@@ -28,13 +28,13 @@ def city_bar_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_mean_confidence(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each city's mean temperature with its 95% bootstrap interval, for error bars."""
-    history = read_table(spark, data_dir, "weather_history")
+    history = read_input(spark, data_dir, "weather_history")
     return bootstrap.mean_confidence(history, TEMPERATURE, seed=seed)
 
 
 def city_bar_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95% bootstrap interval of every bar in the five city charts that has values."""
-    history = read_table(spark, data_dir, "weather_history")
+    history = read_input(spark, data_dir, "weather_history")
     overall, by_day = run_together(
         spark,
         partial(bootstrap.measure_confidence, history, _OVERALL_BARS),
@@ -45,7 +45,7 @@ def city_bar_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every temperature and humidity point with its labels, flagged if the daytime chart has it."""
-    history = read_table(spark, data_dir, "weather_history")
+    history = read_input(spark, data_dir, "weather_history")
     flagged = daytime.with_daytime_flags(daytime.with_hours_of_day(history))
     points = flagged.select("obs_id", CITY, TEMPERATURE, HUMIDITY, "in_daytime")
     return charts.scatter_points(points)
@@ -53,25 +53,25 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter as cells of 1 degree by 5 humidity points, which stays drawable at any size."""
-    return charts.scatter_grid(read_table(spark, data_dir, "weather_history"))
+    return charts.scatter_grid(read_input(spark, data_dir, "weather_history"))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Twenty evenly drawn points per city, so that the busiest does not hide the others."""
-    return charts.scatter_sample(read_table(spark, data_dir, "weather_history"), seed=seed)
+    return charts.scatter_sample(read_input(spark, data_dir, "weather_history"), seed=seed)
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's temperatures counted in five bins of equal width."""
-    return distributions.histogram(read_table(spark, data_dir, "weather_history"))
+    return distributions.histogram(read_input(spark, data_dir, "weather_history"))
 
 
 def temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 points of the smooth curve that is drawn over the temperature histogram."""
-    return distributions.density_curve(read_table(spark, data_dir, "weather_history"))
+    return distributions.density_curve(read_input(spark, data_dir, "weather_history"))
 
 
 def temperature_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that a box plot per temperature band draws beyond its whiskers."""
-    history = read_table(spark, data_dir, "weather_history")
+    history = read_input(spark, data_dir, "weather_history")
     return distributions.box_outliers(history.select("obs_id", CITY, TEMPERATURE))

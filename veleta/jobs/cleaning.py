@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veleta.jobs.context import Run, open_store
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.operators import cleaning, lookups, profiling
 from veleta.operators.stacking import stack
 from veleta.plans.reports import write_report
 from veleta.plans.runs import store_cleaned
 from veleta.schemas import CITY, TEMPERATURE
-from veleta.sources.datasets import read_table
 from veleta.sources.tables import CLEANING_REJECTS
 
 
@@ -18,7 +17,7 @@ def clean_observations(spark: SparkSession, data_dir: str, run: Run | None = Non
     The numbers of incomplete, non-numeric and duplicate rows go to the ``cleaning`` report.
     """
     run = run or Run()
-    store, raw = open_store(spark, data_dir, run), read_table(spark, data_dir, "raw_observations")
+    store, raw = open_store(spark, data_dir, run), read_input(spark, data_dir, "raw_observations")
     cleaned = store_cleaned(store, raw, run.label)
     write_report(store, "cleaning", audit=lambda: cleaning.cleaning_audit(raw, cleaned))
     return cleaned
@@ -26,25 +25,25 @@ def clean_observations(spark: SparkSession, data_dir: str, run: Run | None = Non
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that splits the raw rows into incomplete, non-numeric, duplicate and kept."""
-    return cleaning.cleaning_audit(read_table(spark, data_dir, "raw_observations"))
+    return cleaning.cleaning_audit(read_input(spark, data_dir, "raw_observations"))
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Quarantine the raw rows that cleaning drops; a repeat names the copy that was kept."""
-    store, raw = open_store(spark, data_dir, run), read_table(spark, data_dir, "raw_observations")
+    store, raw = open_store(spark, data_dir, run), read_input(spark, data_dir, "raw_observations")
     store.replace(CLEANING_REJECTS, cleaning.cleaning_rejects(raw))
     return store.read(CLEANING_REJECTS).select("obs_id", CITY, TEMPERATURE, "reason", "kept_obs_id")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each raw column, before and after incomplete rows are dropped."""
-    return profiling.null_counts(read_table(spark, data_dir, "raw_observations"))
+    return profiling.null_counts(read_input(spark, data_dir, "raw_observations"))
 
 
 def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshot and history rows repeat an earlier one, to tell when compacting pays."""
     counts = {
-        name: cleaning.count_duplicates(read_table(spark, data_dir, name))
+        name: cleaning.count_duplicates(read_input(spark, data_dir, name))
         for name in ("weather_snapshot", "weather_history")
     }
     return stack("table_name", counts)
@@ -52,4 +51,4 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five observations as they arrived, and the first five that cleaning keeps."""
-    return lookups.preview_stages(read_table(spark, data_dir, "raw_observations"))
+    return lookups.preview_stages(read_input(spark, data_dir, "raw_observations"))

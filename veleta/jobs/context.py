@@ -1,19 +1,19 @@
-"""Where a job writes, and what its store holds to begin with."""
+"""Where a job reads and writes, and what its store holds to begin with."""
 
 import logging
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from veleta.sources.datasets import has_table, read_table, table_path
+from veleta.sources.datasets import INPUT_SCHEMAS, has_table, read_table, table_path
 from veleta.sources.store import Store, Table
-from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
+from veleta.sources.tables import HISTORY, MONITOR_LOG, RAW, SNAPSHOT
 
 logger = logging.getLogger(__name__)
 
-# The clock of a run that is given none, so that the same input always gives the same output.
+# The clock of a run over recorded input, so that the same input always gives the same output.
 DEFAULT_CLOCK = datetime(2024, 4, 1)
 
 # The input table that holds the earlier content of each stored table.
@@ -22,6 +22,7 @@ STARTING_ROWS = {
     HISTORY: "weather_history",
     MONITOR_LOG: "monitor_log",
 }
+_STORED_AS = {name: table for table, name in STARTING_ROWS.items()} | {"raw_observations": RAW}
 
 
 @dataclass(frozen=True)
@@ -29,13 +30,28 @@ class Run:
     """One execution of a job that writes.
 
     ``store_dir`` is the root of its store, by default a new folder below ``spark.checkpoint.dir``.
-    ``now`` stamps the rows it inserts. Giving a stopped run's ``label`` again resumes that run.
+    ``now`` is its time; without one, a live job takes the real time and any other
+    ``DEFAULT_CLOCK``. Giving a stopped run's ``label`` again resumes that run.
     """
 
     store_dir: str | None = None
-    now: datetime = DEFAULT_CLOCK
+    now: datetime | None = None
     label: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @property
+    def stamp(self) -> datetime:
+        """The insertion time of rows that come from recorded input."""
+        return self.now or DEFAULT_CLOCK
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, keep_nan: bool = False) -> DataFrame:
+    """A job's input table. If ``data_dir`` is a store, that is its table as it is now."""
+    if name in _STORED_AS and not has_table(spark, data_dir, name):
+        store = Store(spark, data_dir)
+        if any(map(store.is_written, _STORED_AS.values())):
+            return store.read(_STORED_AS[name]).select(INPUT_SCHEMAS[name].names)
+    return read_table(spark, data_dir, name, keep_nan)
+
 
 def open_store(spark: SparkSession, data_dir: str, run: Run | None, *tables: Table) -> Store:
     """The run's store, in which unwritten ``tables`` start as their input table, read in place."""

@@ -5,9 +5,9 @@ Daytime is 08:00 to 18:59 at UTC-5. A history without any daytime row is analyse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.jobs.context import read_input
 from veleta.operators import daytime, extremes
 from veleta.operators.correlation import correlation_matrix
-from veleta.sources.datasets import read_table
 
 
 def daytime_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +27,13 @@ def daytime_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows per UTC and per local hour, which shows what the daytime filter leaves out."""
-    return daytime.hour_distribution(read_table(spark, data_dir, "weather_history"))
+    return daytime.hour_distribution(read_input(spark, data_dir, "weather_history"))
 
 
 def day_night_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean temperature and humidity by day beside those by night."""
-    return daytime.day_night_contrast(read_table(spark, data_dir, "weather_history"))
+    return daytime.day_night_contrast(read_input(spark, data_dir, "weather_history"))
 
 
 def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daytime.refine_history(read_table(spark, data_dir, "weather_history"))
+    return daytime.refine_history(read_input(spark, data_dir, "weather_history"))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.jobs.context import Run, open_store
+from veleta.functions.times import utc_now
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.operators.cleaning import with_numeric_measures
 from veleta.plans import ingestion
 from veleta.schemas import BIGINT, DATA_COLUMNS, DOUBLE, IDS, TEXT, schema_of
 from veleta.sources import payloads, records, service, tables
-from veleta.sources.datasets import read_requests, read_table, recorded_service
+from veleta.sources.datasets import read_requests, recorded_service
 from veleta.sources.http_service import HttpService
 
 _RESPONSE_COLUMNS = ("request_id", "attempts", "backoff_s", "http_status", "body", "outcome")
@@ -40,7 +41,7 @@ def fetch_live_weather(
     ``live`` is by default the endpoint that the session names.
     """
     run, live = run or Run(), live or HttpService.from_settings(spark)
-    requests = service.requests_for(read_table(spark, data_dir, "cities"), run.now)
+    requests = service.requests_for(read_input(spark, data_dir, "cities"), run.now or utc_now())
     return _typed(ingestion.ingest(open_store(spark, data_dir, run), requests, live, run.label))
 
 
@@ -52,13 +53,13 @@ def fetch_with_retry(spark: SparkSession, data_dir: str, run: Run | None = None)
     """Store and return how each request ended under the retry policy, and what the wait cost."""
     run = run or Run()
     store, logged = open_store(spark, data_dir, run), recorded_service(spark, data_dir)
-    requests = read_table(spark, data_dir, "fetch_requests")
+    requests = read_input(spark, data_dir, "fetch_requests")
     return ingestion.land_responses(store, requests, logged, run.label).select(*_RESPONSE_COLUMNS)
 
 
 def fetch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each request would have ended with a single attempt, which shows what retrying gains."""
-    requests = read_table(spark, data_dir, "fetch_requests")
+    requests = read_input(spark, data_dir, "fetch_requests")
     responses = service.fetch_weather(requests, recorded_service(spark, data_dir))
     return responses.select("request_id", "http_status", "body", "outcome")
 
@@ -76,12 +77,12 @@ def ingest_rejects(spark: SparkSession, data_dir: str, run: Run | None = None) -
 def fetch_health_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes, attempts and waiting time per listed city, to spot misspelt names."""
     names = ("cities", "fetch_requests", "api_replies")
-    return ingestion.fetch_health(*[read_table(spark, data_dir, name) for name in names])
+    return ingestion.fetch_health(*[read_input(spark, data_dir, name) for name in names])
 
 
 def record_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading record files: per file, the lines that would load and why others not."""
-    return records.audit_lines(read_table(spark, data_dir, "record_lines"))
+    return records.audit_lines(read_input(spark, data_dir, "record_lines"))
 
 
 def export_json_documents(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -91,7 +92,7 @@ def export_json_documents(spark: SparkSession, data_dir: str, run: Run | None =
     """
     run = run or Run()
     folder = f"{open_store(spark, data_dir, run).root}/exports/{run.label}"
-    records.export_json_documents(read_table(spark, data_dir, "weather_history"), folder)
+    folder = records.export_json_documents(read_input(spark, data_dir, "weather_history"), folder)
     lines = spark.read.schema("document string").text(folder)
     first, *others = [f"fields.{name}" for name in _EXPORT_CHECK.names]
     parsed = lines.withColumn("fields", F.from_json("document", _EXPORT_CHECK))

@@ -3,60 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veleta.jobs.context import read_input
 from veleta.operators import extremes, lookups
 from veleta.plans.storage import MONITORED_CITY
 from veleta.schemas import CITY, HUMIDITY
-from veleta.sources.datasets import read_table
 
 
 def city_lookup(spark: SparkSession, data_dir: str, city: str = lookups.FEATURED_CITY) -> DataFrame:
     """Every snapshot row of one city, spelt exactly."""
-    return lookups.filter_city(read_table(spark, data_dir, "weather_snapshot"), city)
+    return lookups.filter_city(read_input(spark, data_dir, "weather_snapshot"), city)
 
 
 def find_first(spark: SparkSession, data_dir: str, city: str = MONITORED_CITY) -> DataFrame:
     """A city's first snapshot row, which is the one that an annotation would change."""
-    return lookups.find_first(read_table(spark, data_dir, "weather_snapshot"), F.col(CITY) == city)
+    return lookups.find_first(read_input(spark, data_dir, "weather_snapshot"), F.col(CITY) == city)
 
 
 def humid_observations(
     spark: SparkSession, data_dir: str, above: float = lookups.HUMID_ABOVE
 ) -> DataFrame:
     """The snapshot rows whose humidity is strictly above a threshold."""
-    snapshot = read_table(spark, data_dir, "weather_snapshot", keep_nan=True)
+    snapshot = read_input(spark, data_dir, "weather_snapshot", keep_nan=True)
     return lookups.filter_humid(snapshot, above).select("obs_id", CITY, HUMIDITY)
 
 
 def top_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest rows of the snapshot."""
-    return lookups.top_temperatures(read_table(spark, data_dir, "weather_snapshot"))
+    return lookups.top_temperatures(read_input(spark, data_dir, "weather_snapshot"))
 
 
 def daily_top_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest distinct readings of each local date in the history."""
-    return lookups.daily_top_temperatures(read_table(spark, data_dir, "weather_history"))
+    return lookups.daily_top_temperatures(read_input(spark, data_dir, "weather_history"))
 
 
 def history_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind, pressure and insertion time of the first three rows ever stored, as a spot check."""
-    return lookups.history_sample(read_table(spark, data_dir, "weather_history"))
+    return lookups.history_sample(read_input(spark, data_dir, "weather_history"))
 
 
 def ordered_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history numbered by event time, so that late rows stand where they belong."""
-    return lookups.ordered_history(read_table(spark, data_dir, "weather_history"))
+    return lookups.ordered_history(read_input(spark, data_dir, "weather_history"))
 
 
 def snapshot_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hottest, the coldest and the most humid observation of the snapshot."""
-    return extremes.snapshot_extremes(read_table(spark, data_dir, "weather_snapshot"))
+    return extremes.snapshot_extremes(read_input(spark, data_dir, "weather_snapshot"))
 
 
 def wind_pressure_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest wind and the highest pressure in the history."""
-    return extremes.wind_pressure_extremes(read_table(spark, data_dir, "weather_history"))
+    return extremes.wind_pressure_extremes(read_input(spark, data_dir, "weather_history"))
 
 
 def city_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's records for temperature, humidity, wind and pressure, with their time."""
-    return extremes.city_records(read_table(spark, data_dir, "weather_history"))
+    return extremes.city_records(read_input(spark, data_dir, "weather_history"))

@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.jobs.context import read_input
 from veleta.operators import clustering, regression, trimming
 from veleta.schemas import CITY, HUMIDITY
-from veleta.sources.datasets import read_table
 
 
 def trim_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperatures summarised once the box-plot rule finds no more spikes in them."""
-    return trimming.trim_temperature_outliers(read_table(spark, data_dir, "weather_history"))
+    return trimming.trim_temperature_outliers(read_input(spark, data_dir, "weather_history"))
 
 
 def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities in five groups of similar mean temperature, humidity, pressure and wind."""
-    return clustering.climate_clusters(read_table(spark, data_dir, "weather_history"))
+    return clustering.climate_clusters(read_input(spark, data_dir, "weather_history"))
 
 
 def humidity_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's least-squares line of humidity on temperature, and how well it fits."""
-    return regression.city_line_fits(read_table(spark, data_dir, "weather_history"))
+    return regression.city_line_fits(read_input(spark, data_dir, "weather_history"))
 
 
 def fill_monitor_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated felt temperature for each monitor reading, since the monitor stores none."""
-    readings = read_table(spark, data_dir, "monitor_log")
-    filled = regression.fill_feels_like(readings, read_table(spark, data_dir, "weather_history"))
+    readings = read_input(spark, data_dir, "monitor_log")
+    filled = regression.fill_feels_like(readings, read_input(spark, data_dir, "weather_history"))
     return filled.select("obs_id", CITY, "sensacion_termica_estimada")
 
 
 def estimate_missing_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated humidity for each snapshot row, and the humidity with its gaps filled by it."""
-    snapshot = read_table(spark, data_dir, "weather_snapshot")
-    filled = regression.estimate_humidity(snapshot, read_table(spark, data_dir, "weather_history"))
+    snapshot = read_input(spark, data_dir, "weather_snapshot")
+    filled = regression.estimate_humidity(snapshot, read_input(spark, data_dir, "weather_history"))
     return filled.select("obs_id", CITY, HUMIDITY, "humedad_estimada", "humedad_completa")

@@ -3,61 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.jobs.context import Run, open_store
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.operators import hourly, polling
 from veleta.sources import payloads
-from veleta.sources.datasets import read_table
 from veleta.streaming.monitor import POLL_KEY, check_polls, report_rejected_sessions
 
 
 def monitor_poll_schedule(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Every poll that the sessions call for, with its time; unusable sessions are put on record."""
-    sessions = read_table(spark, data_dir, "monitor_sessions")
+    sessions = read_input(spark, data_dir, "monitor_sessions")
     report_rejected_sessions(open_store(spark, data_dir, run), sessions)
-    return polling.poll_schedule(sessions, read_table(spark, data_dir, "cities"))
+    return polling.poll_schedule(sessions, read_input(spark, data_dir, "cities"))
 
 
 def monitor_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's schedule against its polls: answered, failed, missed and not called for."""
-    sessions = read_table(spark, data_dir, "monitor_sessions")
-    return polling.session_coverage(sessions, read_table(spark, data_dir, "monitor_polls"))
+    sessions = read_input(spark, data_dir, "monitor_sessions")
+    return polling.session_coverage(sessions, read_input(spark, data_dir, "monitor_polls"))
 
 
 def parse_monitor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading in every successful poll, also those that were made outside their schedule."""
-    readings = payloads.parse_monitor_readings(read_table(spark, data_dir, "monitor_polls"))
+    readings = payloads.parse_monitor_readings(read_input(spark, data_dir, "monitor_polls"))
     return readings.dropDuplicates(list(POLL_KEY))
 
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each poll that the monitor does not log brought no reading."""
-    polls = read_table(spark, data_dir, "monitor_polls")
-    checked = check_polls(polls, read_table(spark, data_dir, "monitor_sessions"))
+    polls = read_input(spark, data_dir, "monitor_polls")
+    checked = check_polls(polls, read_input(spark, data_dir, "monitor_sessions"))
     failed = checked.filter(F.isnotnull("reason"))
     return failed.select(*POLL_KEY, "polled_at", "http_status", "reason").distinct()
 
 
 def monitor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, how often polling brings news and how old it is, to help choose an interval."""
-    return polling.monitor_staleness(read_table(spark, data_dir, "monitor_log"))
+    return polling.monitor_staleness(read_input(spark, data_dir, "monitor_log"))
 
 
 def hourly_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as one document per city, UTC date and hour, with that hour's readings nested."""
-    return hourly.hourly_measurements(read_table(spark, data_dir, "monitor_log"))
+    return hourly.hourly_measurements(read_input(spark, data_dir, "monitor_log"))
 
 
 def hourly_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings behind each hour of the hourly profile, numbered in stored order."""
-    return hourly.hourly_details(read_table(spark, data_dir, "monitor_log"))
+    return hourly.hourly_details(read_input(spark, data_dir, "monitor_log"))
 
 
 def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per UTC hour of day, with the label that its chart prints."""
-    profile = hourly.hourly_profile(read_table(spark, data_dir, "monitor_log"))
+    profile = hourly.hourly_profile(read_input(spark, data_dir, "monitor_log"))
     return hourly.hourly_temperature_series(profile)
 
 
 def city_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitored city's daily cycle of temperature, humidity and wind, by local hour."""
-    return hourly.city_hourly_profile(read_table(spark, data_dir, "monitor_log"))
+    return hourly.city_hourly_profile(read_input(spark, data_dir, "monitor_log"))

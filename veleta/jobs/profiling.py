@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veleta.jobs.context import read_input
 from veleta.operators import profiling, quantiles, sketches
 from veleta.operators.correlation import correlation_matrix
 from veleta.operators.stacking import stack
 from veleta.schemas import HUMIDITY, MEASURES
-from veleta.sources.datasets import read_table
 
 _OBSERVATION_TABLES = ("raw_observations", "weather_snapshot", "weather_history", "monitor_log")
 
@@ -14,7 +14,7 @@ _OBSERVATION_TABLES = ("raw_observations", "weather_snapshot", "weather_history"
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation table's columns with their types and how many of its rows fill them."""
     profiles = {
-        name: profiling.schema_profile(read_table(spark, data_dir, name))
+        name: profiling.schema_profile(read_input(spark, data_dir, name))
         for name in _OBSERVATION_TABLES
     }
     return stack("table_name", profiles)
@@ -22,29 +22,29 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of the history's humidity."""
-    return quantiles.describe_column(read_table(spark, data_dir, "weather_history"), HUMIDITY)
+    return quantiles.describe_column(read_input(spark, data_dir, "weather_history"), HUMIDITY)
 
 
 def city_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles for every city and measure."""
-    return quantiles.describe_measures(read_table(spark, data_dir, "weather_history"))
+    return quantiles.describe_measures(read_input(spark, data_dir, "weather_history"))
 
 
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded correlation of every measure with every other over the whole history."""
-    return correlation_matrix(read_table(spark, data_dir, "weather_history"), MEASURES, digits=None)
+    return correlation_matrix(read_input(spark, data_dir, "weather_history"), MEASURES, digits=None)
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each measure and of the event time, from one scan of the history."""
-    return sketches.approx_quartiles(read_table(spark, data_dir, "weather_history"))
+    return sketches.approx_quartiles(read_input(spark, data_dir, "weather_history"))
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cities and observations in the history, per run and overall."""
-    return sketches.approx_coverage(read_table(spark, data_dir, "weather_history"))
+    return sketches.approx_coverage(read_input(spark, data_dir, "weather_history"))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and sky descriptions that make up 1% or more of the raw feed."""
-    return sketches.approx_frequent_values(read_table(spark, data_dir, "raw_observations"))
+    return sketches.approx_frequent_values(read_input(spark, data_dir, "raw_observations"))

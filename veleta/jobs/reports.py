@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veleta.jobs.context import Run, open_store
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.operators.cleaning import clean_observations
 from veleta.plans import reports, storage
 from veleta.plans.runs import store_cleaned
 from veleta.schemas import CITY
 from veleta.session import run_together
-from veleta.sources.datasets import read_table
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 
 
@@ -20,14 +19,14 @@ def profile_raw_observations(
 ) -> DataFrame:
     """Look at the feed before cleaning: first rows, columns, and statistics of each column."""
     store = open_store(spark, data_dir, run)
-    reports.profile_report(store, read_table(spark, data_dir, "raw_observations"))
+    reports.profile_report(store, read_input(spark, data_dir, "raw_observations"))
     return reports.read_report(store, "profile", "statistics")
 
 
 def city_climate_report(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Clean the feed and explore it; returns temperature and humidity statistics per city."""
     run = run or Run()
-    store, raw = open_store(spark, data_dir, run), read_table(spark, data_dir, "raw_observations")
+    store, raw = open_store(spark, data_dir, run), read_input(spark, data_dir, "raw_observations")
     cleaned = store_cleaned(store, raw, run.label)
     run_together(
         spark,
@@ -42,7 +41,7 @@ def temperature_chart_tables(
 ) -> DataFrame:
     """Clean the feed and write the tables behind its charts; returns the box plot's."""
     run = run or Run()
-    store, raw = open_store(spark, data_dir, run), read_table(spark, data_dir, "raw_observations")
+    store, raw = open_store(spark, data_dir, run), read_input(spark, data_dir, "raw_observations")
     reports.chart_report(store, store_cleaned(store, raw, run.label))
     return reports.read_report(store, "charts", "box_stats")
 
@@ -54,9 +53,13 @@ def wind_pressure_report(spark: SparkSession, data_dir: str, run: Run | None = N
     """
     run = run or Run()
     store = open_store(spark, data_dir, run, HISTORY)
-    cleaned = clean_observations(read_table(spark, data_dir, "raw_observations"))
-    storage.append_history(store, cleaned, run.now, run.label)
-    reports.wind_report(store, store.read(HISTORY, run.label))
+    cleaned = clean_observations(read_input(spark, data_dir, "raw_observations"))
+    storage.append_history(store, cleaned, run.stamp, run.label)
+    run_together(
+        spark,
+        partial(reports.wind_report, store, store.read(HISTORY, run.label)),
+        partial(reports.history_sample_report, store),
+    )
     held = store.read(HISTORY).groupBy(CITY).agg(F.count("*").alias("history_rows"))
     return reports.read_report(store, "wind", "city_summary").join(held, CITY)
 
@@ -65,7 +68,7 @@ def daytime_history_report(spark: SparkSession, data_dir: str, run: Run | None =
     """Analyse the history's daytime hours; returns temperature and humidity ranges per city."""
     run = run or Run()
     store = open_store(spark, data_dir, run, HISTORY, SNAPSHOT)
-    reports.daytime_report(store, run.now)
+    reports.daytime_report(store, run.stamp)
     return reports.read_report(store, "daytime", "city_stats")
 
 

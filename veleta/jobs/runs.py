@@ -2,10 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veleta.jobs.context import Run, open_store
-from veleta.plans import inventory, runs
-from veleta.sources.datasets import read_requests, read_table, recorded_service, stream_table
+from veleta.functions.times import utc_now
+from veleta.jobs.context import Run, open_store, read_input
+from veleta.operators.extremes import records_after
+from veleta.plans import inventory, reports, runs
+from veleta.plans.ingestion import ingest
+from veleta.sources.datasets import read_requests, recorded_service, stream_table
+from veleta.sources.http_service import HttpService
+from veleta.sources.service import requests_for
+from veleta.sources.store import Store
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
+from veleta.streaming.monitor import LiveMonitor, monitor_stream
 
 
 def full_weather_run(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
@@ -15,21 +22,53 @@ def full_weather_run(spark: SparkSession, data_dir: str, run: Run | None = None)
     """
     run = run or Run()
     store = open_store(spark, data_dir, run, SNAPSHOT, HISTORY, MONITOR_LOG)
+    sessions = read_input(spark, data_dir, "monitor_sessions")
+    polls = stream_table(spark, data_dir, "monitor_polls")
     runs.run_weather(
         store,
         recorded_service(spark, data_dir),
         read_requests(spark, data_dir),
         run.label,
-        run.now,
-        sessions=read_table(spark, data_dir, "monitor_sessions"),
-        polls=stream_table(spark, data_dir, "monitor_polls"),
+        run.stamp,
+        monitor=lambda: monitor_stream(store, polls, sessions).awaitTermination(),
     )
     return inventory.rows_per_city(store)
 
 
+def live_weather_run(
+    spark: SparkSession, data_dir: str, run: Run | None = None, live: HttpService | None = None
+) -> DataFrame:
+    """Run every stage against the real service and clock, polling until the sessions have ended.
+
+    ``live`` is by default the endpoint that the session names.
+    """
+    run, live = run or Run(), live or HttpService.from_settings(spark)
+    store, now = open_store(spark, data_dir, run), run.now or utc_now()
+    cities = read_input(spark, data_dir, "cities")
+    monitor = LiveMonitor(store, live, read_input(spark, data_dir, "monitor_sessions"), cities)
+    runs.run_weather(store, live, requests_for(cities, now), run.label, now, monitor.run)
+    return inventory.rows_per_city(store)
+
+
+def collect_and_analyse_store(
+    spark: SparkSession, data_dir: str, run: Run | None = None
+) -> DataFrame:
+    """Collect a run into the store, analyse that store, and show each record before and after.
+
+    The logged replies answer for the service. The analysis is written as the ``store`` report.
+    """
+    run = run or Run()
+    store = open_store(spark, data_dir, run, SNAPSHOT, HISTORY)
+    requests, service = read_requests(spark, data_dir), recorded_service(spark, data_dir)
+    raw = ingest(store, requests, service, run.label)
+    runs.store_run(store, raw, run.label, run.stamp)
+    reports.store_report(Store(spark, store.root))
+    return records_after(store.read_before(HISTORY, run.label), store.read(HISTORY, run.label))
+
+
 def replay_scheduled_runs(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Store a backlog of runs, one per raw batch, and return what each did to the tables."""
     run = run or Run()
     store = open_store(spark, data_dir, run, SNAPSHOT, HISTORY)
-    raw = read_table(spark, data_dir, "raw_observations")
-    return runs.replay_runs(store, raw, run.label, run.now)
+    raw = read_input(spark, data_dir, "raw_observations")
+    return runs.replay_runs(store, raw, run.label, run.stamp)

@@ -1,13 +1,9 @@
--- uses: ingested, due_readings, snapshot, history
-WITH fresh AS (
-    SELECT min(obs_id) AS obs_id, * EXCLUDE (obs_id, batch_id, city_query)
-    FROM ingested
-    WHERE ciudad IS NOT NULL AND temperatura IS NOT NULL AND descripcion_clima IS NOT NULL
-    GROUP BY ALL),
-extended AS (FROM history UNION ALL BY NAME FROM fresh),
+-- uses: fresh, due_readings, snapshot, history
+WITH extended AS (FROM history UNION ALL BY NAME FROM fresh),
 final_store AS (
     SELECT 'snapshot' AS table_name, *,
-           CASE WHEN obs_id = (SELECT min(obs_id) FROM fresh WHERE ciudad = 'Bogota')
+           CASE WHEN obs_id = (SELECT obs_id FROM fresh WHERE ciudad = 'Bogota'
+                               ORDER BY batch_id, obs_id LIMIT 1)
                 THEN 'Condiciones monitoreadas' END AS nota_especial
     FROM fresh
     UNION ALL BY NAME SELECT 'snapshot' AS table_name, * FROM snapshot WHERE NOT EXISTS (FROM fresh)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veleta import schemas
-from veleta.jobs.context import STARTING_ROWS, Run, open_dated_history, open_store
+from veleta.jobs.context import STARTING_ROWS, Run, open_dated_history, open_store, read_input
 from veleta.operators import profiling
 from veleta.operators.cleaning import clean_newest, clean_observations
 from veleta.operators.stacking import stack
 from veleta.plans import inventory, running_summary, runs, storage
 from veleta.schemas import CITY, EVENT_TIME, INSERTED_AT, NOTE, PRESSURE, WIND
-from veleta.sources.datasets import read_table
 from veleta.sources.tables import CURRENT_CONDITIONS, HISTORY, SNAPSHOT
 
 logger = logging.getLogger(__name__)
@@ -45,7 +44,7 @@ def append_history(spark: SparkSession, data_dir: str, run: Run | None = None) -
     """Append the cleaned observations to the history, and show how each event date grew."""
     run = run or Run()
     store = open_dated_history(spark, data_dir, run)
-    storage.append_history(store, _cleaned(spark, data_dir), run.now, run.label)
+    storage.append_history(store, _cleaned(spark, data_dir), run.stamp, run.label)
     return inventory.history_growth(store, run.label)
 
 
@@ -59,7 +58,7 @@ def backfill_history(
     """
     run = run or Run()
     store = open_store(spark, data_dir, run, SNAPSHOT)
-    for now in (run.now + timedelta(days=day) for day in range(days)):
+    for now in (run.stamp + timedelta(days=day) for day in range(days)):
         copied = storage.backfill_history(store, now)
         logger.info("Copied %d rows to the history at %s", copied, now)
     return store.read(HISTORY).select(schemas.HISTORY.names)
@@ -69,7 +68,8 @@ def merge_new_history(spark: SparkSession, data_dir: str, run: Run | None = None
     """Add to the history only the cleaned observations it lacks, and tell each one's fate."""
     run = run or Run()
     store = open_store(spark, data_dir, run, HISTORY)
-    merged = storage.merge_history(store, read_table(spark, data_dir, "raw_observations"), run.now)
+    raw = read_input(spark, data_dir, "raw_observations")
+    merged = storage.merge_history(store, raw, run.stamp)
     return merged.select("obs_id", CITY, EVENT_TIME, "outcome", "stored_copies", "stored_obs_id")
 
 
@@ -84,9 +84,9 @@ def upsert_latest_snapshot(spark: SparkSession, data_dir: str, run: Run | None =
     """Bring each city's current conditions up to date; cities missing from the run are ``kept``."""
     store = open_store(spark, data_dir, run)
     if not store.is_written(CURRENT_CONDITIONS):
-        snapshot = read_table(spark, data_dir, "weather_snapshot").drop(NOTE)
+        snapshot = read_input(spark, data_dir, "weather_snapshot").drop(NOTE)
         store.replace(CURRENT_CONDITIONS, storage.latest_per_city(snapshot))
-    newest = clean_newest(read_table(spark, data_dir, "raw_observations"))
+    newest = clean_newest(read_input(spark, data_dir, "raw_observations"))
     changes = storage.upsert_current_conditions(store, newest)
     current = store.read(CURRENT_CONDITIONS)
     marked = current.join(changes.select(CITY, "outcome"), CITY, "left").fillna("kept", "outcome")
@@ -98,8 +98,8 @@ def incremental_city_summary(
 ) -> DataFrame:
     """Add new raw batches to the all-time city summary, which read the history only once."""
     store = open_store(spark, data_dir, run)
-    running_summary.start_summary(store, read_table(spark, data_dir, "weather_history"))
-    added = running_summary.add_batches(store, read_table(spark, data_dir, "raw_observations"))
+    running_summary.start_summary(store, read_input(spark, data_dir, "weather_history"))
+    added = running_summary.add_batches(store, read_input(spark, data_dir, "raw_observations"))
     logger.info("Added %d batches to the city summary", added)
     return running_summary.read_summary(store)
 
@@ -123,4 +123,4 @@ def store_inventory(spark: SparkSession, data_dir: str, run: Run | None = None)
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_observations(read_table(spark, data_dir, "raw_observations"))
+    return clean_observations(read_input(spark, data_dir, "raw_observations"))

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from veleta.jobs.context import Run, open_store
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.schemas import FETCHED_AT, READING_COLUMNS
-from veleta.sources.datasets import read_table, stream_table
+from veleta.sources.datasets import stream_table
 from veleta.sources.http_service import HttpService
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import MONITOR_LOG
@@ -25,7 +25,7 @@ def monitor_cities_stream(spark: SparkSession, data_dir: str, run: Run | None =
     """Log one reading per due, successful poll as polls arrive; failed ones are put on record."""
     store = open_store(spark, data_dir, run)
     polls = stream_table(spark, data_dir, "monitor_polls")
-    sessions = read_table(spark, data_dir, "monitor_sessions")
+    sessions = read_input(spark, data_dir, "monitor_sessions")
     monitor.monitor_stream(store, polls, sessions).awaitTermination()
     return store.read(MONITOR_LOG).select(*_LOGGED_COLUMNS)
 
@@ -36,16 +36,18 @@ def poll_live_weather_stream(
     run: Run | None = None,
     live: HttpService | None = None,
     stop_at: datetime | None = None,
+    catch_up: bool = False,
 ) -> DataFrame:
     """Poll the real service on the sessions' schedules until all have ended; return the log.
 
     ``live`` is by default the endpoint that the session names. With ``stop_at``, polling pauses at
-    that UTC time, and running the job again on the same store continues it.
+    that UTC time, and running the job again on the same store continues it. Overdue polls keep
+    their interval, unless ``catch_up`` asks for them at once.
     """
     store, live = open_store(spark, data_dir, run), live or HttpService.from_settings(spark)
-    sessions = read_table(spark, data_dir, "monitor_sessions")
-    cities = read_table(spark, data_dir, "cities")
-    monitor.LiveMonitor(store, live, sessions, cities).run(stop_at=stop_at)
+    sessions = read_input(spark, data_dir, "monitor_sessions")
+    cities = read_input(spark, data_dir, "cities")
+    monitor.LiveMonitor(store, live, sessions, cities, catch_up=catch_up).run(stop_at=stop_at)
     return store.read(MONITOR_LOG).select(*_LOGGED_COLUMNS)
 
 

@@ -2,41 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veleta.jobs.context import Run, open_store
+from veleta.jobs.context import Run, open_store, read_input
 from veleta.operators import standings, summaries
-from veleta.sources.datasets import read_table
 from veleta.sources.tables import DAILY_SUMMARY
 
 
 def city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded temperature and humidity statistics of each city in the stored snapshot."""
-    return summaries.city_summary(read_table(spark, data_dir, "weather_snapshot"))
+    return summaries.city_summary(read_input(spark, data_dir, "weather_snapshot"))
 
 
 def wind_pressure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's rounded all-time mean wind speed and pressure."""
-    return summaries.wind_pressure_summary(read_table(spark, data_dir, "weather_history"))
+    return summaries.wind_pressure_summary(read_input(spark, data_dir, "weather_history"))
 
 
 def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities of the history, ranked by their number of rows."""
-    return summaries.city_counts(read_table(spark, data_dir, "weather_history"))
+    return summaries.city_counts(read_input(spark, data_dir, "weather_history"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature bands of the history, ranked by their number of rows."""
-    return summaries.category_counts(read_table(spark, data_dir, "weather_history"))
+    return summaries.category_counts(read_input(spark, data_dir, "weather_history"))
 
 
 def weekday_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each weekday's history rows divide over the temperature bands."""
-    return summaries.weekday_category_counts(read_table(spark, data_dir, "weather_history"))
+    return summaries.weekday_category_counts(read_input(spark, data_dir, "weather_history"))
 
 
 def daily_city_summary(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Write one row per city and local date from the distinct readings of history and monitor."""
-    history = read_table(spark, data_dir, "weather_history")
-    log = read_table(spark, data_dir, "monitor_log")
+    history = read_input(spark, data_dir, "weather_history")
+    log = read_input(spark, data_dir, "monitor_log")
     store = open_store(spark, data_dir, run)
     store.replace(DAILY_SUMMARY, summaries.daily_city_summary(history, log))
     return store.read(DAILY_SUMMARY)
@@ -44,6 +43,6 @@ def daily_city_summary(spark: SparkSession, data_dir: str, run: Run | None = Non
 
 def snapshot_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each current temperature stands in its city's past, with new highs and lows flagged."""
-    snapshot = read_table(spark, data_dir, "weather_snapshot")
-    history = read_table(spark, data_dir, "weather_history")
+    snapshot = read_input(spark, data_dir, "weather_snapshot")
+    history = read_input(spark, data_dir, "weather_history")
     return standings.snapshot_against_history(snapshot, history)

@@ -26,7 +26,7 @@ from veleta.operators.correlation import correlation_matrix
 from veleta.operators.quantiles import describe_column
 from veleta.plans.storage import MONITORED_CITY, MONITORED_NOTE, backfill_history
 from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, NOTE, PRESSURE, TEMPERATURE, WIND
-from veleta.session import run_together
+from veleta.session import materialize, run_together
 from veleta.sources.store import Store, Table
 from veleta.sources.tables import HISTORY, MONITOR_LOG, SNAPSHOT
 
@@ -79,6 +79,17 @@ def cleaning_report(store: Store, raw: DataFrame, cleaned: DataFrame) -> None:
     )
 
 
+def import_report(store: Store, records: DataFrame, appended: DataFrame) -> None:
+    """``import``: how many records were loaded, dropped as unusable, duplicate and appended."""
+    counts = cleaning.cleaning_audit(records, appended).selectExpr(
+        "rows_in AS loaded",
+        "incomplete + non_numeric AS dropped",
+        "duplicate",
+        "rows_out AS appended",
+    )
+    write_report(store, "import", counts=lambda: counts)
+
+
 def climate_report(store: Store, cleaned: DataFrame) -> None:
     """``climate``: the exploratory statistics of one run's cleaned observations."""
     write_report(
@@ -94,29 +105,72 @@ def climate_report(store: Store, cleaned: DataFrame) -> None:
 
 
 def chart_report(store: Store, cleaned: DataFrame) -> None:
-    """``charts``: the tables behind the temperature bars, scatter, histogram and box plot."""
+    """``charts``: the tables behind the temperature bars, scatter, histogram and box plot.
+
+    Each city's temperatures are counted once, and every distribution comes from those counts.
+    """
     points = cleaned.select(*_POINT_COLUMNS)
-    write_report(
+    counts = materialize(cleaned.groupBy(CITY, TEMPERATURE).agg(F.count("*").alias("n")))
+
+    def box_plot() -> None:
+        ranked = distributions.rank_by_band(counts, weight="n")
+        write_report(
+            store,
+            "charts",
+            box_stats=lambda: distributions.box_stats(points, ranked=ranked),
+            box_outliers=lambda: distributions.box_outliers(points, ranked=ranked),
+        )
+
+    others = partial(
+        write_report,
         store,
         "charts",
-        bars=lambda: charts.bar_chart(cleaned, [TEMPERATURE]),
-        box_stats=lambda: distributions.box_stats(cleaned),
-        box_outliers=lambda: distributions.box_outliers(points),
-        density=lambda: distributions.density_curve(cleaned),
-        histogram=lambda: distributions.histogram(cleaned),
+        bars=lambda: charts.bar_chart(cleaned, [TEMPERATURE], counts=counts),
+        density=lambda: distributions.density_curve(counts, weight="n"),
+        histogram=lambda: distributions.histogram(counts, weight="n"),
         scatter=lambda: charts.scatter_points(points),
     )
+    run_together(store.spark, box_plot, others)
 
 
 def wind_report(store: Store, cleaned: DataFrame) -> None:
-    """``wind``: wind and pressure per city, extremes, bars, and the history's first rows."""
+    """``wind``: wind and pressure per city, with their extremes and bars."""
     write_report(
         store,
         "wind",
         bars=lambda: charts.bar_chart(cleaned, [WIND, PRESSURE]),
         city_summary=lambda: summaries.wind_pressure_summary(cleaned).orderBy(CITY),
         extremes=lambda: extremes.wind_pressure_extremes(cleaned),
-        history_sample=lambda: lookups.history_sample(store.read(HISTORY)),
+    )
+
+
+def history_sample_report(store: Store) -> None:
+    """Add to ``wind`` the history's first rows, as a check that it can be read after an append."""
+    write_report(store, "wind", history_sample=lambda: lookups.history_sample(store.read(HISTORY)))
+
+
+def _standing_queries(snapshot: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "hottest": lambda: lookups.top_temperatures(snapshot),
+        "city": lambda: lookups.filter_city(snapshot),
+        "humid": lambda: lookups.filter_humid(snapshot).select("obs_id", CITY, HUMIDITY),
+    }
+
+
+def store_report(store: Store) -> None:
+    """``store``: the record book, time order and bars of the history, and the snapshot's lookups.
+
+    It needs nothing but the store, and changes neither of the two tables.
+    """
+    history = store.read(HISTORY)
+    write_report(
+        store,
+        "store",
+        bars=lambda: charts.bar_chart(history, [TEMPERATURE, WIND, PRESSURE]),
+        ordered_history=lambda: lookups.ordered_history(history),
+        city_records=lambda: extremes.city_records(history),
+        history_rows=lambda: profiling.row_count(history),
+        **_standing_queries(store.read(SNAPSHOT)),
     )
 
 
@@ -127,9 +181,7 @@ def snapshot_report(store: Store, **counts: int) -> None:
     write_report(
         store,
         "snapshot",
-        hottest=lambda: lookups.top_temperatures(snapshot),
-        city=lambda: lookups.filter_city(snapshot),
-        humid=lambda: lookups.filter_humid(snapshot).select("obs_id", CITY, HUMIDITY),
+        **_standing_queries(snapshot),
         annotated=lambda: snapshot.filter(is_annotated),
         counts=lambda: _one_row(store.spark, counts),
     )
@@ -138,11 +190,17 @@ def snapshot_report(store: Store, **counts: int) -> None:
 def daytime_report(store: Store, now: datetime | None = None) -> None:
     """``daytime``: temperature and humidity over the daytime hours of the stored history.
 
-    An empty history is first filled from the snapshot; if that is empty too, the report fails.
+    An empty history is first filled from the snapshot; if that is empty too, the report fails. The
+    history is read twice: to count its hours, and to write out the narrow rows that all other
+    tables share.
     """
-    backfill_history(store, now)
     history = store.read(HISTORY)
-    refined = daytime.refine_history(history)
+    columns = (*EVENT_ORDER, CITY, TEMPERATURE, HUMIDITY)
+    refined = materialize(daytime.filter_daytime(daytime.timed_history(history)).select(*columns))
+    if refined.isEmpty():
+        backfill_history(store, now)
+        history = store.read(HISTORY)
+        refined = materialize(daytime.refine_history(history).select(*columns))
     write_report(
         store,
         "daytime",

@@ -5,7 +5,7 @@ missing and repeats nothing.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,12 +17,11 @@ from veleta.operators.cleaning import clean_observations
 from veleta.operators.ordering import running_totals
 from veleta.plans import reports, storage
 from veleta.plans.ingestion import ingest
-from veleta.schemas import ARRIVAL_ORDER, STORED_ORDER
+from veleta.schemas import STORED_ORDER
 from veleta.session import run_together
 from veleta.sources.service import Service
 from veleta.sources.store import Store
 from veleta.sources.tables import CLEANED, HISTORY, RUN_LEDGER, SNAPSHOT
-from veleta.streaming.monitor import monitor_stream
 
 logger = logging.getLogger(__name__)
 
@@ -33,13 +32,42 @@ def store_cleaned(store: Store, raw: DataFrame, run: str) -> DataFrame:
     return store.read(CLEANED, run)
 
 
-def refresh_snapshot(
+def store_snapshot(
     store: Store, cleaned: DataFrame, run: str, order_by: Sequence[str] = STORED_ORDER
-) -> None:
+) -> dict[str, int]:
+    """Replace and annotate the snapshot; count rows ``deleted``, ``inserted`` and ``modified``.
+
+    A repeated run changes nothing and gets the same counts, from the writes that it made.
+    """
+    note, done = f"{run}.note", store.runs(SNAPSHOT)
+    if run in done:
+        deleted = store.read_before(SNAPSHOT, run).count()
+        inserted = store.read(SNAPSHOT, run).count()
+    else:
+        deleted, inserted = storage.replace_snapshot(store, cleaned, run)
+    modified = int(note in done)
+    if inserted and not modified:
+        modified = storage.annotate_city(store, order_by=order_by, run=note)
+    return {"deleted": deleted, "inserted": inserted, "modified": modified}
+
+
+def refresh_snapshot(store: Store, cleaned: DataFrame, run: str) -> None:
     """Replace and annotate the snapshot, and write the ``snapshot`` report with the row counts."""
-    deleted, inserted = storage.replace_snapshot(store, cleaned, run)
-    modified = storage.annotate_city(store, order_by=order_by) if run in store.runs(SNAPSHOT) else 0
-    reports.snapshot_report(store, deleted=deleted, inserted=inserted, modified=modified)
+    reports.snapshot_report(store, **store_snapshot(store, cleaned, run))
+
+
+def clean_and_report(store: Store, raw: DataFrame, run: str) -> DataFrame:
+    """Store and return a run's cleaned observations, and write the reports that need no others."""
+    cleaned = store_cleaned(store, raw, run)
+    run_together(
+        store.spark,
+        partial(reports.profile_report, store, raw.drop("city_query")),
+        partial(reports.cleaning_report, store, raw, cleaned),
+        partial(reports.climate_report, store, cleaned),
+        partial(reports.chart_report, store, cleaned),
+        partial(reports.wind_report, store, cleaned),
+    )
+    return cleaned
 
 
 def store_run(store: Store, raw: DataFrame, run: str, now: datetime | None = None) -> None:
@@ -57,44 +85,30 @@ def run_weather(
     requests: DataFrame,
     run: str,
     now: datetime | None = None,
-    sessions: DataFrame | None = None,
-    polls: DataFrame | None = None,
+    monitor: Callable[[], object] | None = None,
 ) -> None:
-    """Fetch, profile, clean, report, store, refine, monitor and analyse by hour.
+    """Fetch, profile, clean, report, store, refine, monitor and analyse by hour, in that order.
 
-    ``polls`` is a stream of the polls made for ``sessions``; those that have arrived are logged.
-    Without it, the hourly report covers the log as it is. Stages that do not depend on each other
-    run side by side.
+    Snapshot, history and log change one after the other, so a failure leaves the later ones as they
+    were. Only reports run side by side. ``monitor`` logs the run's polls, as ``LiveMonitor.run``
+    does; without it, the hourly report covers the log as it is.
     """
     now = now or utc_now()
-    raw = ingest(store, requests, service, run)
-    cleaned = store_cleaned(store, raw, run)
-
-    def extend_history() -> None:
-        storage.append_history(store, cleaned, now, run)
-        run_together(store.spark, partial(reports.wind_report, store, cleaned), refine)
+    cleaned = clean_and_report(store, ingest(store, requests, service, run), run)
+    counts = store_snapshot(store, cleaned, run)
+    storage.append_history(store, cleaned, now, run)
 
     def refine() -> None:
         try:
             reports.daytime_report(store, now)
         except storage.NoObservationsError as error:
             logger.warning("No daytime report: %s", error)
+        reports.history_sample_report(store)
 
-    def monitor() -> None:
-        if polls is not None:
-            monitor_stream(store, polls, sessions).awaitTermination()
-        reports.hourly_report(store)
-
-    run_together(
-        store.spark,
-        partial(reports.profile_report, store, raw.drop("city_query")),
-        partial(reports.cleaning_report, store, raw, cleaned),
-        partial(reports.climate_report, store, cleaned),
-        partial(reports.chart_report, store, cleaned),
-        partial(refresh_snapshot, store, cleaned, run, ARRIVAL_ORDER),
-        extend_history,
-        monitor,
-    )
+    run_together(store.spark, partial(reports.snapshot_report, store, **counts), refine)
+    if monitor:
+        monitor()
+    reports.hourly_report(store)
 
 
 def replay_runs(store: Store, raw: DataFrame, run: str, now: datetime | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ and a reason. Every line gets one ``status``:
 
 import json
 from collections.abc import Iterable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from veleta.functions.numbers import to_numbers
 from veleta.functions.strict_json import is_json, parse_json_text, text_at, whole_at
 from veleta.functions.times import format_timestamp, try_parse_timestamp
 from veleta.schemas import DATA_COLUMNS, EVENT_TIME, MEASURES, RECORDS
+from veleta.sources.folders import Folder
 
 FORMATS = ("json", "csv")
 STATUSES = ("skipped", "malformed", "bad_time", "loaded")
@@ -107,6 +109,17 @@ def to_json_documents(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("document"))
 
 
-def export_json_documents(df: DataFrame, path: str) -> None:
-    """Write one JSON document per row to a new folder of UTF-8 text files."""
-    to_json_documents(df).write.text(path)
+def export_json_documents(df: DataFrame, path: str) -> str:
+    """Write one JSON document per row to a folder of UTF-8 text files, and return the folder.
+
+    A finished export at ``path`` is not written again. An unfinished one is left as it is, and the
+    next of ``<path>.1``, ``<path>.2`` and so on is used instead.
+    """
+    for attempt in count():
+        target = f"{path}.{attempt}" if attempt else path
+        folder = Folder(df.sparkSession, target)
+        if not folder.exists():
+            to_json_documents(df).write.text(target)
+            return target
+        if "_SUCCESS" in folder.names():
+            return target

@@ -62,7 +62,7 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = _local_folder().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

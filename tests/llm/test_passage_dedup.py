@@ -1,5 +1,6 @@
 """Compact windows against every min-hash, and removed passages against all pairs of passages."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -32,6 +33,16 @@ def repeated_words(rows):
     return repeated
 
 
+def exactly_repeated_words(rows):
+    first, repeated = {}, {}
+    for doc_id, text in sorted(rows):
+        words, repeated[doc_id] = text.encode().lower().split(), set()
+        for start in range(len(words) - 49):
+            if first.setdefault(hash(tuple(words[start : start + 50])), doc_id) < doc_id:
+                repeated[doc_id].update(range(start, start + 50))
+    return repeated
+
+
 def removed_words(row):
     return {place for passage in row.passages for place in range(passage.start, passage.end)}
 
@@ -88,6 +99,15 @@ def test_a_hot_passage_is_found_although_its_parts_came_earlier(spark, as_if_lar
     assert all(removed_words(row) >= set(range(20, 80)) for row in found if row.doc_id > 1)
 
 
+def test_no_exact_repeat_hides_among_texts_made_of_the_same_few_phrases(spark):
+    draw, phrases = random.Random(0), [prose(seed, 9) for seed in range(3)] + ["la " * 30]
+    rows = [(i, " ".join(draw.choices(phrases, k=3 if i < 60 else 9))) for i in range(200)]
+    expected = exactly_repeated_words(rows)
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sum(map(bool, expected.values())) > 50
+    assert all(removed_words(row) >= expected[row.doc_id] for row in found)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     found = remove_repeated_passages(documents(spark, rows)).collect()
@@ -103,19 +123,12 @@ def test_an_empty_table_and_impossible_settings(spark):
         PassageSearch(n_hashes=2, min_shared=3)
 
 
-def test_the_report_covers_the_exact_repeats_in_the_sample_corpus(spark, larger_dir):
+def test_the_report_covers_every_exact_repeat_in_the_sample_corpus(spark, larger_dir):
     found = {row.doc_id: row for row in queries.repeated_passages(spark, larger_dir).collect()}
-    first, n_expected, n_missed = {}, 0, 0
-    for doc_id, text in sorted(sample_rows(larger_dir)):
-        words, repeated = text.encode().lower().split(), set()
-        for start in range(len(words) - 49):
-            if first.setdefault(hash(tuple(words[start : start + 50])), doc_id) < doc_id:
-                repeated.update(range(start, start + 50))
-        assert found[doc_id].n_words == len(words)
-        assert found[doc_id].n_passages or not repeated
-        if len(set(zip(*(words[i:] for i in range(5))))) > 0.9 * len(words):
-            assert found[doc_id].n_removed >= len(repeated)
+    rows = sample_rows(larger_dir)
+    expected = exactly_repeated_words(rows)
+    assert any(expected.values())
+    for doc_id, text in rows:
+        assert found[doc_id].n_words == len(text.encode().split())
+        assert found[doc_id].n_removed >= len(expected[doc_id])
         assert all(source < doc_id for source in found[doc_id].source_doc_ids)
-        n_expected += len(repeated)
-        n_missed += max(len(repeated) - found[doc_id].n_removed, 0)
-    assert n_missed < 0.005 * n_expected

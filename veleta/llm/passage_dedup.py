@@ -8,27 +8,27 @@ form one compact window, and there are about two windows per passage length and
 1. The windows of all texts are matched by min-hash, each with the earliest one that has the same.
 2. An interval join keeps the passages that lie in matched windows of enough hash functions.
 3. Each is aligned with every source that one of its windows names, and their similarity computed.
+4. A passage whose min-hashes all occurred earlier, but not in a copy of it, is hidden: no window
+   can name it as a source. Such passages are matched with each other by a 128-bit fingerprint.
 
-Matching with the earliest holder keeps the work linear however often a passage is copied. Nothing
-is removed unverified. A passage is missed if too few of its min-hashes agree with its source's,
-which by default happens to 0.4% of those at the threshold and to no exact copy, or if every one of
-the agreeing shingles occurred still earlier in another context. The latter mostly spares a few
-words of texts that repeat themselves.
+Matching with the earliest holder keeps the work linear however often a passage is copied. Every
+exact repeat is found. An inexact one is missed if too few of its min-hashes agree with its
+source's, which by default happens to 0.4% of those at the threshold, or if every one of the
+agreeing shingles occurred still earlier in another context.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veleta.llm.arrays import (
     Ragged,
-    Words,
     bounds_of,
     merge_spans,
     mix,
@@ -42,19 +42,19 @@ from veleta.llm.arrays import (
     text_bytes,
 )
 from veleta.llm.collisions import Occurrences, shared_occurrences
-from veleta.llm.corpus import TEXT_KEY, keyed_texts, total_bytes, with_findings
-from veleta.operators.skew import ROWS_PER_PART
+from veleta.llm.corpus import TEXT_KEY, keyed_texts, restrict_to, total_bytes
+from veleta.operators.skew import ROWS_PER_PART, lookup_join
+from veleta.session import materialize
 
 _BYTES_PER_WORD = 6
+_COMPARED_AT_ONCE = 2**15
 # Equal hashes are ordered by a scrambled position, so that a repeated word gives a shallow tree.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _CANDIDATE = [*TEXT_KEY, "start", "end", "source_id", "source_variant", "lo", "hi", "n_occurrences"]
-_PASSAGES = pa.list_(
-    pa.struct(
-        dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"similarity": pa.float64()}
-    )
-)
+_PASSAGE = dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"similarity": pa.float64()}
+_FINGERPRINT = ["print_high", "print_low"]
+_COMPARED = dict.fromkeys(TEXT_KEY, pa.int64()) | _PASSAGE | dict.fromkeys(_FINGERPRINT, pa.int64())
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ class PassageSearch:
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.passage_words:
             raise ValueError("A passage must hold at least one shingle")
-        if not 1 <= self.min_shared <= self.n_hashes or not 0 < self.similarity <= 1:
-            raise ValueError("Need 1 <= min_shared <= n_hashes and 0 < similarity <= 1")
+        if not 1 <= self.min_shared <= self.n_hashes < 256 or not 0 < self.similarity <= 1:
+            raise ValueError("Need 1 <= min_shared <= n_hashes < 256 and 0 < similarity <= 1")
 
     @property
     def span(self) -> int:
@@ -92,12 +92,38 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     null id take no part.
     """
     texts = keyed_texts(docs)
-    named = texts.filter(F.isnotnull("doc_id"))
-    expected = 2 * search.n_hashes * total_bytes(texts) // (_BYTES_PER_WORD * (search.span + 1))
+    compared = materialize(_compare(texts.filter(F.isnotnull("doc_id")), search))
+    hidden = compared.filter(F.isnull("source_id")).drop("source_id")
+    holders = hidden.groupBy(_FINGERPRINT).agg(
+        F.min("doc_id").alias("source_id"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("count"),
+    )
+    copied = materialize(holders.filter(F.col("last") > F.col("source_id")))
+    copies = lookup_join(hidden, copied, _FINGERPRINT, sizes=copied).select(compared.columns)
+    passages = materialize(
+        compared.union(copies)
+        .filter(F.col("doc_id") > F.col("source_id"))
+        .groupBy(TEXT_KEY)
+        .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
+    )
+    touched = restrict_to(texts, passages).join(passages, TEXT_KEY, "left")
+    untouched = restrict_to(texts, passages, "left_anti")
+    return touched.unionByName(untouched, allowMissingColumns=True).mapInArrow(
+        _remove,
+        "doc_id long, n_words long, "
+        "passages array<struct<start long, end long, source_id long, similarity double>>, "
+        "text string",
+    )
+
+
+def _compare(named: DataFrame, search: PassageSearch) -> DataFrame:
+    """One row per verified passage, and one with a fingerprint but no source per hidden one."""
+    expected = 2 * search.n_hashes * total_bytes(named) // (_BYTES_PER_WORD * (search.span + 1))
     windows, _ = shared_occurrences(named, partial(_window_keys, search=search), expected)
     match = F.struct(*[name for name in windows.columns if name not in TEXT_KEY])
     candidates = (
-        windows.filter(F.col("doc_id") > F.col("first_doc_id"))
+        windows.filter("(doc_id, variant, start) != (first_doc_id, first_variant, first_start)")
         .groupBy(TEXT_KEY)
         .agg(F.collect_set(match).alias("matches"))
         .filter(F.size("matches") >= search.min_shared)
@@ -121,11 +147,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         .groupBy(TEXT_KEY)
         .agg(F.collect_list(F.struct("start", "end", "source_id", "excerpt")).alias("excerpts"))
     )
-    return with_findings(texts, excerpts).mapInArrow(
-        partial(_verify_and_remove, search=search),
-        "doc_id long, n_words long, "
-        "passages array<struct<start long, end long, source_id long, similarity double>>, "
-        "text string",
+    return named.join(excerpts, TEXT_KEY).mapInArrow(
+        partial(_verify, search=search),
+        "doc_id long, variant long, start long, end long, source_id long, similarity double, "
+        "print_high long, print_low long",
     )
 
 
@@ -152,17 +177,19 @@ def compact_windows(hashes: Ragged, span: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _window_keys(texts: Ragged, search: PassageSearch) -> Occurrences:
-    """Each window's min-hash, with the range in which its passages start."""
+    """Each window's min-hash, led by its function's number, and where its passages start."""
+    bits = search.n_hashes.bit_length()
     tokens = shingles(split_words(texts).hashes, search.shingle_words)
     short = tokens.values.astype(np.uint32)
     found = []
-    for multiplier in odd_multipliers(search.n_hashes, search.seed):
+    for number, multiplier in enumerate(odd_multipliers(search.n_hashes, search.seed)):
         hashes = Ragged(short * multiplier, tokens.bounds)
         left, centre, right = compact_windows(hashes, search.span)
         order = np.argsort(centre)
         first = np.maximum(left, centre - search.span + 1)[order]
         sizes = np.minimum(centre, right - search.span)[order] - first + 1
-        rows, keys = tokens.rows_of(first), mix(tokens.values[centre[order]] + multiplier)
+        keys = mix(tokens.values[centre[order]]) >> np.uint64(bits) | np.uint64(number << 64 - bits)
+        rows = tokens.rows_of(first)
         found.append(Occurrences(rows, keys, first - tokens.bounds[rows], sizes).joined())
     windows = Occurrences(*map(np.concatenate, zip(*found)))
     by_row = np.argsort(windows.rows, kind="stable")
@@ -183,26 +210,35 @@ def _join_intervals(
         rows = [
             (*key, *candidate)
             for key, matches in zip(keys, struct_rows(batch["matches"]))
-            for candidate in _candidates(matches, search)
+            for candidate in _candidates(*key, matches, search)
         ]
         if rows:
             yield pa.record_batch(list(np.array(rows, np.int64).T), names=_CANDIDATE)
 
 
-def _candidates(matches: dict[str, np.ndarray], search: PassageSearch) -> Iterator[tuple]:
-    """Ranges of one text's shingles, each with the range of a source that it may repeat."""
-    starts, ends = matches["start"], matches["start"] + matches["size"]
-    agreed = bounds_of(_coverage(starts, ends, ends.max()) >= search.min_shared)
+def _candidates(
+    doc_id: int, variant: int, matches: dict[str, np.ndarray], search: PassageSearch
+) -> Iterator[tuple]:
+    """Ranges of one text's shingles, each with the range of a source that it may repeat.
+
+    A range in which all min-hashes occurred earlier is also listed with the text as its own source.
+    """
+    starts, ends, tail = matches["start"], matches["start"] + matches["size"], search.span - 1
+    votes = _coverage(starts, ends, ends.max())
+    edges = np.flatnonzero(np.diff(votes == search.n_hashes, prepend=False, append=False))
+    for start, end in edges.reshape(-1, 2):
+        yield start, end + tail, doc_id, variant, 0, 0, 1
+
+    agreed = bounds_of(votes >= search.min_shared)
     sources, variants, lo = (matches[f"first_{name}"] for name in [*TEXT_KEY, "start"])
     hi, shifts = lo + matches["first_size"], lo - starts
     order = np.lexsort([shifts, variants, sources])
-    order = order[(agreed[ends] > agreed[starts])[order]]
+    order = order[((agreed[ends] > agreed[starts]) & (sources < doc_id))[order]]
     if not len(order):
         return
     # The windows of one copied stretch lie at about the same distance from their originals.
     parted = np.diff(sources[order]) | np.diff(variants[order])
     parted |= np.diff(shifts[order]) > search.span
-    tail = search.span - 1
     for aligned in np.split(order, np.flatnonzero(parted) + 1):
         for start, end in zip(*merge_spans(starts[aligned], ends[aligned])):
             own = aligned[(starts[aligned] >= start) & (starts[aligned] < end)]
@@ -210,73 +246,89 @@ def _candidates(matches: dict[str, np.ndarray], search: PassageSearch) -> Iterat
             yield start, end + tail, *source, matches["n_occurrences"][own].max()
 
 
-def _tokens(batch: pa.RecordBatch, search: PassageSearch) -> tuple[Words, Ragged]:
-    """The words of the texts, and 32-bit shingle hashes, which are ample within two passages."""
-    words = split_words(text_bytes(batch["utf8"]))
-    hashed = shingles(words.hashes, search.shingle_words)
-    return words, Ragged((hashed.values >> np.uint64(32)).astype("<u4"), hashed.bounds)
+def _tokens(batch: pa.RecordBatch, search: PassageSearch) -> Ragged:
+    return shingles(split_words(text_bytes(batch["utf8"])).hashes, search.shingle_words)
+
+
+def _brief(tokens: np.ndarray) -> np.ndarray:
+    """Half of each shingle's hash, which is ample within two passages."""
+    return (tokens >> np.uint64(32)).astype("<u4")
+
+
+def _passage_sums(tokens: np.ndarray, span: int) -> np.ndarray:
+    """A 64-bit hash of the shingles of each passage."""
+    sums = np.concatenate([[0], mix(tokens.astype(np.uint64)).view(np.int64).cumsum()])
+    return sums[span:] - sums[:-span]
 
 
 def _cut_excerpts(
     batches: Iterable[pa.RecordBatch], search: PassageSearch
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        _, tokens = _tokens(batch, search)
+        tokens = _tokens(batch, search)
         asked = pa.RecordBatch.from_struct_array(batch["requests"].flatten())
         rows = np.repeat(np.arange(len(batch)), batch["requests"].value_lengths())
         lo, hi = (asked[edge].to_numpy() + tokens.bounds[rows] for edge in ("lo", "hi"))
-        excerpts = pa.array([tokens.values[a:b].tobytes() for a, b in zip(lo, hi)])
+        excerpts = pa.array([_brief(tokens.values[a:b]).tobytes() for a, b in zip(lo, hi)])
         served = asked.drop_columns(["lo", "hi"])
         served = served.append_column("source_id", batch["doc_id"].take(rows))
         yield served.append_column("excerpt", excerpts)
 
 
-def _verify_and_remove(
-    batches: Iterable[pa.RecordBatch], search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, tokens = _tokens(batch, search)
-        origins = text_bytes(batch["utf8"]).bounds
-        texts, found = batch["utf8"].to_pylist(), []
-        for row, excerpts in enumerate(batch["excerpts"].to_pylist()):
-            passages = _verified(tokens.row(row), excerpts, search) if excerpts else []
-            found.append(passages)
-            if passages:
-                spans = np.array([passage[:2] for passage in passages]) + words.hashes.bounds[row]
-                first, end = merge_spans(*spans.T)
-                cuts, resumes = np.array([words.starts[first], words.ends[end - 1]]) - origins[row]
-                kept = zip([0, *resumes], [*cuts, None])
-                texts[row] = b"".join(texts[row][a:b] for a, b in kept)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": words.hashes.sizes,
-                "passages": pa.array(found, _PASSAGES),
-                "text": pa.array(texts, pa.binary()).view(pa.string()),
-            }
-        )
+        tokens = _tokens(batch, search)
+        texts = zip(*(batch[name].to_pylist() for name in [*TEXT_KEY, "excerpts"]))
+        rows = [
+            (doc_id, variant, *finding)
+            for row, (doc_id, variant, excerpts) in enumerate(texts)
+            for finding in _findings(doc_id, tokens.row(row), excerpts, search)
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=pa.schema(_COMPARED))
 
 
-def _verified(tokens: np.ndarray, excerpts: list[dict], search: PassageSearch) -> list[tuple]:
-    """The repeated passages of one text. Long candidates go first and spare shorter ones."""
-    passages, done = [], np.zeros(len(tokens), bool)
+def _findings(
+    doc_id: int, tokens: np.ndarray, excerpts: list[dict], search: PassageSearch
+) -> Iterator[tuple]:
+    """The verified and the hidden passages of one text. Long candidates spare shorter ones."""
+    brief, tail = _brief(tokens), search.span - 1
+    removed, copied, shadowed = np.zeros((3, len(tokens)), bool)
     for candidate in sorted(excerpts, key=lambda c: (c["start"] - c["end"], *c.values())):
         base, end, source_id, excerpt = candidate.values()
-        if done[base:end].all():
-            continue
-        source = np.frombuffer(excerpt, "<u4")
-        for first, last, similarity in _similar_stretches(tokens[base:end], source, search):
-            first, last = base + first, base + last
-            if not done[first : last + 1].all():
-                done[first : last + 1] = True
-                passages.append((first, last + search.shingle_words, source_id, similarity))
-    return sorted(passages)
+        if source_id == doc_id:
+            shadowed[base : end - tail] = True
+        elif not removed[base:end].all():
+            own, source = brief[base:end], np.frombuffer(excerpt, "<u4")
+            equal, stretches = _similar_stretches(own, source, search)
+            copied[base:][equal] = True
+            for first, last, similarity in stretches:
+                removed[base + first : base + last + 1] = True
+                words = base + first, base + last + search.shingle_words
+                yield *words, source_id, similarity, None, None
+    if len(hidden := np.flatnonzero(shadowed & ~copied)):
+        yield from _fingerprints(tokens, hidden, search)
+
+
+def _fingerprints(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
+    """The passages at ``starts`` with their fingerprints. Equal ones that overlap go as one."""
+    high, low = (_passage_sums(half, search.span)[starts].tolist() for half in (tokens, ~tokens))
+    places = defaultdict(list)
+    for start, fingerprint in zip(starts.tolist(), zip(high, low)):
+        spans = places[fingerprint]
+        first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+        spans.append((first, start + search.passage_words))
+    for fingerprint, spans in places.items():
+        yield from ((*span, None, 1.0, *fingerprint) for span in spans)
 
 
 def _similar_stretches(
     own: np.ndarray, source: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int, float]]:
-    """The first and last shared shingle of each stretch of passages that ``source`` resembles."""
+) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
+    """The starts of the passages that ``source`` has too, and the stretches that it resembles.
+
+    A stretch is given by its first and last shared shingle and its least similarity.
+    """
     span = search.span
     partners, previous = _align(own, source)
     shared = np.flatnonzero(partners >= 0)
@@ -287,24 +339,25 @@ def _similar_stretches(
     n_shared = _coverage(starts[shared], ends[shared], len(n_own))
     hopeful = np.flatnonzero(n_shared / n_own >= search.similarity)
     if not len(hopeful):
-        return
+        return hopeful, []
 
+    equal = np.isin(_passage_sums(own, span)[hopeful], _passage_sums(source, span))
     leading = shared[np.searchsorted(shared, hopeful)]
     opposite = np.clip(partners[leading] - (leading - hopeful), 0, len(source) - span)
-    mine, theirs = sliding_window_view(own, span), sliding_window_view(source, span)
-    similarity = np.ones(len(hopeful))
-    for part in np.array_split(np.arange(len(hopeful)), len(hopeful) // 2**15 + 1):
-        part = part[(mine[hopeful[part]] != theirs[opposite[part]]).any(axis=1)]
-        one, other = mine[hopeful[part]], theirs[opposite[part]]
+    similarity, others, within = np.ones(len(hopeful)), np.flatnonzero(~equal), np.arange(span)
+    for done in range(0, len(others), _COMPARED_AT_ONCE):
+        part = others[done : done + _COMPARED_AT_ONCE]
+        one, other = own[hopeful[part, None] + within], source[opposite[part, None] + within]
         union = _n_distinct(np.hstack([one, other]))
         similarity[part] = (n_own[hopeful[part]] + _n_distinct(other) - union) / union
 
     alike = similarity >= search.similarity
-    hopeful, similarity = hopeful[alike], similarity[alike]
-    for stretch in zip(*merge_spans(hopeful, hopeful + span)):
+    found, similarity, stretches = hopeful[alike], similarity[alike], []
+    for stretch in zip(*merge_spans(found, found + span)):
         inside = shared[slice(*np.searchsorted(shared, stretch))]
-        least = similarity[slice(*np.searchsorted(hopeful, stretch))].min()
-        yield int(inside[0]), int(inside[-1]), float(least)
+        least = similarity[slice(*np.searchsorted(found, stretch))].min()
+        stretches.append((int(inside[0]), int(inside[-1]), float(least)))
+    return hopeful[equal], stretches
 
 
 def _align(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -324,3 +377,37 @@ def _align(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _n_distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)
+
+
+def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        data = text_bytes(batch["utf8"])
+        words, texts, found = split_words(data), batch["utf8"].to_pylist(), []
+        for row, listed in enumerate(struct_rows(batch["passages"])):
+            found.append(_consolidated(listed))
+            if found[row]:
+                base = words.hashes.bounds[row]
+                first, end = merge_spans(base + listed["start"], base + listed["end"])
+                cuts = np.array([words.starts[first], words.ends[end - 1]]) - data.bounds[row]
+                kept = zip([0, *cuts[1]], [*cuts[0], None])
+                texts[row] = b"".join(texts[row][a:b] for a, b in kept)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_words": words.hashes.sizes,
+                "passages": pa.array(found, pa.list_(pa.struct(_PASSAGE))),
+                "text": pa.array(texts, pa.binary()).view(pa.string()),
+            }
+        )
+
+
+def _consolidated(listed: dict[str, np.ndarray]) -> list[tuple]:
+    """A text's passages in order, with those of one source joined where they overlap."""
+    joined = []
+    fields = (listed[name].tolist() for name in ("source_id", "start", "end", "similarity"))
+    for source_id, start, end, similarity in sorted(zip(*fields)):
+        if joined and joined[-1][2] == source_id and joined[-1][1] > start:
+            start, reach, _, least = joined.pop()
+            end, similarity = max(end, reach), min(similarity, least)
+        joined.append((start, end, source_id, similarity))
+    return sorted(joined)

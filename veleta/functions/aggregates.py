@@ -6,7 +6,7 @@ at most two decimals, so nearly every value is summed as a whole number of hundr
 of a plain ``sum``; only the others pay for wide decimal arithmetic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +70,11 @@ def exact_stddev(column: str) -> Column:
     return F.round(F.coalesce(exact, sample_stddev(column)), _ROOT_DIGITS)
 
 
+def named(aggregates: Mapping[str, Column]) -> list[Column]:
+    """Each aggregate under its key."""
+    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
+
 def count_rows(where: Column, weight: str | None = None) -> Column:
     """The rows for which ``where`` holds, each counting ``weight`` times if that names a column."""
     return F.zeroifnull(F.sum(F.when(where, F.col(weight)))) if weight else F.count_if(where)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.conventions import Conventions
@@ -25,36 +25,37 @@ def bar_means(
     df: DataFrame, measures: Sequence[str], by: str = CITY, order_by: Sequence[str] = STORED_ORDER
 ) -> DataFrame:
     """One bar per group and ``measure``; ``pos`` orders the groups by first appearance."""
-    means = [
+    groups = df.groupBy(by).agg(*bar_aggregates(measures), first_row(order_by).alias("first"))
+    return list_bars(number_rows(groups.select(by, *measures, "first.*"), order_by), measures, by)
+
+
+def bar_aggregates(measures: Sequence[str]) -> list[Column]:
+    """For each measure, a struct of its number of values and their mean."""
+    return [
         F.struct(F.count(name).alias("n_values"), F.avg(name).alias("mean")).alias(name)
         for name in measures
     ]
-    groups = df.groupBy(by).agg(*means, first_row(order_by).alias("first"))
-    numbered = number_rows(groups.select(by, *measures, "first.*"), order_by)
+
+
+def list_bars(numbered: DataFrame, measures: Sequence[str], by: str = CITY) -> DataFrame:
+    """The results of :func:`bar_aggregates` for groups with a ``pos``, as one row each."""
     bars = numbered.unpivot([by, "pos"], list(measures), "measure", "bar")
     return bars.select("measure", by, "pos", "bar.*")
 
 
 def bar_chart(
-    df: DataFrame,
-    measures: Sequence[str],
-    order_by: Sequence[str] = STORED_ORDER,
-    counts: DataFrame | None = None,
+    df: DataFrame, measures: Sequence[str], bars: DataFrame | None = None, weight: str | None = None
 ) -> DataFrame:
     """The city bars of :func:`bar_means` with their labels and 95% error bars.
 
-    Pass ``counts`` if the rows are already counted, as ``n``, by city and the ``measures``.
+    Pass ``bars`` if they are known already; ``df`` may then hold values counted in ``weight``.
     """
-    sample, weight = (df, None) if counts is None else (counts, "n")
-    intervals = measure_confidence(sample, measures, weight)
-    errors = intervals.select(CITY, "measure", "ci_low", "ci_high")
+    bars = bar_means(df, measures) if bars is None else bars
+    errors = measure_confidence(df, measures, weight).select(CITY, "measure", "ci_low", "ci_high")
     suffix = Conventions.of(df.sparkSession).suffix
     unit = F.coalesce(*[F.when(F.col("measure") == name, suffix(name)) for name in measures])
-    return (
-        bar_means(df, measures, order_by=order_by)
-        .join(errors, [CITY, "measure"], "left")
-        .withColumn("label", F.concat(value_label(F.col("mean"), suffix=""), unit))
-    )
+    label = F.concat(value_label(F.col("mean"), suffix=""), unit)
+    return bars.join(errors, [CITY, "measure"], "left").withColumn("label", label)
 
 
 def scatter_points(df: DataFrame, x: str = TEMPERATURE, y: str = HUMIDITY) -> DataFrame:

@@ -6,7 +6,7 @@ One fixed offset from UTC applies to every city, with no daylight saving.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.aggregates import exact_mean
+from veleta.functions.aggregates import exact_mean, named
 from veleta.functions.numbers import round_measure
 from veleta.functions.times import LOCAL_OFFSET_HOURS, local_time, parse_timestamp
 from veleta.schemas import CITY, EVENT_TIME, HUMIDITY, IDS, TEMPERATURE
@@ -89,16 +89,19 @@ def hour_distribution(df: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) ->
     )
 
 
-def daytime_city_stats(daytime: DataFrame) -> DataFrame:
-    """Mean, least and greatest temperature and humidity per city, to two decimals."""
+def daytime_statistics() -> dict[str, Column]:
+    """Mean, least and greatest temperature and humidity, to two decimals."""
     statistics = {"promedio": exact_mean, "minima": F.min, "maxima": F.max}
-    return daytime.groupBy(CITY).agg(
-        *[
-            round_measure(statistic(measure)).alias(f"{measure}_{suffix}")
-            for measure in (TEMPERATURE, HUMIDITY)
-            for suffix, statistic in statistics.items()
-        ]
-    )
+    return {
+        f"{measure}_{suffix}": round_measure(statistic(measure))
+        for measure in (TEMPERATURE, HUMIDITY)
+        for suffix, statistic in statistics.items()
+    }
+
+
+def daytime_city_stats(daytime: DataFrame) -> DataFrame:
+    """The :func:`daytime_statistics` of each city."""
+    return daytime.groupBy(CITY).agg(*named(daytime_statistics()))
 
 
 def daytime_city_means(daytime: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ EXTREMES = {
     "windiest": (WIND, _HIGHEST),
     "highest_pressure": (PRESSURE, _HIGHEST),
 }
+CLIMATE_EXTREMES = ("hottest", "coldest", "most_humid")
+WIND_EXTREMES = ("windiest", "highest_pressure")
+DAYTIME_EXTREMES = (*CLIMATE_EXTREMES, "least_humid")
+DAYTIME_COLUMNS = ("obs_id", CITY, TEMPERATURE, HUMIDITY, EVENT_TIME)
 
 
 def record_holders(
@@ -40,6 +44,14 @@ def record_holders(
     Nulls are skipped, an extreme without values has no row, and ties go to the first row in
     ``order_by``. It is a single aggregation, so it works on a stream too.
     """
+    winners = df.groupBy(*by).agg(*record_aggregates(names, columns, order_by))
+    return list_records(winners, names, columns, by)
+
+
+def record_aggregates(
+    names: Sequence[str], columns: Sequence[str], order_by: Sequence[str]
+) -> list[Column]:
+    """For each extreme, a struct of the row that holds it. Of several, the least is the best."""
     carried = list(dict.fromkeys([*order_by, *columns]))
 
     def winner(name: str) -> Column:
@@ -48,10 +60,15 @@ def record_holders(
         entry = F.struct((value * factor).alias("_rank"), *carried, value.alias("measure_value"))
         return F.min(F.when(value.isNotNull(), entry)).alias(name)
 
+    return [winner(name) for name in names]
+
+
+def list_records(
+    winners: DataFrame, names: Sequence[str], columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The results of :func:`record_aggregates` as one row each."""
     return (
-        df.groupBy(*by)
-        .agg(*map(winner, names))
-        .unpivot(list(by), list(names), "extreme", "winner")
+        winners.unpivot(list(by), list(names), "extreme", "winner")
         .filter(F.isnotnull("winner"))
         .select(*by, "extreme", *[f"winner.{name}" for name in (*columns, "measure_value")])
     )
@@ -59,20 +76,18 @@ def record_holders(
 
 def snapshot_extremes(df: DataFrame, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The hottest, the coldest and the most humid observation."""
-    names = ("hottest", "coldest", "most_humid")
-    return record_holders(df, names, ("obs_id", CITY), order_by=order_by)
+    return record_holders(df, CLIMATE_EXTREMES, ("obs_id", CITY), order_by=order_by)
 
 
 def wind_pressure_extremes(df: DataFrame, order_by: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The windiest observation and the one with the highest pressure."""
-    return record_holders(df, ("windiest", "highest_pressure"), ("obs_id", CITY), order_by=order_by)
+    return record_holders(df, WIND_EXTREMES, ("obs_id", CITY), order_by=order_by)
 
 
 def daytime_extremes(daytime: DataFrame) -> DataFrame:
     """The hottest, coldest, most and least humid row of a refined history; the earliest wins."""
-    names = ("hottest", "coldest", "most_humid", "least_humid")
-    columns = ("obs_id", CITY, TEMPERATURE, HUMIDITY, EVENT_TIME)
-    return record_holders(daytime, names, columns, order_by=EVENT_ORDER).drop("measure_value")
+    holders = record_holders(daytime, DAYTIME_EXTREMES, DAYTIME_COLUMNS, order_by=EVENT_ORDER)
+    return holders.drop("measure_value")
 
 
 def city_records(df: DataFrame) -> DataFrame:

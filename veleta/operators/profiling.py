@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veleta.functions.numbers import to_number
 from veleta.functions.times import epoch_seconds
 from veleta.operators.cleaning import is_incomplete
-from veleta.operators.quantiles import QUARTILES, rank_values, ranked_statistics
+from veleta.operators.quantiles import rank_values, ranked_statistics
 from veleta.operators.stacking import with_placeholders
 from veleta.schemas import CITY, DATA_COLUMNS, DESCRIPTION, EVENT_TIME, IDS
 
@@ -44,18 +44,24 @@ def null_counts(raw: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFr
     return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def schema_profile(df: DataFrame) -> DataFrame:
-    """Position, name, type and non-null count of each column but the ids, with the row total."""
-    columns = [(name, kind) for name, kind in df.dtypes if name not in IDS]
-    counted = df.agg(
-        F.count("*").alias("total_rows"),
-        F.array(*[F.count(name) for name, _ in columns]).alias("counts"),
-    )
+def schema_profile(df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
+    """Position, name, type and non-null count of each column but the ids, with the row total.
+
+    Pass ``statistics`` if :func:`describe_all` has counted the columns already.
+    """
+    names, kinds = map(list, zip(*[column for column in df.dtypes if column[0] not in IDS]))
+    if statistics is None:
+        totals = F.count("*").alias("total_rows"), F.array(*map(F.count, names)).alias("counts")
+        counted = df.agg(*totals).select("*", F.posexplode("counts").alias("index", "non_null"))
+    else:
+        place = F.array_position(F.lit(names), F.col("column_name")).cast("int") - 1
+        total = F.lit(df.count()).cast("long")
+        counted = statistics.withColumns({"index": place, "total_rows": total})
     index = F.col("index")
-    return counted.select("total_rows", F.posexplode("counts").alias("index", "non_null")).select(
+    return counted.select(
         (index + 1).alias("pos"),
-        F.lit([name for name, _ in columns])[index].alias("column_name"),
-        F.lit([kind for _, kind in columns])[index].alias("data_type"),
+        F.lit(names)[index].alias("column_name"),
+        F.lit(kinds)[index].alias("data_type"),
         "non_null",
         "total_rows",
     )
@@ -66,52 +72,50 @@ def describe_all(df: DataFrame) -> DataFrame:
 
     Text columns get their number of distinct values and the most frequent one, ties going to the
     value seen first. Measures, as far as they are numbers, and the event time, as Unix seconds, get
-    count, mean, range and exact quartiles; measures also get their deviation.
+    count, mean, range and exact quartiles; measures also get their deviation. Each data column is
+    read once, and only numbers are ranked.
     """
     name, occurrences = F.col("column_name"), F.col("occurrences")
-    is_text = name.isin(*TEXT_COLUMNS)
-    value = F.when(~is_text, F.coalesce(epoch_seconds(F.col("time")), to_number(F.col("text"))))
-    counts = (
-        with_placeholders(_cell_counts(df), "column_name", DATA_COLUMNS)
-        .withColumn("value", value)
-        .withColumn("n", F.when(F.isnull("value"), 0).otherwise(occurrences))
-        .drop("time")
-    )
-    return (
-        rank_values(counts, ["column_name"], ties=["first_seen"])
+    non_null = F.zeroifnull(F.sum(occurrences)).alias("non_null")
+    texts = (
+        _cell_counts(df, TEXT_COLUMNS)
         .groupBy(name)
         .agg(
-            F.zeroifnull(F.sum(occurrences)).alias("non_null"),
+            non_null,
             F.count("text").alias("n_distinct"),
             F.max_by("text", F.struct(occurrences, -F.col("first_seen"))).alias("top"),
             F.max(occurrences).alias("freq"),
-            *ranked_statistics(),
-        )
-        .select(
-            name,
-            "non_null",
-            *[F.when(is_text, F.col(stat)).alias(stat) for stat in ("n_distinct", "top", "freq")],
-            F.when(~is_text, F.col("n_values")).alias("n_numeric"),
-            "mean",
-            F.when(name != EVENT_TIME, F.col("std")).alias("std"),
-            "minimum",
-            *QUARTILES,
-            "maximum",
         )
     )
+    counts = (
+        _cell_counts(df, [column for column in DATA_COLUMNS if column not in TEXT_COLUMNS])
+        .withColumn("value", F.coalesce(epoch_seconds(F.col("time")), to_number(F.col("text"))))
+        .withColumn("n", F.when(F.isnull("value"), 0).otherwise(occurrences))
+        .drop("time", "text")
+    )
+    numbers = (
+        rank_values(counts, ["column_name"], ties=["first_seen"])
+        .groupBy(name)
+        .agg(non_null, *ranked_statistics())
+        .withColumn("std", F.when(name != EVENT_TIME, F.col("std")))
+        .withColumnRenamed("n_values", "n_numeric")
+    )
+    return texts.unionByName(numbers, allowMissingColumns=True)
 
 
-def _cell_counts(df: DataFrame) -> DataFrame:
+def _cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct non-null values, counted in one scan before any text is parsed."""
+    no_time = "CAST(NULL AS TIMESTAMP_NTZ)"
     cells = [
-        f"{index}, NULL, {name}" if name == EVENT_TIME else f"{index}, string({name}), NULL"
-        for index, name in enumerate(DATA_COLUMNS)
+        f"{index}, NULL, {name}" if name == EVENT_TIME else f"{index}, string({name}), {no_time}"
+        for index, name in enumerate(columns)
     ]
-    return (
+    counts = (
         df.selectExpr("obs_id", f"stack({len(cells)}, {', '.join(cells)}) AS (index, text, time)")
         .filter(F.isnotnull("text") | F.isnotnull("time"))
         .groupBy("index", "text", "time")
         .agg(F.count("*").alias("occurrences"), F.min("obs_id").alias("first_seen"))
-        .withColumn("column_name", F.get(F.lit(list(DATA_COLUMNS)), "index"))
+        .withColumn("column_name", F.get(F.lit(list(columns)), "index"))
         .drop("index")
     )
+    return with_placeholders(counts, "column_name", columns)

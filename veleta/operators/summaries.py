@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.conventions import Conventions
-from veleta.functions.aggregates import exact_mean, exact_stddev, first_row, sample_stddev
+from veleta.functions.aggregates import exact_mean, exact_stddev, first_row, named, sample_stddev
 from veleta.functions.bands import BANDS, band_order, temperature_category
 from veleta.functions.numbers import round_measure
 from veleta.functions.times import local_time
@@ -23,23 +23,33 @@ from veleta.schemas import (
 )
 
 
+def climate_statistics() -> dict[str, Column]:
+    """To two decimals: mean and range of temperature, mean and deviation of humidity."""
+    return {
+        "temperatura_media": round_measure(exact_mean(TEMPERATURE)),
+        "temperatura_minima": round_measure(F.min(TEMPERATURE)),
+        "temperatura_maxima": round_measure(F.max(TEMPERATURE)),
+        "humedad_media": round_measure(exact_mean(HUMIDITY)),
+        "humedad_std": round_measure(exact_stddev(HUMIDITY)),
+    }
+
+
+def wind_statistics() -> dict[str, Column]:
+    """Mean wind speed and mean pressure, to two decimals."""
+    return {
+        "velocidad_viento_promedio": round_measure(exact_mean(WIND)),
+        "presion_promedio": round_measure(exact_mean(PRESSURE)),
+    }
+
+
 def city_summary(df: DataFrame) -> DataFrame:
-    """Per city, to two decimals: mean and range of temperature, mean and deviation of humidity."""
-    return df.groupBy(CITY).agg(
-        round_measure(exact_mean(TEMPERATURE)).alias("temperatura_media"),
-        round_measure(F.min(TEMPERATURE)).alias("temperatura_minima"),
-        round_measure(F.max(TEMPERATURE)).alias("temperatura_maxima"),
-        round_measure(exact_mean(HUMIDITY)).alias("humedad_media"),
-        round_measure(exact_stddev(HUMIDITY)).alias("humedad_std"),
-    )
+    """The :func:`climate_statistics` of each city."""
+    return df.groupBy(CITY).agg(*named(climate_statistics()))
 
 
 def wind_pressure_summary(df: DataFrame) -> DataFrame:
-    """Mean wind speed and mean pressure per city, to two decimals."""
-    return df.groupBy(CITY).agg(
-        round_measure(exact_mean(WIND)).alias("velocidad_viento_promedio"),
-        round_measure(exact_mean(PRESSURE)).alias("presion_promedio"),
-    )
+    """The :func:`wind_statistics` of each city."""
+    return df.groupBy(CITY).agg(*named(wind_statistics()))
 
 
 def _temperature_statistics() -> list[Column]:
@@ -93,8 +103,13 @@ def city_counts(df: DataFrame) -> DataFrame:
     counts = df.groupBy(CITY).agg(
         F.count("*").alias("n_rows"), first_row(STORED_ORDER).alias("first")
     )
+    return rank_city_counts(counts.select(CITY, "n_rows", "first.*"))
+
+
+def rank_city_counts(counts: DataFrame) -> DataFrame:
+    """Number cities that come with ``n_rows`` and the ids of their first row."""
     most_first = [F.desc("n_rows"), *STORED_ORDER]
-    ranked = number_rows(counts.select(CITY, "n_rows", "first.*"), most_first)
+    ranked = number_rows(counts.select(CITY, "n_rows", *STORED_ORDER), most_first)
     return ranked.select("pos", CITY, "n_rows")
 
 

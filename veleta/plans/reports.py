@@ -22,7 +22,9 @@ from veleta.operators import (
     profiling,
     summaries,
 )
+from veleta.operators.city_totals import CityTotals
 from veleta.operators.correlation import correlation_matrix
+from veleta.operators.extremes import CLIMATE_EXTREMES, DAYTIME_EXTREMES, WIND_EXTREMES
 from veleta.operators.quantiles import describe_column
 from veleta.plans.storage import MONITORED_CITY, MONITORED_NOTE, backfill_history
 from veleta.schemas import CITY, EVENT_ORDER, HUMIDITY, NOTE, PRESSURE, TEMPERATURE, WIND
@@ -65,8 +67,9 @@ def profile_report(store: Store, raw: DataFrame) -> None:
         "profile",
         statistics=lambda: profiling.describe_all(raw),
         preview=lambda: lookups.preview(raw),
-        columns=lambda: profiling.schema_profile(raw),
     )
+    statistics = read_report(store, "profile", "statistics")
+    write_report(store, "profile", columns=lambda: profiling.schema_profile(raw, statistics))
 
 
 def cleaning_report(store: Store, raw: DataFrame, cleaned: DataFrame) -> None:
@@ -90,21 +93,35 @@ def import_report(store: Store, records: DataFrame, appended: DataFrame) -> None
     write_report(store, "import", counts=lambda: counts)
 
 
-def climate_report(store: Store, cleaned: DataFrame) -> None:
+def cleaned_reports(store: Store, cleaned: DataFrame) -> None:
+    """``climate``, ``charts`` and ``wind``, which share one aggregate per city."""
+    totals = CityTotals(
+        cleaned,
+        summaries.climate_statistics() | summaries.wind_statistics(),
+        CLIMATE_EXTREMES + WIND_EXTREMES,
+        bars=[TEMPERATURE, WIND, PRESSURE],
+    )
+    each = (chart_report, climate_report, wind_report)
+    run_together(store.spark, *[partial(report, store, cleaned, totals) for report in each])
+
+
+def climate_report(store: Store, cleaned: DataFrame, totals: CityTotals | None = None) -> None:
     """``climate``: the exploratory statistics of one run's cleaned observations."""
+    statistics = summaries.climate_statistics()
+    totals = totals or CityTotals(cleaned, statistics, CLIMATE_EXTREMES)
     write_report(
         store,
         "climate",
         humidity=lambda: describe_column(cleaned, HUMIDITY),
-        city_counts=lambda: summaries.city_counts(cleaned),
-        city_summary=lambda: summaries.city_summary(cleaned).orderBy(CITY),
+        city_counts=totals.counts,
+        city_summary=lambda: totals.statistics(statistics),
         category_counts=lambda: summaries.category_counts(cleaned),
-        extremes=lambda: extremes.snapshot_extremes(cleaned),
+        extremes=lambda: totals.extremes(CLIMATE_EXTREMES),
         preview=lambda: lookups.preview(cleaned),
     )
 
 
-def chart_report(store: Store, cleaned: DataFrame) -> None:
+def chart_report(store: Store, cleaned: DataFrame, totals: CityTotals | None = None) -> None:
     """``charts``: the tables behind the temperature bars, scatter, histogram and box plot.
 
     Each city's temperatures are counted once, and every distribution comes from those counts.
@@ -121,11 +138,15 @@ def chart_report(store: Store, cleaned: DataFrame) -> None:
             box_outliers=lambda: distributions.box_outliers(points, ranked=ranked),
         )
 
+    def bars() -> DataFrame:
+        means = totals.bars([TEMPERATURE]) if totals else charts.bar_means(cleaned, [TEMPERATURE])
+        return charts.bar_chart(counts, [TEMPERATURE], means, weight="n")
+
     others = partial(
         write_report,
         store,
         "charts",
-        bars=lambda: charts.bar_chart(cleaned, [TEMPERATURE], counts=counts),
+        bars=bars,
         density=lambda: distributions.density_curve(counts, weight="n"),
         histogram=lambda: distributions.histogram(counts, weight="n"),
         scatter=lambda: charts.scatter_points(points),
@@ -133,14 +154,16 @@ def chart_report(store: Store, cleaned: DataFrame) -> None:
     run_together(store.spark, box_plot, others)
 
 
-def wind_report(store: Store, cleaned: DataFrame) -> None:
+def wind_report(store: Store, cleaned: DataFrame, totals: CityTotals | None = None) -> None:
     """``wind``: wind and pressure per city, with their extremes and bars."""
+    statistics, measures = summaries.wind_statistics(), [WIND, PRESSURE]
+    totals = totals or CityTotals(cleaned, statistics, WIND_EXTREMES, measures)
     write_report(
         store,
         "wind",
-        bars=lambda: charts.bar_chart(cleaned, [WIND, PRESSURE]),
-        city_summary=lambda: summaries.wind_pressure_summary(cleaned).orderBy(CITY),
-        extremes=lambda: extremes.wind_pressure_extremes(cleaned),
+        bars=lambda: charts.bar_chart(cleaned, measures, totals.bars(measures)),
+        city_summary=lambda: totals.statistics(statistics),
+        extremes=lambda: totals.extremes(WIND_EXTREMES),
     )
 
 
@@ -201,13 +224,17 @@ def daytime_report(store: Store, now: datetime | None = None) -> None:
         backfill_history(store, now)
         history = store.read(HISTORY)
         refined = materialize(daytime.refine_history(history).select(*columns))
+    statistics, measures = daytime.daytime_statistics(), [TEMPERATURE, HUMIDITY]
+    totals = CityTotals(
+        refined, statistics, DAYTIME_EXTREMES, measures, extremes.DAYTIME_COLUMNS, EVENT_ORDER
+    )
     write_report(
         store,
         "daytime",
-        bars=lambda: charts.bar_chart(refined, [TEMPERATURE, HUMIDITY], EVENT_ORDER),
-        city_stats=lambda: daytime.daytime_city_stats(refined).orderBy(CITY),
+        bars=lambda: charts.bar_chart(refined, measures, totals.bars(measures)),
+        city_stats=lambda: totals.statistics(statistics),
         correlation=lambda: correlation_matrix(refined),
-        extremes=lambda: extremes.daytime_extremes(refined),
+        extremes=lambda: totals.extremes(DAYTIME_EXTREMES).drop("measure_value"),
         scatter=lambda: charts.scatter_points(refined.select(*_POINT_COLUMNS)),
         hours=lambda: daytime.hour_distribution(history),
         preview=lambda: lookups.preview(refined, EVENT_ORDER),

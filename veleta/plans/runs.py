@@ -63,9 +63,7 @@ def clean_and_report(store: Store, raw: DataFrame, run: str) -> DataFrame:
         store.spark,
         partial(reports.profile_report, store, raw.drop("city_query")),
         partial(reports.cleaning_report, store, raw, cleaned),
-        partial(reports.climate_report, store, cleaned),
-        partial(reports.chart_report, store, cleaned),
-        partial(reports.wind_report, store, cleaned),
+        partial(reports.cleaned_reports, store, cleaned),
     )
     return cleaned
 

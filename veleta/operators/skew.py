@@ -40,7 +40,8 @@ def lookup_join(
     key = F.xxhash64(*on).alias("_key")
     sizes = rows.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
     hot_keys = F.broadcast(
-        sizes.groupBy(key)
+        sizes.dropna(subset="count")
+        .groupBy(key)
         .agg(F.least(F.ceil(F.sum("count") / rows_per_part), F.lit(_MAX_PARTS)).alias("_parts"))
         .filter(F.col("_parts") > 1)
         .orderBy(F.desc("_parts"), "_key")

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veleta.llm.corpus import limit_arrow_batches
 from veleta.llm.pii.boosting import BoostedTrees, fit_platt, fit_trees, sigmoid, threshold_for
 from veleta.llm.pii.examples import Example, planted_examples
 from veleta.llm.pii.patterns import KINDS, TRIGGER, Span, base_spans, candidate_spans, features
@@ -174,6 +175,7 @@ def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
 
     Each row is judged on its own text, whatever its id. A null text has no findings and stays null.
     """
+    limit_arrow_batches(docs.sparkSession)
     found = docs.select("doc_id", "text", pii_findings(F.col("text"), detector).alias("findings"))
     redacted = masked(F.col("text"), F.col("findings")).alias("redacted")
     return found.select("doc_id", "findings", redacted)
@@ -181,4 +183,5 @@ def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
 
 def redact_pii(docs: DataFrame, detector: Detector) -> DataFrame:
     """Every row with all its columns, and the personal data in ``text`` masked."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("text", masked(F.col("text"), pii_findings(F.col("text"), detector)))

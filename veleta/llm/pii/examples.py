@@ -51,7 +51,7 @@ _TELLING = {
     ],
     "iban": ["DE00 #### #### #### #### ##", "ES00" + "#" * 20, "GB00 ^^^^ #### #### #### ##"],
     "national_id": ["%##-##-####"],
-    "secret": [prefix + sign * n for prefix in KEY_PREFIXES for sign, n in [("^", 18), ("*", 36)]],
+    "secret": [key + sign * n for key in KEY_PREFIXES for sign in "^*" for n in (17, 24, 36, 48)],
 }
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
@@ -59,11 +59,10 @@ _AMBIGUOUS = {
     "phone": ["%#########", "%## ### ###", "0##########"],
     "national_id": ["%########", "%## ## ####"],
     "secret": [
-        *("&" * length for length in (32, 40, 64)),
-        "^" * 40,
-        "*" * 24,
+        *(sign * length for sign in "&^*" for length in [*range(8, 33, 2), 36, 40, 48, 64]),
+        "*" * 22 + "==",
         "*" * 43 + "=",
-        "*" * 12,
+        "~_~####",
         "~####!",
     ],
 }
@@ -130,7 +129,7 @@ def _value(draw: random.Random, words: list[str]) -> tuple[str | None, str | Non
         kind = draw.choice([*KINDS, "phone"])
         return kind, draw.choice([kind, None]), _with_checksum(kind, filled(_TELLING[kind]))
     if lot < 0.75:
-        kind = draw.choice(list(_AMBIGUOUS))
+        kind = draw.choice([*_AMBIGUOUS, "secret", "secret"])
         value = filled(_AMBIGUOUS[kind])
         if lot < 0.5 or (kind == "card" and value == _with_checksum(kind, value)):
             return kind, kind, value

@@ -3,6 +3,7 @@
 import ipaddress
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -10,8 +11,11 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "secret")
 
+# Openings of widely used access keys.
+KEY_PREFIXES = ("AKIA", "ghp_", "sk-", "xoxb-", "AIza")
+_KEY_PREFIX = "|".join(KEY_PREFIXES)
 # No pattern below matches in a line without one of these, nor across a line break.
-TRIGGER = r"[0-9@=:]|[\[(][aA][tT][\])]"
+TRIGGER = rf"[0-9@=:]|[\[(][aA][tT][\])]|{_KEY_PREFIX}"
 
 # The email pattern also consumes runs without an address, and the ip pattern skips the inside of
 # numbers. That finds the same matches in linear time.
@@ -32,7 +36,7 @@ _LOOSE_PATTERNS = [
         ("card", r"(?<!\d)(?=(\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d))"),
         ("iban", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("national_id", r"(?<!\d)(\d{3}[ -]?\d\d[ -]?\d{4})(?!\d)"),
-        ("secret", r"(?<![\w+/-])(?=[\w+/-]*\d)([\w+/-]{20,}={0,2})"),
+        ("secret", rf"(?<![\w+/-])(?={_KEY_PREFIX}|[\w+/-]*\d)([\w+/-]{{8,}}=?=?)"),
         ("secret", r"""(?<=\w)["']? ?[=:] ?["']?([^\s"',;]{8,})"""),
     ]
 ]
@@ -55,8 +59,6 @@ CUES = {
 _CUE_PATTERNS = {
     kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})(?![^\W_])") for kind, words in CUES.items()
 }
-# Openings of widely used access keys.
-KEY_PREFIXES = ("AKIA", "ghp_", "sk-", "xoxb-", "AIza")
 
 
 class Span(NamedTuple):
@@ -171,6 +173,7 @@ def features(line: str, span: Span) -> list[float]:
         *(value.count(sign) for sign in " .-/:@"),
         value.count("(") - value.count(")"),
         *(value[0] == sign for sign in "+(0"),
+        len(value) - len(value.rstrip(string.punctuation)),
         *(len(groups), sum(groups), min(groups), max(groups), groups[0], groups[-1]),
         *_edge_features(before[:-3:-1]),
         *_edge_features(line[span.end : span.end + 2]),

@@ -27,6 +27,7 @@ _SPACE = r"[\x20\x09-\x0D]"
 _NON_SPACE = r"[^\x20\x09-\x0D]"
 # Differences in a rule's time below this are scheduling noise.
 _LEAST_SECONDS = 0.005
+_SAMPLE_TASKS = 6
 
 Measures = Mapping[str, Column]
 
@@ -130,7 +131,8 @@ def plan_cascade(
 ) -> list[Step]:
     """Order ``rules`` by rejections per second on about ``sample_rows`` random documents."""
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    with cached(docs.select("text").sample(share, seed=0)) as sample:
+    # Gathered into a few tasks, the sample's time goes on the rules and not on scheduling.
+    with cached(docs.select("text").sample(share, seed=0).repartition(_SAMPLE_TASKS)) as sample:
         verdicts = _on_text(lambda m: F.array(*[rule.fails(m) for rule in rules]))
         patterns = sample.groupBy(verdicts.alias("failed")).count().collect()
         splitting = min(_seconds(sample, lambda m: m["n_words"] < 0) for _ in range(2))

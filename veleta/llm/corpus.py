@@ -12,6 +12,9 @@ from veleta.sources.datasets import table_path
 # What identifies a text: its id and, where an id has several texts, which of them it is.
 TEXT_KEY = ["doc_id", "variant"]
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -23,8 +26,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size itself.
+
+    Each running task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def utf8_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the bytes ``utf8`` of every row's text."""
+    """``doc_id`` and the bytes ``utf8`` of every row's text, ready to be handed to Python."""
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().cast("binary").alias("utf8"))
     # Even an idle cast leaves an alias that keeps Spark from reusing one shuffle of the texts.
     is_long = dict(texts.dtypes)["doc_id"] == "bigint"
@@ -70,9 +83,9 @@ def restrict_to(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> D
 
     Up to ``MAX_BROADCAST_GROUPS`` ids are broadcast, which spares the other rows a shuffle.
     """
-    ids = listed.select("doc_id")
-    few = ids.count() <= MAX_BROADCAST_GROUPS
-    return rows.join(F.broadcast(ids) if few else ids.distinct(), "doc_id", how)
+    ids = listed.select(F.col("doc_id").alias("listed_id"))
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_GROUPS else ids.distinct()
+    return rows.join(ids, rows["doc_id"] == ids["listed_id"], how)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

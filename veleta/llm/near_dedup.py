@@ -116,7 +116,7 @@ def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> Da
     Of rows with the same id and text, one stays.
     """
     _, components = _components(docs, join)
-    kept = restrict_to(docs, components, "left_anti").select(docs.columns)
+    kept = restrict_to(docs, components, "left_anti")
     if not ids_repeat(docs):
         return kept
     rows = kept.select("doc_id", F.xxhash64("text").alias("variant"), F.struct("*").alias("row"))

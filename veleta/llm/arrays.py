@@ -160,11 +160,11 @@ def split_words(texts: Ragged, word_bytes: bytes = NON_SPACE) -> Words:
     edge = before != after
     edge[texts.bounds] = True
     starts, ends = np.flatnonzero(edge & after), np.flatnonzero(edge & before)
-    hashes = _hash_spans(np.frombuffer(lowered, np.uint8), starts, ends - starts)
+    hashes = hash_spans(np.frombuffer(lowered, np.uint8), starts, ends - starts)
     return Words(Ragged(hashes, np.searchsorted(starts, texts.bounds)), starts, ends, lowered)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash non-empty byte spans eight bytes at a time."""
     octets = eight_bytes_at(data)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.llm.arrays import ALPHANUMERIC, Words, shingles, slices, split_words, text_bytes
-from veleta.llm.corpus import covered_length, whole_text
+from veleta.llm.corpus import covered_length, limit_arrow_batches, whole_text
 from veleta.operators.skew import MAX_BROADCAST_GROUPS
 from veleta.session import materialize
 
@@ -71,6 +71,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     """The word count of every row, and the ``spans`` and ``item_ids`` of the texts with hits."""
     if window < 1:
         raise ValueError("A window needs at least one word")
+    limit_arrow_batches(docs.sparkSession)
     utf8 = whole_text().cast("binary").alias("utf8")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), utf8)
     windows = materialize(_item_windows(benchmark.select("item_id", utf8), window))

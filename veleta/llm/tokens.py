@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from veleta.llm.arrays import Ragged, binary_array, bounds_of, text_bytes
+from veleta.llm.arrays import Ragged, binary_array, bounds_of, hash_spans, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# An encoder stops learning new words at about this much memory.
-MAX_KNOWN_BYTES = 2**27
+# An encoder stops learning new words at this much memory, which holds about a million.
+MAX_KNOWN_BYTES = 2**25
 
-_DICT_ENTRY_BYTES = 110
+_SLOT_BITS = 22
+_ENCODED_AT_ONCE = 2_000
 _LETTER = bytes(bytes([b]).isalpha() for b in range(256))
 # The first bytes of characters that cannot be white space.
 _SOLID = bytes(b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256))
@@ -48,12 +49,13 @@ class Encoder:
             and not splitter["add_prefix_space"]
         )
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self._tokenizer = None
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer = self._slots = None
+        self._known_words = self._known_ids = pa.array([b""])
 
     def encode(self, utf8: pa.Array) -> Ragged:
         """The little-endian 32-bit ids of each text."""
+        if self._tokenizer is None:
+            self._load()
         texts = text_bytes(utf8)
         cuts = self._word_bounds(texts, utf8)
         words = binary_array(texts.values, cuts).dictionary_encode()
@@ -78,26 +80,38 @@ class Encoder:
         cut[texts.bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, found in zip(new, self._tokenize(words[new])):
-            ids[place] = found
-            if self._known_bytes < MAX_KNOWN_BYTES:
-                self._known[words[place]] = found
-                self._known_bytes += len(words[place]) + len(found) + _DICT_ENTRY_BYTES
-        return pa.array(ids, pa.large_binary())
-
-    def _tokenize(self, words: np.ndarray) -> np.ndarray:
-        if self._tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        spelt = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
-        found = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(found), "<u4")
-        return binary_array(flat, bounds_of(list(map(len, found)))).to_numpy(zero_copy_only=False)
+    def _load(self) -> None:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Look distinct words up by their hash. A slot keeps the first word that it gets."""
+        spelt = text_bytes(words)
+        hashes = hash_spans(spelt.values, spelt.bounds[:-1], spelt.sizes)
+        slots = hashes >> np.uint64(64 - _SLOT_BITS)
+        rows = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._known_words.take(rows), words))
+        ids = pa.concat_arrays([self._known_ids.take(rows), self._tokenize(words.take(new))])
+        places = np.arange(len(words))
+        places[new] = np.arange(len(words), len(ids))
+        ids = ids.take(places)
+        if self._known_words.nbytes + self._known_ids.nbytes < MAX_KNOWN_BYTES:
+            learnt = new[rows[new] == 0]
+            self._slots[slots[learnt]] = len(self._known_words) + np.arange(len(learnt))
+            self._known_words = pa.concat_arrays([self._known_words, words.take(learnt)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(learnt)])
+        return ids
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        ids, sizes = array("I"), []
+        for first in range(0, len(words), _ENCODED_AT_ONCE):
+            some = words.slice(first, _ENCODED_AT_ONCE).to_numpy(zero_copy_only=False)
+            spelt = [word.decode(errors="replace") for word in some]
+            for encoding in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                sizes.append(len(encoding))
+        return binary_array(np.array(ids, "<u4"), bounds_of(sizes))

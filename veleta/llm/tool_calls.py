@@ -108,7 +108,8 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     named = calls.dropna(subset=_CALL_KEY)
     made = named.groupBy(_CALL_KEY).agg(first, F.count("*").alias("n_calls"))
     answered = results.groupBy(_CALL_KEY).agg(F.count("*").alias("n_results"))
-    return made.join(answered.hint("shuffle_hash"), _CALL_KEY, "left")
+    # A task keeps its hash tables until it ends, so the join gets tasks of its own.
+    return made.join(answered.hint("shuffle_hash"), _CALL_KEY, "left").hint("rebalance")
 
 
 def _flags(**conditions: Column) -> Column:
@@ -190,7 +191,7 @@ def _result_rows(results: DataFrame, links: DataFrame) -> DataFrame:
         duplicate_result=F.col("n_results") > 1,
         precedes_call=F.col("turn") < F.col("call.turn"),
     )
-    sizes = links.withColumnRenamed("n_results", "count")
+    sizes = links.filter(F.col("n_results") > 1).withColumnRenamed("n_results", "count")
     rows = lookup_join(results, links, _CALL_KEY, sizes=sizes).withColumns(
         {
             "problems": problems,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from veleta.operators.quantiles import value_counts
 from veleta.schemas import CITY
+from veleta.session import PARTITIONS_SETTING
 
 # Weights drawn at once; a block of them fits a core's cache.
 _BLOCK_WEIGHTS = 2**16
@@ -62,10 +63,12 @@ def mean_confidence(
         for side, name in enumerate(["low", "high"])
     ]
     finished = [F.max(name).alias(name) for name in ("low", "high")]
+    # A row is a thousand draws, so ranges must not be merged for having few bytes.
+    n_ranges = int(df.sparkSession.conf.get(PARTITIONS_SETTING))
     return (
         value_counts(df.filter(F.isnotnull(measure)), measure, by, weight)
         .select(F.to_json(F.struct(*by)).alias("group"), "value", "n", salt)
-        .repartitionByRange("group", "value")
+        .repartitionByRange(n_ranges, "group", "value")
         .sortWithinPartitions("group", "value")
         .mapInArrow(
             lambda batches: _summarise_range(_group_sums(batches, n_boot), shares),

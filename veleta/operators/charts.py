@@ -1,6 +1,7 @@
 """The tables behind bar and scatter charts. Drawing them is left to any plotting tool."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from veleta.functions.labels import value_label
 from veleta.operators.bootstrap import measure_confidence
 from veleta.operators.ordering import number_rows
 from veleta.schemas import CITY, HUMIDITY, STORED_ORDER, TEMPERATURE
+from veleta.session import materialize, run_together
 
 
 def with_value_labels(
@@ -44,14 +46,22 @@ def list_bars(numbered: DataFrame, measures: Sequence[str], by: str = CITY) -> D
 
 
 def bar_chart(
-    df: DataFrame, measures: Sequence[str], bars: DataFrame | None = None, weight: str | None = None
+    df: DataFrame,
+    measures: Sequence[str],
+    means_of: Callable[[Sequence[str]], DataFrame] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """The city bars of :func:`bar_means` with their labels and 95% error bars.
 
-    Pass ``bars`` if they are known already; ``df`` may then hold values counted in ``weight``.
+    ``means_of`` may supply the bars from elsewhere; ``df`` can then hold values counted in
+    ``weight``.
     """
-    bars = bar_means(df, measures) if bars is None else bars
-    errors = measure_confidence(df, measures, weight).select(CITY, "measure", "ci_low", "ci_high")
+    intervals = measure_confidence(df, measures, weight).drop("n_rows", "mean")
+    bars, errors = run_together(
+        df.sparkSession,
+        partial(means_of or partial(bar_means, df), measures),
+        partial(materialize, intervals),
+    )
     suffix = Conventions.of(df.sparkSession).suffix
     unit = F.coalesce(*[F.when(F.col("measure") == name, suffix(name)) for name in measures])
     label = F.concat(value_label(F.col("mean"), suffix=""), unit)

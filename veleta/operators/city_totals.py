@@ -1,7 +1,8 @@
 """One aggregate per city, from which the tables of several reports are read."""
 
 from collections.abc import Iterable, Mapping, Sequence
-
+from functools import cache
+from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from veleta.session import materialize
 class CityTotals:
     """Each city's ``statistics``, ``bars`` and ``extremes``, computed in one scan and written out.
 
-    ``columns`` are those that an extreme shows of the row that holds it.
+    That happens when they are first asked for, by whichever thread. ``columns`` are those that an
+    extreme shows of the row that holds it.
     """
 
     def __init__(
@@ -37,8 +39,13 @@ class CityTotals:
             *record_aggregates(extremes, columns, order_by),
         )
         totals = totals.select("*", "first.*").drop("first")
-        self._table = number_rows(totals, order_by) if bars else materialize(totals)
-        self._columns = columns
+        self._write = cache(lambda: number_rows(totals, order_by) if bars else materialize(totals))
+        self._columns, self._writing = columns, Lock()
+
+    @property
+    def _table(self) -> DataFrame:
+        with self._writing:
+            return self._write()
 
     def statistics(self, names: Iterable[str]) -> DataFrame:
         """Some of the statistics, sorted by city."""

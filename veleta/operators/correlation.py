@@ -1,12 +1,13 @@
 """Pearson correlation between measures."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veleta.functions.numbers import finite_or_null, round_measure
+from veleta.functions.aggregates import varies
+from veleta.functions.numbers import finite_or_null, number_array, round_measure
 from veleta.schemas import HUMIDITY, TEMPERATURE
 
 
@@ -16,66 +17,33 @@ def correlation_matrix(
     """One row per ordered pair of ``columns``, over the rows where both have a value.
 
     ``correlation`` is null, on the diagonal too, if either measure is constant in those rows. It is
-    rounded to ``digits`` places unless that is ``None``.
+    rounded to ``digits`` places unless that is ``None``. One scan keeps running central moments for
+    each pair, so no row outside a pair, however extreme, has a part in it.
     """
-    n = F.sum("n")
-
-    def comovement(within: str, one: str, other: str) -> Column:
-        return F.sum(F.col(within) + F.col("n") * F.col(f"{one}_shift") * F.col(f"{other}_shift"))
-
-    def spread(side: str) -> Column:
-        varies = F.min(f"{side}.low") < F.max(f"{side}.high")
-        return F.when(varies, F.sqrt(comovement(f"{side}.squares", side, side)))
-
-    r = finite_or_null(F.try_divide(comovement("products", "a", "b"), spread("a") * spread("b")))
-    r = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    name_a, name_b = _sides(F.lit(list(columns)), len(columns))
-    every_pair = df.sparkSession.range(0, len(columns) ** 2, numPartitions=1).toDF("pair")
-    return (
-        every_pair.unionByName(_pair_moments(df, columns), allowMissingColumns=True)
-        .groupBy(name_a.alias("measure_a"), name_b.alias("measure_b"))
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    pair = F.explode(number_array(list(range(len(pairs))), "int")).alias("pair")
+
+    def sides(per_column: Column) -> list[Column]:
+        places = (number_array(side, "int")[F.col("pair")] for side in zip(*pairs))
+        return [per_column[place].alias(name) for place, name in zip(places, "ab")]
+
+    rows = df.select(F.array(*columns).cast("array<double>").alias("values")).select("*", pair)
+    values = rows.select("pair", *sides(F.col("values"))).filter("a IS NOT NULL AND b IS NOT NULL")
+    every_pair = df.sparkSession.range(0, 1, numPartitions=1).select(pair)
+
+    spread = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    r = F.try_divide(F.regr_sxy("a", "b"), finite_or_null(spread))
+    r = F.when(varies("a") & varies("b"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    half = (
+        values.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("pair")
         .agg(
-            F.zeroifnull(n).alias("n_pairs"),
+            F.count("a").alias("n_pairs"),
             (r if digits is None else round_measure(r, digits)).alias("correlation"),
         )
     )
-
-
-def _sides(per_column: Column, width: int) -> tuple[Column, Column]:
-    """The two items of an array that the number in ``pair`` stands for."""
-    pair = F.col("pair").cast("int")
-    return per_column[(pair / width).cast("int")], per_column[pair % width]
-
-
-def _pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The central moments of each pair within each pattern of missing values, from one scan.
-
-    Rows that lack the same measures serve the same pairs, so each measure's moments are shared
-    among all its pairs. A ``shift`` is the distance of a pattern's mean from that of the pair's own
-    rows; no other row, however extreme, has a part in it.
-    """
-    names = [f"x{index}" for index in range(len(columns))]
-    sides = [
-        f"struct(avg({x}) AS mean, regr_sxy({x}, {x}) AS squares, "
-        f"min({x}) AS low, max({x}) AS high)"
-        for x in names
+    names = sides(F.lit(list(columns)))
+    both_ways = [
+        F.struct(a.alias("measure_a"), b.alias("measure_b")) for a, b in (names, names[::-1])
     ]
-    products = [f"regr_sxy({min(pair)}, {max(pair)})" for pair in product(names, repeat=2)]
-    values = df.select(*columns).toDF(*names)
-    patterns = values.groupBy(*map(F.isnull, names)).agg(
-        F.count("*").alias("n"),
-        F.expr(f"array({', '.join(sides)}) AS sides"),
-        F.expr(f"array({', '.join(products)}) AS products"),
-    )
-    a, b = _sides(F.col("sides"), len(columns))
-    of_pair = Window.partitionBy("pair")
-
-    def shift(mean: Column) -> Column:
-        return mean - F.sum(mean * F.col("n")).over(of_pair) / F.sum("n").over(of_pair)
-
-    return (
-        patterns.select("n", "sides", F.posexplode("products").alias("pair", "products"))
-        .filter(F.isnotnull("products"))
-        .select("pair", "n", "products", a.alias("a"), b.alias("b"))
-        .withColumns({f"{side}_shift": shift(F.col(f"{side}.mean")) for side in "ab"})
-    )
+    return half.select(F.inline(F.array_distinct(F.array(*both_ways))), "n_pairs", "correlation")

@@ -138,15 +138,12 @@ def chart_report(store: Store, cleaned: DataFrame, totals: CityTotals | None = N
             box_outliers=lambda: distributions.box_outliers(points, ranked=ranked),
         )
 
-    def bars() -> DataFrame:
-        means = totals.bars([TEMPERATURE]) if totals else charts.bar_means(cleaned, [TEMPERATURE])
-        return charts.bar_chart(counts, [TEMPERATURE], means, weight="n")
-
+    means_of = totals.bars if totals else partial(charts.bar_means, cleaned)
     others = partial(
         write_report,
         store,
         "charts",
-        bars=bars,
+        bars=lambda: charts.bar_chart(counts, [TEMPERATURE], means_of, weight="n"),
         density=lambda: distributions.density_curve(counts, weight="n"),
         histogram=lambda: distributions.histogram(counts, weight="n"),
         scatter=lambda: charts.scatter_points(points),
@@ -161,7 +158,7 @@ def wind_report(store: Store, cleaned: DataFrame, totals: CityTotals | None = No
     write_report(
         store,
         "wind",
-        bars=lambda: charts.bar_chart(cleaned, measures, totals.bars(measures)),
+        bars=lambda: charts.bar_chart(cleaned, measures, totals.bars),
         city_summary=lambda: totals.statistics(statistics),
         extremes=lambda: totals.extremes(WIND_EXTREMES),
     )
@@ -231,7 +228,7 @@ def daytime_report(store: Store, now: datetime | None = None) -> None:
     write_report(
         store,
         "daytime",
-        bars=lambda: charts.bar_chart(refined, measures, totals.bars(measures)),
+        bars=lambda: charts.bar_chart(refined, measures, totals.bars),
         city_stats=lambda: totals.statistics(statistics),
         correlation=lambda: correlation_matrix(refined),
         extremes=lambda: totals.extremes(DAYTIME_EXTREMES).drop("measure_value"),

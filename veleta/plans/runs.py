@@ -94,16 +94,17 @@ def run_weather(
     now = now or utc_now()
     cleaned = clean_and_report(store, ingest(store, requests, service, run), run)
     counts = store_snapshot(store, cleaned, run)
-    storage.append_history(store, cleaned, now, run)
-
-    def refine() -> None:
-        try:
-            reports.daytime_report(store, now)
-        except storage.NoObservationsError as error:
-            logger.warning("No daytime report: %s", error)
-        reports.history_sample_report(store)
-
-    run_together(store.spark, partial(reports.snapshot_report, store, **counts), refine)
+    on_the_store = [
+        partial(reports.snapshot_report, store, **counts),
+        partial(reports.history_sample_report, store),
+    ]
+    try:
+        if not storage.append_history(store, cleaned, now, run):
+            storage.backfill_history(store, now)
+        on_the_store.append(partial(reports.daytime_report, store, now))
+    except storage.NoObservationsError as error:
+        logger.warning("No daytime report: %s", error)
+    run_together(store.spark, *on_the_store)
     if monitor:
         monitor()
     reports.hourly_report(store)

@@ -95,6 +95,15 @@ def test_a_live_fetch_takes_the_real_time(spark, tmp_path):
     assert batch_number(started) <= fetched.first().batch_id <= batch_number(utc_now())
 
 
+def test_a_live_run_fetches_stores_and_polls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "run_together", lambda *_: None)
+    sessions = [(1, 1, MONDAY_1PM, 1, 60)]
+    data_dir = odd_tables.write_tables(tmp_path, cities=[(1, "Cali")], monitor_sessions=sessions)
+    stored = all_jobs()["live_weather_run"](spark, data_dir, live=fake_service())
+    expected = [(name, "Cali", 1) for name in ("history", "monitor_log", "snapshot")]
+    assert rows_of(stored, "table_name", "ciudad", "n_rows") == expected
+
+
 def test_loaded_records_are_cleaned_into_the_history(spark, store, tmp_path):
     record = {"ciudad": "Cali", "temperatura": "26", "descripcion_clima": "sol"}
     lines = [record | {"obs_id": 1}, record | {"obs_id": 2}, {"obs_id": 3, "ciudad": "Lima"}]

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import failing, ids_of, observations, rows_of
 from veleta import schemas
 from veleta.sources import store as store_module
-from veleta.sources.store import Table
+from veleta.sources.store import NO_DATE, Table
 
 PLAIN = Table("plain", schemas.OBSERVATIONS, key=("obs_id",))
 DATED = Table("dated", schemas.OBSERVATIONS, dated_by=schemas.EVENT_TIME)
@@ -90,3 +91,23 @@ def test_adopted_files_are_read_but_never_changed(store, week, tmp_path):
     store.replace(PLAIN, week.limit(0))
     assert {path: path.read_bytes() for path in source.iterdir()} == before
     assert all(folder.startswith(store.root) for folder in store.obsolete_folders(PLAIN))
+
+
+def test_dates_are_replaced_and_read_one_by_one(spark, store, week):
+    store.append(DATED, week.union(observations(spark, [{"obs_id": 10, schemas.EVENT_TIME: None}])))
+    assert store.replace_dates(DATED, observations(spark, [{"obs_id": 11}])) == 1
+    assert ids_of(store.read(DATED)) == list(range(3, 12))
+    assert ids_of(store.read(DATED, dates=["2024-01-01", NO_DATE, "2030-01-01"])) == [10, 11]
+    assert store.read(DATED, dates=[]).isEmpty()
+
+
+def test_notes_that_name_no_dates_are_still_understood(store, week):
+    store.append(DATED, week)
+    (note,) = Path(store.root).glob("dated/_published/0*")
+    older = note.with_name(f"{note.name}older")
+    older.write_text(json.dumps({"schema": json.loads(note.read_text())["schema"]}))
+    note.unlink()
+    (folder,) = Path(store.root).glob("dated/write=*")
+    folder.rename(f"{folder}older")
+    store.append(DATED, week.filter("obs_id = 1"))
+    assert ids_of(store.read(DATED, dates=["2024-01-01"])) == [1, 1, 2]

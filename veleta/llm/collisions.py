@@ -19,7 +19,7 @@ from veleta.operators.skew import ROWS_PER_PART, lookup_join
 from veleta.session import materialize
 
 # Keys that a task holds at once, both before and after the shuffle.
-KEYS_PER_BUCKET = 500_000
+KEYS_PER_BUCKET = 250_000
 
 _PLACE = [*TEXT_KEY, "start", "size"]
 _FIRST = [f"first_{name}" for name in _PLACE]

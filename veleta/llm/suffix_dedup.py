@@ -41,10 +41,10 @@ MATCH_BYTES = 50
 # The suffixes of a more frequent anchor are dealt out one by one, by their whole prefix.
 HOT_ANCHOR = 50_000
 # Sorting a shard takes about a hundred times this much memory.
-SHARD_BYTES = 2**19
+SHARD_BYTES = 2**18
 
 _MAX_REGION_BITS = 12
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 2**24
 _DICT_ENTRY_BYTES = 100
 # Stands in for the shard of a segment that is dealt out by its own bytes.
 _BY_CONTENT = -1

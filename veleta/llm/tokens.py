@@ -104,6 +104,8 @@ class Encoder:
             self._slots[slots[learnt]] = len(self._known_words) + np.arange(len(learnt))
             self._known_words = pa.concat_arrays([self._known_words, words.take(learnt)])
             self._known_ids = pa.concat_arrays([self._known_ids, ids.take(learnt)])
+            # Arrow would else keep the memory of the outgrown arrays for the worker's lifetime.
+            pa.default_memory_pool().release_unused()
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:

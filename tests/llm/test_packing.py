@@ -1,6 +1,8 @@
 """Packed sequences give back every token, and their bounds hold against exhaustive search."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from itertools import accumulate, permutations
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, in_any_order, odd_rows, sample_rows
 from veleta.llm import packing, queries
+from veleta.llm.corpus import broadcast_model
 from veleta.llm.tokens import Encoder, vocabulary_path
 
 FRAGMENTS = [*"  \n\n\t\r'.,1é日🙂  \u0085\x1c\x00", "s", "ll", "The", "it", "<|endoftext|>"]
@@ -97,6 +100,16 @@ def test_exchanges_save_sequences_and_keep_the_certificates_true(spark, as_if_la
         assert gap == n_sequences - bound >= 0 and n_sequences == n_valid_sequences(own, 100)
 
 
+def test_a_broadcast_encoder_works_where_the_package_is_not_installed(spark, tmp_path):
+    shipped = broadcast_model(spark, Encoder(vocabulary_path()))
+    script = (
+        "import pickle, sys, pyarrow; sys.modules['veleta'] = None; "
+        "print(pickle.load(open(sys.argv[1], 'rb')).encode(pyarrow.array([b' the'])).values)"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script, shipped._path], cwd=tmp_path)
+    assert printed.strip() == b"[262]"
+
+
 def test_an_empty_table(spark):
     assert packing.pack_pieces(packing.cut_pieces(documents(spark, []))).count() == 0
 

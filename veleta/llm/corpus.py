@@ -1,7 +1,9 @@
 """Reading a corpus, telling its documents apart, and fetching the texts of a few of them."""
 
+import pickle
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,21 @@ def restrict_to(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> D
     return rows.join(ids, rows["doc_id"] == ids["listed_id"], how)
 
 
+class _WithCode:
+    """Unpickles as ``value``. Broadcasts use plain pickle, which would only name its class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of this package to executors that need not have it installed."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

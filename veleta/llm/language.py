@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veleta.llm.arrays import ranges, runs, slices
-from veleta.llm.corpus import whole_text
+from veleta.llm.corpus import broadcast_model, whole_text
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = PROFILE_S
     ``score`` is 1 less the share of the greatest possible cost. Ties go to the first language by
     name. A text that is null or has no letter gets ``und`` and 0, as do all if there is no profile.
     """
-    table = docs.sparkSession.sparkContext.broadcast(_RankTable(profiles, size))
+    table = broadcast_model(docs.sparkSession, _RankTable(profiles, size))
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veleta.llm.arrays import binary_array, bounds_of, ranges, slices
-from veleta.llm.corpus import utf8_texts
+from veleta.llm.corpus import broadcast_model, utf8_texts
 from veleta.llm.tokens import Encoder, vocabulary_path
 from veleta.operators.ordering import number_rows
 from veleta.operators.skew import lookup_join
@@ -45,7 +45,7 @@ def cut_pieces(
     longer than ``capacity``, the first piece takes the remainder and all others are full. Each row
     is a document, whatever its id. ``vocabulary`` is a path on the machine that starts the job.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary or vocabulary_path()))
+    encoder = broadcast_model(docs.sparkSession, Encoder(vocabulary or vocabulary_path()))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

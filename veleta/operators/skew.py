@@ -28,10 +28,10 @@ def lookup_join(
     sizes: DataFrame | None = None,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """Left join ``rows`` to the one row of ``table`` that has their key and satisfies ``where``.
+    """Left join ``rows`` to the few rows of ``table`` that have their key and satisfy ``where``.
 
     A table that is small enough is broadcast. Otherwise the rows of each hot key are dealt out over
-    several salts, and the key's table row is repeated for each. ``sizes`` gives the ``count`` of
+    several salts, and the key's table rows are repeated for each. ``sizes`` gives the ``count`` of
     rows per key where that is cheaper to get than from ``rows``; it affects only the balance.
     """
     if fits_broadcast(table):

@@ -74,15 +74,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, or to a new ``path``, and read it back.
 
     The rows are computed once and outlive any executor. Later steps read only the columns they
     need, and the planner knows the table's real size. A small table is not written as one tiny file
     per shuffle partition.
     """
     spark = df.sparkSession
-    path = new_shared_folder(spark, "stage")
+    path = path or new_shared_folder(spark, "stage")
     df.coalesce(_useful_tasks(df)).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -119,6 +119,23 @@ def test_redaction_masks_overlaps_once_and_leaves_odd_rows_alone(spark, detector
     assert in_any_order(find_pii(docs, detector).drop("findings").collect()) == expected
 
 
+def test_a_long_list_of_addresses_is_masked_in_one_pass(spark, detector, plan_of):
+    line = "é" * 60 + " {}\n"
+    found = find_pii(documents(spark, [(1, line.format("ana@example.org") * 50_000)]), detector)
+    assert plan_of(found).count("scan(text") == 1
+    assert found.selectExpr("size(findings)", "redacted").first() == (
+        50_000,
+        line.format("[EMAIL]") * 50_000,
+    )
+
+
+def test_bytes_that_are_not_utf8_survive_redaction(spark, detector):
+    # Corrupted on purpose.
+    docs = spark.createDataFrame([(1, b"\xff\xc3 ana@example.org \xe2")], "doc_id long, text binary")
+    redacted = redact_pii(docs.selectExpr("doc_id", "string(text) AS text"), detector)
+    assert redacted.selectExpr("binary(text)").first()[0] == b"\xff\xc3 [EMAIL] \xe2"
+
+
 def test_an_empty_table_still_trains(spark):
     empty = documents(spark, [])
     assert find_pii(empty, train_detector(empty, n_lines=300)).count() == 0

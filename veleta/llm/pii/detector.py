@@ -136,52 +136,49 @@ def train_detector(
     return fit_detector(list(planted_examples(prose, n_lines)), precision)
 
 
-def pii_findings(text: Column, detector: Detector) -> Column:
-    """The array of a text's findings, in code points. It is empty for a null text."""
+def mask(text: str, findings: Sequence[Finding]) -> str:
+    """``text`` with each of its ordered findings replaced by the kind, as in ``[EMAIL]``.
 
-    @F.arrow_udf(_FINDINGS_DDL)
-    def find(texts: pa.Array) -> pa.Array:
-        found = [[]] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist():
-            found[row] = detector.find(texts[row].as_buffer().to_pybytes().decode(errors="replace"))
-        return pa.array(found, _FINDINGS)
-
-    return find(text)
+    Overlapping findings go as one, under the kind of the first.
+    """
+    parts, reach = [], 0
+    for finding in findings:
+        if finding.start >= reach:
+            parts += text[reach : finding.start], f"[{finding.kind.upper()}]"
+        reach = max(reach, finding.end)
+    return "".join([*parts, text[reach:]])
 
 
-def masked(text: Column, findings: Column) -> Column:
-    """``text`` with each finding replaced by its kind, as in ``[EMAIL]``.
+def _scan(docs: DataFrame, detector: Detector) -> tuple[Column, Column]:
+    """The findings in ``text`` and the redacted text. Only changed texts come back from Python."""
+    limit_arrow_batches(docs.sparkSession)
 
-    Overlapping findings go as one, under the kind of the first.
-    """
+    @F.arrow_udf(f"struct<findings {_FINDINGS_DDL}, changed binary>")
+    def scan(texts: pa.Array) -> pa.Array:
+        found, changed = [[]] * len(texts), [None] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist():
+            text = texts[row].as_buffer().to_pybytes().decode(errors="surrogateescape")
+            found[row] = detector.find(text)
+            if found[row]:
+                changed[row] = mask(text, found[row]).encode(errors="surrogateescape")
+        fields = pa.array(found, _FINDINGS), pa.array(changed, pa.binary())
+        return pa.StructArray.from_arrays(fields, ["findings", "changed"])
 
-    def mask(so_far: Column, finding: Column) -> Column:
-        done, reach = so_far["done"], so_far["reach"]
-        between = F.substring(text, reach + 1, finding["start"] - reach)
-        longer = F.concat(done, between, F.lit("["), F.upper(finding["kind"]), F.lit("]"))
-        return F.struct(
-            F.when(finding["start"] >= reach, longer).otherwise(done).alias("done"),
-            F.greatest(reach, finding["end"]).alias("reach"),
-        )
-
-    nothing = F.struct(F.lit("").alias("done"), F.lit(0).alias("reach"))
-    return F.aggregate(
-        findings, nothing, mask, lambda end: F.concat(end["done"], F.substr(text, end["reach"] + 1))
-    )
+    scanned = scan("text")
+    return scanned["findings"], F.coalesce(scanned["changed"].cast("string"), "text")
 
 
 def find_pii(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Per row: ``doc_id``, its ``findings`` and the ``redacted`` text.
+    """Per row: ``doc_id``, its ``findings`` in code points, and the ``redacted`` text.
 
     Each row is judged on its own text, whatever its id. A null text has no findings and stays null.
+    A byte that is not valid UTF-8 counts as one code point and stays as it is.
     """
-    limit_arrow_batches(docs.sparkSession)
-    found = docs.select("doc_id", "text", pii_findings(F.col("text"), detector).alias("findings"))
-    redacted = masked(F.col("text"), F.col("findings")).alias("redacted")
-    return found.select("doc_id", "findings", redacted)
+    findings, redacted = _scan(docs, detector)
+    return docs.select("doc_id", findings.alias("findings"), redacted.alias("redacted"))
 
 
 def redact_pii(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Every row with all its columns, and the personal data in ``text`` masked."""
-    limit_arrow_batches(docs.sparkSession)
-    return docs.withColumn("text", masked(F.col("text"), pii_findings(F.col("text"), detector)))
+    """Every row with all its columns, and ``text`` redacted as by ``find_pii``."""
+    _, redacted = _scan(docs, detector)
+    return docs.withColumn("text", redacted)

@@ -78,3 +78,18 @@ def test_the_report_matches_its_sql(spark, larger_dir):
     expected = run_corpus_sql(sql.BENCHMARK_OVERLAP, larger_dir)
     assert any(expected["contaminated"].to_pylist())
     assert_same_table(queries.benchmark_overlap(spark, larger_dir), expected)
+
+
+def test_a_passage_in_half_of_all_rows_is_salted_without_loss(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_GROUPS", 0)
+    leak = prose(7, 12)
+    clean = [(i, prose(i, 20)) for i in range(10_000, 13_000)]
+    dirty = [(i, f"page {i} {leak}") for i in [*range(1_500), *[0] * 1_500]]
+    docs = documents(spark, clean + dirty)
+    items = spark.createDataFrame([(1, leak), (2, leak)], "item_id long, text string")
+    found = find_contamination(docs, items).select("doc_id", "n_hit", "item_ids").collect()
+    expected = [(i, 0, []) for i, _ in clean] + [(i, 12, [1, 2]) for i, _ in dirty]
+    assert in_any_order(found) == in_any_order(expected)
+    kept = drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(clean)

@@ -8,7 +8,8 @@ fixes where the window would lie; if it fits there, the words themselves are com
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Texts are
 never shuffled. Tasks drop the shingles that cannot join with a bit filter of bounded size; a larger
-benchmark only makes that filter let more through.
+benchmark only makes that filter let more through. Once it is too large to broadcast, the joins salt
+the passages that many documents hold.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from veleta.llm.arrays import ALPHANUMERIC, Words, shingles, slices, split_words, text_bytes
 from veleta.llm.corpus import covered_length, limit_arrow_batches, whole_text
-from veleta.operators.skew import MAX_BROADCAST_GROUPS
+from veleta.operators.skew import MAX_BROADCAST_GROUPS, lookup_join
 from veleta.session import materialize
 
 WINDOW_WORDS = 10
@@ -39,9 +40,18 @@ def find_contamination(
     each, in order. Each row is judged on its own text, whatever its id. A null text has no words,
     and an item with a null id is looked for but not named.
     """
-    rows, hits = _search(docs, benchmark, window)
+    rows, windows, occurrences = _search(docs, benchmark, window)
+    placed = occurrences.groupBy("text_key", "words").agg(F.collect_set("span").alias("at"))
+    hits = (
+        lookup_join(materialize(placed), windows.select("words", "item_id").distinct(), ["words"])
+        .groupBy("text_key")
+        .agg(
+            F.sort_array(F.flatten(F.collect_set("at"))).alias("spans"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+    )
     spans = F.coalesce("spans", F.array())
-    return rows.join(hits, "text_key", "left").select(
+    return lookup_join(rows, materialize(hits), ["text_key"]).select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         covered_length(spans).alias("n_hit"),
@@ -54,11 +64,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs, with all their columns."""
-    dirty = materialize(_search(docs, benchmark, window)[1].select("text_key"))
-    if dirty.count() <= MAX_BROADCAST_GROUPS // 4:
-        dirty = F.broadcast(dirty)
+    rows, _, occurrences = _search(docs, benchmark, window)
+    dirty = materialize(occurrences.select("text_key", F.lit(True).alias("dirty")).distinct())
     keyed = docs.select(F.struct("*").alias("row"), _text_key())
-    return keyed.join(dirty, "text_key", "left_anti").select("row.*")
+    if dirty.count() <= MAX_BROADCAST_GROUPS // 4:
+        return keyed.join(F.broadcast(dirty), "text_key", "left_anti").select("row.*")
+    marked = lookup_join(keyed, dirty, ["text_key"], sizes=rows.withColumn("count", F.lit(1)))
+    return marked.filter(F.isnull("dirty")).select("row.*")
 
 
 def _text_key() -> Column:
@@ -67,8 +79,10 @@ def _text_key() -> Column:
     return F.unhex(F.md5(both)).alias("text_key")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The word count of every row, and the ``spans`` and ``item_ids`` of the texts with hits."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The word count of every row, the items' windows, and each ``span`` at which one occurs."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     limit_arrow_batches(docs.sparkSession)
@@ -84,21 +98,13 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     around = F.slice("context", start - F.col("context_start") + 1, length)
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     span = F.struct(start.alias("start"), (start + length).alias("end"))
-    occurrences = (
-        probed.join(prefixes, "shingle")
-        .filter(F.when(fits, around == F.col("words")))
-        .groupBy("text_key", "words")
-        .agg(F.collect_set(span).alias("at"))
-    )
-    hits = (
-        occurrences.join(windows.select("words", "item_id").distinct(), "words")
-        .groupBy("text_key")
-        .agg(
-            F.sort_array(F.flatten(F.collect_set("at"))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+    places = probed.filter(F.isnotnull("shingle")).drop("doc_id")
+    verified = lookup_join(places, prefixes, ["shingle"], F.when(fits, around == F.col("words")))
+    return (
+        probed.filter(F.isnull("shingle")).select("doc_id", "text_key", "n_words"),
+        windows,
+        verified.filter(F.col("words").isNotNull()).select("text_key", "words", span.alias("span")),
     )
-    return probed.filter(F.isnull("shingle")).select("doc_id", "text_key", "n_words"), hits
 
 
 def _spell(words: Words, first: int, end: int) -> list[bytes]:

@@ -4,9 +4,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from tests.llm.corpora import documents, in_any_order, odd_rows, sample_rows
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from tests.llm.corpora import documents, in_any_order, odd_rows, prose, sample_rows
 from veleta.llm import queries
-from veleta.llm.sharding import assign_shards
+from veleta.llm.sharding import assign_shards, group_links, shard_summary, write_shards
 
 
 def loads_of(rows):
@@ -64,3 +67,24 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path):
         sizes = [(doc_id, len((text or "").encode()) + 1) for doc_id, text in rows]
         assert in_any_order(row[:2] for row in found) == in_any_order(sizes)
         assert set(loads_of(found)) <= set(range(16))
+
+
+def test_written_shards_hold_every_row_in_the_order_of_its_slot(spark, tmp_path):
+    rows = [(i, prose(i % 40, 2_000)) for i in range(60)] + odd_rows()
+    docs = documents(spark, rows)
+    write_shards(docs, group_links(docs, F.md5("text")), f"{tmp_path}/shards", n_shards=2)
+    written = []
+    for folder in (tmp_path / "shards/shard=0", tmp_path / "shards/shard=1"):
+        files = [pq.ParquetFile(file).read() for file in sorted(folder.glob("*.parquet"))]
+        own = [row for file in files for row in file.to_pylist()]
+        assert own and [row.pop("slot") for row in own] == list(range(len(own)))
+        written += [row.values() for row in own]
+    assert in_any_order(written) == in_any_order(docs.collect())
+
+
+def test_the_summary_counts_kept_and_cut_links(spark):
+    rows = [(1, 10, 0), (2, 20, 0), (3, 5, 1), (3, 5, 1), (None, None, 2)]
+    placed = spark.createDataFrame(rows, "doc_id long, size long, shard int")
+    pairs = [(1, 2), (2, 1), (2, 3), (3, 1), (3, 3), (1, None), (1, 99)]
+    summary = shard_summary(placed, spark.createDataFrame(pairs, "a long, b long"))
+    assert sorted(summary.collect()) == [(0, 2, 30, 1, 2), (1, 2, 10, 0, 2), (2, 1, 0, 0, 0)]

@@ -63,9 +63,7 @@ def assign_shards(
     total, mean = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
     capacity = total * (1 + slack) / n_shards
 
-    one, other = (F.col(name) for name in links.columns)
-    both_ways = F.inline(F.array(*(_edge(*ends) for ends in [(one, other), (other, one)])))
-    edges = materialize(links.filter(one != other).select(both_ways).distinct())
+    edges = _edges(links)
     nodes = rows.select("doc_id", "size").join(edges.select("doc_id").distinct(), "doc_id")
     start = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int").alias("shard")
     nodes = materialize(nodes.groupBy("doc_id", start).agg(F.sum("size").alias("size")))
@@ -88,6 +86,43 @@ def assign_shards(
     return numbered.select("row.*", "shard", F.col("n_before").alias("slot"))
 
 
+def write_shards(docs: DataFrame, links: DataFrame, path: str, n_shards: int = N_SHARDS) -> None:
+    """Write whole documents with their ``slot`` as Parquet, below ``<path>/shard=<number>``.
+
+    Only ids and sizes go through ``assign_shards``. A shard is written by many tasks, and its files
+    in the order of their names hold its slots in order. ``path`` must not exist yet. Every row is
+    written, whatever its id or text; its own ``shard`` and ``slot`` columns are replaced.
+    """
+    rows = docs.drop("shard", "slot").select(text_size().alias("size"), F.struct("*").alias("doc"))
+    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    placed = materialize(assign_shards(rows.select("doc.doc_id", "size", "number"), links, n_shards))
+    whole = rows.join(placed, "number").select("doc.*", "shard", "slot")
+    ordered = whole.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
+def shard_summary(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """Per shard of ``assign_shards``: ``n_rows``, ``size``, ``n_links_kept`` and ``n_links_cut``.
+
+    Links count once however often they are listed, and a cut one counts for both of its shards.
+    An id with rows in several shards is taken to be in the lowest.
+    """
+    nodes = materialize(placed.groupBy("doc_id").agg(F.min("shard").alias("shard")))
+    counts = _votes(nodes, _edges(links)).groupBy("shard").agg(
+        F.floor(F.sum(_at_home()) / 2).alias("n_links_kept"),
+        F.sum(_degree() - _at_home()).alias("n_links_cut"),
+    )
+    sizes = placed.groupBy("shard").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
+    return sizes.join(counts, "shard", "left").fillna(0)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """Each distinct link between two ids, once from either end."""
+    one, other = (F.col(name) for name in links.columns)
+    both_ways = F.inline(F.array(*(_edge(*ends) for ends in [(one, other), (other, one)])))
+    return materialize(links.filter(one != other).select(both_ways).distinct())
+
+
 def _edge(source: Column, target: Column) -> Column:
     return F.struct(source.alias("doc_id"), target.alias("neighbour"))
 
@@ -119,6 +154,10 @@ def _at_home() -> Column:
     return F.zeroifnull(F.try_element_at("votes", F.col("shard")))
 
 
+def _degree() -> Column:
+    return F.aggregate(F.map_values("votes"), F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 def _requests(nodes: DataFrame, edges: DataFrame, loads: list[int], turn: int) -> DataFrame:
     """The moves that would cut fewer links, without those that yield to a neighbour's.
 
@@ -133,14 +172,13 @@ def _requests(nodes: DataFrame, edges: DataFrame, loads: list[int], turn: int) -
 
     best = F.array_max(F.transform(F.map_entries("votes"), appeal))
     gain = best["n"] - _at_home()
-    degree = F.aggregate(F.map_values("votes"), F.lit(0).cast("long"), lambda a, b: a + b)
     wishes = materialize(
         _votes(nodes, edges)
         .filter(gain > 0)
         .select(
             *nodes.columns,
             best["target"].alias("target"),
-            F.array(-gain, -degree, -load[F.col("shard")], draw).alias("rank"),
+            F.array(-gain, -_degree(), -load[F.col("shard")], draw).alias("rank"),
         )
     )
     rivals = _from_neighbours(edges, wishes, "rank", "rival").groupBy("doc_id")

@@ -3,8 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents`` and ``benchmark``. All but the last return the columns that they were given. An empty
 table passes through every stage.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +20,10 @@ from veleta.llm.near_dedup import drop_near_duplicates
 from veleta.llm.packing import cut_pieces, pack_pieces
 from veleta.llm.pii.detector import redact_pii, train_detector
 from veleta.llm.quality import filter_quality
-from veleta.session import materialize
+from veleta.llm.stages import run_stages
+from veleta.session import build_session, new_shared_folder, size_shuffles
+from veleta.sources.datasets import table_path
+from veleta.sources.folders import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +71,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage to ``documents``, writing each result to the shared folder for the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_shared_folder(spark, "pipeline"))["packing"]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder lacks, and print how many rows each one left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("veleta").setLevel(logging.INFO)
+
+    spark = build_session()
+    size_shuffles(spark, Folder(spark, table_path(args.data, "documents")).size())
+    for name, rows in run_stages(spark, STAGES, args.data, args.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -130,8 +130,9 @@ def test_a_long_list_of_addresses_is_masked_in_one_pass(spark, detector, plan_of
 
 
 def test_bytes_that_are_not_utf8_survive_redaction(spark, detector):
-    # Corrupted on purpose.
-    docs = spark.createDataFrame([(1, b"\xff\xc3 ana@example.org \xe2")], "doc_id long, text binary")
+    # The corruption is made up for the test.
+    rows = [(1, b"\xff\xc3 ana@example.org \xe2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary")
     redacted = redact_pii(docs.selectExpr("doc_id", "string(text) AS text"), detector)
     assert redacted.selectExpr("binary(text)").first()[0] == b"\xff\xc3 [EMAIL] \xe2"
 

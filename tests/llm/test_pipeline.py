@@ -46,6 +46,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert in_any_order(decoded) == in_any_order(row[:2] for row in kept if row.doc_id != 1008)
 
 
+def test_the_command_reports_each_stage_and_writes_nothing_twice(spark, tmp_path, capsys):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, QUESTION), (4, "too short")]
+    arguments = [write_tables(spark, tmp_path, rows), f"{tmp_path}/out"]
+    corpus_pipeline.main(arguments)
+    report, written = capsys.readouterr().out, set(tmp_path.rglob("*"))
+    assert [line.split()[1] for line in report.splitlines()] == ["3", "2", "1", "1", "1"]
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == report and set(tmp_path.rglob("*")) == written
+
+
 def test_a_corpus_of_junk_runs_through_to_no_sequences(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [(1, None), (2, "too short")])
     assert corpus_pipeline.run(spark, folder).count() == 0

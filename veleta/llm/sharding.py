@@ -95,7 +95,8 @@ def write_shards(docs: DataFrame, links: DataFrame, path: str, n_shards: int = N
     """
     rows = docs.drop("shard", "slot").select(text_size().alias("size"), F.struct("*").alias("doc"))
     rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
-    placed = materialize(assign_shards(rows.select("doc.doc_id", "size", "number"), links, n_shards))
+    sizes = rows.select("doc.doc_id", "size", "number")
+    placed = materialize(assign_shards(sizes, links, n_shards))
     whole = rows.join(placed, "number").select("doc.*", "shard", "slot")
     ordered = whole.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

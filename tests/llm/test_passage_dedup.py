@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, odd_rows, prose, sample_rows
-from veleta.llm import queries
+from veleta.llm import passage_join, queries
 from veleta.llm.arrays import Ragged, bounds_of
 from veleta.llm.passage_dedup import PassageSearch, compact_windows, remove_repeated_passages
 
@@ -108,6 +108,31 @@ def test_no_exact_repeat_hides_among_texts_made_of_the_same_few_phrases(spark):
     assert all(removed_words(row) >= expected[row.doc_id] for row in found)
 
 
+@pytest.mark.parametrize("n_copies", [1, 30])
+def test_near_copies_go_although_their_parts_were_quoted_earlier(spark, n_copies):
+    words = prose(1, 60).split()
+    quotes = " ".join(words[25:]), " ".join(words[:35])
+    # Quoted in several surroundings, the passage's min-hashes all have an earlier holder.
+    rows = [(i, f"{prose(50 + i, 30)} {quotes[i % 2]} {prose(90 + i, 30)}") for i in range(-13, 3)]
+    rows.append((3, " ".join(words)))
+    rows += [(4 + i, " ".join([*words[:30], f"edit{i}", *words[31:]])) for i in range(n_copies)]
+    expected = repeated_words(rows)
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert expected[4] == set(range(60))
+    assert all(removed_words(row) == expected[row.doc_id] for row in found if row.doc_id > 2)
+
+
+def test_every_similar_passage_is_found_among_all_holders(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(passage_join, "ROWS_PER_BLOCK", 4)
+    draw, phrases = random.Random(0), [prose(seed, 10) for seed in range(4)]
+    texts = [" ".join(draw.choices(phrases, k=5)) for _ in range(250)] + [prose(9, 50)] * 50
+    rows = [(i, edited(text, (2 - i) % 3, i)) for i, text in enumerate(texts)]
+    expected = {doc_id for doc_id, words in repeated_words(rows).items() if words}
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert 50 < len(expected) < 250
+    assert {row.doc_id for row in found if row.passages} == expected
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     found = remove_repeated_passages(documents(spark, rows)).collect()

@@ -10,11 +10,12 @@ form one compact window, and there are about two windows per passage length and
 3. Each is aligned with every source that one of its windows names, and their similarity computed.
 4. A passage whose min-hashes all occurred earlier, but not in a copy of it, is hidden: no window
    can name it as a source. Such passages are matched with each other by a 128-bit fingerprint.
+5. A passage that step 2 kept and that still has no source is joined with all earlier holders of
+   its min-hashes, by :mod:`veleta.llm.passage_join`.
 
-Matching with the earliest holder keeps the work linear however often a passage is copied. Every
-exact repeat is found. An inexact one is missed if too few of its min-hashes agree with its
-source's, which by default happens to 0.4% of those at the threshold, or if every one of the
-agreeing shingles occurred still earlier in another context.
+The earliest holder settles most passages in linear work, however often they are copied. Every
+exact repeat is found. An inexact one is missed only if too few of its min-hashes agree with its
+source's, which by default happens to 0.4% of those at the threshold.
 """
 
 from collections import defaultdict
@@ -43,6 +44,7 @@ from veleta.llm.arrays import (
 )
 from veleta.llm.collisions import Occurrences, shared_occurrences
 from veleta.llm.corpus import TEXT_KEY, keyed_texts, restrict_to, total_bytes
+from veleta.llm.passage_join import coverage, holders_of, join_passages, per_text, with_key
 from veleta.operators.skew import ROWS_PER_PART, lookup_join
 from veleta.session import materialize
 
@@ -55,6 +57,8 @@ _CANDIDATE = [*TEXT_KEY, "start", "end", "source_id", "source_variant", "lo", "h
 _PASSAGE = dict.fromkeys(["start", "end", "source_id"], pa.int64()) | {"similarity": pa.float64()}
 _FINGERPRINT = ["print_high", "print_low"]
 _COMPARED = dict.fromkeys(TEXT_KEY, pa.int64()) | _PASSAGE | dict.fromkeys(_FINGERPRINT, pa.int64())
+_RANGES = pa.list_(pa.struct(dict.fromkeys(["start", "end"], pa.int64())))
+_WANTED = dict.fromkeys(TEXT_KEY, pa.int64()) | {"wanted": _RANGES}
 
 
 @dataclass(frozen=True)
@@ -92,8 +96,11 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     null id take no part.
     """
     texts = keyed_texts(docs)
-    compared = materialize(_compare(texts.filter(F.isnotnull("doc_id")), search))
-    hidden = compared.filter(F.isnull("source_id")).drop("source_id")
+    named = texts.filter(F.isnotnull("doc_id"))
+    expected = 2 * search.n_hashes * total_bytes(named) // (_BYTES_PER_WORD * (search.span + 1))
+    windows, _ = shared_occurrences(named, partial(_window_keys, search=search), expected)
+    compared = materialize(_compare(named, windows, search))
+    hidden = compared.filter(F.isnotnull("print_high")).drop("source_id")
     holders = hidden.groupBy(_FINGERPRINT).agg(
         F.min("doc_id").alias("source_id"),
         F.max("doc_id").alias("last"),
@@ -101,11 +108,22 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
     copied = materialize(holders.filter(F.col("last") > F.col("source_id")))
     copies = lookup_join(hidden, copied, _FINGERPRINT, sizes=copied).select(compared.columns)
-    passages = materialize(
+    passage, has_source = F.struct(*_PASSAGE), F.col("doc_id") > F.col("source_id")
+    unverified = F.when(F.isnull("similarity"), F.struct("start", "end"))
+    so_far = materialize(
         compared.union(copies)
-        .filter(F.col("doc_id") > F.col("source_id"))
+        .filter(has_source | F.isnull("similarity"))
+        .groupBy(TEXT_KEY)
+        .agg(
+            F.collect_set(F.when(has_source, passage)).alias("passages"),
+            F.collect_set(unverified).alias("unverified"),
+        )
+    )
+    passages = materialize(
+        so_far.select(*TEXT_KEY, F.inline("passages"))
+        .unionByName(_compare_with_all(named, with_key(windows), so_far, search))
         .groupBy(TEXT_KEY)
-        .agg(F.collect_set(F.struct(*_PASSAGE)).alias("passages"))
+        .agg(F.collect_set(passage).alias("passages"))
     )
     touched = restrict_to(texts, passages).join(passages, TEXT_KEY, "left")
     untouched = restrict_to(texts, passages, "left_anti")
@@ -117,10 +135,11 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
-def _compare(named: DataFrame, search: PassageSearch) -> DataFrame:
-    """One row per verified passage, and one with a fingerprint but no source per hidden one."""
-    expected = 2 * search.n_hashes * total_bytes(named) // (_BYTES_PER_WORD * (search.span + 1))
-    windows, _ = shared_occurrences(named, partial(_window_keys, search=search), expected)
+def _compare(named: DataFrame, windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """One row per verified passage, and one with a fingerprint but no source per hidden one.
+
+    A row without a similarity is a range in which unverified passages start.
+    """
     match = F.struct(*[name for name in windows.columns if name not in TEXT_KEY])
     candidates = (
         windows.filter("(doc_id, variant, start) != (first_doc_id, first_variant, first_start)")
@@ -154,6 +173,68 @@ def _compare(named: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _compare_with_all(
+    named: DataFrame, windows: DataFrame, so_far: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The unverified passages that any earlier holder of enough of their min-hashes resembles."""
+    chosen = materialize(
+        so_far.filter(F.size("unverified") > 0).mapInArrow(
+            partial(_still_wanted, search=search),
+            "doc_id long, variant long, wanted array<struct<start long, end long>>",
+        )
+    )
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    overlaps = F.exists("wanted", lambda wanted: (wanted["start"] < end) & (start < wanted["end"]))
+    asking = restrict_to(windows, chosen).join(chosen, TEXT_KEY).filter(overlaps)
+    held = per_text(holders_of(windows, asking), "windows", "start", "size")
+    held = materialize(held.filter(F.size("windows") >= search.min_shared))
+    shingled = materialize(
+        restrict_to(named, held)
+        .join(held, TEXT_KEY)
+        .mapInArrow(
+            partial(_agreeing_shingles, search=search),
+            "doc_id long, variant long, n_shingles long, utf8 binary",
+        )
+    )
+    found = join_passages(shingled, chosen, search.span, search.similarity)
+    return found.withColumn("end", F.col("last") + search.shingle_words).drop("last")
+
+
+def _still_wanted(
+    batches: Iterable[pa.RecordBatch], search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
+    """Where the unverified passages start that have a word left to lose."""
+    width = search.passage_words
+    for batch in batches:
+        keys, rows = batch.select(TEXT_KEY).to_pylist(), []
+        lists = (struct_rows(batch[name]) for name in ("unverified", "passages"))
+        for key, unverified, removed in zip(keys, *lists):
+            size = unverified["end"].max()
+            kept = bounds_of(coverage(removed["start"], removed["end"], size + width - 1) == 0)
+            wanted = coverage(unverified["start"], unverified["end"], size) > 0
+            if spans := _spans_of(wanted & (kept[width:] > kept[:-width])):
+                rows.append(key | {"wanted": [{"start": a, "end": b} for a, b in spans]})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(_WANTED))
+
+
+def _agreeing_shingles(
+    batches: Iterable[pa.RecordBatch], search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles, with 0 outside the passages that lie in enough of its ``windows``."""
+    for batch in slices(batches):
+        tokens, keys, rows = _tokens(batch, search), batch.select(TEXT_KEY).to_pylist(), []
+        for row, windows in enumerate(struct_rows(batch["windows"])):
+            own = tokens.row(row)
+            votes = coverage(windows["start"], windows["start"] + windows["size"], len(own))
+            if len(starts := np.flatnonzero(votes >= search.min_shared)):
+                inside = coverage(starts, starts + search.span, len(own)) > 0
+                packed = (own * inside).astype("<u8").tobytes()
+                rows.append(keys[row] | {"n_shingles": int(inside.sum()), "utf8": packed})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
 def compact_windows(hashes: Ragged, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(left, centre, right)`` of the Cartesian-tree nodes that cover ``span`` hashes or more.
 
@@ -196,10 +277,9 @@ def _window_keys(texts: Ragged, search: PassageSearch) -> Occurrences:
     return Occurrences(*(column[by_row] for column in windows))
 
 
-def _coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """How many of the half-open intervals hold each position below ``size``."""
-    opened, closed = (np.bincount(edge, minlength=size)[:size] for edge in (starts, ends))
-    return np.cumsum(opened - closed)
+def _spans_of(marked: np.ndarray) -> list[list[int]]:
+    """The half-open ranges in which ``marked`` is true."""
+    return np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).tolist()
 
 
 def _join_intervals(
@@ -221,13 +301,14 @@ def _candidates(
 ) -> Iterator[tuple]:
     """Ranges of one text's shingles, each with the range of a source that it may repeat.
 
-    A range in which all min-hashes occurred earlier is also listed with the text as its own source.
+    A range in which enough min-hashes occurred earlier is also listed with the text as its own
+    source, and one in which all did is listed so a second time.
     """
     starts, ends, tail = matches["start"], matches["start"] + matches["size"], search.span - 1
-    votes = _coverage(starts, ends, ends.max())
-    edges = np.flatnonzero(np.diff(votes == search.n_hashes, prepend=False, append=False))
-    for start, end in edges.reshape(-1, 2):
-        yield start, end + tail, doc_id, variant, 0, 0, 1
+    votes = coverage(starts, ends, ends.max())
+    for least in (search.min_shared, search.n_hashes):
+        for start, end in _spans_of(votes >= least):
+            yield start, end + tail, doc_id, variant, 0, 0, 1
 
     agreed = bounds_of(votes >= search.min_shared)
     sources, variants, lo = (matches[f"first_{name}"] for name in [*TEXT_KEY, "start"])
@@ -291,23 +372,26 @@ def _verify(batches: Iterable[pa.RecordBatch], search: PassageSearch) -> Iterato
 def _findings(
     doc_id: int, tokens: np.ndarray, excerpts: list[dict], search: PassageSearch
 ) -> Iterator[tuple]:
-    """The verified and the hidden passages of one text. Long candidates spare shorter ones."""
+    """One text's verified, hidden and unverified passages. Long candidates spare shorter ones."""
     brief, tail = _brief(tokens), search.span - 1
-    removed, copied, shadowed = np.zeros((3, len(tokens)), bool)
+    removed, copied, verified = np.zeros((3, len(tokens)), bool)
+    listed = np.zeros(len(tokens), np.int64)
     for candidate in sorted(excerpts, key=lambda c: (c["start"] - c["end"], *c.values())):
         base, end, source_id, excerpt = candidate.values()
         if source_id == doc_id:
-            shadowed[base : end - tail] = True
+            listed[base : end - tail] += 1
         elif not removed[base:end].all():
             own, source = brief[base:end], np.frombuffer(excerpt, "<u4")
-            equal, stretches = _similar_stretches(own, source, search)
-            copied[base:][equal] = True
+            equal, alike, stretches = _similar_stretches(own, source, search)
+            copied[base:][equal] = verified[base:][alike] = True
             for first, last, similarity in stretches:
                 removed[base + first : base + last + 1] = True
                 words = base + first, base + last + search.shingle_words
                 yield *words, source_id, similarity, None, None
-    if len(hidden := np.flatnonzero(shadowed & ~copied)):
+    if len(hidden := np.flatnonzero((listed > 1) & ~copied)):
         yield from _fingerprints(tokens, hidden, search)
+    for starts in _spans_of((listed > 0) & ~verified):
+        yield *starts, None, None, None, None
 
 
 def _fingerprints(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
@@ -324,8 +408,8 @@ def _fingerprints(tokens: np.ndarray, starts: np.ndarray, search: PassageSearch)
 
 def _similar_stretches(
     own: np.ndarray, source: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
-    """The starts of the passages that ``source`` has too, and the stretches that it resembles.
+) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, float]]]:
+    """The starts of the passages that ``source`` has, of those it resembles, and their stretches.
 
     A stretch is given by its first and last shared shingle and its least similarity.
     """
@@ -335,11 +419,11 @@ def _similar_stretches(
     # A shingle is new to the passages that start after its previous occurrence.
     ends = np.arange(1, len(own) + 1)
     starts = np.maximum(previous + 1, ends - span)
-    n_own = _coverage(starts, ends, len(own) - span + 1)
-    n_shared = _coverage(starts[shared], ends[shared], len(n_own))
+    n_own = coverage(starts, ends, len(own) - span + 1)
+    n_shared = coverage(starts[shared], ends[shared], len(n_own))
     hopeful = np.flatnonzero(n_shared / n_own >= search.similarity)
     if not len(hopeful):
-        return hopeful, []
+        return hopeful, hopeful, []
 
     equal = np.isin(_passage_sums(own, span)[hopeful], _passage_sums(source, span))
     leading = shared[np.searchsorted(shared, hopeful)]
@@ -357,7 +441,7 @@ def _similar_stretches(
         inside = shared[slice(*np.searchsorted(shared, stretch))]
         least = similarity[slice(*np.searchsorted(found, stretch))].min()
         stretches.append((int(inside[0]), int(inside[-1]), float(least)))
-    return hopeful[equal], stretches
+    return hopeful[equal], found, stretches
 
 
 def _align(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,17 @@ def test_hot_passages_and_other_lengths(spark, as_if_large, monkeypatch, length,
     assert_exact(spark, draw.sample(rows, len(rows)), length, hot_anchor=hot_anchor)
 
 
+def test_all_overlapping_copies_of_a_string_go(spark):
+    rows = []
+    for seed in range(400):
+        # Made-up noise: a repeated 23-byte line, of which an earlier text holds 50 bytes.
+        draw = random.Random(seed)
+        line, before, after = ("".join(draw.choices("abcdefghijklmnop", k=23)) for _ in range(3))
+        quoting = before + (line * 4)[seed % 23 :][:50] + after
+        rows += [(3 * seed, quoting), (3 * seed + 1, line * 12), (3 * seed + 2, quoting)]
+    assert_exact(spark, rows)
+
+
 def test_an_empty_table_and_a_useless_length(spark):
     assert_exact(spark, [])
     with pytest.raises(ValueError, match="at least 8"):

@@ -207,7 +207,9 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     n_spans = np.where(whole, 0, np.diff(per_segment)[codes])
     rows, picked = np.repeat(np.arange(len(codes)), n_spans), ranges(per_segment[codes], n_spans)
     starts = (shard["start"].to_numpy() - distinct.bounds[codes])[rows] + repeated[firsts][picked]
-    ends = starts + counts[picked] + length - 1
+    # The row of a single prefix spans all of its overlapping copies.
+    single = distinct.sizes[codes[rows]] == length
+    ends = np.where(single, shard["end"].to_numpy()[rows], starts + counts[picked] + length - 1)
     parts = [*shard.select(TEXT_KEY).take(rows).columns, starts, ends]
     return pa.concat_tables(
         [pa.table(parts, _SPAN), shard.select(_SPAN).filter(whole)],

@@ -1,6 +1,7 @@
 """Groups of near duplicates against a comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from tests.comparing import assert_same_table
 from tests.llm.corpora import documents, edited, in_any_order, odd_rows, prose, run_corpus_sql
 from veleta.llm import near_dedup, queries, sql
 from veleta.llm.components import connected_components
+from veleta.llm.corpus import utf8_texts
 from veleta.llm.near_dedup import ChosenPath, drop_near_duplicates, near_duplicate_groups
 
 
@@ -62,6 +64,45 @@ def test_crowded_nodes_lose_no_link_and_leaves_stay_small(spark, monkeypatch):
     assert len(sizes) > 1 and max(sizes) <= 2 * 24
 
 
+def test_a_connected_group_does_not_branch_again_beside_a_similar_one(spark, monkeypatch):
+    def counting(nodes, join, branch=near_dedup._branch):
+        copies.append(nodes.filter("doc_id < 90").count())
+        return branch(nodes, join)
+
+    copies, join = [], ChosenPath(leaf_size=24)
+    monkeypatch.setattr(near_dedup, "_branch", counting)
+    one, other = (f"{prose(1, 280)} {prose(seed, 120)}" for seed in (2, 3))
+    rows = [(i, edited(one if i < 90 else other, 1, seed=i)) for i in range(130)]
+    assert_exact(spark, rows, join)
+    assert sum(copies) == copies[0] == 90 * join.trees_needed(4)
+
+
+@pytest.mark.parametrize("n_outside", [6, 40])
+def test_settling_a_group_parts_no_linked_pair(spark, as_if_large, n_outside):
+    # Windows of 140 shingles, which are linked if they start at most 20 words apart.
+    words, draw, join = prose(1, 400).split(), random.Random(0), ChosenPath(leaf_size=16)
+    starts = [(i, i) for i in range(200)] + [(200, 100), (200, 190), (201, 105), (201, 10)]
+    texts = utf8_texts(documents(spark, [(i, " ".join(words[at:][:144])) for i, at in starts]))
+    linked = {(i, j) for i, one in starts for j, other in starts if abs(one - other) <= 20}
+    members, needed = [], set()
+    for node in range(30):
+        group = draw.sample([*range(80, 125), 200, 201], 8 if node < 3 and n_outside > 8 else 40)
+        others = draw.sample([i for i in range(202) if i not in group], n_outside)
+        members += [(node, i, 1, group[0], len(group), i in group) for i in group + others]
+        needed |= {(node, i, j) for i in others for j in group + others if (i, j) in linked}
+    schema = "node long, doc_id long, load long, pivot long, group_load long, inside boolean"
+    measured = near_dedup._with_distances(spark.createDataFrame(members, schema), texts, join)
+
+    leaves, going_on = near_dedup._settle_groups(measured, join)
+    places = defaultdict(set)
+    for node, chunk, doc_id in leaves.collect():
+        places[node, doc_id].add(chunk)
+    for node, doc_id, _ in going_on.collect():
+        places[node, doc_id].add("next level")
+    assert not [(node, i, j) for node, i, j in needed if not places[node, i] & places[node, j]]
+    assert going_on.count() < len(members)
+
+
 def test_dropping_keeps_one_of_each_group_with_its_columns(spark, as_if_large):
     docs = documents(spark, odd_rows() + [(7, prose(7, 30))] * 3)
     kept = drop_near_duplicates(docs)

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Text handled at once inside a task. Working arrays are some tens of times larger.
 SLICE_BYTES = 2**20
+# Puts the positions of many rows on one axis, too far apart for their ranges to touch.
+ROW_STRIDE = np.int64(2**32)
 
 # Odd 64-bit multipliers: the golden ratio and the two of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +47,11 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def rows_by_size(sizes: np.ndarray) -> np.ndarray:
+    """The row of each item, if the rows have these sizes."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the size of each run of equal values."""
     opens = np.ones(len(values), bool)
@@ -109,6 +116,13 @@ def struct_rows(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
         yield {name: values[start:end] for name, values in fields.items()}
 
 
+def flat_structs(column: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """All lists of integer structs end to end: each item's row, and one 64-bit array per field."""
+    items = column.flatten()
+    fields = {f.name: items.field(f.name).to_numpy().astype(np.int64) for f in items.type}
+    return rows_by_size(column.value_lengths().fill_null(0).to_numpy()), fields
+
+
 class Ragged(NamedTuple):
     """One array per row, stored end to end: row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 

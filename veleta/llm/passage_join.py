@@ -10,6 +10,7 @@ holders are dealt into blocks, and so are the passages that ask for it; every tw
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veleta.llm.arrays import (
+    ROW_STRIDE,
     Ragged,
+    bounds_of,
+    flat_structs,
     merge_spans,
+    ranges,
+    rows_by_size,
     runs,
     slices,
     sliding_minimum,
@@ -171,50 +177,69 @@ def _shingle_keys(texts: Ragged, span: int) -> Occurrences:
 def _choose_probes(
     batches: Iterable[pa.RecordBatch], span: int, similarity: float
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = zip(*(batch[name].to_pylist() for name in TEXT_KEY))
-        texts = zip(keys, struct_rows(batch["repeats"]), struct_rows(batch["wanted"]))
-        rows = [
-            (*key, *probe)
-            for key, repeats, wanted in texts
-            for probe in _probes(repeats, wanted, span, similarity)
-        ]
-        if rows:
-            yield pa.record_batch(list(np.array(rows, np.int64).T), names=_PROBE)
+    for batch in filter(len, batches):
+        key, starts, ends, *rest = map(np.concatenate, zip(*_probes(batch, span, similarity)))
+        rows, start = np.divmod(starts, ROW_STRIDE)
+        texts = (batch[name].take(rows) for name in TEXT_KEY)
+        yield pa.record_batch([*texts, key, start, start + ends - starts, *rest], names=_PROBE)
+
+
+def _wanted_starts(wanted: pa.ListArray) -> Iterator[np.ndarray]:
+    """Where the passages start, with the texts ``ROW_STRIDE`` apart, a bounded number at a time.
+
+    A text is cut after every ``_RANKED_AT_ONCE`` of its own, whichever texts come with it.
+    """
+    rows, edges = flat_structs(wanted)
+    lo, hi = merge_spans(*(rows * ROW_STRIDE + edges[name] for name in ("start", "end")))
+    before = bounds_of(hi - lo)
+    texts = np.append(before[runs(lo // ROW_STRIDE)[0]], before[-1])
+    n_cuts = -(-np.diff(texts) // _RANKED_AT_ONCE)
+    cuts = np.repeat(texts[:-1], n_cuts) + ranges(0, n_cuts) * _RANKED_AT_ONCE
+    for first, end in pairwise([*cuts[runs(cuts // _RANKED_AT_ONCE)[0]], before[-1]]):
+        nth = np.arange(first, end)
+        own = np.searchsorted(before, nth, side="right") - 1
+        yield lo[own] + nth - before[own]
 
 
 def _probes(
-    repeats: dict[str, np.ndarray], wanted: dict[str, np.ndarray], span: int, similarity: float
-) -> Iterator[tuple]:
-    """The shingles to look up for one text, each with the range of the passages that need it.
+    batch: pa.RecordBatch, span: int, similarity: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The shingles to look up for some texts, each with the range of the passages that need it.
 
     A source that lacks a passage's rarer shingles shares at most the remaining ones, which bounds
     its own number of distinct shingles by ``max_size``.
     """
-    order = np.lexsort([repeats["key"], repeats["n_occurrences"]])
-    firsts, counts = runs(repeats["key"][order])
-    keys, n_occurrences = (repeats[name][order[firsts]] for name in ("key", "n_occurrences"))
-    new, length = len(keys), max(repeats["start"].max(), wanted["end"].max()) + span
-    ranks, sizes = np.full(length, new), np.zeros(length, np.int64)
-    ranks[repeats["start"][order]] = np.repeat(np.arange(new), counts)
-    sizes[repeats["start"]] = repeats["size"]
-    starts = np.flatnonzero(coverage(wanted["start"], wanted["end"], length))
-    for done in range(0, len(starts), _RANKED_AT_ONCE):
-        places = starts[done : done + _RANKED_AT_ONCE, None] + np.arange(span)
-        ranked = np.sort(ranks[places], axis=1)[:, ::-1]
+    texts, repeats = flat_structs(batch["repeats"])
+    repeats["start"] += texts * ROW_STRIDE
+    by_place = np.argsort(repeats["start"], kind="stable")
+    repeated = repeats["start"][by_place]
+    for wanted in _wanted_starts(batch["wanted"]):
+        lo, hi = merge_spans(wanted, wanted + span)
+        places, (first, end) = ranges(lo, hi - lo), np.searchsorted(repeated, [lo, hi])
+        inside = by_place[ranges(first, end - first)]
+        own = {name: values[inside] for name, values in repeats.items()}
+        at, starts = np.searchsorted(places, own["start"]), np.searchsorted(places, wanted)
+
+        order = np.lexsort([own["key"], own["n_occurrences"]])
+        firsts, counts = runs(own["key"][order])
+        keys, n_occurrences = (own[name][order[firsts]] for name in ("key", "n_occurrences"))
+        new = np.int32(len(keys))
+        ranks, sizes = np.full(len(places), new), np.zeros(len(places), np.int64)
+        ranks[at[order]], sizes[at] = rows_by_size(counts), own["size"]
+
+        ranked = np.sort(sliding_window_view(ranks, span)[starts], axis=1)[:, ::-1]
         distinct = np.diff(ranked, axis=1, prepend=new) != 0
-        overlap, n_own = distinct.cumsum(axis=1), sizes[places].max(axis=1, keepdims=True)
+        overlap, n_own = distinct.cumsum(axis=1), -sliding_minimum(-sizes, span)[starts, None]
         max_size = np.floor(overlap / similarity + _SLACK).astype(np.int64) + overlap - n_own
         rows, columns = np.nonzero(distinct & (max_size >= overlap))
         order = np.argsort(ranked[rows, columns], kind="stable")
         rows, columns = rows[order], columns[order]
-        rank, start, bound = ranked[rows, columns], places[rows, 0], max_size[rows, columns]
+        rank, start, bound = ranked[rows, columns], wanted[rows], max_size[rows, columns]
         # A probe serves up to ``span`` consecutive passages.
-        for first, count in zip(*runs(rank * 2 * length + start - np.arange(len(start)))):
-            for lo in range(first, first + count, span):
-                hi, own = min(lo + span, first + count), rank[lo]
-                reach = start[lo], start[hi - 1] + span
-                yield keys[own], *reach, bound[lo:hi].max(), n_occurrences[own]
+        parted = (np.diff(rank, prepend=-1) != 0) | (np.diff(start, prepend=0) != 1)
+        firsts, counts = runs(np.cumsum(ranges(0, runs(parted.cumsum())[1]) % span == 0))
+        rank, start, bound = rank[firsts], start[firsts], np.maximum.reduceat(bound, firsts)
+        yield keys[rank], start, start + counts - 1 + span, bound, n_occurrences[rank]
 
 
 def _with_excerpts(places: DataFrame, shingled: DataFrame, span: int) -> DataFrame:
@@ -251,42 +276,67 @@ def _compare_blocks(
             batch[name].to_numpy() for name in [*TEXT_KEY, "start", "size", "asks"]
         )
         for first, count in zip(*runs(batch["pair"].to_numpy())):
-            bounds = tokens.bounds[first : first + count + 1]
+            end = first + count
+            first_probe = end - asks[first:end].sum()
+            n_earlier = ids[first:first_probe].searchsorted(ids[first_probe:end])
+            if not n_earlier.any():
+                continue
+            bounds = tokens.bounds[first : end + 1]
             codes = np.unique(tokens.values[bounds[0] : bounds[-1]], return_inverse=True)[1]
             block = Ragged(codes, bounds - bounds[0])
-            first_probe = first + count - asks[first : first + count].sum()
-            for probe in range(first_probe, first + count):
-                earlier = np.searchsorted(ids[first:first_probe], ids[probe])
-                sources = Ragged(codes[: block.bounds[earlier]], block.bounds[: earlier + 1])
+            holders = _holder_bits(block, n_earlier.max())
+            for probe, earlier in enumerate(n_earlier.tolist(), first_probe):
                 own, least = block.row(probe - first), sizes[first : first + earlier]
-                for *edges, source, score in _resembling(own, sources, least, span, similarity):
+                found = _resembling(own, block, holders, least, span, similarity)
+                for *edges, source, score in found:
                     stretch = *(starts[probe] + edges), ids[first + source], score
                     rows.append((ids[probe], variants[probe], *stretch))
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=pa.schema(_STRETCH))
 
 
+def _holder_bits(block: Ragged, n_sources: int) -> np.ndarray:
+    """For each numbered shingle, one bit for each of the first ``n_sources`` rows that has it."""
+    rows = rows_by_size(block.sizes[:n_sources])
+    bits = np.zeros((block.values.max() + 1, -(-n_sources // 8)), np.uint8)
+    places = block.values[: len(rows)] * bits.shape[1] + (rows >> 3)
+    np.bitwise_or.at(bits.ravel(), places, (128 >> (rows & 7)).astype(np.uint8))
+    return bits
+
+
+def _passages(slots: np.ndarray, span: int) -> np.ndarray:
+    """A row per passage of contiguous ``slots``; for short ones, quicker than a sliding window."""
+    return np.ndarray((len(slots) - span + 1, span), slots.dtype, slots, strides=slots.strides * 2)
+
+
 def _members(slots: np.ndarray, span: int, n_slots: int) -> np.ndarray:
     """For each passage, 1 at the slots of its shingles and 0 elsewhere."""
-    passages = sliding_window_view(slots, span)
+    passages = _passages(slots, span)
     members = np.zeros((len(passages), n_slots), np.float32)
     members[np.arange(len(passages))[:, None], passages] = 1
     return members
 
 
 def _resembling(
-    own: np.ndarray, sources: Ragged, least_sizes: np.ndarray, span: int, similarity: float
+    own: np.ndarray,
+    sources: Ragged,
+    holders: np.ndarray,
+    least_sizes: np.ndarray,
+    span: int,
+    similarity: float,
 ) -> Iterator[tuple]:
-    """Match each passage of ``own`` with the first source that resembles it, at any offset."""
-    if not len(sources.values):
+    """Match each passage of ``own`` with the first source that resembles it, at any offset.
+
+    Only the leading sources take part, one for each of ``least_sizes``.
+    """
+    if not len(least_sizes):
         return
     # Slot 0 takes every shingle that ``own`` lacks.
-    slots = np.zeros(max(own.max(), sources.values.max()) + 1, np.int64)
+    slots = np.zeros(len(holders), np.min_scalar_type(len(own)))
     slots[own] = np.arange(1, len(own) + 1)
     mine = _members(slots[own], span, len(own) + 1)
-    held = np.zeros((len(least_sizes), len(own) + 1), np.float32)
-    held[np.repeat(np.arange(len(held)), sources.sizes), slots[sources.values]] = 1
-    n_own, at_most = mine.sum(axis=1, dtype=np.float64), held @ mine.T
+    held = np.unpackbits(holders[own], axis=1, count=len(least_sizes)).astype(np.float32)
+    n_own, at_most = mine.sum(axis=1, dtype=np.float64), held.T @ mine[:, 1:].T
     hopeful = at_most / (n_own + np.maximum(least_sizes[:, None] - at_most, 0)) >= similarity
     while hopeful.any():
         source = hopeful.argmax() // len(mine)
@@ -297,7 +347,9 @@ def _resembling(
         alike = scores.max(axis=1) >= similarity
         found, scores = tried[alike], scores[alike]
         hopeful[source] = hopeful[:, found] = False
-        passages = sliding_window_view(slots[own], span)[found]
+        if not len(found):
+            continue
+        passages = _passages(slots[own], span)[found]
         shared = theirs[scores.argmax(axis=1)[:, None], passages]
         starts, ends = found + shared.argmax(axis=1), found + span - shared[:, ::-1].argmax(axis=1)
         for start, end in zip(*merge_spans(starts, ends)):
